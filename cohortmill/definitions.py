@@ -1,0 +1,18 @@
+"""Plain-SQL definitions of the reports.
+
+A report ``package.module.name`` may have a file ``package/sql/name.sql``. It states the same
+result in DuckDB's dialect, as directly as possible and with no regard for scale. The tests hold
+each report to its definition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_definition(report: Callable) -> str | None:
+    """The SQL that defines ``report``, or None if its result cannot be stated exactly."""
+    package = report.__module__.rpartition(".")[0]
+    file = resources.files(package) / "sql" / f"{report.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
