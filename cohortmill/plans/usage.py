@@ -1,0 +1,81 @@
+"""Reports written as lake SQL, the way an analyst would run them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.functions.business import FREE_PLAN_MARK
+from cohortmill.sinks.lake import Lake
+from cohortmill.sources.lake_sql import run_sql, stage_query
+
+# A visit keeps its user in the trailing week for seven days, or until the user's next visit takes
+# over. Summing those spans gives exact weekly users without a sevenfold distinct count.
+DAILY_USAGE_SQL = """
+WITH visits AS (
+    SELECT CAST(ts AS DATE) AS event_date, event_type, user_id, count(*) AS event_rows
+    FROM events
+    WHERE ts IS NOT NULL
+    GROUP BY ALL
+), spans AS (
+    SELECT *, least(7, datediff(lead(event_date) OVER by_day, event_date)) AS days
+    FROM visits
+    WINDOW by_day AS (PARTITION BY event_type, user_id ORDER BY event_date)
+), cohorts AS (
+    SELECT event_date, event_type, days, sum(event_rows) AS event_rows, count(user_id) AS users
+    FROM spans
+    GROUP BY ALL
+), daily AS (
+    SELECT date_add(event_date, later) AS event_date, event_type,
+           sum(event_rows) FILTER (WHERE later = 0) AS event_rows,
+           sum(users) FILTER (WHERE later = 0) AS users,
+           sum(users) AS users_7d
+    FROM cohorts LATERAL VIEW explode(sequence(0, days - 1)) AS later
+    GROUP BY ALL
+)
+SELECT *, try_divide(users, users_7d) AS stickiness FROM daily WHERE event_rows > 0
+"""
+
+TOKEN_LISTINGS_SQL = """
+WITH tokens AS (
+    SELECT DISTINCT token_id, region
+    FROM auth_token
+    WHERE status AND token_id IS NOT NULL AND region IN ('EU', 'FE', 'NA')
+), counts AS (
+    SELECT token_id, count(*) AS total, count_if(is_active) AS active
+    FROM listing
+    GROUP BY token_id
+)
+SELECT token_id, region, coalesce(total, 0) AS listings, active / total AS active_share,
+       total IS NOT NULL AS has_listings
+FROM tokens LEFT JOIN counts USING (token_id)
+"""
+
+PLAN_SIZES_SQL = """
+SELECT plan_id, NOT contains(plan_id, :free_mark) AS paid, count(*) AS subscriptions,
+       count_if(ended_at IS NULL) AS running
+FROM plan_subscription
+GROUP BY plan_id
+"""
+
+
+def lake_sql_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and trailing-week users of each kind of event in the lake's event log."""
+    return run_sql(spark, DAILY_USAGE_SQL, _lake_over(spark, folder, "events").database)
+
+
+def lake_query_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings of every active token, staged as CSV and handed back as a typed table."""
+    lake = _lake_over(spark, folder, "auth_token", "listing")
+    return stage_query(spark, TOKEN_LISTINGS_SQL, lake.database, lake.location("staging"))
+
+
+def plan_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """All and running subscriptions per plan."""
+    lake = _lake_over(spark, folder, "plan_subscription")
+    return run_sql(spark, PLAN_SIZES_SQL, lake.database, {"free_mark": FREE_PLAN_MARK})
+
+
+def _lake_over(spark: SparkSession, folder: str, *tables: str) -> Lake:
+    lake = Lake.scratch(spark)
+    lake.register_extracts(folder, *tables)
+    return lake
