@@ -1,0 +1,269 @@
+"""Episodes in the change streams: edit sessions, first listing imports and token outages."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortmill.functions.business import is_costed, is_delete
+from cohortmill.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between
+from cohortmill.functions.numbers import is_true, one_if
+from cohortmill.operators.aggregates import overall, stack, tally
+from cohortmill.operators.joins import skew_join
+from cohortmill.operators.ordered import in_order
+from cohortmill.schemas import BIGINT, TEXT, UTC_TIME, schema_of
+from cohortmill.storage import scratch_folder
+from cohortmill.streaming.base import LiveJob, read_stream
+
+SESSION_GAP_MICROS = MICROS_PER_HOUR // 2
+SYNC_HOURS = 24
+OUTAGE_MICROS = 72 * MICROS_PER_HOUR
+
+
+class EditSessions(LiveJob):
+    """Each token's listing changes, grouped into sessions with gaps of at most half an hour.
+
+    A batch merges its new changes with the stored sessions of their tokens. Sessions that grow or
+    join are taken back with a negative entry, and their successors are added.
+    """
+
+    SESSION = schema_of(
+        token_id=BIGINT,
+        session_start=UTC_TIME,
+        session_end=UTC_TIME,
+        changes=BIGINT,
+        costed_changes=BIGINT,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        entry = StructType([*self.SESSION, *schema_of(step=BIGINT)])
+        self._seen = self._log("seen", schema_of(change_id=BIGINT), fold=lambda ids: ids.distinct())
+        self._sessions = self._log("sessions", entry, self._net_entries)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        changes = (
+            batch.where(F.col("token_id").isNotNull())
+            .select("change_id", "token_id", "changed_at", is_costed().alias("costed"))
+            .distinct()
+        )
+        redelivered = self._seen.entries(number).join(changes, "change_id", "left_semi")
+        # Changes in the same half hour always share a session. Combining them first leaves a
+        # number of rows per token that the time span bounds, however hot the token is.
+        half_hour = F.floor(epoch_micros("changed_at") / SESSION_GAP_MICROS)
+        bursts = (
+            changes.join(redelivered, "change_id", "left_anti")
+            .groupBy("token_id", half_hour.alias("half_hour"))
+            .agg(
+                F.min("changed_at").alias("session_start"),
+                F.max("changed_at").alias("session_end"),
+                F.count("*").alias("changes"),
+                F.count_if("costed").alias("costed_changes"),
+            )
+        )
+        stored = self._net_entries(_of_tokens(self._sessions.entries(number), batch))
+        merged = _merged_sessions(stack(stored, bursts)).withColumn("step", F.lit(1))
+        revisions = self._net_entries(stack(merged, stored.withColumn("step", F.lit(-1))))
+        self._sessions.append(number, revisions)
+        self._seen.append(number, batch)
+
+    def result(self) -> DataFrame:
+        return self._net_entries(self._sessions.entries()).drop("step")
+
+    def _net_entries(self, entries: DataFrame) -> DataFrame:
+        return tally(self.SESSION.names, entries).where(F.col("step") != 0)
+
+
+class FirstListingSync(LiveJob):
+    """For each newly connected token, the listings that it brings in within a day.
+
+    It reads the output of :func:`insert_events`. A batch recomputes only the connections of its own
+    tokens that lie within a day of its events.
+    """
+
+    EVENT = schema_of(token_id=BIGINT, changed_at=UTC_TIME, change_id=BIGINT, listing_id=BIGINT)
+    SYNC = schema_of(
+        change_id=BIGINT,
+        token_id=BIGINT,
+        connected_at=UTC_TIME,
+        listings=BIGINT,
+        first_listing_at=UTC_TIME,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._events = self._log("events", self.EVENT, fold=lambda events: events.distinct())
+        self._syncs = self._log("syncs", self.SYNC, _best_known_syncs)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        reach = batch.groupBy("token_id").agg(
+            (F.min("changed_at") - _sync_window()).alias("earliest"),
+            (F.max("changed_at") + _sync_window()).alias("latest"),
+        )
+        nearby = skew_join(self._events.entries(number), reach, "token_id").where(
+            F.col("changed_at").between(F.col("earliest"), F.col("latest"))
+        )
+        self._syncs.append(number, _syncs(stack(batch, nearby.select(*batch.columns))))
+        self._events.append(number, batch)
+
+    def result(self) -> DataFrame:
+        return _best_known_syncs(self._syncs.entries())
+
+
+class TokenOutages(LiveJob):
+    """Runs of inactive states that last three days or more, and how each ended.
+
+    A late change may split or lengthen a run, so a batch retraces the tokens that it touches. Runs
+    that are still open stay in the state however short, because time alone can make them outages.
+    """
+
+    CHANGE = schema_of(token_id=BIGINT, changed_at=UTC_TIME, change_id=BIGINT, state=TEXT)
+    OUTAGE = schema_of(token_id=BIGINT, down_at=UTC_TIME, ended_at=UTC_TIME, outcome=TEXT)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._changes = self._log("changes", self.CHANGE, fold=lambda changes: changes.distinct())
+        self._runs = self._table("runs", self.OUTAGE)
+        self._outages = self._table("outages", self.OUTAGE)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        state = (
+            F.when(is_delete(), "deleted")
+            .when(F.col("status"), "restored")
+            .when(~F.col("status"), "down")
+            .otherwise("unknown")
+        )
+        self._changes.append(number, batch.withColumn("state", state))
+        history = self._changes.entries(number + 1)
+        untouched = _of_tokens(self._runs.latest(number), batch, "left_anti")
+        retraced = _down_runs(_of_tokens(history, batch).distinct())
+        is_short = micros_between("down_at", "ended_at") < OUTAGE_MICROS
+        self._runs.write(number, stack(untouched, retraced.where(~is_true(is_short))))
+
+        end = F.coalesce("ended_at", overall(history, F.max("changed_at")))
+        outages = self._runs.read(number).where(micros_between("down_at", end) >= OUTAGE_MICROS)
+        self._outages.write(number, outages)
+
+    def result(self) -> DataFrame:
+        return self._outages.latest()
+
+
+def insert_events(token_changes: DataFrame, listing_changes: DataFrame) -> DataFrame:
+    """Both feeds' inserts as one stream: connections have a ``change_id``, imports a listing."""
+    is_insert = (F.col("op") == "insert") & F.col("token_id").isNotNull()
+    return stack(
+        token_changes.where(is_insert).select("token_id", "changed_at", "change_id"),
+        listing_changes.where(is_insert).select("token_id", "changed_at", "listing_id"),
+    )
+
+
+def stream_listing_edit_sessions(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
+    """Catch up with the listing changes in ``folder`` and return every token's edit sessions."""
+    job = EditSessions(spark, state or scratch_folder(spark, "live-sessions"))
+    return job.catch_up(read_stream(spark, folder, "listing_change"))
+
+
+def stream_first_listing_sync(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
+    """Catch up with both change feeds in ``folder`` and return each connection's first day."""
+    job = FirstListingSync(spark, state or scratch_folder(spark, "live-syncs"))
+    feeds = [read_stream(spark, folder, feed) for feed in ("token_change", "listing_change")]
+    return job.catch_up(insert_events(*feeds))
+
+
+def stream_token_outages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Catch up with the token changes in ``folder`` and return the outages."""
+    job = TokenOutages(spark, state or scratch_folder(spark, "live-outages"))
+    return job.catch_up(read_stream(spark, folder, "token_change"))
+
+
+def _of_tokens(rows: DataFrame, batch: DataFrame, how: str = "left_semi") -> DataFrame:
+    return skew_join(rows, batch.select("token_id").distinct(), "token_id", how)
+
+
+def _merged_sessions(spans: DataFrame) -> DataFrame:
+    """Merge each token's spans wherever no more than the session gap lies between them."""
+    by_start = Window.partitionBy("token_id").orderBy("session_start", "session_end")
+    covered = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    continues = is_true(micros_between(covered, "session_start") <= SESSION_GAP_MICROS)
+    return (
+        spans.withColumn("opens", one_if(~continues))
+        .withColumn("session", F.sum("opens").over(by_start))
+        .groupBy("token_id", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("changes").alias("changes"),
+            F.sum("costed_changes").alias("costed_changes"),
+        )
+        .drop("session")
+    )
+
+
+def _sync_window() -> Column:
+    return F.make_dt_interval(hours=F.lit(SYNC_HOURS))
+
+
+def _syncs(events: DataFrame) -> DataFrame:
+    """Count each connection's listings by one sweep backwards in time, never pairing the two.
+
+    Going backwards, a listing comes into reach at an import and leaves it a day earlier, unless an
+    earlier import of the same listing has taken over by then.
+    """
+    imports = events.where(F.col("listing_id").isNotNull())
+    # A listing's imports on one date are within a day of each other, so the date's first and last
+    # stand for all of them, and the calendar bounds the window below.
+    stretches = imports.groupBy("token_id", "listing_id", F.col("changed_at").cast("date")).agg(
+        F.min("changed_at").alias("first"), F.max("changed_at").alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy("token_id", "listing_id").orderBy("first"))
+    out_of_reach = F.col("first") - _sync_window() - F.expr("INTERVAL 1 MICROSECOND")
+    spans = stretches.withColumn("leaves", F.greatest(out_of_reach, before))
+    marks = stack(
+        spans.select("token_id", F.col("last").alias("changed_at"), F.lit(1).alias("step")),
+        spans.select("token_id", F.col("leaves").alias("changed_at"), F.lit(-1).alias("step")),
+        imports.select("token_id", "changed_at", F.lit(1).alias("imports")),
+        events.where(F.col("change_id").isNotNull()).drop("listing_id"),
+    )
+    # At equal times the marks, whose change_id is null, come before the connections.
+    timeline = tally(["token_id", "changed_at", "change_id"], marks).withColumn(
+        "latest_first", -epoch_micros("changed_at")
+    )
+    nearest_import = F.when(F.col("imports") > 0, F.struct("latest_first", "changed_at"))
+    return (
+        in_order(timeline, "token_id", ["latest_first", "change_id"])
+        .running_sum("listings", "step")
+        .running_max("next_import", nearest_import)
+        .rows.where(F.col("change_id").isNotNull())
+        .withColumn("connected_at", F.col("changed_at"))
+        .withColumn("first_listing_at", F.when(F.col("listings") > 0, F.col("next_import.changed_at")))
+    )
+
+
+def _best_known_syncs(entries: DataFrame) -> DataFrame:
+    """More events only add listings, so an entry that saw too few is always outdone."""
+    return entries.groupBy("change_id", "token_id", "connected_at").agg(
+        F.max("listings").alias("listings"), F.min("first_listing_at").alias("first_listing_at")
+    )
+
+
+def _down_runs(changes: DataFrame) -> DataFrame:
+    """Every maximal run of ``down`` changes, with the time and the state of the change after it."""
+    is_down = F.col("state") == "down"
+    return (
+        in_order(changes, "token_id", ["changed_at", "change_id"])
+        .previous("was_down", is_down)
+        .where(is_down != is_true("was_down"))
+        .following("end", F.struct("changed_at", "state"))
+        .rows.where(is_down)
+        .select(
+            "token_id",
+            F.col("changed_at").alias("down_at"),
+            F.col("end.changed_at").alias("ended_at"),
+            F.coalesce("end.state", F.lit("open")).alias("outcome"),
+        )
+    )
