@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortmill.parallel import map_concurrently
-from cohortmill.schemas import BIGINT, BOOLEAN, INT, MONEY, TEXT, conform, schema_of
+from cohortmill.schemas import BIGINT, BOOLEAN, INT, MONEY, TEXT, schema_of
 from cohortmill.sinks.versions import VersionedTable
 from cohortmill.sources.csv import read_csv_texts, split_records
 from cohortmill.sources.tables import Source, read_table
-from cohortmill.storage import materialize, scratch_folder
+from cohortmill.storage import cached, scratch_folder
 
 COLUMNS = dict(
     token_id=BIGINT,
@@ -61,13 +57,11 @@ class ExportTable:
         loads = self._ledger.versions()
         number = max(loads, default=0) + 1
         pending = files.join(self._ledger.read(*loads), "file_name", "left_anti")
-        records = materialize(_judged(split_records(pending)), "records")
-        outputs = [
-            (self._accepted, records.where((F.col("record_no") > 0) & (F.col("reason") == ""))),
-            (self._rejected, records.where((F.col("record_no") > 0) & (F.col("reason") != ""))),
-        ]
-        map_concurrently(self._spark, lambda output: output[0].replace(number, output[1]), outputs)
-        self._ledger.write(number, records.where(F.col("record_no") == 0))
+        is_header, is_sound = F.col("record_no") == 0, F.col("reason") == ""
+        with cached(_checked(split_records(pending))) as records:
+            self._accepted.replace(number, records.where(~is_header & is_sound))
+            self._rejected.replace(number, records.where(~is_header & ~is_sound))
+            self._ledger.write(number, records.where(is_header))
 
     def load_folder(self, folder: str) -> None:
         """Load the new ``.csv`` files of a folder."""
@@ -112,7 +106,7 @@ def csv_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _judged(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame) -> DataFrame:
     """Each record's typed columns, and the ``reason`` to reject it or empty text."""
     typed = {name: _typed(F.col(name), name) for name in COLUMNS}
     faults = [

@@ -13,7 +13,7 @@ from cohortmill.plans.history import listing_merge_outcomes, token_versions
 from cohortmill.schemas import SCHEMAS
 from cohortmill.sinks.versions import VersionedTable
 from cohortmill.sources.tables import Source, Tables, read_table
-from cohortmill.storage import marked_writer, materialize, scratch_folder
+from cohortmill.storage import marked_writer, scratch_folder
 
 # The version that holds the extract; it lies before every arrival time.
 _EXTRACT_VERSION = -(2**63)

@@ -51,7 +51,8 @@ class SalesTotals:
 
     def _publish(self, load_id: str) -> None:
         months = read_dataset(self.spark, f"{self.folder}/staged/{load_id}", TOTALS_SCHEMA)
-        write_dataset(months, f"{self.folder}/totals", TOTALS_SCHEMA, partition_by=["purchase_month"])
+        totals = f"{self.folder}/totals"
+        write_dataset(months, totals, TOTALS_SCHEMA, partition_by=["purchase_month"])
         mark_complete(self.spark, f"{self.folder}/done/{load_id}")
 
     def _refreshed_months(self, sales: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ class EmptyCohort(RuntimeError):
     """An adoption rate has no denominator, so the snapshot was withheld."""
 
     def __init__(self, measures: Row) -> None:
-        undefined = [rate for rate in adoption_snapshot.RATES if measures[rate] is None]
-        super().__init__(f"{ADOPTION_TABLE} was not published: no cohort for {', '.join(undefined)}")
+        undefined = ", ".join(rate for rate in adoption_snapshot.RATES if measures[rate] is None)
+        super().__init__(f"{ADOPTION_TABLE} was not published: no cohort for {undefined}")
         self.measures = measures
 
 
@@ -103,16 +104,15 @@ def publish_daily(
         raise ValueError(f"not daily tables: {sorted(unknown)}")
     run = run or Run()
     snapshots = [snapshot for snapshot, table in TOKEN_TABLES.items() if table in tables]
-    published = [TOKEN_TABLES[snapshot] for snapshot in snapshots]
-    if snapshots:
-        publish_tokens(source, lake, run, snapshots)
+    jobs = [partial(publish_tokens, snapshots=snapshots)] if snapshots else []
     if ADOPTION_TABLE in tables:
-        try:
-            publish_adoption(source, lake, run)
-            published.append(ADOPTION_TABLE)
-        except EmptyCohort as withheld:
-            log.warning("%s", withheld)
-    return published
+        jobs.append(publish_adoption)
+    try:
+        map_concurrently(lake.spark, lambda job: job(source, lake, run), jobs)
+    except EmptyCohort as withheld:
+        log.warning("%s", withheld)
+        return [table for table in tables if table != ADOPTION_TABLE]
+    return list(tables)
 
 
 def stored_token_snapshots(lake: Lake) -> DataFrame:

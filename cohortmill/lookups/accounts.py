@@ -20,7 +20,8 @@ from cohortmill.sources.tables import Source, Tables, read_table
 def source_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the size of each source table."""
     tables = Tables(spark, source)
-    return literal_rows(spark, [{name: overall(tables[name], F.count("*")) for name in HOME_DATABASE}])
+    sizes = {name: overall(tables[name], F.count("*")) for name in HOME_DATABASE}
+    return literal_rows(spark, [sizes])
 
 
 def account_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,8 +38,8 @@ def started_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def signup_local_times(spark: SparkSession, source: Source) -> DataFrame:
     """Each sign-up time beside the same moment on the reporting clock."""
-    accounts = read_table(spark, source, "client_account")
-    return accounts.select("client_id", "signed_up_at", report_time("signed_up_at").alias("local_at"))
+    accounts = read_table(spark, source, "client_account").select("client_id", "signed_up_at")
+    return accounts.withColumn("local_at", report_time("signed_up_at"))
 
 
 def signups_per_day(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.business import cogs, is_costed, is_sale
+from cohortmill.functions.business import cogs, is_costed
 from cohortmill.functions.numbers import ratio, share_of_rows
 from cohortmill.operators.aggregates import side_by_side
 from cohortmill.operators.joins import skew_join
@@ -20,7 +20,8 @@ def listing_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def active_listing_share(spark: SparkSession, source: Source) -> DataFrame:
     """The share of listing rows that are active."""
-    return read_table(spark, source, "listing").agg(share_of_rows("is_active").alias("active_share"))
+    listings = read_table(spark, source, "listing")
+    return listings.agg(share_of_rows("is_active").alias("active_share"))
 
 
 def listing_and_token_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,8 +66,9 @@ def costed_active_listings(spark: SparkSession, source: Source) -> DataFrame:
 def paid_seller_listings(spark: SparkSession, source: Source) -> DataFrame:
     """The listing rows in the denominator of the cost adoption rate."""
     tables = Tables(spark, source)
-    listings = cohorts.active_listings(tables).select("token_id", "listing_id", cogs().alias("cogs"))
-    return skew_join(listings, cohorts.cohort_tokens(tables), "token_id", "left_semi")
+    listings = cohorts.active_listings(tables)
+    counted = skew_join(listings, cohorts.cohort_tokens(tables), "token_id", "left_semi")
+    return counted.select("token_id", "listing_id", cogs().alias("cogs"))
 
 
 def cost_adoption_per_token(spark: SparkSession, source: Source) -> DataFrame:

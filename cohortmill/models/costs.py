@@ -22,7 +22,7 @@ def product_cost_estimates(spark: SparkSession, source: Source) -> DataFrame:
 
     It is the geometric mean of the product's known costs, drawn towards the overall mean when there
     are few. Listings are hashed into folds by id and learn only from the other folds, so the
-    estimate can be judged against a listing's own cost.
+    estimate can be compared with a listing's own cost.
     """
     is_known = F.col("product_cost") > 0
     listings = read_table(spark, source, "listing").withColumns(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import one_if, ratio
-from cohortmill.operators.aggregates import stack, tally, top_k
-from cohortmill.operators.graphs import bipartite_communities
+from cohortmill.operators.aggregates import stack, tally
+from cohortmill.operators.communities import bipartite_communities
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.suggestions import popular_but_missing
 from cohortmill.plans import cohorts
@@ -15,7 +15,7 @@ from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import materialize
 
 
-def keyword_niches(spark: SparkSession, source: Source, iterations: int = 4) -> DataFrame:
+def keyword_niches(spark: SparkSession, source: Source, iterations: int = 3) -> DataFrame:
     """Market niches, found as communities of products and phrases, with their profits adoption.
 
     Every product with a phrase is in exactly one niche, which is named by one of the phrases that
@@ -47,7 +47,7 @@ def keyword_niches(spark: SparkSession, source: Source, iterations: int = 4) ->
 
 
 def recommend_phrases(
-    pairs: DataFrame, clients: DataFrame, count: int = 10, iterations: int = 3
+    pairs: DataFrame, clients: DataFrame, count: int = 10, iterations: int = 2
 ) -> DataFrame:
     """For each of ``clients``, the ``recommended`` phrases that it does not track, best first.
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import is_paid, is_sale
-from cohortmill.functions.dates import MICROS_PER_DAY, day_of, epoch_micros
+from cohortmill.functions.dates import day_of
 from cohortmill.functions.numbers import one_if, or_zero, ratio
 from cohortmill.models.linear import fit_probability, fold_of
-from cohortmill.operators.aggregates import overall, stack, tally
+from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.parallel import map_concurrently
 from cohortmill.plans import cohorts
@@ -26,6 +26,7 @@ BUSINESS_FEATURES = ("typical_sale", "tokens", "active_tokens", "products")
 PLAN_FEATURES = ("subscriptions", "paid_subscriptions", "running_subscriptions", "paid_days")
 PROPENSITY_FEATURES = (*BUSINESS_FEATURES, *PLAN_FEATURES, "sales_rows")
 
+PROPENSITY_STRATA = 20
 JACKKNIFE_GROUPS = 20
 # The 97.5th percentile of Student's t with JACKKNIFE_GROUPS - 1 degrees of freedom.
 JACKKNIFE_T = 2.093
@@ -33,12 +34,13 @@ _ADJUSTED, _UNADJUSTED = -1, -2
 
 
 def profits_start_propensity(spark: SparkSession, source: Source, folds: int = 4) -> DataFrame:
-    """Every client's likelihood of having started profits, from a model that never saw its label."""
+    """Every client's likelihood of starting profits, from a model that never saw its label."""
     clients = _client_features(Tables(spark, source))
     fold = fold_of("client_id", folds)
 
     def scorer(number: int) -> Column:
-        model = fit_probability(clients.where(fold != number), PROPENSITY_FEATURES, F.col("started"))
+        others = clients.where(fold != number)
+        model = fit_probability(others, PROPENSITY_FEATURES, F.col("started"))
         return F.when(fold == number, model)
 
     score = F.coalesce(*map_concurrently(spark, scorer, range(folds)))
@@ -50,25 +52,27 @@ def feature_retention_effect(
 ) -> DataFrame:
     """The extra days that a seller's paid subscription lasts with profits, within each horizon.
 
-    Sellers who started and who did not are made comparable by overlap weights on their propensity
-    (Li, Morgan and Zaslavsky, 2018). Their weighted survival curves allow for subscriptions that
-    still run. ``low`` and ``high`` are a 95% jackknife interval over groups of clients, and
+    Sellers are grouped by their propensity to start. Within each group, starters are weighted by
+    the share of the others and the others by the share of starters, which makes the two comparable
+    (overlap weights; Li, Morgan and Zaslavsky, 2018). Their survival curves allow for subscriptions
+    that still run. ``low`` and ``high`` are a 95% jackknife interval over groups of clients, and
     ``unadjusted_days`` is the raw gap. The data does not say when a client started the feature, so
     the estimate also credits it with any tendency of long-standing clients to try it.
     """
     tables = Tables(spark, source)
     sellers = _client_features(tables).where(has("sales_rows") & has("paid_subscriptions"))
     propensity = fit_probability(sellers, BUSINESS_FEATURES, F.col("started"))
-    weights = sellers.select(
+    strata = sellers.select(
         "client_id",
         "started",
+        F.floor(propensity * PROPENSITY_STRATA).alias("stratum"),
         fold_of("client_id", JACKKNIFE_GROUPS).alias("group"),
-        F.when(F.col("started"), 1 - propensity).otherwise(propensity).alias("weight"),
     )
+    # From here on the strata, the groups and the calendar bound the number of rows.
     spells = materialize(
-        skew_join(paid_spells(tables), weights, "client_id")
-        .groupBy("started", "group", "days", "has_ended")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("spells")),
+        skew_join(paid_spells(tables), strata, "client_id")
+        .groupBy("started", "stratum", "group", "days", "has_ended")
+        .agg(F.count("*").alias("spells")),
         "spells",
     )
     variant, gap = F.col("variant"), F.col("started_days") - F.col("other_days")
@@ -124,11 +128,17 @@ def _client_features(tables: Tables) -> DataFrame:
 
 
 def _variants(spells: DataFrame) -> DataFrame:
-    """The spells as they are, unweighted, and once more without each jackknife group."""
-    numbers = F.explode(F.sequence(F.lit(_ADJUSTED), F.lit(JACKKNIFE_GROUPS - 1)))
-    return stack(
-        spells.withColumn("variant", numbers).where(F.col("variant") != F.col("group")),
-        spells.withColumns({"variant": F.lit(_UNADJUSTED), "weight": F.col("spells")}),
+    """The spells unweighted, weighted, and weighted anew without each jackknife group."""
+    numbers = F.explode(F.sequence(F.lit(_UNADJUSTED), F.lit(JACKKNIFE_GROUPS - 1)))
+    stratum = Window.partitionBy("variant", "stratum")
+    starters = F.sum(F.col("spells") * one_if("started")).over(stratum)
+    share = ratio(starters, F.sum("spells").over(stratum))
+    factor = F.when(F.col("variant") == _UNADJUSTED, 1).when(F.col("started"), 1 - share)
+    return (
+        spells.withColumn("variant", numbers)
+        .where(F.col("variant") != F.col("group"))
+        .withColumn("weight", F.col("spells") * factor.otherwise(share))
+        .where(F.col("weight") > 0)
     )
 
 

@@ -53,6 +53,7 @@ def _examples(tables: Tables) -> tuple[DataFrame, DataFrame]:
     past = by_month.rangeBetween(Window.unboundedPreceding, 0)
     quarter = by_month.rangeBetween(-2, 0)
     sells_next = F.lead("month").over(by_month) == F.col("month") + 1
+    next_sales = or_zero(F.when(sells_next, F.lead("positive_sales").over(by_month)))
     latest = overall(cohorts.dated_sales(tables), month_number(F.max("purchase_month")))
     tenure = F.col("month") - F.min("month").over(past) + 1
     examples = materialize(
@@ -68,7 +69,7 @@ def _examples(tables: Tables) -> tuple[DataFrame, DataFrame]:
             F.count("*").over(quarter).alias("recent_months"),
             F.log(F.count("*").over(past)).alias("experience"),
             (F.count("*").over(past) / tenure).alias("regularity"),
-            or_zero(F.when(sells_next, F.lead("positive_sales").over(by_month))).alias("next_sales"),
+            next_sales.alias("next_sales"),
             (latest - F.col("month")).alias("months_ago"),
         ),
         "seller-months",

@@ -45,7 +45,8 @@ def seller_segments(
     points = assembler.transform(sellers.withColumns(standardised))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
+        learner = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment")
+        return learner.fit(points)
 
     models = map_concurrently(spark, fit, range(restarts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -59,8 +59,10 @@ def revision_steps(
     after = latest_changes(stack(before, changes.select(*applied.columns)), key)
     first_touched = touched.join(before, key, "left_anti")
     going = stack(live_rows(before), skew_join(extract, first_touched, key, "left_semi"))
-    steps = stack(going.withColumn("step", F.lit(-1)), live_rows(after).withColumn("step", F.lit(1)))
-    return steps.select(*extract.columns, "step")
+    return stack(
+        going.select(*extract.columns, F.lit(-1).alias("step")),
+        live_rows(after).select(*extract.columns, F.lit(1).alias("step")),
+    )
 
 
 def daily_steps(extract: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -69,7 +71,8 @@ def daily_steps(extract: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     The extract's rows appear on a null date. Summing steps through a reporting day gives the
     table at the end of that day, so a backfill costs one pass however many days it covers.
     """
-    dated = changes.select(*extract.columns, *CHANGE_COLUMNS, report_date("changed_at").alias("_on"))
+    day = report_date("changed_at")
+    dated = changes.select(*extract.columns, *CHANGE_COLUMNS, day.alias("_on"))
     first_change = dated.groupBy(key).agg(F.min("_on").alias("_until"))
     original = skew_join(extract, first_change, key, "left")
     # One row per key and day remains, so the calendar bounds this window.

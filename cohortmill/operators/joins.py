@@ -12,6 +12,7 @@ from cohortmill.functions.numbers import ceil_div
 Keys = str | Sequence[str]
 
 PARTNERS_PER_BLOCK = 256
+SALTS = 8
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -55,6 +56,17 @@ def expanding_left_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def salted_join(stream: DataFrame, lookup: DataFrame, on: Keys, salts: int = SALTS) -> DataFrame:
+    """An inner join with a fixed salt, for stateful streams, which run without adaptive execution.
+
+    A hot key's part of a micro-batch is spread over ``salts`` tasks, for as many copies of
+    ``lookup``.
+    """
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    return salted.join(copies, [*key_list(on), "_salt"]).drop("_salt")
+
+
 def blocked_join(
     left: DataFrame, right: DataFrame, on: Keys, block_size: int = PARTNERS_PER_BLOCK
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact pair searches over sets, given as distinct rows of a set's id and one of its items."""
+"""Exact unions and pair searches over sets, given as rows of a set's id and one of its items."""
 
 from __future__ import annotations
 
@@ -14,6 +14,38 @@ from cohortmill.operators.ordered import in_order
 from cohortmill.storage import materialize
 
 ITEMS_PER_BLOCK = 128
+CROWDED_OWNERS = 100
+MAX_POOLED_SETS = 64
+
+
+def union_sizes(
+    owners: DataFrame, members: DataFrame, name: str, crowd: int = CROWDED_OWNERS
+) -> DataFrame:
+    """Rows of an owner and a count ``name`` that add up to the distinct items of its sets.
+
+    ``owners`` has the columns set id and owner, ``members`` the same set id and an item; rows of
+    ``members`` may repeat. The sets with the most owners, if over ``crowd``, are not copied to each
+    of them: owners with the same choice of these share one pool of items, which is counted once.
+    """
+    (set_id, owner), (_, item) = owners.columns, members.columns
+
+    def items_of(holders: DataFrame) -> DataFrame:
+        return skew_join(members, holders, set_id).drop(set_id).distinct()
+
+    crowds = owners.dropna(subset=set_id).groupBy(set_id).count().where(F.col("count") > crowd)
+    crowded = [row[set_id] for row in crowds.orderBy(F.desc("count")).take(MAX_POOLED_SETS)]
+    if not crowded:
+        return items_of(owners).select(owner, F.lit(1).alias(name))
+
+    is_crowded = F.col(set_id).isin(crowded)
+    pool = F.array_sort(F.collect_set(set_id)).alias("pool")
+    pools = owners.where(is_crowded).groupBy(owner).agg(pool)
+    pooled = items_of(pools.select("pool").distinct().withColumn(set_id, F.explode("pool")))
+    others = skew_join(items_of(owners.where(~is_crowded)), pools, owner, "left", nulls_match=True)
+    return stack(
+        skew_join(others, pooled, ["pool", item], "left_anti").withColumn("count", F.lit(1)),
+        skew_join(pools, pooled.groupBy("pool").count(), "pool"),
+    ).select(owner, F.col("count").alias(name))
 
 
 def frequent_pairs(
@@ -49,12 +81,14 @@ def frequent_pairs(
         .agg(F.collect_list(F.struct("item", "sets", "largest")).alias("items")),
         "blocks",
     )
-    looked_up = F.size(F.array_intersect("largest_a", "largest_b"))
+    ends = {f"{name}_{end}": F.col(end)[name] for end in "ab" for name in items.columns}
+    together = F.col("count") + F.size(F.array_intersect("largest_a", "largest_b"))
     return (
         _pairs_in_blocks(blocks)
-        .groupBy(*[F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in items.columns])
+        .withColumns(ends)
+        .groupBy(*ends)
         .count()
-        .select("item_a", "item_b", (F.col("count") + looked_up).alias("together"), "sets_a", "sets_b")
+        .select("item_a", "item_b", together.alias("together"), "sets_a", "sets_b")
         .where(F.col("together") >= min_sets)
     )
 

@@ -18,7 +18,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on every item under the caller's job group, and raise the first failure."""
+    """Run ``action`` on every item under the caller's job group.
+
+    All actions run to their end before the failure of the earliest item, if any, is raised.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

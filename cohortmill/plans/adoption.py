@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.business import is_paid, is_sale, region_group, token_state
 from cohortmill.functions.dates import MICROS_PER_SECOND, micros_between, month_start
-from cohortmill.functions.numbers import floor_div, one_if, ratio, share_of_rows
+from cohortmill.functions.numbers import floor_div, ratio, share_of_rows
 from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import exact_quantiles, in_order

@@ -107,7 +107,8 @@ def paid_client_tokens(spark: SparkSession, source: Source) -> DataFrame:
     clients = tally("client_id", cohorts.plan_facts(tables), cohorts.account_facts(tables))
     tokens = tables["auth_token"].where(F.col("token_id").isNotNull())
     pairs = tokens.groupBy("client_id", "token_id").agg(F.count("*").alias("token_rows"))
-    repeats = F.col("token_rows") * F.col("paid_subscriptions") * F.greatest("account_rows", F.lit(1))
+    accounts = F.greatest("account_rows", F.lit(1))
+    repeats = F.col("token_rows") * F.col("paid_subscriptions") * accounts
     return skew_join(pairs, clients.where(has("paid_subscriptions")), "client_id").select(
         "client_id", "token_id", repeats.alias("joined_rows")
     )

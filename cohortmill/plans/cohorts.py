@@ -14,6 +14,7 @@ from cohortmill.functions.dates import month_start
 from cohortmill.functions.numbers import money_total, one_if, or_zero, ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.joins import skew_join
+from cohortmill.operators.sets import union_sizes
 from cohortmill.sources.tables import Tables
 
 
@@ -66,8 +67,8 @@ def listing_facts(tables: Tables) -> DataFrame:
 
 def keyword_facts(tables: Tables) -> DataFrame:
     """``keywords``: the distinct phrases on the client's tracked products."""
-    phrases = client_keywords(tables).select("client_id", "phrase_id").distinct()
-    return phrases.select("client_id", F.lit(1).alias("keywords"))
+    phrases = linked_keywords(tables["tracked_keyword"]).select("product_id", "phrase_id")
+    return union_sizes(product_owners(tables), phrases, "keywords")
 
 
 def has(counter: str) -> Column:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.business import clean_phrase
 from cohortmill.functions.numbers import ratio
-from cohortmill.operators.aggregates import count_up, overall, tally, top_k
+from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.graphs import bipartite_pagerank
 from cohortmill.operators.joins import skew_join
-from cohortmill.operators.ordered import in_order
 from cohortmill.operators.sets import frequent_pairs, similar_sets
 from cohortmill.operators.suggestions import popular_but_missing
 from cohortmill.plans import cohorts
@@ -31,7 +30,8 @@ def phrase_popularity(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("phrase_id").isNotNull() & (F.col("phrase") != ""))
         .distinct()
     )
-    uses = skew_join(cohorts.client_keywords(tables), texts, "phrase_id")
+    tracked = skew_join(cohorts.product_phrases(tables), texts, "phrase_id")
+    uses = skew_join(tracked, cohorts.product_owners(tables), "product_id")
     reach = uses.groupBy("phrase").agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("client_id").alias("clients"),

@@ -61,7 +61,8 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
         {"column_no": number, "table_name": table, "column_name": column}
         for number, (table, column) in enumerate(columns)
     ]
-    return literal_rows(spark, names).join(measured, "column_no", "left").drop("column_no").fillna(0)
+    profile = literal_rows(spark, names).join(measured, "column_no", "left")
+    return profile.drop("column_no").fillna(0)
 
 
 def cross_source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,7 +97,8 @@ def with_listing_faults(tables: Tables) -> DataFrame:
         "repeated_id": F.col("repeated"),
     }
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
-    checked = skew_join(skew_join(listings, known, "token_id", "left"), repeated, "listing_id", "left")
+    with_tokens = skew_join(listings, known, "token_id", "left")
+    checked = skew_join(with_tokens, repeated, "listing_id", "left")
     return checked.select(*listings.columns, reasons.alias("reasons"))
 
 

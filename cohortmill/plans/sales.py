@@ -100,9 +100,11 @@ def seller_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
 def top_upgrade_candidates(spark: SparkSession, source: Source, leads: int = 20) -> DataFrame:
     """Each month's largest sellers that never had a paid plan, as leads for an upgrade."""
     tables = Tables(spark, source)
-    sales = cohorts.known_clients(tables["monthly_sales"]).where(F.col("purchase_month").isNotNull())
-    amounts = sales.groupBy("purchase_month", "client_id").agg(
-        F.sum("gross_sales").alias("net_sales")
+    amounts = (
+        cohorts.known_clients(tables["monthly_sales"])
+        .where(F.col("purchase_month").isNotNull())
+        .groupBy("purchase_month", "client_id")
+        .agg(F.sum("gross_sales").alias("net_sales"))
     )
     payers = cohorts.plan_facts(tables).distinct()
     candidates = skew_join(amounts.where(F.col("net_sales") > 0), payers, "client_id", "left_anti")

@@ -15,8 +15,8 @@ from cohortmill.functions.dates import (
     month_number,
     month_start,
 )
-from cohortmill.functions.numbers import floor_div, is_true, one_if, or_zero, ratio
-from cohortmill.operators.aggregates import overall, with_group_totals
+from cohortmill.functions.numbers import floor_div, is_true, one_if, ratio
+from cohortmill.operators.aggregates import overall, stack, with_group_totals
 from cohortmill.operators.calendars import daily_levels, each_day, presence_step, so_far, span_steps
 from cohortmill.operators.joins import Keys, key_list
 from cohortmill.operators.ordered import in_order
@@ -79,7 +79,8 @@ def daily_paid_clients(spark: SparkSession, source: Source) -> DataFrame:
         span_steps(paid, "date", first_day, stop_day)
         .groupBy("client_id", "date")
         .agg(F.sum("step").alias("subscriptions"))
-        .select("date", "subscriptions", presence_step(level, "subscriptions").alias("paid_clients"))
+        .withColumn("paid_clients", presence_step(level, "subscriptions"))
+        .drop("client_id")
     )
     arrivals = (
         paid.groupBy("client_id")
@@ -87,7 +88,7 @@ def daily_paid_clients(spark: SparkSession, source: Source) -> DataFrame:
         .select("date", F.lit(1).alias("ever_paid_clients"))
     )
     calendar = each_day(paid, day_of("started_at"))
-    return daily_levels(steps.unionByName(arrivals, allowMissingColumns=True), calendar)
+    return daily_levels(stack(steps, arrivals), calendar)
 
 
 def free_to_paid_conversion(spark: SparkSession, source: Source) -> DataFrame:
@@ -193,6 +194,7 @@ def _state_stays(subscriptions: DataFrame) -> DataFrame:
     start, stop = first_month_number_from("started_at"), first_month_number_from("ended_at")
     # A subscription that covers no month start still opens its client's observation.
     openings = subscriptions.withColumns({"month": start, "step": F.lit(0)})
+    paid_step = F.col("step") * one_if(is_paid())
     history = so_far("month", by="client_id")
     state = (
         F.when(F.sum("paid_step").over(history) > 0, "paid")
@@ -205,7 +207,7 @@ def _state_stays(subscriptions: DataFrame) -> DataFrame:
         span_steps(subscriptions, "month", start, stop)
         .unionByName(openings)
         .groupBy("client_id", "month")
-        .agg(F.sum(F.col("step") * one_if(is_paid())).alias("paid_step"), F.sum("step").alias("step"))
+        .agg(F.sum(paid_step).alias("paid_step"), F.sum("step").alias("step"))
         .withColumn("last_month", last_month)
         .where(F.col("month") <= F.col("last_month"))
         .withColumn("state", state)

@@ -136,5 +136,6 @@ def inactive_token_snapshot(
 def _one_snapshot(
     spark: SparkSession, source: Source, snapshot: str, measures: list[str]
 ) -> DataFrame:
-    tokens = read_table(spark, source, "auth_token").where(F.col("status") == (snapshot == "active"))
+    status = snapshot == "active"
+    tokens = read_table(spark, source, "auth_token").where(F.col("status") == status)
     return as_published(token_snapshots(tokens).select("snapshot", *measures), snapshot)

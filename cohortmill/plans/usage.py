@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.functions.business import FREE_PLAN_MARK
 from cohortmill.sinks.lake import Lake
 from cohortmill.sources.lake_sql import run_sql, stage_query
+from cohortmill.sources.tables import Source
 
 # A visit keeps its user in the trailing week for seven days, or until the user's next visit takes
 # over. Summing those spans gives exact weekly users without a sevenfold distinct count.
@@ -58,24 +59,24 @@ GROUP BY plan_id
 """
 
 
-def lake_sql_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+def lake_sql_daily_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Daily and trailing-week users of each kind of event in the lake's event log."""
-    return run_sql(spark, DAILY_USAGE_SQL, _lake_over(spark, folder, "events").database)
+    return run_sql(spark, DAILY_USAGE_SQL, _lake_over(spark, source, "events").database)
 
 
-def lake_query_job(spark: SparkSession, folder: str) -> DataFrame:
+def lake_query_job(spark: SparkSession, source: Source) -> DataFrame:
     """The listings of every active token, staged as CSV and handed back as a typed table."""
-    lake = _lake_over(spark, folder, "auth_token", "listing")
+    lake = _lake_over(spark, source, "auth_token", "listing")
     return stage_query(spark, TOKEN_LISTINGS_SQL, lake.database, lake.location("staging"))
 
 
-def plan_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def plan_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """All and running subscriptions per plan."""
-    lake = _lake_over(spark, folder, "plan_subscription")
+    lake = _lake_over(spark, source, "plan_subscription")
     return run_sql(spark, PLAN_SIZES_SQL, lake.database, {"free_mark": FREE_PLAN_MARK})
 
 
-def _lake_over(spark: SparkSession, folder: str, *tables: str) -> Lake:
+def _lake_over(spark: SparkSession, source: Source, *tables: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.register_extracts(folder, *tables)
+    lake.register_extracts(source, *tables)
     return lake

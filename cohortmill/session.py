@@ -6,10 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed.
+# No result depends on these settings; they only affect speed and memory.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key's rows compress well, so bytes understate how skewed its partition is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

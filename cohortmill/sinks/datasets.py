@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
@@ -31,25 +32,24 @@ def write_dataset(
     schema: StructType,
     mode: str = "overwrite_partitions",
     partition_by: Sequence[str] = DATE_PARTITIONS,
+    *,
+    rebalance: bool = True,
 ) -> None:
     """Write ``rows`` with the declared columns and types.
 
     ``append`` adds the rows, ``overwrite`` replaces the whole dataset and ``overwrite_partitions``
     replaces only the partitions that receive rows. The choice is made on the writer, so the
     session's settings neither matter nor change. Rebalancing gives a small partition one file and
-    spreads a large one over many tasks.
+    spreads a large one over many tasks; rows that are all of one partition can do without.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; choose from {sorted(WRITE_MODES)}")
     save_mode, overwrite_scope = WRITE_MODES[mode]
-    (
-        conform(rows, schema)
-        .hint("rebalance", *partition_by)
-        .write.mode(save_mode)
-        .option("partitionOverwriteMode", overwrite_scope)
-        .partitionBy(*partition_by)
-        .parquet(path, compression="snappy")
-    )
+    rows = conform(rows, schema)
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode(save_mode).option("partitionOverwriteMode", overwrite_scope)
+    writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -57,3 +57,14 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
     if not exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, days: Iterable[dt.date]
+) -> DataFrame:
+    """Some days of a date-partitioned dataset, without listing the files of all the others."""
+    folders = [f"{path}/year={day.year}/month={day.month}/date={day}" for day in days]
+    stored = [folder for folder in folders if exists(spark, folder)]
+    if not stored:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*stored)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cohortmill.functions.dates import partition_values
 from cohortmill.schemas import SCHEMAS
 from cohortmill.sinks.datasets import DATE_PARTITIONS, write_dataset
-from cohortmill.sources.tables import ParquetFolder
+from cohortmill.sources.tables import Source, table_location
 from cohortmill.storage import qualified, scratch_folder
 
 
@@ -50,36 +50,32 @@ class Lake:
         self, rows: DataFrame, table: str, schema: StructType, mode: str = "overwrite_partitions"
     ) -> None:
         """Store rows under their ``date`` column and bring the catalog up to date."""
-        is_new = self._is_new(table, self.location(table))
-        write_dataset(rows.withColumns(partition_values("date")), self.location(table), schema, mode)
-        if is_new:
-            self._create(table, schema, self.location(table), DATE_PARTITIONS)
-        self.sync_partitions(table)
+        location = self.location(table)
+        self._refuse_other_location(table, location)
+        write_dataset(rows.withColumns(partition_values("date")), location, schema, mode)
+        self.register(table, schema)
 
     def publish_day(self, rows: DataFrame, table: str, schema: StructType, day: dt.date) -> None:
-        """Replace one day's snapshot. Other days are neither listed nor touched."""
-        is_new = self._is_new(table, self.location(table))
-        write_dataset(rows.withColumns(partition_values(F.lit(day))), self.location(table), schema)
-        if is_new:
-            self._create(table, schema, self.location(table), DATE_PARTITIONS)
-            self.sync_partitions(table)
-        else:
+        """Replace one day's snapshot and register it. Other days are not touched."""
+        location = self.location(table)
+        self._refuse_other_location(table, location)
+        dated = rows.withColumns(partition_values(F.lit(day)))
+        write_dataset(dated, location, schema, rebalance=False)
+        if self.has_table(table):
             self.add_partition(table, day)
+        else:
+            self.register(table, schema)
 
     def register(self, table: str, schema: StructType) -> None:
         """Make an existing date-partitioned folder queryable, without rewriting its files."""
-        if self._is_new(table, self.location(table)):
-            self._create(table, schema, self.location(table), DATE_PARTITIONS)
+        self._create_if_missing(table, schema, self.location(table), DATE_PARTITIONS)
         self.sync_partitions(table)
 
-    def register_extracts(self, folder: str, *tables: str) -> None:
+    def register_extracts(self, source: Source, *tables: str) -> None:
         """Make input tables in a folder of Parquet extracts queryable where they lie."""
         for table in tables:
-            location = ParquetFolder(folder).location(table)
-            if self._is_new(table, location):
-                self._create(table, SCHEMAS[table], location, partition_by=())
-            else:
-                self.spark.catalog.refreshTable(self._name(table))
+            self._create_if_missing(table, SCHEMAS[table], table_location(source, table))
+            self.spark.catalog.refreshTable(self._name(table))
 
     def add_partition(self, table: str, day: dt.date) -> None:
         """Register one newly written day; doing so again changes nothing."""
@@ -93,19 +89,18 @@ class Lake:
         """Make the catalog's partition list equal to the folders in storage."""
         self.spark.sql(f"REPAIR TABLE {self._name(table)} SYNC PARTITIONS")
 
-    def _is_new(self, table: str, location: str) -> bool:
-        """Whether the catalog lacks the table; refuses one that is registered elsewhere."""
+    def _refuse_other_location(self, table: str, location: str) -> None:
         if not self.has_table(table):
-            return True
+            return
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}")
         registered = details.where(F.col("col_name") == "Location").first()["data_type"]
         if unquote(qualified(self.spark, registered)) != unquote(qualified(self.spark, location)):
             raise TableConflict(f"{self.database}.{table} lies at {registered}, not at {location}")
-        return False
 
-    def _create(
-        self, table: str, schema: StructType, location: str, partition_by: Sequence[str]
+    def _create_if_missing(
+        self, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
     ) -> None:
+        self._refuse_other_location(table, location)
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "

@@ -18,8 +18,9 @@ _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# Spark reads a quoted empty field as null unless another text is named as the null marker.
-_UNUSED_NULL_MARKER = "\x00null\x00"
+# Null is an empty field, except in a table of one column, where that would be a blank line. Naming
+# a marker also stops Spark from reading a quoted empty field as null.
+_NULL_MARKER = "__NULL__"
 
 # Possessive quantifiers keep matching linear and the stack flat on very long fields.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -28,16 +29,17 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write headed CSV in which null is an empty field and empty text a quoted one."""
-    marked_writer(rows).options(**_DIALECT, **_MICROSECOND_TIMES).csv(folder)
+    null = _NULL_MARKER if len(rows.columns) == 1 else ""
+    marked_writer(rows).options(**_DIALECT, **_MICROSECOND_TIMES, nullValue=null).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read files of one layout. Without a schema, the types are inferred from all values.
 
-    Only an empty, unquoted field is missing; ``NA`` is a region and stays text. Inferred whole
+    An empty, unquoted field is missing, but ``NA`` is a region and stays text. Inferred whole
     numbers are always bigint, so that a column's type does not depend on today's values.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
     if schema is not None:
         return reader.csv(path, schema=schema)
     rows = reader.csv(path, inferSchema=True)
@@ -61,6 +63,9 @@ def split_records(files: DataFrame) -> DataFrame:
     Each result row has ``file_name``, ``record_no`` (0 is the header), the raw ``record`` and its
     unquoted ``fields``. Blank lines are skipped.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if len(files.inputFiles()) < cores:
+        files = files.repartition(cores, "file_name")
     text = F.ltrim("csv_text", F.lit("\ufeff"))
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
     return (
@@ -68,6 +73,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .withColumn("header", _fields(F.get("records", 0)))
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .dropna(subset="record")
+        # As a generator's output, the fields are cut once however many filters look at them.
         .select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
     )
 

@@ -55,10 +55,9 @@ def stage_query(spark: SparkSession, sql: str, database: str, staging: str) -> D
 
 
 def _faithful_type(inferred: T.DataType, queried: T.DataType) -> T.DataType:
-    for family in (T.IntegralType, (T.FloatType, T.DoubleType), T.BooleanType, T.DateType):
-        if isinstance(inferred, family) and isinstance(queried, family):
-            return inferred
-    return queried
+    inference_would_alter = isinstance(queried, (T.StringType, T.DecimalType, T.TimestampNTZType))
+    nothing_inferred = isinstance(inferred, T.StringType)
+    return queried if inference_would_alter or nothing_inferred else inferred
 
 
 @contextmanager

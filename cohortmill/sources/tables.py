@@ -59,12 +59,12 @@ class NamedSources:
         return open_source(self.sources[name])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return self._owner(table).read(spark, table)
+        return self.owner(table).read(spark, table)
 
     def stored_schema(self, spark: SparkSession, table: str) -> StructType:
-        return self._owner(table).stored_schema(spark, table)
+        return self.owner(table).stored_schema(spark, table)
 
-    def _owner(self, table: str) -> TableStore:
+    def owner(self, table: str) -> TableStore:
         """Feeds, exports and other tables outside the three databases belong to ``lake``."""
         return self.named(HOME_DATABASE.get(table, "lake"))
 
@@ -99,3 +99,13 @@ class Tables:
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One table of a source, with its declared schema."""
     return open_source(source).read(spark, table)
+
+
+def table_location(source: Source, table: str) -> str:
+    """Where a table's files lie, for streams and catalog tables, which cannot read a database."""
+    store = open_source(source)
+    if isinstance(store, NamedSources):
+        return table_location(store.owner(table), table)
+    if not isinstance(store, ParquetFolder):
+        raise ValueError(f"{table} is not stored as files; land it first")
+    return store.location(table)

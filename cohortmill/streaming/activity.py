@@ -13,6 +13,7 @@ from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.schemas import BIGINT, TEXT, UTC_TIME, schema_of
+from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
 
@@ -24,8 +25,9 @@ OUTAGE_MICROS = 72 * MICROS_PER_HOUR
 class EditSessions(LiveJob):
     """Each token's listing changes, grouped into sessions with gaps of at most half an hour.
 
-    A batch merges its new changes with the stored sessions of their tokens. Sessions that grow or
-    join are taken back with a negative entry, and their successors are added.
+    Spark's session windows would sort all of a hot token's changes in one task, and either drop
+    late ones or emit every session again with each batch. Here a batch merges its changes with the
+    stored sessions of their tokens; those that grow or join are taken back and replaced.
     """
 
     SESSION = schema_of(
@@ -39,34 +41,24 @@ class EditSessions(LiveJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         entry = StructType([*self.SESSION, *schema_of(step=BIGINT)])
-        self._seen = self._log("seen", schema_of(change_id=BIGINT), fold=lambda ids: ids.distinct())
+        self._bursts = self._table("bursts", self.SESSION)
         self._sessions = self._log("sessions", entry, self._net_entries)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        changes = (
-            batch.where(F.col("token_id").isNotNull())
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.where(F.col("token_id").isNotNull())
             .select("change_id", "token_id", "changed_at", is_costed().alias("costed"))
-            .distinct()
-        )
-        redelivered = self._seen.entries(number).join(changes, "change_id", "left_semi")
-        # Changes in the same half hour always share a session. Combining them first leaves a
-        # number of rows per token that the time span bounds, however hot the token is.
-        half_hour = F.floor(epoch_micros("changed_at") / SESSION_GAP_MICROS)
-        bursts = (
-            changes.join(redelivered, "change_id", "left_anti")
-            .groupBy("token_id", half_hour.alias("half_hour"))
-            .agg(
-                F.min("changed_at").alias("session_start"),
-                F.max("changed_at").alias("session_end"),
-                F.count("*").alias("changes"),
-                F.count_if("costed").alias("costed_changes"),
-            )
+            .dropDuplicates(["change_id"])
         )
-        stored = self._net_entries(_of_tokens(self._sessions.entries(number), batch))
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        # Always written, because Spark commits its state only when the batch is read.
+        self._bursts.replace(number, _bursts(batch))
+        bursts = self._bursts.read(number)
+        stored = self._net_entries(_of_tokens(self._sessions.entries(number), bursts))
         merged = _merged_sessions(stack(stored, bursts)).withColumn("step", F.lit(1))
         revisions = self._net_entries(stack(merged, stored.withColumn("step", F.lit(-1))))
         self._sessions.append(number, revisions)
-        self._seen.append(number, batch)
 
     def result(self) -> DataFrame:
         return self._net_entries(self._sessions.entries()).drop("step")
@@ -159,32 +151,48 @@ def insert_events(token_changes: DataFrame, listing_changes: DataFrame) -> DataF
 
 
 def stream_listing_edit_sessions(
-    spark: SparkSession, folder: str, state: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Catch up with the listing changes in ``folder`` and return every token's edit sessions."""
-    job = EditSessions(spark, state or scratch_folder(spark, "live-sessions"))
-    return job.catch_up(read_stream(spark, folder, "listing_change"))
+    """Catch up with the listing changes in ``source`` and return every token's edit sessions."""
+    job = EditSessions(spark, target or scratch_folder(spark, "live-sessions"))
+    return job.catch_up(read_stream(spark, source, "listing_change"))
 
 
 def stream_first_listing_sync(
-    spark: SparkSession, folder: str, state: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Catch up with both change feeds in ``folder`` and return each connection's first day."""
-    job = FirstListingSync(spark, state or scratch_folder(spark, "live-syncs"))
-    feeds = [read_stream(spark, folder, feed) for feed in ("token_change", "listing_change")]
+    """Catch up with both change feeds in ``source`` and return each connection's first day."""
+    job = FirstListingSync(spark, target or scratch_folder(spark, "live-syncs"))
+    feeds = [read_stream(spark, source, feed) for feed in ("token_change", "listing_change")]
     return job.catch_up(insert_events(*feeds))
 
 
-def stream_token_outages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Catch up with the token changes in ``folder`` and return the outages."""
-    job = TokenOutages(spark, state or scratch_folder(spark, "live-outages"))
-    return job.catch_up(read_stream(spark, folder, "token_change"))
+def stream_token_outages(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Catch up with the token changes in ``source`` and return the outages."""
+    job = TokenOutages(spark, target or scratch_folder(spark, "live-outages"))
+    return job.catch_up(read_stream(spark, source, "token_change"))
 
 
 def _of_tokens(rows: DataFrame, batch: DataFrame, how: str = "left_semi") -> DataFrame:
     return skew_join(rows, batch.select("token_id").distinct(), "token_id", how)
 
 
+def _bursts(changes: DataFrame) -> DataFrame:
+    """Changes in the same half hour, which always share a session, combined into one span.
+
+    The time span then bounds a token's rows, however hot the token is.
+    """
+    half_hour = F.floor(epoch_micros("changed_at") / SESSION_GAP_MICROS)
+    return changes.groupBy("token_id", half_hour.alias("half_hour")).agg(
+        F.min("changed_at").alias("session_start"),
+        F.max("changed_at").alias("session_end"),
+        F.count("*").alias("changes"),
+        F.count_if("costed").alias("costed_changes"),
+    )
+
+
 def _merged_sessions(spans: DataFrame) -> DataFrame:
     """Merge each token's spans wherever no more than the session gap lies between them."""
     by_start = Window.partitionBy("token_id").orderBy("session_start", "session_end")
@@ -237,10 +245,10 @@ def _syncs(events: DataFrame) -> DataFrame:
     return (
         in_order(timeline, "token_id", ["latest_first", "change_id"])
         .running_sum("listings", "step")
-        .running_max("next_import", nearest_import)
+        .running_max("next", nearest_import)
         .rows.where(F.col("change_id").isNotNull())
         .withColumn("connected_at", F.col("changed_at"))
-        .withColumn("first_listing_at", F.when(F.col("listings") > 0, F.col("next_import.changed_at")))
+        .withColumn("first_listing_at", F.when(F.col("listings") > 0, F.col("next.changed_at")))
     )
 
 

@@ -13,7 +13,8 @@ from cohortmill.functions.dates import (
     report_date,
 )
 from cohortmill.schemas import SCHEMAS
-from cohortmill.sinks.datasets import dated_schema, read_dataset, write_dataset
+from cohortmill.sinks.datasets import dated_schema, read_dataset, read_days, write_dataset
+from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
 
@@ -24,27 +25,29 @@ class ChangeArchive(LiveJob):
     """Appends the changes that the archive lacks, under the reporting day on which they happened.
 
     All copies of a change fall on the same day, so a batch consults only the partitions that it
-    writes to. The archive is the only state, and it absorbs redeliveries and repeated batches alike.
+    writes to. The archive is the only state; it absorbs redeliveries and repeated batches alike.
     """
 
     def process(self, batch: DataFrame, number: int) -> None:
         changes = batch.withColumns(partition_values(report_date("changed_at")))
-        # The calendar bounds this list, and as literals the days prune partitions.
+        # The calendar bounds this list.
         days = changes.agg(F.collect_set("date")).first()[0]
-        archived = self.result().where(F.col("date").isin(days))
-        new = changes.distinct().join(archived, "change_id", "left_anti")
+        archived = read_days(self.spark, f"{self.folder}/archive", ARCHIVE_SCHEMA, days)
+        new = changes.dropDuplicates(["change_id"]).join(archived, "change_id", "left_anti")
         write_dataset(new, f"{self.folder}/archive", ARCHIVE_SCHEMA, mode="append")
 
     def result(self) -> DataFrame:
         return read_dataset(self.spark, f"{self.folder}/archive", ARCHIVE_SCHEMA)
 
 
-def stream_change_archive(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Archive the listing changes in ``folder`` and summarise the archive by day and operation."""
-    job = ChangeArchive(spark, state or scratch_folder(spark, "live-archive"))
+def stream_change_archive(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Archive the listing changes in ``source`` and summarise the archive by day and operation."""
+    job = ChangeArchive(spark, target or scratch_folder(spark, "live-archive"))
     is_late = micros_between("changed_at", "received_at") > MICROS_PER_HOUR
     return (
-        job.catch_up(read_stream(spark, folder, "listing_change"))
+        job.catch_up(read_stream(spark, source, "listing_change"))
         .groupBy("date", "op")
         .agg(
             F.count("*").alias("changes"),

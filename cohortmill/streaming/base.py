@@ -12,18 +12,22 @@ from pyspark.sql.types import StructType
 from cohortmill.operators.aggregates import stack
 from cohortmill.schemas import SCHEMAS, conform
 from cohortmill.sinks.versions import VersionedTable
+from cohortmill.sources.tables import Source, table_location
 
-MAX_BATCH_BYTES = 64 * 2**30
+Fold = Callable[[DataFrame], DataFrame]
+
+MAX_BATCH_BYTES = 16 * 2**30
 BATCHES_BETWEEN_COMPACTIONS = 32
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, source: Source, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The files that are or arrive in ``<folder>/<table>.parquet``, with the declared schema."""
+    """The files of a table, present and still to arrive, as a stream with the declared schema."""
+    parent, _, name = table_location(source, table).rpartition("/")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
     # As a glob pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 class LiveJob(ABC):
@@ -33,10 +37,16 @@ class LiveJob(ABC):
     state from earlier numbers and stores its own under the current one, so repeating is harmless.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that Spark's own streaming operators and state store can do."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Fold one micro-batch into the state and publish the refreshed result."""
@@ -48,8 +58,14 @@ class LiveJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: on a schedule such as ``"1 minute"``, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/offsets")
-        return writer.foreachBatch(self.process).trigger(**trigger).start()
+        return (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.process)
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -59,7 +75,7 @@ class LiveJob(ABC):
     def _table(self, name: str, schema: StructType) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _log(self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]) -> StateLog:
+    def _log(self, name: str, schema: StructType, fold: Fold) -> StateLog:
         return StateLog(self._table(name, schema), fold)
 
 
@@ -70,7 +86,7 @@ class StateLog:
     stores the folded state in full, and readers begin there.
     """
 
-    def __init__(self, table: VersionedTable, fold: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(self, table: VersionedTable, fold: Fold) -> None:
         self._table = table
         self.fold = fold
 

@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.functions.business import is_sale
-from cohortmill.functions.numbers import one_if, or_zero, ratio
-from cohortmill.operators.aggregates import overall, stack, tally
+from cohortmill.functions.numbers import one_if, ratio
+from cohortmill.operators.aggregates import literal_rows, overall, stack, tally
 from cohortmill.operators.calendars import presence_step
-from cohortmill.operators.changes import CHANGE_COLUMNS, latest_changes, revision_steps
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.changes import latest_changes, revision_steps
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.plans.cohorts import has
 from cohortmill.plans.history import cohort_listing_moves
 from cohortmill.plans.token_snapshot import HOLDER
-from cohortmill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, MONEY_TOTAL, SCHEMAS, TEXT, schema_of
+from cohortmill.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    MONEY_TOTAL,
+    TEXT,
+    UTC_TIME,
+    conform,
+    schema_of,
+)
 from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import materialize, scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -73,7 +83,7 @@ class LiveCostAdoption(LiveJob):
     """The paid sellers' cost adoption: the extract plus the ``listing_change`` stream.
 
     The token cohort is stored with the first batch, because later batches take back earlier
-    contributions and must judge them by the same cohort.
+    contributions and must count them by the same cohort.
     """
 
     RATE = schema_of(active_listings=BIGINT, costed_listings=BIGINT, cogs_adoption=DOUBLE)
@@ -144,68 +154,74 @@ class LivePaidSellers(LiveJob):
 class LiveKeywordAverage(LiveJob):
     """The mean of distinct phrases per client from the ``tracked_keyword`` stream.
 
-    A batch stores and counts only the pairs of client and phrase that no earlier batch has seen.
+    Spark's state store remembers each pair of client and phrase, so a hot client's pairs are spread
+    over all its partitions, and a running count sees each pair once.
     """
 
-    PAIRS = schema_of(client_id=BIGINT, phrase_id=BIGINT)
     AVERAGE = schema_of(clients=BIGINT, total_keywords=BIGINT, avg_keyword=DOUBLE)
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, folder)
         self._owners = cohorts.product_owners(Tables(spark, source))
-        self._pairs = self._log("pairs", self.PAIRS, fold=lambda pairs: pairs)
+        self._clients = self._owners.select("client_id").distinct().count()
         self._average = self._table("average", self.AVERAGE)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            salted_join(cohorts.linked_keywords(stream), self._owners, "product_id")
+            .select("client_id", "phrase_id")
+            .dropDuplicates()
+            .agg(F.count("*").alias("total_keywords"))
+        )
+
     def process(self, batch: DataFrame, number: int) -> None:
-        names = self.PAIRS.names
-        arrived = skew_join(cohorts.linked_keywords(batch), self._owners, "product_id")
-        arrived = arrived.select(*names).distinct()
-        # Narrowing the state to the batch's pairs first spares it a shuffle when batches are small.
-        known = skew_join(self._pairs.entries(number), arrived, names, "left_semi", nulls_match=True)
-        new = materialize(skew_join(arrived, known, names, "left_anti", nulls_match=True), "pairs")
-        self._pairs.append(number, new)
-        counted = new.select(F.lit(1).alias("total_keywords"))
-        self._average.write(number, self._averaged(stack(self._average.latest(number), counted)))
+        # Always written, because Spark commits its state only when the batch is read.
+        self._average.replace(number, self._averaged(batch))
 
     def result(self) -> DataFrame:
-        published = self._average.latest()
-        return published if self._average.versions() else self._averaged(published)
+        if not self._average.versions():
+            return self._averaged(literal_rows(self.spark, [{"total_keywords": 0}]))
+        return self._average.latest()
 
-    def _averaged(self, counts: DataFrame) -> DataFrame:
-        clients = overall(self._owners.select("client_id").distinct(), F.count("*"))
-        return (
-            counts.agg(or_zero(F.sum("total_keywords")).alias("total_keywords"))
-            .select(clients.alias("clients"), "total_keywords")
-            .withColumn("avg_keyword", ratio("total_keywords", "clients"))
-        )
+    def _averaged(self, total: DataFrame) -> DataFrame:
+        counted = total.withColumn("clients", F.lit(self._clients))
+        averaged = counted.withColumn("avg_keyword", ratio("total_keywords", "clients"))
+        return conform(averaged, self.AVERAGE)
 
 
-def stream_token_snapshot(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Catch up with the token changes in ``folder`` and return both token snapshots."""
-    job = LiveTokenSnapshot(spark, folder, state or scratch_folder(spark, "live-tokens"))
-    return job.catch_up(read_stream(spark, folder, "token_change"))
+def stream_token_snapshot(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Catch up with the token changes in ``source`` and return both token snapshots."""
+    job = LiveTokenSnapshot(spark, source, target or scratch_folder(spark, "live-tokens"))
+    return job.catch_up(read_stream(spark, source, "token_change"))
 
 
-def stream_cogs_adoption(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Catch up with the listing changes in ``folder`` and return the cost adoption rate."""
-    job = LiveCostAdoption(spark, folder, state or scratch_folder(spark, "live-costs"))
-    return job.catch_up(read_stream(spark, folder, "listing_change"))
+def stream_cogs_adoption(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Catch up with the listing changes in ``source`` and return the cost adoption rate."""
+    job = LiveCostAdoption(spark, source, target or scratch_folder(spark, "live-costs"))
+    return job.catch_up(read_stream(spark, source, "listing_change"))
 
 
-def stream_paid_sellers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Catch up with the sales rows in ``folder`` and return the latest month's paid sellers."""
-    job = LivePaidSellers(spark, folder, state or scratch_folder(spark, "live-sellers"))
-    return job.catch_up(read_stream(spark, folder, "monthly_sales"))
+def stream_paid_sellers(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Catch up with the sales rows in ``source`` and return the latest month's paid sellers."""
+    job = LivePaidSellers(spark, source, target or scratch_folder(spark, "live-sellers"))
+    return job.catch_up(read_stream(spark, source, "monthly_sales"))
 
 
-def stream_avg_keyword(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Catch up with the keyword rows in ``folder`` and return the average per client."""
-    job = LiveKeywordAverage(spark, folder, state or scratch_folder(spark, "live-keywords"))
-    return job.catch_up(read_stream(spark, folder, "tracked_keyword"))
+def stream_avg_keyword(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Catch up with the keyword rows in ``source`` and return the average per client."""
+    job = LiveKeywordAverage(spark, source, target or scratch_folder(spark, "live-keywords"))
+    return job.catch_up(read_stream(spark, source, "tracked_keyword"))
 
 
 def _change_schema(extract: DataFrame) -> StructType:
-    return StructType([*extract.schema, *[SCHEMAS["token_change"][name] for name in CHANGE_COLUMNS]])
+    return StructType([*extract.schema, *schema_of(op=TEXT, changed_at=UTC_TIME, change_id=BIGINT)])
 
 
 def _opened(steps: DataFrame, extract: DataFrame, number: int) -> DataFrame:

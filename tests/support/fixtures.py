@@ -1,0 +1,65 @@
+"""Sessions and inputs that the tests share."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from cohortmill.session import build_session
+from cohortmill.sinks.lake import Lake
+from tests.support.awkward import awkward_tables
+from tests.support.handmade import HANDMADE
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    scratch = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def sliced_spark(spark: SparkSession) -> SparkSession:
+    """A session that spreads even tiny inputs over several tasks, in a zone with summer time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def handmade(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("handmade"), **HANDMADE)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    return Lake(spark, str(tmp_path / "the lake's root"), Lake.scratch(spark).database)
