@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def clock_time(time: dt.datetime) -> Column:
+    """A zoneless literal; ``lit`` would read a Python time in the machine's own zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(time: Column | str) -> Column:
     """The date of a timestamp, as stored."""
     return as_column(time).cast("date")
@@ -53,7 +60,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the timestamp's own clock."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return micros_between(clock_time(dt.datetime(1970, 1, 1)), time)
 
 
 def report_time(

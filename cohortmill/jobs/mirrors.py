@@ -2,67 +2,69 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortmill.functions.dates import epoch_micros
+from cohortmill.functions.dates import clock_time
 from cohortmill.operators.aggregates import stack
+from cohortmill.operators.calendars import equal_spans
 from cohortmill.operators.changes import live_rows, merge_changes
 from cohortmill.plans.history import listing_merge_outcomes, token_versions
-from cohortmill.schemas import SCHEMAS
+from cohortmill.schemas import conform
 from cohortmill.sinks.versions import VersionedTable
 from cohortmill.sources.tables import Source, Tables, read_table
 from cohortmill.storage import marked_writer, scratch_folder
 
-# The version that holds the extract; it lies before every arrival time.
-_EXTRACT_VERSION = -(2**63)
+# Each table that has a change feed, with that feed and the key of its rows.
+FEEDS = {"auth_token": ("token_change", "token_id"), "listing": ("listing_change", "listing_id")}
+
+_MICROSECOND = dt.timedelta(microseconds=1)
 
 
 class Mirror:
     """A copy of a table whose versions are numbered by the last arrival time merged into them.
 
-    A stop during a merge leaves the previous version readable, and a restart goes on with the
-    changes that arrived after it.
+    It starts out as the extract. A stop during a merge leaves the previous version readable, and a
+    restart goes on with the changes that arrived after it. So the feed must be stored in order of
+    ``received_at``; a change's ``changed_at`` may be arbitrarily old.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str, key: str) -> None:
-        schema = StructType([field for field in SCHEMAS[feed] if field.name != "received_at"])
-        self._table = VersionedTable(spark, folder, schema)
-        self._key = key
-
-    def start_from(self, extract: DataFrame) -> None:
-        """Store the extract as the first version, unless the mirror exists already."""
-        if not self._table.versions():
-            self._table.write(_EXTRACT_VERSION, stack(extract, self._table.read()))
-
-    def merge(self, changes: DataFrame, batches: int = 1) -> None:
-        """Merge the changes not yet merged, in ``batches`` equal spans of ``received_at``."""
-        arrival = epoch_micros("received_at")
-        first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return
-        for batch in range(1, batches + 1):
-            merged_through = self._table.versions()[-1]
-            cutoff = first + (last - first) * batch // batches
-            if cutoff > merged_through:
-                pending = changes.where((arrival > merged_through) & (arrival <= cutoff))
-                stored = self._table.read(merged_through)
-                self._table.write(cutoff, merge_changes(stored, pending, self._key))
+    def __init__(self, tables: Tables, table: str, folder: str) -> None:
+        feed, self._key = FEEDS[table]
+        self._extract, self._changes = tables[table], tables[feed]
+        schema = self._changes.drop("received_at").schema
+        self._stored = VersionedTable(tables.spark, folder, schema)
+
+    def catch_up(self, batches: int = 1) -> None:
+        """Merge what is still unmerged of ``batches`` equal spans of the feed, storing each."""
+        arrival = F.col("received_at")
+        for end in equal_spans(self._changes, "received_at", batches):
+            version, merged = (end - dt.datetime.min) // _MICROSECOND, self._stored.versions()
+            first_unmerged = max(merged, default=-1) + 1
+            if first_unmerged <= version:
+                start = dt.datetime.min + first_unmerged * _MICROSECOND
+                batch = self._changes.where(arrival.between(clock_time(start), clock_time(end)))
+                self._stored.write(version, merge_changes(self._latest(), batch, self._key))
 
     def read(self) -> DataFrame:
         """The current rows; ``changed_at`` is null on those that no change has touched."""
-        return live_rows(self._table.latest()).drop("change_id", "op")
+        return live_rows(self._latest()).drop("change_id", "op")
+
+    def _latest(self) -> DataFrame:
+        stored = self._stored.latest()
+        if self._stored.versions():
+            return stored
+        return conform(stack(stored, self._extract), self._stored.schema)
 
 
 def token_upsert(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring the lake's copy of the token table up to date, batch by batch, and return it."""
-    tables = Tables(spark, source)
-    mirror = Mirror(spark, target or scratch_folder(spark, "tokens"), "token_change", "token_id")
-    mirror.start_from(tables["auth_token"])
-    mirror.merge(tables["token_change"], batches)
+    mirror = Mirror(Tables(spark, source), "auth_token", target or scratch_folder(spark, "tokens"))
+    mirror.catch_up(batches)
     return mirror.read()
 
 
@@ -71,10 +73,7 @@ def listing_merge_report(
 ) -> DataFrame:
     """Merge the listing feed into the lake's copy, and report its effect on the extract's rows."""
     tables = Tables(spark, source)
-    folder = target or scratch_folder(spark, "listings")
-    mirror = Mirror(spark, folder, "listing_change", "listing_id")
-    mirror.start_from(tables["listing"])
-    mirror.merge(tables["listing_change"])
+    Mirror(tables, "listing", target or scratch_folder(spark, "listings")).catch_up()
     return listing_merge_outcomes(tables["listing"], tables["listing_change"])
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import is_sale
-from cohortmill.functions.dates import epoch_micros
-from cohortmill.functions.numbers import floor_div, is_true, money_total
+from cohortmill.functions.dates import clock_time
+from cohortmill.functions.numbers import is_true, money_total
+from cohortmill.operators.calendars import equal_spans
 from cohortmill.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, schema_of
 from cohortmill.sinks.datasets import read_dataset, write_dataset
 from cohortmill.sources.tables import Source, read_table
@@ -83,9 +85,8 @@ def sales_incremental_refresh(spark: SparkSession, source: Source, loads: int =
     """
     sales = read_table(spark, source, "monthly_sales")
     totals = SalesTotals(spark, scratch_folder(spark, "sales-totals"))
-    arrival = epoch_micros("loaded_at")
-    first, last = sales.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    number = F.coalesce(floor_div(arrival - first, (last - first) // loads + 1), F.lit(loads - 1))
-    for load in range(loads):
-        totals.apply(f"load-{load}", sales.where(number == load))
+    time, ends = F.col("loaded_at"), equal_spans(sales, "loaded_at", loads)[:-1]
+    arrived = [time.isNotNull() & (time <= clock_time(end)) for end in ends]
+    for number, (before, by_now) in enumerate(pairwise([F.lit(False), *arrived, F.lit(True)])):
+        totals.apply(f"load-{number}", sales.where(by_now & ~before))
     return totals.read()

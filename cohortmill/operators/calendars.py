@@ -6,6 +6,8 @@ input does not matter.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def each_month(rows: DataFrame, day: str) -> DataFrame:
     return span.withColumn("step", steps).select(F.add_months("first", "step").alias(day))
 
 
+def equal_spans(rows: DataFrame, time: str, count: int) -> list[dt.datetime]:
+    """The ends of ``count`` equal spans from the least to the greatest ``time`` of ``rows``."""
+    first, last = (bound or dt.datetime.min for bound in rows.agg(F.min(time), F.max(time)).first())
+    return [first + (last - first) * span // count for span in range(1, count + 1)]
+
+
 def so_far(period: str, by: Keys = ()) -> WindowSpec:
     """The frame from a group's first period through the current one."""
     window = Window.partitionBy(*key_list(by)).orderBy(period)

@@ -16,7 +16,7 @@ from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import exact_quantiles, in_order
 from cohortmill.plans import cohorts
-from cohortmill.plans.adoption_snapshot import weighted_start_rate
+from cohortmill.plans.adoption_snapshot import weighted_rate
 from cohortmill.plans.cohorts import has
 from cohortmill.schemas import MONEY_TOTAL
 from cohortmill.sources.tables import Source, Tables
@@ -57,7 +57,7 @@ def adoption_by_month(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("sellers"),
             F.count("paid_subscriptions").alias("paid_sellers"),
-            weighted_start_rate().alias("profit_started_rate"),
+            weighted_rate("profit_started_rate"),
         )
     )
     # The calendar bounds each list of months, and tokens meet one row per client.

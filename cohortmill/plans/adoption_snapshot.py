@@ -10,35 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import one_if, ratio
-from cohortmill.operators.aggregates import side_by_side, tally
+from cohortmill.functions.numbers import one_if, or_zero, ratio
+from cohortmill.operators.aggregates import overall, side_by_side, tally
+from cohortmill.operators.joins import skew_join
 from cohortmill.plans import cohorts
 from cohortmill.plans.cohorts import has
 from cohortmill.plans.stamp import EXTRACT_RUN, Run
 from cohortmill.schemas import DOUBLE
 from cohortmill.sinks.datasets import dated_schema
 from cohortmill.sources.tables import Source, Tables
+from cohortmill.storage import materialize
 
 RATES = ("profit_started_rate", "cogs_adoption", "summary_email_subscriptions")
 MEASURES = (*RATES, "avg_keyword")
 PUBLISHED_SCHEMA = dated_schema(**dict.fromkeys(MEASURES, DOUBLE))
 
 
-def weighted_start_rate() -> Column:
-    """Aggregate over tallied sellers: the published ``profit_started_rate``."""
-    weight = F.when(has("started_rows"), _started_weight()).otherwise(F.col("paid_subscriptions"))
-    return ratio(F.sum(_started_weight()), F.sum(weight))
-
-
-def weighted_email_rate() -> Column:
-    """Aggregate over tallied sellers: the published ``summary_email_subscriptions``.
-
-    A seller without settings counts as off and stays in the denominator.
-    """
-    return ratio(
-        F.sum(_started_weight() * F.col("notified_rows")),
-        F.sum(_started_weight() * F.greatest("settings_rows", F.lit(1))),
-    )
+def weighted_rate(name: str) -> Column:
+    """Aggregate over tallied sellers: ``profit_started_rate`` or the e-mail rate, so named."""
+    counted, out_of = _joined_rows()[name]
+    return ratio(F.sum(counted), F.sum(out_of)).alias(name)
 
 
 def adoption_measures(tables: Tables) -> DataFrame:
@@ -58,7 +49,7 @@ def profit_started_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The weighted share of paid sellers who have started the profits feature."""
     tables = Tables(spark, source)
     sellers = cohorts.paid_seller_tally(tables, cohorts.account_facts(tables))
-    return sellers.agg(weighted_start_rate().alias("profit_started_rate"))
+    return sellers.agg(weighted_rate("profit_started_rate"))
 
 
 def summary_email_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,17 +75,12 @@ def keywords_per_client(spark: SparkSession, source: Source) -> DataFrame:
 def adoption_weighting_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Each published rate beside the rate that counts every known client once."""
     tables = Tables(spark, source)
-    sellers = cohorts.paid_seller_tally(
-        tables,
-        cohorts.account_facts(tables),
-        cohorts.settings_facts(tables),
-        cohorts.listing_facts(tables),
-    )
+    sellers = _weighted_sellers(tables, cohorts.listing_facts(tables))
     started = F.count_if(has("started_rows"))
     seller_rates = sellers.agg(
-        weighted_start_rate().alias("profit_started_rate"),
+        weighted_rate("profit_started_rate"),
         ratio(started, F.count("client_id")).alias("profit_started_rate_per_client"),
-        weighted_email_rate().alias("summary_email_subscriptions"),
+        weighted_rate("summary_email_subscriptions"),
         ratio(F.count_if(has("started_rows") & has("notified_rows")), started).alias(
             "summary_email_subscriptions_per_client"
         ),
@@ -111,18 +97,54 @@ def adoption_weighting_gap(spark: SparkSession, source: Source) -> DataFrame:
     return side_by_side(seller_rates, _cost_rate(tables)).select(F.inline(F.array(*comparisons)))
 
 
-def _started_weight() -> Column:
+def seller_rate_influence(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each paid seller lifts each published rate: the rate less the rate without it.
+
+    The rates count rows, so a single aggregator can move them more than a product change does. A
+    token that another paid seller holds too stays in the cohort when one holder is left out.
+    """
+    tables = Tables(spark, source)
+    sellers = materialize(_weighted_sellers(tables), "sellers")
+    sole_holder = F.when(F.count("*") == 1, F.max("client_id"))
+    tokens = (
+        skew_join(cohorts.holdings(tables), sellers, "client_id", "left_semi")
+        .groupBy("token_id")
+        .agg(sole_holder.alias("client_id"))
+        .join(cohorts.listings_per_token(tables), "token_id")
+    )
+    listings = materialize(tally("client_id", tokens.drop("token_id")), "listings")
+    parts = {rate: (sellers, *rows) for rate, rows in _joined_rows().items()}
+    parts["cogs_adoption"] = (listings, or_zero("costed_listings"), or_zero("active_listings"))
+
+    def lift(rate: str) -> Column:
+        everyone, counted, out_of = parts[rate]
+        totals = overall(everyone, F.array(F.sum(counted), F.sum(out_of)))
+        without = ratio(totals[0] - counted, totals[1] - out_of)
+        return (ratio(totals[0], totals[1]) - without).alias(f"{rate}_lift")
+
+    return sellers.join(listings, "client_id", "left").select("client_id", *map(lift, RATES))
+
+
+def _joined_rows() -> dict[str, tuple[Column, Column]]:
+    """The rows that a tallied seller adds to the numerator and the denominator of each rate."""
     # As a double, because the cube of a hot client's row count can overflow a bigint.
     subscriptions = F.col("paid_subscriptions").cast("double")
-    return subscriptions * subscriptions * F.col("started_rows")
+    started = subscriptions * subscriptions * F.col("started_rows")
+    # A seller without settings counts as off and stays in the denominator.
+    settings = F.greatest("settings_rows", F.lit(1))
+    return {
+        "profit_started_rate": (started, F.greatest(started, subscriptions)),
+        "summary_email_subscriptions": (started * F.col("notified_rows"), started * settings),
+    }
+
+
+def _weighted_sellers(tables: Tables, *more_facts: DataFrame) -> DataFrame:
+    facts = (cohorts.account_facts(tables), cohorts.settings_facts(tables), *more_facts)
+    return cohorts.paid_seller_tally(tables, *facts)
 
 
 def _seller_rates(tables: Tables) -> DataFrame:
-    facts = (cohorts.account_facts(tables), cohorts.settings_facts(tables))
-    return cohorts.paid_seller_tally(tables, *facts).agg(
-        weighted_start_rate().alias("profit_started_rate"),
-        weighted_email_rate().alias("summary_email_subscriptions"),
-    )
+    return _weighted_sellers(tables).agg(*map(weighted_rate, _joined_rows()))
 
 
 def _cost_rate(tables: Tables) -> DataFrame:

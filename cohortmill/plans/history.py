@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import cogs, is_costed, is_delete, token_state
@@ -15,6 +15,7 @@ from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.sources.tables import Source, Tables
+from cohortmill.storage import materialize
 
 LISTING_VALUES = ("token_id", "asin", "product_cost", "shipping_cost", "is_active")
 
@@ -108,6 +109,37 @@ def cogs_adoption_backfill(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def avg_keyword_backfill(spark: SparkSession, source: Source) -> DataFrame:
+    """The keyword average at the end of every reporting day from its first to its last change.
+
+    A phrase counts from the day on which both it and its product had been added, and a row without
+    a time from the beginning. So the last day equals the published average.
+    """
+    tables = Tables(spark, source)
+    products = tables["tracked_product"]
+    keywords = cohorts.linked_keywords(tables["tracked_keyword"])
+
+    def first_day(day: Column) -> Column:
+        return F.when(F.every(day.isNotNull()), F.min(day)).alias("date")
+
+    owners = products.groupBy("product_id", "client_id").agg(first_day(report_date("created_at")))
+    clients = owners.groupBy("client_id").agg(first_day(F.col("date")))
+    phrases = (
+        skew_join(keywords, owners, "product_id")
+        .groupBy("client_id", "phrase_id")
+        .agg(first_day(F.greatest("date", report_date("added_at"))))
+    )
+    steps = materialize(
+        tally(
+            "date",
+            clients.select("date", F.lit(1).alias("clients")),
+            phrases.select("date", F.lit(1).alias("total_keywords")),
+        )
+    )
+    days = daily_levels(steps, each_day(steps, "date"))
+    return days.withColumn("avg_keyword", ratio("total_keywords", "clients"))
+
+
 def cohort_listing_moves(steps: DataFrame, cohort: DataFrame, *keys: str) -> DataFrame:
     """What listing rows with a ``step`` of +1 or -1 add to the counts of a cohort of tokens."""
     moves = steps.where("is_active").select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import is_half_costed
+from cohortmill.functions.dates import MICROS_PER_SECOND, micros_between, report_date
 from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.aggregates import literal_rows, stack, tally
 from cohortmill.operators.joins import skew_join
@@ -80,6 +81,31 @@ def cross_source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     return stack(*audits)
 
 
+def feed_delivery_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Redeliveries and delays of both change feeds, by the reporting day of the change.
+
+    ``after_closing`` counts the changes that arrived once their day was over. A snapshot taken from
+    the feed at the end of that day has missed them, and is worth backfilling.
+    """
+    tables = Tables(spark, source)
+    feeds = ("token_change", "listing_change")
+    deliveries = stack(*[tables[feed].withColumn("feed", F.lit(feed)) for feed in feeds])
+    missed_its_day = report_date("received_at") > report_date("changed_at")
+    delay = micros_between("changed_at", "received_at") / MICROS_PER_SECOND
+    return (
+        deliveries.groupBy("feed", "change_id", "changed_at", "received_at")
+        .count()
+        .groupBy("feed", report_date("changed_at").alias("date"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+            F.count_if(missed_its_day).alias("after_closing"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def with_listing_faults(tables: Tables) -> DataFrame:
     """Every listing row with ``reasons``: the rules it breaks, joined by commas, or empty text."""
     listings = tables["listing"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cohortmill.schemas import BIGINT, DATE, conform, no_rows, schema_of
@@ -68,3 +69,9 @@ def read_days(
     if not stored:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*stored)
+
+
+def partition_totals(dataset: DataFrame, **totals: Column) -> DataFrame:
+    """Control totals: each date partition's ``row_count`` and any further aggregates."""
+    named = [total.alias(name) for name, total in totals.items()]
+    return dataset.groupBy(*DATE_PARTITIONS).agg(F.count("*").alias("row_count"), *named)

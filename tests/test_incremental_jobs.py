@@ -11,7 +11,7 @@ from cohortmill.operators.changes import merge_changes
 from cohortmill.plans.quality import source_profile
 from cohortmill.schemas import SchemaMismatch
 from cohortmill.sinks.versions import VersionedTable
-from cohortmill.sources.tables import read_table
+from cohortmill.sources.tables import Tables, read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.faults import stopping_at
 from tests.support.handmade import FEB, JAN
@@ -47,16 +47,16 @@ def test_a_stopped_merge_stays_readable_and_resumes_with_the_next_batch(spark, t
     source = write_tables(tmp_path / "source", auth_token=extract, token_change=TOKEN_CHANGES)
     target = tmp_path / "mirror"
     after_first_batch = [(10, "EU"), (12, "NA"), (12, "NA"), (None, "NA")]
-    with stopping_at(VersionedTable, "write", lambda table, *_: len(table.versions()) == 2):
+    with stopping_at(VersionedTable, "write", lambda table, *_: len(table.versions()) == 1):
         token_upsert(spark, source, str(target), batches=2)
-    mirror = Mirror(spark, str(target), "token_change", "token_id")
+    mirror = Mirror(Tables(spark, source), "auth_token", str(target))
     assert_same_rows(mirror.read().select("token_id", "region"), after_first_batch)
     files = set(target.rglob("*.parquet"))
 
     merged = token_upsert(spark, source, str(target), batches=2)
 
     assert_same_rows(merged.select("token_id", "region"), [*after_first_batch, (13, "FE")])
-    assert files < set(target.rglob("*.parquet")) and len(list(target.iterdir())) == 3
+    assert files < set(target.rglob("*.parquet")) and len(list(target.iterdir())) == 2
 
 
 def test_replaying_merged_changes_changes_nothing(spark):
@@ -68,7 +68,7 @@ def test_replaying_merged_changes_changes_nothing(spark):
 def test_the_whole_listing_table_is_merged_and_a_rerun_leaves_it(spark, awkward, tmp_path):
     listing_merge_report(spark, awkward, str(tmp_path))
     listing_merge_report(spark, awkward, str(tmp_path))
-    stored = Mirror(spark, str(tmp_path), "listing_change", "listing_id").read()
+    stored = Mirror(Tables(spark, awkward), "listing", str(tmp_path)).read()
     assert_same_rows(stored.drop("changed_at"), sql_rows(awkward, MERGED_LISTINGS_SQL))
 
 
