@@ -13,8 +13,9 @@ from cohortmill.operators.calendars import equal_spans
 from cohortmill.operators.changes import live_rows, merge_changes
 from cohortmill.plans.history import listing_merge_outcomes, token_versions
 from cohortmill.schemas import conform
+from cohortmill.sinks.datasets import read_dataset
 from cohortmill.sinks.versions import VersionedTable
-from cohortmill.sources.tables import Source, Tables, read_table
+from cohortmill.sources.tables import ParquetFolder, Source, Tables, read_table
 from cohortmill.storage import marked_writer, scratch_folder
 
 # Each table that has a change feed, with that feed and the key of its rows.
@@ -80,8 +81,8 @@ def listing_merge_report(
 def token_version_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Write each token's periods of one holder, region and status as a table, and return it."""
-    target = target or scratch_folder(spark, "token-history")
+    """Write each token's periods of one holder, region and status as ``token_history``."""
+    folder = ParquetFolder(target or scratch_folder(spark, "history"))
     history = token_versions(read_table(spark, source, "token_change"))
-    marked_writer(history).parquet(target, compression="snappy")
-    return spark.read.schema(history.schema).parquet(target)
+    marked_writer(history).parquet(folder.location("token_history"), compression="snappy")
+    return read_dataset(spark, folder.location("token_history"), history.schema)

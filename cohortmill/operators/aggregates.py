@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.joins import Keys, key_list, skew_join
 
 NUMBERS_PER_CHUNK = 4_096
@@ -27,8 +26,8 @@ def tally(by: Keys, *facts: DataFrame) -> DataFrame:
     """
     keys = key_list(by)
     rows = stack(*facts)
-    measures = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(name) for name in measures])
+    sums = [F.expr(f"coalesce(sum(`{it}`), 0) AS `{it}`") for it in rows.columns if it not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def with_group_totals(rows: DataFrame, by: Keys, **totals: Column) -> DataFrame:

@@ -35,15 +35,16 @@ def skew_join(
     """
     keys = key_list(on)
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if dict(left.dtypes)[key] != dict(right.dtypes)[key]:
             raise TypeError(f"join key {key} has different types on the two sides")
-    helpers = {"_key_hash": F.hash(*keys)}
     if nulls_match:
-        helpers["_key"] = F.struct(*keys)
-        right, match = right.withColumns(helpers).drop(*keys), list(helpers)
-    else:
-        right, match = right.withColumns(helpers), [*keys, *helpers]
-    return left.withColumns(helpers).join(right, match, how).drop(*helpers)
+        # Structs compare equal even where their fields are null.
+        packed = F.struct(*keys)
+        left, right = left.withColumn("_key", packed), right.withColumn("_key", packed).drop(*keys)
+        return skew_join(left, right, "_key", how).drop("_key")
+    digest = F.hash(*keys)
+    left, right = left.withColumn("_key_hash", digest), right.withColumn("_key_hash", digest)
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def expanding_left_join(

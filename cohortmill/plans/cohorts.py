@@ -14,7 +14,7 @@ from cohortmill.functions.dates import month_start
 from cohortmill.functions.numbers import money_total, one_if, or_zero, ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.joins import skew_join
-from cohortmill.operators.sets import union_sizes
+from cohortmill.operators.pooled import owned_items
 from cohortmill.sources.tables import Tables
 
 
@@ -67,8 +67,9 @@ def listing_facts(tables: Tables) -> DataFrame:
 
 def keyword_facts(tables: Tables) -> DataFrame:
     """``keywords``: the distinct phrases on the client's tracked products."""
-    phrases = linked_keywords(tables["tracked_keyword"]).select("product_id", "phrase_id")
-    return union_sizes(product_owners(tables), phrases, "keywords")
+    keywords = linked_keywords(tables["tracked_keyword"])
+    phrases = keywords.select("product_id", "phrase_id", F.lit(1).alias("uses"))
+    return owned_items(product_owners(tables), phrases).item_counts("keywords")
 
 
 def has(counter: str) -> Column:

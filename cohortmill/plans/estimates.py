@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import REGIONS, cogs, is_costed, region_group, token_state
-from cohortmill.functions.numbers import ratio
 from cohortmill.operators.aggregates import side_by_side
 from cohortmill.operators.joins import skew_join
 from cohortmill.plans import cohorts
@@ -56,14 +55,13 @@ def approx_avg_keyword(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         skew_join(cohorts.product_owners(tables), sketches, "product_id", "left")
-        .groupBy("client_id", F.col("phrases").isNull())
+        .groupBy("client_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("phrases")).alias("keywords"))
         .agg(
-            F.count_distinct(F.struct("client_id")).alias("clients"),
-            F.sum("keywords").alias("keywords"),
+            F.count("*").alias("clients"),
+            F.avg("keywords").alias("avg_keyword"),
             F.max("keywords").alias("max_keywords"),
         )
-        .select("clients", ratio("keywords", "clients").alias("avg_keyword"), "max_keywords")
     )
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import clean_asin, cogs, is_costed, is_half_costed
-from cohortmill.operators.aggregates import tally, top_k
+from cohortmill.functions.numbers import one_if
+from cohortmill.operators.aggregates import tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import exact_quantiles
+from cohortmill.operators.pooled import owned_items
 from cohortmill.plans import cohorts
 from cohortmill.plans.cohorts import has
 from cohortmill.sources.tables import Source, Tables
+from cohortmill.storage import materialize
 
 
 def with_clean_asin(rows: DataFrame) -> DataFrame:
@@ -24,18 +27,15 @@ def with_clean_asin(rows: DataFrame) -> DataFrame:
 def missing_cost_worklist(spark: SparkSession, source: Source, products: int = 10) -> DataFrame:
     """For each paid seller, the products whose listings most often lack a usable cost."""
     tables = Tables(spark, source)
-    gaps = (
-        with_clean_asin(cohorts.active_listings(tables).where(~is_costed()))
-        .groupBy("token_id", "asin")
-        .agg(
-            F.count("*").alias("missing_listings"),
-            F.count_if(is_half_costed()).alias("half_entered"),
-        )
+    gaps = with_clean_asin(cohorts.active_listings(tables).where(~is_costed())).select(
+        "token_id",
+        "asin",
+        F.lit(1).alias("missing_listings"),
+        one_if(is_half_costed()).alias("half_entered"),
     )
     sellers = cohorts.paid_seller_tally(tables)
-    held = skew_join(cohorts.holdings(tables), sellers, "client_id", "left_semi")
-    per_product = tally(["client_id", "asin"], skew_join(gaps, held, "token_id").drop("token_id"))
-    worst = top_k(per_product, "client_id", [F.desc("missing_listings"), "asin"], products)
+    held = materialize(skew_join(cohorts.holdings(tables), sellers, "client_id", "left_semi"))
+    worst = owned_items(held, gaps).top_items("missing_listings", products)
     return worst.select("client_id", "place", "asin", "missing_listings", "half_entered")
 
 
@@ -69,16 +69,14 @@ def own_vs_competitor_tracking(spark: SparkSession, source: Source) -> DataFrame
     on_market = listings.select("asin", F.lit(1).alias("listed")).distinct()
     trackers = tracked.select("client_id").distinct()
     held = skew_join(cohorts.holdings(tables), trackers, "client_id", "left_semi")
-    own = skew_join(listings.distinct(), held, "token_id")
-    products = tally(
-        ["client_id", "asin"],
-        skew_join(tracked, on_market, "asin", "left"),
-        own.select("client_id", "asin", F.lit(1).alias("own")),
-    )
-    return products.groupBy("client_id").agg(
-        F.count_if(has("tracked")).alias("tracked_asins"),
-        F.count_if(has("tracked") & has("own")).alias("own_asins"),
-        F.count_if(has("listed") & ~has("own")).alias("competitor_asins"),
-        F.count_if(has("tracked") & ~has("listed")).alias("unlisted_asins"),
-        F.count_if(~has("tracked")).alias("untracked_own_asins"),
+    owned = owned_items(held, listings.withColumn("own", F.lit(1)))
+    products = owned.pairs(skew_join(tracked, on_market, "asin", "left"))
+    classes = products.select(
+        "client_id",
+        one_if(has("tracked")).alias("tracked_asins"),
+        one_if(has("tracked") & has("own")).alias("own_asins"),
+        one_if(has("listed") & ~has("own")).alias("competitor_asins"),
+        one_if(has("tracked") & ~has("listed")).alias("unlisted_asins"),
+        one_if(~has("tracked")).alias("untracked_own_asins"),
     )
+    return tally("client_id", classes, *owned.left_out(products, "untracked_own_asins"))

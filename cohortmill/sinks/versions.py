@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cohortmill.schemas import conform, no_rows
 from cohortmill.storage import complete_subfolders, is_complete, marked_writer
 
-_PREFIX = "version_"
+_PREFIX = "version="
 
 
 @dataclass(frozen=True)

@@ -63,13 +63,12 @@ def split_records(files: DataFrame) -> DataFrame:
     Each result row has ``file_name``, ``record_no`` (0 is the header), the raw ``record`` and its
     unquoted ``fields``. Blank lines are skipped.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        files = files.repartition(cores, "file_name")
     text = F.ltrim("csv_text", F.lit("\ufeff"))
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
     return (
-        files.select("file_name", records.alias("records"))
+        # Cutting text costs far more than moving it, so the files are spread evenly first.
+        files.hint("rebalance")
+        .select("file_name", records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .dropna(subset="record")

@@ -31,6 +31,10 @@ class UnknownSource(LookupError):
     """No source is configured under the name asked for."""
 
 
+class NotStoredAsFiles(ValueError):
+    """A table lies in a database, but its files were asked for."""
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder with one Parquet file or dataset, ``<table>.parquet``, per table."""
@@ -107,5 +111,5 @@ def table_location(source: Source, table: str) -> str:
     if isinstance(store, NamedSources):
         return table_location(store.owner(table), table)
     if not isinstance(store, ParquetFolder):
-        raise ValueError(f"{table} is not stored as files; land it first")
+        raise NotStoredAsFiles(f"{table} is not stored as files; land it first")
     return store.location(table)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.jobs import sales_totals
-from cohortmill.jobs.landing import listing_validation
+from cohortmill.jobs.landing import land_tables, listing_validation
 from cohortmill.jobs.mirrors import Mirror, listing_merge_report, token_upsert
 from cohortmill.operators.changes import merge_changes
 from cohortmill.plans.quality import source_profile
@@ -107,6 +107,14 @@ def test_sound_and_quarantined_listings_make_up_the_input(spark, handmade, awkwa
     assert_same_rows(sound.unionByName(quarantined), read_table(spark, awkward, "listing"))
 
 
+@pytest.mark.parametrize("job", [listing_validation, land_tables])
+def test_a_job_refuses_to_write_over_its_own_input(spark, tmp_path, job):
+    source = write_tables(tmp_path, listing=[(1,)])
+    with pytest.raises(ValueError, match="own input"):
+        job(spark, source, f"file:{source}/")
+    assert read_table(spark, source, "listing").count() == 1
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [({"client_id": [1]}, "daily is missing"), ({"client_id": ["1"]}, "client_id is string")],

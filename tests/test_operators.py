@@ -15,7 +15,8 @@ from cohortmill.operators.aggregates import count_up, side_by_side, tally
 from cohortmill.operators.graphs import bipartite_pagerank, connected_components
 from cohortmill.operators.joins import blocked_join, expanding_left_join, salted_join, skew_join
 from cohortmill.operators.ordered import exact_quantiles, in_order
-from cohortmill.operators.sets import frequent_pairs, similar_sets, union_sizes
+from cohortmill.operators.pooled import owned_items
+from cohortmill.operators.sets import frequent_pairs, similar_sets
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -117,17 +118,34 @@ def test_quantiles_are_exact(sliced_spark):
 
 
 @pytest.mark.parametrize("crowd", [2, 1_000])
-def test_union_sizes_are_the_same_with_and_without_pools(spark, crowd):
+def test_counts_and_leaders_are_the_same_with_and_without_pools(spark, crowd):
     sets, rng = random_sets(1), random.Random(1)
     owned = {
         owner: {*rng.sample([0, 40, 41], rng.randrange(3)), *rng.sample(range(len(sets)), 2)}
         for owner in [None, *range(40)]
     }
     links = [(name, owner) for owner, names in owned.items() for name in [*names, None]]
-    members = members_of(spark, sets)
-    sizes = union_sizes(frame(spark, "name long, owner long", links), members, "size", crowd)
-    expected = [(owner, len(set().union(*map(sets.get, names)))) for owner, names in owned.items()]
-    assert_same_rows(tally("owner", sizes), expected)
+    members = members_of(spark, sets).withColumn("uses", F.lit(1))
+    uses = {owner: Counter(it for name in owned[owner] for it in sets[name]) for owner in owned}
+    leaders = [
+        (owner, item, counts[item], place)
+        for owner, counts in uses.items()
+        for place, (_, item) in enumerate(sorted((-n, it) for it, n in counts.items())[:9], start=1)
+    ]
+
+    joined = owned_items(frame(spark, "name long, owner long", links), members, crowd)
+
+    sizes = [(owner, len(counts)) for owner, counts in uses.items()]
+    assert_same_rows(tally("owner", joined.item_counts("items")), sizes)
+    assert_same_rows(joined.top_items("uses", 9), leaders)
+
+
+def test_a_set_that_is_hot_on_both_sides_is_not_multiplied_out(spark):
+    rows = spark.range(200_000)
+    owners = rows.select(F.lit(0).alias("name"), F.col("id").alias("owner"))
+    members = rows.select(F.lit(0).alias("name"), F.col("id").alias("item"), F.lit(1).alias("uses"))
+    counts = owned_items(owners, members).item_counts("items")
+    assert counts.agg(F.sum("items")).first()[0] == 200_000**2
 
 
 @pytest.mark.parametrize("min_sets", [1, 3])

@@ -91,9 +91,9 @@ def test_only_complete_versions_count_and_none_is_written_twice(spark, tmp_path)
     table = VersionedTable(spark, str(tmp_path), schema_of(amount=BIGINT))
     assert amounts(table.latest()) == []
     table.write(9, dated(spark, (OLD, 1)))
-    (tmp_path / "version_10").mkdir()
+    (tmp_path / "version=10").mkdir()
     # Made-up debris, as an interrupted write would leave it.
-    (tmp_path / "version_10" / "part-0.parquet").write_text("torn")
+    (tmp_path / "version=10" / "part-0.parquet").write_text("torn")
     assert amounts(table.latest()) == [1]
 
     table.write(10, dated(spark, (OLD, 2)))
