@@ -32,6 +32,7 @@ Command = Callable[[argparse.Namespace], int | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cohortmill").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     return args.command(args) or 0
 
@@ -42,7 +43,6 @@ def _daily(args: argparse.Namespace) -> int:
     needs_all = snapshots.ADOPTION_TABLE in args.tables
     Tables(lake.spark, args.source).verify(HOME_DATABASE if needs_all else ["auth_token"])
     published = snapshots.publish_daily(args.source, lake, _run_of(args), args.tables)
-    print("published:", *published)
     return 0 if len(published) == len(args.tables) else SNAPSHOT_WITHHELD
 
 
@@ -82,9 +82,11 @@ def _sql(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Run a report, job or stream by name."""
     report = all_reports()[args.name]
-    if args.target and "target" not in inspect.signature(report).parameters:
+    accepted = inspect.signature(report).parameters
+    if args.target and "target" not in accepted:
         raise SystemExit(f"{args.name} keeps no tables of its own; use --output for its result")
-    options = {"target": args.target} if args.target else {}
+    given = {"target": args.target, "run": _run_of(args)}
+    options = {name: value for name, value in given.items() if name in accepted}
     _deliver(report(build_session(args.master), args.source, **options), args.output)
 
 
@@ -152,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--staging", required=True, help="folder for staged results")
     option("--extracts", help="folder of extracts to register in the database first")
 
-    option = add("run", _report, source, output)
+    option = add("run", _report, source, run, output)
     option("name", choices=list(all_reports()), metavar="NAME", help="see the list command")
     option("--target", help="folder in which a job or stream keeps its tables between runs")
     add("list", _list)

@@ -8,7 +8,8 @@ WITH snapshots (snapshot, status) AS (
     FROM changes
 ), deciding AS (
     SELECT * FROM days JOIN changes ON changed_on <= date
-    QUALIFY row_number() OVER (PARTITION BY date, token_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY date, token_id ORDER BY changed_at DESC, change_id DESC) = 1
 ), daily AS (
     SELECT date, status, client_id, region, token
     FROM (SELECT *, unnest((SELECT list(date) FROM days)) AS date FROM auth_token)

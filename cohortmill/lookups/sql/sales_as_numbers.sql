@@ -1,2 +1,3 @@
-SELECT client_id, purchase_month, gross_sales::DOUBLE AS amount, (gross_sales * 100)::BIGINT AS cents
+SELECT client_id, purchase_month, gross_sales::DOUBLE AS amount,
+       (gross_sales * 100)::BIGINT AS cents
 FROM monthly_sales

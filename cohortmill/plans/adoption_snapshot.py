@@ -148,9 +148,8 @@ def _seller_rates(tables: Tables) -> DataFrame:
 
 
 def _cost_rate(tables: Tables) -> DataFrame:
-    counts = cohorts.listings_per_token(tables)
-    in_cohort = counts.join(cohorts.cohort_tokens(tables), "token_id", "left_semi")
-    return in_cohort.agg(*cohorts.cost_adoption_totals()).select("cogs_adoption")
+    totals = cohorts.cohort_listing_counts(tables).agg(*cohorts.cost_adoption_totals())
+    return totals.select("cogs_adoption")
 
 
 def _keyword_counts(tables: Tables) -> DataFrame:

@@ -125,6 +125,11 @@ def listings_per_token(tables: Tables) -> DataFrame:
     )
 
 
+def cohort_listing_counts(tables: Tables) -> DataFrame:
+    """The two listing counts of each token that a paid seller holds and that has listings."""
+    return listings_per_token(tables).join(cohort_tokens(tables), "token_id", "left_semi")
+
+
 def with_listing_counts(tokens: DataFrame, tables: Tables) -> DataFrame:
     """Add the two listing counts of each row's ``token_id``; 0 without listings."""
     counted = skew_join(tokens, listings_per_token(tables), "token_id", "left")

@@ -115,9 +115,7 @@ def cogs_adoption_interval(
     where it lies, so the draws are never shuffled. With one block this is the plain bootstrap; with
     more, the variance is short by only one part in a thousand.
     """
-    tables = Tables(spark, source)
-    counts = cohorts.listings_per_token(tables)
-    tokens = materialize(counts.join(cohorts.cohort_tokens(tables), "token_id", "left_semi"))
+    tokens = materialize(cohorts.cohort_listing_counts(Tables(spark, source)), "tokens")
     block_count = max(1, math.ceil(tokens.count() / TOKENS_PER_BOOTSTRAP_BLOCK))
     members = F.array_sort(F.collect_list(F.struct("active_listings", "costed_listings")))
     blocks = (

@@ -43,19 +43,21 @@ def listing_cost_outliers(
     spark: SparkSession, source: Source, factor: int = 10, min_peers: int = 5
 ) -> DataFrame:
     """Active listings whose cost is over ``factor`` times off their product's exact median."""
-    listings = cohorts.active_listings(Tables(spark, source)).where(is_costed())
-    costed = with_clean_asin(listings).withColumn("cogs", cogs())
-    medians = (
-        exact_quantiles(costed, "asin", "cogs", median_cogs=Fraction(1, 2))
-        .withColumnRenamed("size", "peers")
-        .where(F.col("peers") >= min_peers)
+    listings = with_clean_asin(cohorts.active_listings(Tables(spark, source)).where(is_costed()))
+    costed = listings.select("listing_id", "token_id", "asin", cogs().alias("cogs"))
+    # Only a product whose costs span the factor can have an outlier, so only those are sorted.
+    spread_out = (
+        costed.groupBy("asin")
+        .agg(F.count("*").alias("peers"), (F.max("cogs") > F.min("cogs") * factor).alias("spans"))
+        .where(F.col("spans") & (F.col("peers") >= min_peers))
     )
+    suspects = materialize(skew_join(costed, spread_out, "asin", "left_semi"), "suspects")
+    medians = exact_quantiles(suspects, "asin", "cogs", median_cogs=Fraction(1, 2))
     cost, median = F.col("cogs"), F.col("median_cogs")
     direction = F.when(cost > median * factor, "high").when(cost * factor < median, "low")
     return (
-        skew_join(costed, medians, "asin")
-        .select("listing_id", "token_id", "asin", "cogs", "median_cogs", "peers")
-        .withColumn("direction", direction)
+        skew_join(suspects, medians, "asin")
+        .select(*costed.columns, median, F.col("size").alias("peers"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
 

@@ -8,7 +8,8 @@ WITH started AS (
     GROUP BY client_id
 ), ranked AS (
     SELECT amount, client_id IN (FROM started) AS has_started,
-           10 * (row_number() OVER (ORDER BY amount DESC, client_id) - 1) // count(*) OVER () AS tenth
+           10 * (row_number() OVER (ORDER BY amount DESC, client_id) - 1) // count(*) OVER ()
+               AS tenth
     FROM amounts
 )
 SELECT (tenth + 1)::INT AS decile, count(*) AS sellers, min(amount) AS min_sales,

@@ -16,13 +16,15 @@ WITH sellers AS (
     FROM changes
 ), deciding AS (
     SELECT * FROM days JOIN changes ON changed_on <= date
-    QUALIFY row_number() OVER (PARTITION BY date, listing_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY date, listing_id ORDER BY changed_at DESC, change_id DESC) = 1
 ), daily AS (
     SELECT date, token_id, is_active, product_cost + shipping_cost AS cogs
     FROM (SELECT *, unnest((SELECT list(date) FROM days)) AS date FROM listing)
     ANTI JOIN deciding USING (date, listing_id)
     UNION ALL
-    SELECT date, token_id, is_active, product_cost + shipping_cost FROM deciding WHERE op <> 'delete'
+    SELECT date, token_id, is_active, product_cost + shipping_cost
+    FROM deciding WHERE op <> 'delete'
 ), counts AS (
     SELECT date, count(is_active) AS active_listings, count(*) FILTER (cogs > 0) AS costed_listings
     FROM days LEFT JOIN (FROM daily SEMI JOIN held USING (token_id) WHERE is_active) USING (date)

@@ -1,6 +1,7 @@
 WITH tokens AS (
     SELECT token_id, if(region IN ('EU', 'FE', 'NA'), region, 'other') AS area,
-           CASE status WHEN true THEN 'active' WHEN false THEN 'inactive' ELSE 'unknown' END AS state
+           CASE status WHEN true THEN 'active' WHEN false THEN 'inactive' ELSE 'unknown' END
+               AS state
     FROM auth_token
     WHERE token_id IS NOT NULL
 ), cells AS (

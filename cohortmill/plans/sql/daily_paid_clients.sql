@@ -3,7 +3,8 @@ WITH subscriptions AS (
     FROM plan_subscription
     WHERE client_id IS NOT NULL AND plan_id IS NOT NULL AND started_at IS NOT NULL
 ), days AS (
-    SELECT unnest(generate_series(min(started_at)::DATE, max(started_at)::DATE, INTERVAL 1 DAY)) AS t
+    SELECT unnest(generate_series(min(started_at)::DATE, max(started_at)::DATE, INTERVAL 1 DAY))
+               AS t
     FROM subscriptions
     WHERE is_paid
 )

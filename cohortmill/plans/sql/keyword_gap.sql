@@ -8,7 +8,8 @@ WITH products AS (
     WHERE phrase_id IS NOT NULL
 )
 SELECT client_id, code AS asin,
-       (row_number() OVER (PARTITION BY client_id, code ORDER BY other_clients DESC, phrase_id))::INT
+       (row_number() OVER (PARTITION BY client_id, code
+           ORDER BY other_clients DESC, phrase_id))::INT
            AS place,
        phrase_id, other_clients
 FROM (SELECT DISTINCT client_id, code FROM products)

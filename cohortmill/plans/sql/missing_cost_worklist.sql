@@ -16,7 +16,8 @@ WITH sellers AS (
     GROUP BY ALL
 )
 SELECT client_id,
-       (row_number() OVER (PARTITION BY client_id ORDER BY missing_listings DESC, code))::INT AS place,
+       (row_number() OVER (PARTITION BY client_id ORDER BY missing_listings DESC, code))::INT
+           AS place,
        code AS asin, missing_listings, half_entered
 FROM gaps
 QUALIFY place <= 10

@@ -3,7 +3,8 @@ WITH dated AS (
     FROM monthly_sales
     WHERE client_id IS NOT NULL AND purchase_month IS NOT NULL
 ), months AS (
-    SELECT unnest(generate_series(min(purchase_month), max(purchase_month), INTERVAL 1 MONTH))::DATE AS m
+    SELECT unnest(generate_series(min(purchase_month), max(purchase_month),
+               INTERVAL 1 MONTH))::DATE AS m
     FROM dated
 ), selling AS (
     SELECT DISTINCT client_id, purchase_month FROM dated WHERE gross_sales > 0

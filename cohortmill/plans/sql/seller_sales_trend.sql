@@ -13,7 +13,8 @@ WITH dated AS (
     FROM months LEFT JOIN dated USING (client_id, purchase_month)
     GROUP BY ALL
 ), steps AS (
-    SELECT *, lag(net_sales) OVER own AS previous, count(*) FILTER (net_sales <= 0) OVER own AS breaks,
+    SELECT *, lag(net_sales) OVER own AS previous,
+           count(*) FILTER (net_sales <= 0) OVER own AS breaks,
            sum(net_sales) OVER (own ROWS 2 PRECEDING) AS trailing_sales
     FROM series
     WINDOW own AS (PARTITION BY client_id ORDER BY purchase_month)

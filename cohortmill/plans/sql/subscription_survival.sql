@@ -13,7 +13,8 @@ WITH subscriptions AS (
     WHERE is_paid AND (ended_at IS NULL OR ended_at >= started_at)
 ), lengths AS (
     SELECT profits_started, days,
-           (sum(count(*)) OVER (PARTITION BY profits_started ORDER BY days DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY profits_started ORDER BY days DESC))::BIGINT
+               AS at_risk,
            count(ended_at) AS ended, count(*) - count(ended_at) AS censored
     FROM spells
     GROUP BY profits_started, days

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE,
+               INTERVAL 1 DAY))::DATE
                AS date
     FROM token_change
 ), failures AS (

@@ -12,6 +12,9 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key's rows compress well, so bytes understate how skewed its partition is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Spares the large side of a join its sort when the other side's partitions turn out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -18,6 +19,8 @@ from cohortmill.sinks.datasets import DATE_PARTITIONS, write_dataset
 from cohortmill.sources.tables import Source, table_location
 from cohortmill.storage import qualified, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class TableConflict(RuntimeError):
     """The catalog already has a table of this name that points to other files."""
@@ -65,6 +68,7 @@ class Lake:
             self.add_partition(table, day)
         else:
             self.register(table, schema)
+        log.info("published %s.%s for %s", self.database, table, day)
 
     def register(self, table: str, schema: StructType) -> None:
         """Make an existing date-partitioned folder queryable, without rewriting its files."""

@@ -21,11 +21,10 @@ class VersionedTable:
     folder: str
     schema: StructType
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in ascending order, optionally only those below ``before``."""
+    def versions(self) -> list[int]:
+        """The complete versions in ascending order."""
         names = complete_subfolders(self.spark, self.folder)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Write a version unless it is complete already, which makes replays harmless."""
@@ -42,9 +41,13 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._location, versions))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest complete version, optionally the newest below ``before``."""
-        return self.read(*self.versions(before)[-1:])
+    def latest(self) -> DataFrame:
+        """The newest complete version."""
+        return self.read(*self.versions()[-1:])
+
+    def before(self, version: int) -> DataFrame:
+        """The version just before, in a table numbered from 0 without gaps. Nothing is listed."""
+        return self.read(version - 1) if version else self.read()
 
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_PREFIX}{version}"

@@ -128,7 +128,7 @@ class TokenOutages(LiveJob):
         )
         self._changes.append(number, batch.withColumn("state", state))
         history = self._changes.entries(number + 1)
-        untouched = _of_tokens(self._runs.latest(number), batch, "left_anti")
+        untouched = _of_tokens(self._runs.before(number), batch, "left_anti")
         retraced = _down_runs(_of_tokens(history, batch).distinct())
         is_short = micros_between("down_at", "ended_at") < OUTAGE_MICROS
         self._runs.write(number, stack(untouched, retraced.where(~is_true(is_short))))

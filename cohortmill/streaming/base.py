@@ -92,10 +92,10 @@ class StateLog:
 
     def entries(self, before: int | None = None) -> DataFrame:
         """The unfolded entries, optionally only those of the batches before a number."""
-        numbers = self._table.versions(before)
-        last = max(numbers, default=0)
-        start = last - last % BATCHES_BETWEEN_COMPACTIONS
-        return self._table.read(*[number for number in numbers if number >= start])
+        if before is None:
+            before = max(self._table.versions(), default=-1) + 1
+        compactions = range(0, before, BATCHES_BETWEEN_COMPACTIONS)
+        return self._table.read(*range(max(compactions, default=0), before))
 
     def append(self, number: int, entries: DataFrame) -> None:
         """Store a batch's entries; if the batch has stored them before, nothing changes."""

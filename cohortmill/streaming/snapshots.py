@@ -34,11 +34,34 @@ from cohortmill.storage import materialize, scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
 
 
-class LiveTokenSnapshot(LiveJob):
+class FeedFollower(LiveJob):
+    """A job that follows an extract through its change feed, as rows that come and rows that go.
+
+    The first batch stores the extract's rows that matter. Later batches take rows back from that
+    copy, so the result stays right when the source's extract is landed anew.
+    """
+
+    def __init__(self, folder: str, extract: DataFrame, key: str) -> None:
+        super().__init__(extract.sparkSession, folder)
+        order = schema_of(op=TEXT, changed_at=UTC_TIME, change_id=BIGINT)
+        change = StructType([*extract.schema, *order])
+        self._extract, self._key = extract, key
+        self._opening = self._table("opening", extract.schema)
+        self._changes = self._log("changes", change, partial(latest_changes, by=key))
+
+    def _steps(self, batch: DataFrame, number: int) -> DataFrame:
+        """Note the batch's changes, and return the rows that it adds (+1) and takes back (-1)."""
+        self._opening.write(0, self._extract)
+        self._changes.append(number, latest_changes(batch, self._key))
+        opening = self._opening.read(0)
+        steps = revision_steps(opening, self._changes.entries(number), batch, self._key)
+        return stack(steps, opening.withColumn("step", F.lit(1))) if number == 0 else steps
+
+
+class LiveTokenSnapshot(FeedFollower):
     """The active and inactive token counts: the extract plus the ``token_change`` stream.
 
-    A batch takes back the old rows of the tokens it touches and adds their new ones. Only the
-    holders of those rows are looked up, to see which of them appear or disappear.
+    Only the holders of a batch's tokens are looked up, to see which of them appear or disappear.
     """
 
     HOLDERS = schema_of(
@@ -49,21 +72,14 @@ class LiveTokenSnapshot(LiveJob):
     )
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._extract = Tables(spark, source)["auth_token"].drop("created_at")
-        self._changes = self._log(
-            "changes", _change_schema(self._extract), partial(latest_changes, by="token_id")
-        )
+        tokens = Tables(spark, source)["auth_token"].drop("created_at")
+        super().__init__(folder, _without_credentials(tokens), "token_id")
         self._holders = self._log("holders", self.HOLDERS, partial(tally, HOLDER))
         self._counts = self._table("counts", self.COUNTS)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # The counts only ask whether there is a credential, so the state never holds one.
-        masked = batch.withColumn("token", F.left("token", F.lit(0)))
-        self._changes.append(number, latest_changes(masked, "token_id"))
-        steps = revision_steps(self._extract, self._changes.entries(number), masked, "token_id")
-        moves = token_snapshot.holder_counts(_opened(steps, self._extract, number), F.col("step"))
-        moves = materialize(moves, "holder-moves")
+        steps = self._steps(_without_credentials(batch), number)
+        moves = materialize(token_snapshot.holder_counts(steps, F.col("step")), "holder-moves")
         self._holders.append(number, moves)
 
         earlier = self._holders.entries(number).select(*HOLDER, F.col("token_rows").alias("had"))
@@ -71,7 +87,7 @@ class LiveTokenSnapshot(LiveJob):
         users = presence_step(F.col("had") + F.col("token_rows"), "token_rows")
         change = token_snapshot.holder_contributions(tally(HOLDER, moves, touched), users)
         names = token_snapshot.both_snapshots(self.spark)
-        self._counts.write(number, tally("snapshot", self._counts.latest(number), change, names))
+        self._counts.write(number, tally("snapshot", self._counts.before(number), change, names))
 
     def result(self) -> DataFrame:
         if not self._counts.versions():
@@ -79,7 +95,7 @@ class LiveTokenSnapshot(LiveJob):
         return token_snapshot.blank_if_empty(self._counts.latest())
 
 
-class LiveCostAdoption(LiveJob):
+class LiveCostAdoption(FeedFollower):
     """The paid sellers' cost adoption: the extract plus the ``listing_change`` stream.
 
     The token cohort is stored with the first batch, because later batches take back earlier
@@ -89,28 +105,21 @@ class LiveCostAdoption(LiveJob):
     RATE = schema_of(active_listings=BIGINT, costed_listings=BIGINT, cogs_adoption=DOUBLE)
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
-        super().__init__(spark, folder)
         self._tables = Tables(spark, source)
-        self._extract = cohorts.active_listings(self._tables).drop("asin", "updated_at")
-        self._changes = self._log(
-            "changes", _change_schema(self._extract), partial(latest_changes, by="listing_id")
-        )
+        listings = cohorts.active_listings(self._tables).drop("asin", "updated_at")
+        super().__init__(folder, listings, "listing_id")
         self._cohort = self._table("cohort", schema_of(token_id=BIGINT))
         self._rate = self._table("rate", self.RATE)
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._cohort.write(0, cohorts.cohort_tokens(self._tables))
-        self._changes.append(number, latest_changes(batch, "listing_id"))
-        steps = revision_steps(self._extract, self._changes.entries(number), batch, "listing_id")
-        moves = cohort_listing_moves(_opened(steps, self._extract, number), self._cohort.read(0))
-        totals = stack(self._rate.latest(number), moves).agg(*cohorts.cost_adoption_totals())
+        moves = cohort_listing_moves(self._steps(batch, number), self._cohort.read(0))
+        totals = stack(self._rate.before(number), moves).agg(*cohorts.cost_adoption_totals())
         self._rate.write(number, totals)
 
     def result(self) -> DataFrame:
         if not self._rate.versions():
-            opening = self._extract.withColumn("step", F.lit(1))
-            moves = cohort_listing_moves(opening, cohorts.cohort_tokens(self._tables))
-            return moves.agg(*cohorts.cost_adoption_totals())
+            return cohorts.cohort_listing_counts(self._tables).agg(*cohorts.cost_adoption_totals())
         return self._rate.latest()
 
 
@@ -138,7 +147,7 @@ class LivePaidSellers(LiveJob):
             one_if(is_sale()).alias("positive_rows"),
             F.when(is_sale(), F.col("gross_sales")).alias("positive_sales"),
         )
-        seen = stack(self._sales.latest(number), arrived)
+        seen = stack(self._sales.before(number), arrived)
         latest = seen.where(F.col("purchase_month") == overall(seen, F.max("purchase_month")))
         self._sales.write(number, tally(["client_id", "purchase_month"], latest))
 
@@ -220,10 +229,6 @@ def stream_avg_keyword(spark: SparkSession, source: Source, target: str | None =
     return job.catch_up(read_stream(spark, source, "tracked_keyword"))
 
 
-def _change_schema(extract: DataFrame) -> StructType:
-    return StructType([*extract.schema, *schema_of(op=TEXT, changed_at=UTC_TIME, change_id=BIGINT)])
-
-
-def _opened(steps: DataFrame, extract: DataFrame, number: int) -> DataFrame:
-    """The first batch also brings in every row of the extract."""
-    return stack(steps, extract.withColumn("step", F.lit(1))) if number == 0 else steps
+def _without_credentials(tokens: DataFrame) -> DataFrame:
+    """The counts only ask whether a token has a credential, so the state never holds one."""
+    return tokens.withColumn("token", F.when(F.col("token").isNotNull(), ""))

@@ -10,7 +10,8 @@ WITH changes AS (
 SELECT token_id, min(changed_at) FILTER (down) AS down_at,
        max(changed_at) FILTER (NOT down) AS ended_at,
        coalesce(
-           max(CASE WHEN op = 'delete' THEN 'deleted' WHEN status THEN 'restored' ELSE 'unknown' END)
+           max(CASE WHEN op = 'delete' THEN 'deleted' WHEN status THEN 'restored'
+                    ELSE 'unknown' END)
                FILTER (NOT down),
            'open'
        ) AS outcome

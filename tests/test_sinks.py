@@ -100,7 +100,7 @@ def test_only_complete_versions_count_and_none_is_written_twice(spark, tmp_path)
     table.write(10, dated(spark, (OLD, 3)))
 
     assert table.versions() == [9, 10]
-    assert (amounts(table.latest()), amounts(table.latest(before=10))) == ([2], [1])
+    assert (amounts(table.latest()), amounts(table.before(10))) == ([2], [1])
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

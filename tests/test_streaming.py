@@ -8,6 +8,7 @@ import pytest
 
 from cohortmill.reports import all_reports, sql_definition
 from cohortmill.sinks.versions import VersionedTable
+from cohortmill.sources.tables import NamedSources
 from cohortmill.streaming import base
 from cohortmill.streaming.snapshots import LivePaidSellers, stream_token_snapshot
 from tests.support.awkward import awkward_tables
@@ -68,7 +69,7 @@ def test_the_result_is_right_after_every_delivery(replays, name):
     replays[name].result()
 
 
-def test_a_stop_between_the_writes_of_a_batch_loses_nothing(spark, tmp_path):
+def test_a_batch_that_stopped_midway_resumes_even_without_the_extract(spark, empty, tmp_path):
     tables = awkward_tables(seed=3)
     changes = tables.pop("token_change")
     source = write_tables(tmp_path / "source", token_change=changes[::2], **tables)
@@ -78,7 +79,7 @@ def test_a_stop_between_the_writes_of_a_batch_loses_nothing(spark, tmp_path):
     with stopping_at(VersionedTable, "write", lambda table, *_: table.folder.endswith("counts")):
         stream_token_snapshot(spark, source, target)
 
-    resumed = stream_token_snapshot(spark, source, target)
+    resumed = stream_token_snapshot(spark, NamedSources({"core": empty, "lake": source}), target)
 
     assert_matches_sql(resumed, source, sql_definition(stream_token_snapshot))
     state = spark.read.parquet(f"{target}/changes/*")
