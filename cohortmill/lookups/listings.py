@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.business import cogs, is_costed
 from cohortmill.functions.numbers import ratio, share_of_rows
 from cohortmill.operators.aggregates import side_by_side
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join
 from cohortmill.plans import cohorts
 from cohortmill.sources.tables import Source, Tables, read_table
 
@@ -67,7 +67,7 @@ def paid_seller_listings(spark: SparkSession, source: Source) -> DataFrame:
     """The listing rows in the denominator of the cost adoption rate."""
     tables = Tables(spark, source)
     listings = cohorts.active_listings(tables)
-    counted = skew_join(listings, cohorts.cohort_tokens(tables), "token_id", "left_semi")
+    counted = salted_join(listings, cohorts.cohort_tokens(tables), "token_id", "left_semi")
     return counted.select("token_id", "listing_id", cogs().alias("cogs"))
 
 

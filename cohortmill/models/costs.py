@@ -9,7 +9,7 @@ from cohortmill.functions.business import clean_asin
 from cohortmill.functions.numbers import one_if, or_zero, ratio
 from cohortmill.models.linear import fold_of
 from cohortmill.operators.aggregates import overall, tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join
 from cohortmill.sources.tables import Source, read_table
 
 FOLDS = 16
@@ -47,7 +47,7 @@ def product_cost_estimates(spark: SparkSession, source: Source) -> DataFrame:
     prior = F.get(overall_means, F.col("fold").cast("int"))
     log_estimate = (or_zero("peer_logs") + PRIOR_WEIGHT * prior) / (or_zero("peers") + PRIOR_WEIGHT)
     informed = others.where(F.col("peers") > 0)
-    return skew_join(listings.where("is_active"), informed, ["product", "fold"], "left").select(
+    return salted_join(listings.where("is_active"), informed, ["product", "fold"], "left").select(
         "listing_id", "token_id", "asin", "product_cost", F.exp(log_estimate).alias("estimate")
     )
 

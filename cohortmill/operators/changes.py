@@ -13,7 +13,7 @@ from cohortmill.functions.business import is_delete
 from cohortmill.functions.dates import report_date
 from cohortmill.operators.aggregates import stack
 from cohortmill.operators.calendars import span_steps
-from cohortmill.operators.joins import Keys, key_list, skew_join
+from cohortmill.operators.joins import Keys, key_list, salted_join, skew_join
 
 CHANGE_ORDER = ("changed_at", "change_id")
 CHANGE_COLUMNS = ("op", *CHANGE_ORDER)
@@ -34,7 +34,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     as tombstones, so a late older change cannot revive them. Only touched keys are regrouped.
     """
     touched = changes.select(key, F.lit(True).alias("_touched")).distinct()
-    marked = skew_join(table, touched, key, "left")
+    marked = salted_join(table, touched, key, "left")
     contested = stack(marked.where("_touched").dropna(subset="change_id"), changes)
     return stack(
         marked.where(F.col("_touched").isNull()),
@@ -58,7 +58,7 @@ def revision_steps(
     before = latest_changes(skew_join(applied, touched, key, "left_semi"), key)
     after = latest_changes(stack(before, changes.select(*applied.columns)), key)
     first_touched = touched.join(before, key, "left_anti")
-    going = stack(live_rows(before), skew_join(extract, first_touched, key, "left_semi"))
+    going = stack(live_rows(before), salted_join(extract, first_touched, key, "left_semi"))
     return stack(
         going.select(*extract.columns, F.lit(-1).alias("step")),
         live_rows(after).select(*extract.columns, F.lit(1).alias("step")),
@@ -74,7 +74,7 @@ def daily_steps(extract: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     day = report_date("changed_at")
     dated = changes.select(*extract.columns, *CHANGE_COLUMNS, day.alias("_on"))
     first_change = dated.groupBy(key).agg(F.min("_on").alias("_until"))
-    original = skew_join(extract, first_change, key, "left")
+    original = salted_join(extract, first_change, key, "left")
     # One row per key and day remains, so the calendar bounds this window.
     until = F.lead("_on").over(Window.partitionBy(key).orderBy("_on"))
     changed = latest_changes(dated, [key, "_on"]).withColumn("_until", until).where(~is_delete())

@@ -1,4 +1,12 @@
-"""Equi-joins that tolerate hot keys."""
+"""Equi-joins that tolerate hot keys.
+
+Aggregate before joining wherever possible. Then choose by what the large side is:
+
+* rows straight from a table, repeats and all: :func:`salted_join`
+* distinct rows that earlier steps produced: :func:`skew_join`
+* a stateful stream: :func:`stream_join`
+* few rows that multiply into very many: :func:`blocked_join`
+"""
 
 from __future__ import annotations
 
@@ -12,7 +20,9 @@ from cohortmill.functions.numbers import ceil_div
 Keys = str | Sequence[str]
 
 PARTNERS_PER_BLOCK = 256
-SALTS = 8
+STREAM_SALTS = 8
+# A key is salted if it has at least one in this many rows, which also bounds their number.
+HOT_ONE_IN = 50
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -57,13 +67,43 @@ def expanding_left_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def salted_join(stream: DataFrame, lookup: DataFrame, on: Keys, salts: int = SALTS) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`skew_join` that also salts the hot keys of ``rows`` by their row counts.
+
+    Adaptive execution measures compressed bytes, and so overlooks a large group of identical rows.
+    A frequent-items sketch finds such keys in one scan of the key columns, without a shuffle. Each
+    reading task then sends its hot rows to a partition of its own, and only the ``lookup`` rows of
+    hot keys are copied. ``keys_from`` may name a frame with the same keys that is cheaper to scan.
+    """
+    keys = key_list(on)
+    digest = F.hash(*keys)
+    hot = _frequent_values(rows if keys_from is None else keys_from, digest)
+    if not hot:
+        return skew_join(rows, lookup, keys, how, nulls_match=nulls_match)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(digest.isin(hot), partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
+def stream_join(
+    stream: DataFrame, lookup: DataFrame, on: Keys, salts: int = STREAM_SALTS
+) -> DataFrame:
     """An inner join with a fixed salt, for stateful streams, which run without adaptive execution.
 
     A hot key's part of a micro-batch is spread over ``salts`` tasks, for as many copies of
     ``lookup``.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
+    salted = stream.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
     return salted.join(copies, [*key_list(on), "_salt"]).drop("_salt")
 
@@ -84,3 +124,9 @@ def blocked_join(
     salted = skew_join(right, blocks, keys).withColumn("_block", own_block).drop("_blocks")
     copied = skew_join(left, blocks, keys).withColumn("_block", every_block).drop("_blocks")
     return skew_join(copied, salted.hint("shuffle_hash"), [*keys, "_block"]).drop("_block")
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    leaders = F.call_function("approx_top_k", value, F.lit(HOT_ONE_IN), F.lit(20 * HOT_ONE_IN))
+    estimates, total = rows.agg(leaders, F.count("*")).first()
+    return [item for item, estimate in estimates if estimate * HOT_ONE_IN >= total]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.aggregates import stack, tally, top_k
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 
 CROWD = 100
 MAX_POOLED_SETS = 64
@@ -38,7 +38,7 @@ class OwnedItems:
     def __init__(self, owners: DataFrame, members: DataFrame) -> None:
         self._set_id, self._item, *self._measures = members.columns
         (self._owner,) = set(owners.columns) - {self._set_id}
-        self._joined = skew_join(members, owners, self._set_id).drop(self._set_id)
+        self._joined = salted_join(members, owners, self._set_id).drop(self._set_id)
 
     def pairs(self, *facts: DataFrame) -> DataFrame:
         """Exact sums for at least the pairs that ``facts`` name, tallied with their columns."""

@@ -199,7 +199,7 @@ def time_to_activation(spark: SparkSession, source: Source) -> DataFrame:
     )
     wait = floor_div(micros_between("signed_up_at", "created_at"), MICROS_PER_SECOND)
     waits = (
-        skew_join(events, signups, "client_id")
+        skew_join(events.distinct(), signups, "client_id")
         .where(F.col("created_at") >= F.col("signed_up_at"))
         .groupBy("client_id", *cohort)
         .agg(F.min(wait).alias("wait"))

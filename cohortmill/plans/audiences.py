@@ -14,7 +14,7 @@ from cohortmill.functions.business import (
 )
 from cohortmill.functions.numbers import ceil_div, one_if, ratio
 from cohortmill.operators.aggregates import overall, tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans import cohorts
 from cohortmill.plans.cohorts import has
@@ -57,7 +57,7 @@ def paid_sellers_not_started(spark: SparkSession, source: Source) -> DataFrame:
     sellers = cohorts.paid_seller_tally(tables, cohorts.account_facts(tables))
     waiting = sellers.where(~has("started_rows"))
     plans = paid_subscriptions(spark, source)
-    return skew_join(plans, waiting, "client_id", "left_semi", nulls_match=True).select(
+    return salted_join(plans, waiting, "client_id", "left_semi", nulls_match=True).select(
         "client_id",
         cohorts.latest_month(tables).alias("purchase_month"),
         "plan_id",

@@ -13,7 +13,7 @@ from cohortmill.functions.business import is_costed, is_paid, is_sale, notificat
 from cohortmill.functions.dates import month_start
 from cohortmill.functions.numbers import money_total, one_if, or_zero, ratio
 from cohortmill.operators.aggregates import overall, tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.pooled import owned_items
 from cohortmill.sources.tables import Tables
 
@@ -107,9 +107,8 @@ def holdings(tables: Tables) -> DataFrame:
 
 def cohort_tokens(tables: Tables) -> DataFrame:
     """The distinct ids of the tokens that any paid seller holds."""
-    tokens = tables["auth_token"].where(F.col("token_id").isNotNull())
-    sellers = paid_seller_tally(tables).select("client_id")
-    return skew_join(tokens, sellers, "client_id", "left_semi").select("token_id").distinct()
+    held = skew_join(holdings(tables), paid_seller_tally(tables), "client_id", "left_semi")
+    return held.select("token_id").distinct()
 
 
 def active_listings(tables: Tables) -> DataFrame:
@@ -164,7 +163,7 @@ def product_phrases(tables: Tables) -> DataFrame:
 def client_keywords(tables: Tables) -> DataFrame:
     """Each keyword row once for every client of its product."""
     keywords = linked_keywords(tables["tracked_keyword"])
-    return skew_join(keywords, product_owners(tables), "product_id")
+    return salted_join(keywords, product_owners(tables), "product_id")
 
 
 def dated_sales(tables: Tables) -> DataFrame:

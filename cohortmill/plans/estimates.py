@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.business import REGIONS, cogs, is_costed, region_group, token_state
 from cohortmill.operators.aggregates import side_by_side
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.plans import cohorts
 from cohortmill.plans.listings import with_clean_asin
 from cohortmill.sources.tables import Source, Tables, read_table
@@ -79,7 +79,7 @@ def approx_cogs_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     shares = [percent / 100 for percent in COST_PERCENTILES]
     by_percent = F.map_from_arrays(F.lit(list(COST_PERCENTILES)), "values")
     return (
-        skew_join(costed.select("token_id", cogs().alias("cogs")), regions, "token_id", "left")
+        salted_join(costed.select("token_id", cogs().alias("cogs")), regions, "token_id", "left")
         .withColumn("region", F.explode(scopes))
         .groupBy("region")
         .agg(

@@ -11,7 +11,7 @@ from cohortmill.functions.numbers import one_if, ratio
 from cohortmill.operators.aggregates import stack, tally
 from cohortmill.operators.calendars import daily_levels, each_day, presence_step, so_far
 from cohortmill.operators.changes import daily_steps, latest_changes
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.sources.tables import Source, Tables
@@ -125,7 +125,7 @@ def avg_keyword_backfill(spark: SparkSession, source: Source) -> DataFrame:
     owners = products.groupBy("product_id", "client_id").agg(first_day(report_date("created_at")))
     clients = owners.groupBy("client_id").agg(first_day(F.col("date")))
     phrases = (
-        skew_join(keywords, owners, "product_id")
+        salted_join(keywords, owners, "product_id")
         .groupBy("client_id", "phrase_id")
         .agg(first_day(F.greatest("date", report_date("added_at"))))
     )
@@ -158,7 +158,7 @@ def listing_merge_outcomes(listings: DataFrame, changes: DataFrame) -> DataFrame
     values = F.struct(*LISTING_VALUES)
     new_values = deciding.select("listing_id", values.alias("new_values"))
     before = (
-        skew_join(listings, new_values, "listing_id")
+        salted_join(listings, new_values, "listing_id")
         .groupBy("listing_id")
         .agg(F.count("*").alias("old_rows"), F.every(values == F.col("new_values")).alias("same"))
     )

@@ -11,7 +11,7 @@ from cohortmill.functions.business import clean_phrase
 from cohortmill.functions.numbers import ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.graphs import bipartite_pagerank
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.sets import frequent_pairs, similar_sets
 from cohortmill.operators.suggestions import popular_but_missing
 from cohortmill.plans import cohorts
@@ -61,9 +61,10 @@ def keyword_gap(spark: SparkSession, source: Source, suggestions: int = 5) -> Da
     tables = Tables(spark, source)
     products = with_clean_asin(cohorts.known_clients(tables["tracked_product"]))
     products = products.select("product_id", "client_id", "asin").distinct()
-    keywords = skew_join(cohorts.linked_keywords(tables["tracked_keyword"]), products, "product_id")
+    keywords = cohorts.linked_keywords(tables["tracked_keyword"])
+    tracked = salted_join(keywords, products, "product_id")
     gaps = popular_but_missing(
-        holdings=materialize(keywords.select("client_id", "asin", "phrase_id").distinct(), "held"),
+        holdings=materialize(tracked.select("client_id", "asin", "phrase_id").distinct(), "held"),
         members=products.drop("product_id"),
         group="asin",
         item="phrase_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.business import clean_asin, cogs, is_costed, is_half_costed
 from cohortmill.functions.numbers import one_if
 from cohortmill.operators.aggregates import tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import exact_quantiles
 from cohortmill.operators.pooled import owned_items
 from cohortmill.plans import cohorts
@@ -51,12 +51,12 @@ def listing_cost_outliers(
         .agg(F.count("*").alias("peers"), (F.max("cogs") > F.min("cogs") * factor).alias("spans"))
         .where(F.col("spans") & (F.col("peers") >= min_peers))
     )
-    suspects = materialize(skew_join(costed, spread_out, "asin", "left_semi"), "suspects")
+    suspects = materialize(salted_join(costed, spread_out, "asin", "left_semi"), "suspects")
     medians = exact_quantiles(suspects, "asin", "cogs", median_cogs=Fraction(1, 2))
     cost, median = F.col("cogs"), F.col("median_cogs")
     direction = F.when(cost > median * factor, "high").when(cost * factor < median, "low")
     return (
-        skew_join(suspects, medians, "asin")
+        salted_join(suspects, medians, "asin")
         .select(*costed.columns, median, F.col("size").alias("peers"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
@@ -67,7 +67,7 @@ def own_vs_competitor_tracking(spark: SparkSession, source: Source) -> DataFrame
     tables = Tables(spark, source)
     listings = with_clean_asin(cohorts.active_listings(tables)).select("token_id", "asin")
     tracked = with_clean_asin(cohorts.known_clients(tables["tracked_product"]))
-    tracked = tracked.select("client_id", "asin", F.lit(1).alias("tracked"))
+    tracked = tracked.select("client_id", "asin", F.lit(1).alias("tracked")).distinct()
     on_market = listings.select("asin", F.lit(1).alias("listed")).distinct()
     trackers = tracked.select("client_id").distinct()
     held = skew_join(cohorts.holdings(tables), trackers, "client_id", "left_semi")

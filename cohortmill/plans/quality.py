@@ -9,7 +9,7 @@ from cohortmill.functions.business import is_half_costed
 from cohortmill.functions.dates import MICROS_PER_SECOND, micros_between, report_date
 from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.aggregates import literal_rows, stack, tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join
 from cohortmill.schemas import HOME_DATABASE, SCHEMAS
 from cohortmill.sources.tables import Source, Tables
 
@@ -123,8 +123,8 @@ def with_listing_faults(tables: Tables) -> DataFrame:
         "repeated_id": F.col("repeated"),
     }
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
-    with_tokens = skew_join(listings, known, "token_id", "left")
-    checked = skew_join(with_tokens, repeated, "listing_id", "left")
+    with_tokens = salted_join(listings, known, "token_id", "left")
+    checked = salted_join(with_tokens, repeated, "listing_id", "left", keys_from=listings)
     return checked.select(*listings.columns, reasons.alias("reasons"))
 
 

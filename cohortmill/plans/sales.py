@@ -16,7 +16,7 @@ from cohortmill.functions.dates import (
 from cohortmill.functions.numbers import is_true, money_total, one_if, or_zero, ratio
 from cohortmill.operators.aggregates import overall, tally, top_k
 from cohortmill.operators.calendars import each_month, so_far
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.plans import cohorts
 from cohortmill.sources.tables import Source, Tables, read_table
 
@@ -147,7 +147,7 @@ def sales_by_plan_in_force(spark: SparkSession, source: Source) -> DataFrame:
     # A subscription meets one row per sales month, so the calendar bounds this join's fan-out.
     day = F.col("purchase_month")
     in_force = (
-        skew_join(terms, sales.select("client_id", "purchase_month"), "client_id")
+        salted_join(terms, sales.select("client_id", "purchase_month"), "client_id")
         .where((F.col("first_day") <= day) & ~is_true(F.col("stop_day") <= day))
         .groupBy("client_id", "purchase_month")
         .agg(F.min("plan")["plan_id"].alias("plan_id"))

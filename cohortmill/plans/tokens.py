@@ -94,7 +94,7 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     n accounts makes n links rather than n squared.
     """
     tokens = cohorts.known_clients(read_table(spark, source, "auth_token"))
-    holders = tokens.where(F.col("token") != "").select("token", "client_id")
+    holders = tokens.where(F.col("token") != "").select("token", "client_id").distinct()
     shared = (
         holders.groupBy("token")
         .agg(F.min("client_id").alias("least"), F.max("client_id").alias("greatest"))

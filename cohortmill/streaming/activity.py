@@ -97,7 +97,7 @@ class FirstListingSync(LiveJob):
             F.col("changed_at").between(F.col("earliest"), F.col("latest"))
         )
         self._syncs.append(number, _syncs(stack(batch, nearby.select(*batch.columns))))
-        self._events.append(number, batch)
+        self._events.append(number, batch.distinct())
 
     def result(self) -> DataFrame:
         return _best_known_syncs(self._syncs.entries())
@@ -126,7 +126,8 @@ class TokenOutages(LiveJob):
             .when(~F.col("status"), "down")
             .otherwise("unknown")
         )
-        self._changes.append(number, batch.withColumn("state", state))
+        changes = batch.select("token_id", "changed_at", "change_id", state.alias("state"))
+        self._changes.append(number, changes.distinct())
         history = self._changes.entries(number + 1)
         untouched = _of_tokens(self._runs.before(number), batch, "left_anti")
         retraced = _down_runs(_of_tokens(history, batch).distinct())

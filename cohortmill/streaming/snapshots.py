@@ -13,7 +13,7 @@ from cohortmill.functions.numbers import one_if, ratio
 from cohortmill.operators.aggregates import literal_rows, overall, stack, tally
 from cohortmill.operators.calendars import presence_step
 from cohortmill.operators.changes import latest_changes, revision_steps
-from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.joins import skew_join, stream_join
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.plans.cohorts import has
 from cohortmill.plans.history import cohort_listing_moves
@@ -178,7 +178,7 @@ class LiveKeywordAverage(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            salted_join(cohorts.linked_keywords(stream), self._owners, "product_id")
+            stream_join(cohorts.linked_keywords(stream), self._owners, "product_id")
             .select("client_id", "phrase_id")
             .dropDuplicates()
             .agg(F.count("*").alias("total_keywords"))

@@ -49,6 +49,8 @@ def test_joins_match_null_keys_only_on_request(sides):
     plain = [row for row in MATCHES if row[0] is not None]
     assert_same_rows(skew_join(*sides, "key"), plain)
     assert_same_rows(salted_join(*sides, "key"), plain)
+    assert_same_rows(salted_join(*sides, "key", nulls_match=True), MATCHES)
+    assert_same_rows(salted_join(*sides, "key", "left_anti"), [(2, "b"), (None, "c")])
     assert_same_rows(blocked_join(*sides, "key", block_size=2), plain)
     assert_same_rows(skew_join(*sides, "key", nulls_match=True), MATCHES)
     assert_same_rows(skew_join(*sides, "key", "left_anti"), [(2, "b"), (None, "c")])

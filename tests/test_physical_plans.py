@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.operators.aggregates import top_k
-from cohortmill.operators.joins import skew_join
+from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans.adoption_snapshot import user_property_snapshot
 from cohortmill.plans.token_snapshot import token_snapshots
@@ -52,6 +52,14 @@ def test_a_hot_key_is_split_between_two_aggregations(lopsided, how, nulls_match)
     assert max(row[3] for row in loads.collect()) < ROWS / 12
 
 
+@pytest.mark.parametrize("copied_key", [0, None])
+def test_a_group_of_identical_rows_is_salted(scaled_spark, lopsided, copied_key):
+    rows = lopsided.drop("id").replace(0, copied_key)
+    joined = salted_join(rows, scaled_spark.range(5_000).toDF("key"), "key", "left")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == ROWS and max(loads) < ROWS / 12
+
+
 def test_a_hot_key_is_ordered_in_many_slices(lopsided):
     slices = in_order(lopsided, "key", "id").sliced.groupBy("_slice").count()
     assert max(row["count"] for row in slices.collect()) < ROWS / 12
@@ -71,4 +79,4 @@ def test_the_adoption_snapshot_forces_no_broadcast_and_prunes(scaled_spark, hand
     plan = plan_of(user_property_snapshot(scaled_spark, handmade), "formatted")
     assert not re.search("Broadcast|Cartesian|Python|Window", plan)
     assert "EqualTo(is_active,true)" in plan
-    assert "asin" not in plan
+    assert "asin" not in plan and "added_at" not in plan
