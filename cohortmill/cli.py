@@ -16,14 +16,17 @@ from cohortmill.jobs.exports import ExportTable
 from cohortmill.jobs.landing import land_tables, landing_report
 from cohortmill.plans.stamp import Run
 from cohortmill.reports import all_reports
-from cohortmill.schemas import HOME_DATABASE, SCHEMAS
+from cohortmill.schemas import HOME_DATABASE, SCHEMAS, SchemaMismatch
 from cohortmill.session import build_session
-from cohortmill.sinks.lake import Lake
-from cohortmill.sources.lake_sql import stage_query
+from cohortmill.sinks.lake import Lake, TableConflict
+from cohortmill.sources.lake_sql import LakeQueryFailed, stage_query
 from cohortmill.sources.settings import load_sources
-from cohortmill.sources.tables import ParquetFolder, Source, Tables
+from cohortmill.sources.tables import ParquetFolder, Source, Tables, UnknownSource
 from cohortmill.storage import exists
 
+log = logging.getLogger(__name__)
+
+REFUSED = 1
 SNAPSHOT_WITHHELD = 3
 
 Command = Callable[[argparse.Namespace], int | None]
@@ -34,7 +37,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("cohortmill").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    return args.command(args) or 0
+    try:
+        return args.command(args) or 0
+    except (LakeQueryFailed, SchemaMismatch, TableConflict, UnknownSource) as refusal:
+        log.error("%s", refusal)
+        return REFUSED
 
 
 def _daily(args: argparse.Namespace) -> int:
@@ -72,6 +79,7 @@ def _load_exports(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL over the lake's tables and stage its result as CSV."""
     lake = _lake(args)
+    snapshots.register_published(lake)
     if args.extracts:
         folder = ParquetFolder(args.extracts)
         present = [table for table in SCHEMAS if exists(lake.spark, folder.location(table))]

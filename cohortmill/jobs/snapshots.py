@@ -20,7 +20,7 @@ from cohortmill.schemas import BIGINT, BOOLEAN, conform
 from cohortmill.sinks.datasets import DATE_PARTITIONS, dated_schema
 from cohortmill.sinks.lake import Lake
 from cohortmill.sources.tables import Source, Tables, read_table
-from cohortmill.storage import materialize
+from cohortmill.storage import exists, materialize
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +115,18 @@ def publish_daily(
     return list(tables)
 
 
+def register_published(lake: Lake) -> None:
+    """Make the snapshot tables in storage known to a catalog that lacks them."""
+    schemas = {
+        **{table: token_snapshot.published_schema(name) for name, table in TOKEN_TABLES.items()},
+        ADOPTION_TABLE: adoption_snapshot.PUBLISHED_SCHEMA,
+        CLIENT_TABLE: CLIENT_SCHEMA,
+    }
+    for table, schema in schemas.items():
+        if exists(lake.spark, lake.location(table)) and not lake.has_table(table):
+            lake.register(table, schema)
+
+
 def stored_token_snapshots(lake: Lake) -> DataFrame:
     """All dates of both token tables, with a ``snapshot`` column and common measure names."""
 

@@ -69,7 +69,11 @@ def avg_keyword(spark: SparkSession, source: Source, run: Run = EXTRACT_RUN) ->
 
 def keywords_per_client(spark: SparkSession, source: Source) -> DataFrame:
     """Each tracking client's distinct products and distinct phrases; null is one client."""
-    return _keyword_counts(Tables(spark, source))
+    tables = Tables(spark, source)
+    products = cohorts.product_owners(tables).select(
+        "client_id", one_if(F.col("product_id").isNotNull()).alias("products")
+    )
+    return tally("client_id", products, cohorts.keyword_facts(tables))
 
 
 def adoption_weighting_gap(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,12 +156,7 @@ def _cost_rate(tables: Tables) -> DataFrame:
     return totals.select("cogs_adoption")
 
 
-def _keyword_counts(tables: Tables) -> DataFrame:
-    products = cohorts.product_owners(tables).select(
-        "client_id", one_if(F.col("product_id").isNotNull()).alias("products")
-    )
-    return tally("client_id", products, cohorts.keyword_facts(tables))
-
-
 def _keyword_average(tables: Tables) -> DataFrame:
-    return _keyword_counts(tables).agg(F.avg("keywords").alias("avg_keyword"))
+    trackers = tables["tracked_product"].select("client_id")
+    counts = tally("client_id", trackers, cohorts.keyword_facts(tables))
+    return counts.agg(F.avg("keywords").alias("avg_keyword"))

@@ -3,11 +3,13 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cohortmill import cli
 from cohortmill.jobs.exports import ExportTable
 from tests.support.compare import assert_same_rows
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -15,7 +17,7 @@ def lake_options(lake):
     return ["--lake", lake.root, "--database", lake.database]
 
 
-def test_daily_publishes_from_named_sources(lake, lake_options, handmade, tmp_path):
+def test_daily_publishes_tables_that_sql_finds(lake, lake_options, handmade, tmp_path, capsys):
     settings = tmp_path / "sources.json"
     settings.write_text(json.dumps(dict.fromkeys(["core", "sales", "listings"], handmade)))
     run = ["--run-date", "2024-01-01", "--source-tz", "America/Los_Angeles"]
@@ -24,6 +26,17 @@ def test_daily_publishes_from_named_sources(lake, lake_options, handmade, tmp_pa
 
     stored = Path(lake.root).glob("*/year=2024/month=1/date=2024-01-01")
     assert len(list(stored)) == 3
+    fresh_catalog = ["--lake", lake.root, "--database", f"{lake.database}_fresh"]
+    staging = ["--staging", str(tmp_path / "staging")]
+    cli.main(["sql", "SELECT avg_keyword FROM user_property", *fresh_catalog, *staging])
+    assert "1.25" in capsys.readouterr().out
+
+
+def test_daily_refuses_a_source_that_has_drifted(lake, lake_options, tmp_path, caplog):
+    source = write_tables(tmp_path / "source", auth_token=pa.table({"token_id": [1]}))
+    assert cli.main(["daily", "--source", source, *lake_options]) == cli.REFUSED
+    assert "auth_token.client_id is missing" in caplog.text
+    assert not Path(lake.root).exists()
 
 
 def test_daily_signals_a_withheld_snapshot(lake_options, empty):
