@@ -22,29 +22,47 @@ from cohortmill.schemas import BIGINT
 from cohortmill.sinks.datasets import dated_schema
 from cohortmill.sources.tables import Source, read_table
 
-SNAPSHOTS = ("active", "inactive")
-SCOPES = ("total", *[region.lower() for region in REGIONS])
-TOKEN_MEASURES = [f"{scope}_tokens" for scope in SCOPES]
-USER_MEASURES = [f"{scope}_users" for scope in SCOPES]
+# The measure columns of each snapshot's published table, in published order.
+PUBLISHED_COLUMNS = {
+    "active": (
+        "total_active_mws_tokens",
+        "users_with_active_tokens",
+        "active_eu_tokens",
+        "users_with_active_eu_tokens",
+        "active_fe_tokens",
+        "users_with_active_fe_tokens",
+        "active_na_tokens",
+        "users_with_active_na_tokens",
+    ),
+    "inactive": (
+        "total_inactive_mws_tokens",
+        "users_with_inactive_tokens",
+        "inactive_eu_tokens",
+        "users_with_inactive_eu_tokens",
+        "inactive_fe_tokens",
+        "users_with_inactive_fe_tokens",
+        "inactive_na_tokens",
+        "users_with_inactive_na_tokens",
+    ),
+}
+SNAPSHOTS = tuple(PUBLISHED_COLUMNS)
+
+# The same measures under the names that both snapshots share.
+TOKEN_MEASURES = ["total_tokens", "eu_tokens", "fe_tokens", "na_tokens"]
+USER_MEASURES = ["total_users", "eu_users", "fe_users", "na_users"]
 MEASURES = [name for pair in zip(TOKEN_MEASURES, USER_MEASURES) for name in pair]
+
 HOLDER = ("snapshot", "client_id", "region")
 
 
 def published_names(snapshot: str) -> dict[str, str]:
-    """The column of a snapshot's published table for each measure, in published order."""
-    names = {
-        "total_tokens": f"total_{snapshot}_mws_tokens",
-        "total_users": f"users_with_{snapshot}_tokens",
-    }
-    for region in SCOPES[1:]:
-        names[f"{region}_tokens"] = f"{snapshot}_{region}_tokens"
-        names[f"{region}_users"] = f"users_with_{snapshot}_{region}_tokens"
-    return names
+    """The column of a snapshot's published table for each measure."""
+    return dict(zip(MEASURES, PUBLISHED_COLUMNS[snapshot], strict=True))
 
 
 def published_schema(snapshot: str) -> StructType:
     """The declared schema of a snapshot's published table."""
-    return dated_schema(**dict.fromkeys(published_names(snapshot).values(), BIGINT))
+    return dated_schema(**dict.fromkeys(PUBLISHED_COLUMNS[snapshot], BIGINT))
 
 
 def as_published(snapshots: DataFrame, snapshot: str) -> DataFrame:

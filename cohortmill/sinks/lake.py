@@ -106,9 +106,10 @@ class Lake:
     ) -> None:
         self._refuse_other_location(table, location)
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        # Dropping a database deletes its folder, so that must not be the one with the tables.
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"LOCATION {self._path_literal(self.root)}"
+            f"LOCATION {self._path_literal(self.location('_database'))}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) "

@@ -16,16 +16,18 @@ from cohortmill.sources.tables import Source, table_location
 
 Fold = Callable[[DataFrame], DataFrame]
 
-MAX_BATCH_BYTES = 16 * 2**30
+BATCH_BYTES_PER_CORE = 512 * 2**20
 BATCHES_BETWEEN_COMPACTIONS = 32
 
 
-def read_stream(
-    spark: SparkSession, source: Source, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The files of a table, present and still to arrive, as a stream with the declared schema."""
+def read_stream(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """The files of a table, present and still to arrive, as a stream with the declared schema.
+
+    A backlog is taken in micro-batches whose size follows that of the cluster.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     parent, _, name = table_location(source, table).rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # As a glob pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{parent}/{{{name}}}")
 

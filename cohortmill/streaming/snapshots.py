@@ -136,7 +136,7 @@ class LivePaidSellers(LiveJob):
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, folder)
-        self._tables = Tables(spark, source)
+        self._source = source
         self._sales = self._table("sales", self.SALES)
         self._cohort = self._table("cohort", self.COHORT)
 
@@ -151,7 +151,8 @@ class LivePaidSellers(LiveJob):
         latest = seen.where(F.col("purchase_month") == overall(seen, F.max("purchase_month")))
         self._sales.write(number, tally(["client_id", "purchase_month"], latest))
 
-        facts = (cohorts.plan_facts(self._tables), cohorts.account_facts(self._tables))
+        tables = Tables(self.spark, self._source)
+        facts = (cohorts.plan_facts(tables), cohorts.account_facts(tables))
         payers = tally("client_id", *facts).where(has("paid_subscriptions"))
         cohort = self._sales.read(number).where(has("positive_rows")).join(payers, "client_id")
         self._cohort.write(number, cohort.withColumn("profits_started", has("started_rows")))
