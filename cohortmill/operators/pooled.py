@@ -18,15 +18,21 @@ MAX_POOLED_SETS = 64
 
 
 def owned_items(owners: DataFrame, members: DataFrame, crowd: int = CROWD) -> OwnedItems:
-    """Join ``owners`` to ``members``, pooling the sets that have more than ``crowd`` owners.
+    """Join ``owners`` to ``members``, pooling the sets with over ``crowd`` rows on both sides.
 
     ``owners`` has distinct rows of a set id and an owner. ``members`` has that set id, an item and
     at least one numeric measure, in this order. Only the most crowded sets are pooled; the others
     are joined as usual, so the results are exact either way.
     """
     set_id = members.columns[0]
-    crowds = owners.dropna(subset=set_id).groupBy(set_id).count().where(F.col("count") > crowd)
-    crowded = [row[set_id] for row in crowds.orderBy(F.desc("count")).take(MAX_POOLED_SETS)]
+
+    def most_crowded(rows: DataFrame) -> list:
+        crowds = rows.dropna(subset=set_id).groupBy(set_id).count().where(F.col("count") > crowd)
+        return [row[set_id] for row in crowds.orderBy(F.desc("count")).take(MAX_POOLED_SETS)]
+
+    crowded = most_crowded(owners)
+    if crowded:
+        crowded = most_crowded(members.where(F.col(set_id).isin(crowded)))
     if not crowded:
         return OwnedItems(owners, members)
     return _PooledItems(owners, members, F.col(set_id).isin(crowded))

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import ceil_div, ratio
+from cohortmill.functions.numbers import ceil_div, one_if, ratio
 from cohortmill.operators.aggregates import stack, with_group_totals
 from cohortmill.operators.joins import blocked_join, skew_join
 from cohortmill.operators.ordered import in_order
@@ -16,6 +16,22 @@ from cohortmill.storage import materialize
 ITEMS_PER_BLOCK = 128
 
 
+def identical_sets(members: DataFrame, set_id: str, item: str, min_size: int = 1) -> DataFrame:
+    """Each set's ``size``, its ``copies`` with itself, and the least id of those, its ``original``.
+
+    Sets are compared by a 128-bit fingerprint that is summed map-side, so none is ever gathered.
+    """
+    fingerprint = {f"print_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), item)) for seed in (1, 2)}
+    sets = (
+        members.groupBy(set_id)
+        .agg(F.count("*").alias("size"), *[half.alias(name) for name, half in fingerprint.items()])
+        .where(F.col("size") >= min_size)
+    )
+    return with_group_totals(
+        sets, ["size", *fingerprint], original=F.min(set_id), copies=F.count("*")
+    ).drop(*fingerprint)
+
+
 def frequent_pairs(
     members: DataFrame, set_id: str, item: str, min_sets: int, block_size: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
@@ -28,20 +44,19 @@ def frequent_pairs(
     """
     members = members.select(F.col(set_id).alias("set_id"), F.col(item).alias("item"))
     sizes = members.groupBy("set_id").count()
-    largest = [row.set_id for row in sizes.orderBy(F.desc("count"), "set_id").take(min_sets - 1)]
-    in_largest = F.col("set_id").isin(largest)
+    # Each item notes in the bits of one number which of the largest sets have it.
+    leaders = sizes.orderBy(F.desc("count"), "set_id").take(min(min_sets - 1, 63))
+    bits = [one_if(F.col("set_id") == row.set_id) * 2**n for n, row in enumerate(leaders)]
+    bit = sum(bits, F.lit(0))
     items = (
         members.groupBy("item")
-        .agg(
-            F.count("*").alias("sets"),
-            F.array_sort(F.collect_list(F.when(in_largest, F.col("set_id")))).alias("largest"),
-        )
+        .agg(F.count("*").alias("sets"), F.bit_or(bit).alias("largest"))
         .where(F.col("sets") >= min_sets)
     )
     long_sets = sizes.where(F.col("count") > block_size).select(
         "set_id", ceil_div("count", block_size).alias("blocks")
     )
-    entries = skew_join(members.where(~in_largest), items, "item")
+    entries = skew_join(members.where(bit == 0), items, "item")
     blocks = materialize(
         skew_join(entries, long_sets, "set_id", "left")
         .fillna({"blocks": 1})
@@ -50,7 +65,7 @@ def frequent_pairs(
         "blocks",
     )
     ends = {f"{name}_{end}": F.col(end)[name] for end in "ab" for name in items.columns}
-    together = F.col("count") + F.size(F.array_intersect("largest_a", "largest_b"))
+    together = F.col("count") + F.bit_count(F.col("largest_a").bitwiseAND(F.col("largest_b")))
     return (
         _pairs_in_blocks(blocks)
         .withColumns(ends)
@@ -71,7 +86,7 @@ def similar_sets(
     their rarest items, so items that are in very many sets propose no candidates.
     """
     members = members.select(F.col(set_id).alias("set_id"), F.col(item).alias("item"))
-    sets = materialize(_with_originals(members, min_size), "sets")
+    sets = materialize(identical_sets(members, "set_id", "item", min_size), "sets")
     originals = sets.where(F.col("set_id") == F.col("original"))
     entries = with_group_totals(
         skew_join(members, originals.select("set_id", "size"), "set_id"),
@@ -111,19 +126,6 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
     return stack(within, across)
 
 
-def _with_originals(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set with the least id among the sets equal to it, found by a 128-bit fingerprint."""
-    fingerprint = {f"print_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)}
-    sets = (
-        members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), *[half.alias(name) for name, half in fingerprint.items()])
-        .where(F.col("size") >= min_size)
-    )
-    return with_group_totals(
-        sets, ["size", *fingerprint], original=F.min("set_id"), copies=F.count("*")
-    ).drop(*fingerprint)
-
-
 def _prefix_candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` set that share an item early enough to be similar."""
     remaining = F.col("size") - F.col("position") + 1

@@ -12,10 +12,10 @@ from cohortmill.functions.numbers import ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.graphs import bipartite_pagerank
 from cohortmill.operators.joins import salted_join, skew_join
-from cohortmill.operators.sets import frequent_pairs, similar_sets
+from cohortmill.operators.pooled import owned_items
+from cohortmill.operators.sets import frequent_pairs, identical_sets, similar_sets
 from cohortmill.operators.suggestions import popular_but_missing
 from cohortmill.plans import cohorts
-from cohortmill.plans.cohorts import has
 from cohortmill.plans.listings import with_clean_asin
 from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import materialize
@@ -24,20 +24,16 @@ from cohortmill.storage import materialize
 def phrase_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """All tracked phrases ranked by their clients, merging spellings of the same words."""
     tables = Tables(spark, source)
-    texts = (
-        tables["search_phrase"]
-        .select("phrase_id", clean_phrase().alias("phrase"))
-        .where(F.col("phrase_id").isNotNull() & (F.col("phrase") != ""))
-        .distinct()
+    cleaned = tables["search_phrase"].select("phrase_id", clean_phrase().alias("phrase"))
+    usable = F.col("phrase_id").isNotNull() & (F.col("phrase") != "")
+    texts = materialize(cleaned.where(usable).distinct(), "texts")
+    # Texts with the same ids have the same uses, so only one of them is joined to the keywords.
+    twins = materialize(identical_sets(texts, "phrase", "phrase_id"), "twins")
+    originals = skew_join(texts, twins.where(F.col("phrase") == F.col("original")), "phrase")
+    reach = materialize(_products_and_clients(tables, originals), "reach")
+    phrases = skew_join(twins, reach, "original").select(
+        "phrase", F.col("size").alias("phrase_ids"), "products", "clients"
     )
-    tracked = skew_join(cohorts.product_phrases(tables), texts, "phrase_id")
-    uses = skew_join(tracked, cohorts.product_owners(tables), "product_id")
-    reach = uses.groupBy("phrase").agg(
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("client_id").alias("clients"),
-    )
-    spellings = texts.select("phrase", F.lit(1).alias("phrase_ids"))
-    phrases = materialize(tally("phrase", spellings, reach).where(has("products")), "phrases")
     # Only the distinct client counts are ranked; n uses allow no more than sqrt(2n) + 1 of them.
     ahead = F.sum("count").over(Window.orderBy(F.desc("clients"))) - F.col("count")
     places = phrases.groupBy("clients").count().select("clients", (ahead + 1).alias("place"))
@@ -87,3 +83,18 @@ def phrase_centrality(spark: SparkSession, source: Source, iterations: int = 20)
     edges = materialize(cohorts.product_phrases(Tables(spark, source)), "edges")
     scores = bipartite_pagerank(edges, "phrase_id", "product_id", iterations)
     return scores.withColumnRenamed("degree", "products")
+
+
+def _products_and_clients(tables: Tables, texts: DataFrame) -> DataFrame:
+    """The distinct known products and clients that track any id of each ``original`` text."""
+    owners = cohorts.product_owners(tables)
+    uses = salted_join(cohorts.linked_keywords(tables["tracked_keyword"]), texts, "phrase_id")
+    uses = uses.select("product_id", "original").distinct()
+    known = owners.select("product_id").distinct()
+    tracked = materialize(skew_join(uses, known, "product_id", "left_semi"), "tracked")
+    trackers = cohorts.known_clients(owners).withColumn("uses", F.lit(1))
+    return tally(
+        "original",
+        tracked.select("original", F.lit(1).alias("products")),
+        owned_items(tracked, trackers).item_counts("clients"),
+    )

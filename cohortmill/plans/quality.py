@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cohortmill.functions.business import is_half_costed
 from cohortmill.functions.dates import MICROS_PER_SECOND, micros_between, report_date
 from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.aggregates import literal_rows, stack, tally
 from cohortmill.operators.joins import salted_join
-from cohortmill.schemas import HOME_DATABASE, SCHEMAS
+from cohortmill.schemas import BIGINT, BOOLEAN, DATE, HOME_DATABASE, INT, MONEY, SCHEMAS, UTC_TIME
 from cohortmill.sources.tables import Source, Tables
 
 # The joins that the jobs rely on, by key, as pairs of child and parent table.
@@ -39,22 +40,22 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     def cells(table: str) -> DataFrame:
         entries = [
-            F.struct(F.lit(number).alias("column_no"), F.col(column).cast("string").alias("value"))
+            F.struct(F.lit(number).alias("column_no"), *_text_or_number(SCHEMAS[table][column]))
             for number, (owner, column) in enumerate(columns)
             if owner == table
         ]
         return tables[table].select(F.inline(F.array(*entries)))
 
-    is_null = F.col("value").isNull()
+    is_null = F.col("text").isNull() & F.col("number").isNull()
     measured = (
         stack(*map(cells, HOME_DATABASE))
-        .groupBy("column_no", "value")
+        .groupBy("column_no", "text", "number")
         .count()
         .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
             _sum_where(is_null, F.col("count")).alias("null_values"),
-            F.count("value").alias("distinct_values"),
+            F.count_if(~is_null).alias("distinct_values"),
             F.max(F.when(~is_null, F.col("count"))).alias("top_value_rows"),
         )
     )
@@ -128,6 +129,17 @@ def with_listing_faults(tables: Tables) -> DataFrame:
     return checked.select(*listings.columns, reasons.alias("reasons"))
 
 
+def _text_or_number(field: StructField) -> tuple[Column, Column]:
+    """A value as ``text`` or as ``number``, so that all columns can be counted in one shuffle.
+
+    On a single value of up to 64 bits xxhash64 is one-to-one, and far cheaper than formatting it.
+    """
+    value, nothing = F.col(field.name), F.lit(None)
+    if field.dataType in (BIGINT, BOOLEAN, DATE, INT, MONEY, UTC_TIME):
+        return nothing.alias("text"), F.when(value.isNotNull(), F.xxhash64(value)).alias("number")
+    return value.cast("string").alias("text"), nothing.alias("number")
+
+
 def _link_findings(key: str, child_table: str, parent_table: str) -> Column:
     children, parents, keyed = F.col(child_table), F.col(parent_table), F.col(key).isNotNull()
     orphaned = keyed & (children > 0) & (parents == 0)

@@ -97,3 +97,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "listing_change": feed(220, hot([*LISTINGS[:25], 900, 901]), *listing_values),
         "events": table(200, any_of(range(150)), feed_time, client, any_of(["view", "View", ""])),
     }
+
+
+def crowded_tables(seed: int, crowd: int = 150) -> dict[str, list[tuple]]:
+    """Awkward tables in which a few broken ids stand on many rows of both sides of their joins."""
+    tables = awkward_tables(seed)
+    for number in range(crowd):
+        asin = f"B0000000{number:02}"
+        tables["monthly_sales"].append((number, MONTHS[-1], 1))
+        tables["plan_subscription"].append((number, "Gold"))
+        tables["search_phrase"] += [(PHRASES[0], f"mug {number}"), (number, f"mug {number % 140}")]
+        for broken in (0, 1):
+            shifted = number + 10 * broken
+            tables["auth_token"].append((TOKENS[broken], shifted))
+            tables["listing"].append((None, TOKENS[broken], asin, None, broken or None, True))
+            tables["tracked_product"].append((PRODUCTS[broken], shifted, asin))
+            tables["tracked_keyword"].append((PRODUCTS[broken], shifted))
+    return tables

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cohortmill.reports import all_reports, sql_definition
+from tests.support.awkward import crowded_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.tables import write_tables
 
 DEFINED = {name: report for name, report in all_reports().items() if sql_definition(report)}
 
@@ -23,17 +25,27 @@ DEFINED_WHEN_EMPTY = [
     "user_property_job",
 ]
 
+# Reports that take another path when an id has very many owners and very many items.
+POOLING = [
+    "keywords_per_client",
+    "missing_cost_worklist",
+    "own_vs_competitor_tracking",
+    "phrase_popularity",
+]
+
 CASES = [
     *[(name, "awkward") for name in DEFINED],
     *[(name, "empty") for name in DEFINED_WHEN_EMPTY],
+    *[(name, "crowded") for name in POOLING],
     *[(name, "sample") for name in ("token_job", "user_property_job", "similar_keyword_lists")],
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, sliced_spark, awkward, empty, sample_data):
+def comparisons(request, sliced_spark, awkward, empty, sample_data, tmp_path_factory):
     """The selected cases, started side by side because each alone leaves most cores idle."""
     folders = {"awkward": awkward, "empty": empty, "sample": sample_data / "sf0.01"}
+    folders["crowded"] = write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=1))
 
     def compare(name, data):
         report, folder = DEFINED[name], folders[data]
