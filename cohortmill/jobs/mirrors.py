@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import clock_time
 from cohortmill.operators.aggregates import stack
 from cohortmill.operators.calendars import equal_spans
-from cohortmill.operators.changes import live_rows, merge_changes
+from cohortmill.operators.changes import latest_changes, live_rows, merge_changes
 from cohortmill.plans.history import listing_merge_outcomes, token_versions
 from cohortmill.schemas import conform
 from cohortmill.sinks.datasets import read_dataset
 from cohortmill.sinks.versions import VersionedTable
 from cohortmill.sources.tables import ParquetFolder, Source, Tables, read_table
-from cohortmill.storage import marked_writer, scratch_folder
+from cohortmill.storage import marked_writer, materialize, scratch_folder
 
 # Each table that has a change feed, with that feed and the key of its rows.
 FEEDS = {"auth_token": ("token_change", "token_id"), "listing": ("listing_change", "listing_id")}
@@ -47,7 +47,9 @@ class Mirror:
             if first_unmerged <= version:
                 start = dt.datetime.min + first_unmerged * _MICROSECOND
                 batch = self._changes.where(arrival.between(clock_time(start), clock_time(end)))
-                self._stored.write(version, merge_changes(self._latest(), batch, self._key))
+                # Once stored, a small batch is known to be small, and the table is not shuffled.
+                deciding = materialize(latest_changes(batch, self._key), "batch")
+                self._stored.write(version, merge_changes(self._latest(), deciding, self._key))
 
     def read(self) -> DataFrame:
         """The current rows; ``changed_at`` is null on those that no change has touched."""

@@ -56,17 +56,20 @@ def recommend_phrases(
     that not be enough, what everyone tracks most.
     """
     peers, _ = bipartite_communities(pairs, "client_id", "phrase_id", iterations)
-    audiences = stack(
-        peers.select("client_id", F.lit(False).alias("everyone"), "community"),
-        peers.select("client_id", F.lit(True).alias("everyone"), F.lit(0).alias("community")),
-    )
-    suggestions = popular_but_missing(
-        holdings=materialize(skew_join(pairs, audiences, "client_id"), "holdings"),
-        members=audiences.join(clients, "client_id", "left_semi"),
-        group=["everyone", "community"],
+    by_peers = popular_but_missing(
+        holdings=materialize(skew_join(pairs, peers.drop("degree"), "client_id"), "holdings"),
+        members=peers.drop("degree").join(clients, "client_id", "left_semi"),
+        group="community",
         item="phrase_id",
         k=count,
     )
+    by_peers = materialize(by_peers.drop("community", "holders"), "suggestions")
+    short = clients.join(by_peers.where(F.col("place") == count), "client_id", "left_anti")
+    by_everyone = popular_but_missing(pairs, short.select("client_id"), [], "phrase_id", count)
+    suggestions = stack(
+        by_peers.withColumn("everyone", F.lit(False)),
+        by_everyone.withColumn("everyone", F.lit(True)),
+    )
     # A client has at most 2 * count suggestions.
     best_first = F.array_sort(F.collect_list(F.struct("everyone", "place", "phrase_id")))
     lists = suggestions.groupBy("client_id").agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.aggregates import count_up, tally, top_k
+from cohortmill.functions.numbers import or_zero
+from cohortmill.operators.aggregates import count_up, top_k
 from cohortmill.operators.joins import Keys, key_list, skew_join
 from cohortmill.operators.ordered import in_order
 
@@ -15,8 +16,9 @@ def popular_but_missing(
 ) -> DataFrame:
     """For each member, the ``k`` items with the most ``holders`` in its group that it lacks.
 
-    ``members`` has the columns that identify a member, ``group`` among them. ``holdings`` has
-    distinct rows of those columns and ``item``. Ties go to the smaller item.
+    ``members`` has distinct rows of the columns that identify a member, ``group`` among them.
+    ``holdings`` has distinct rows of those columns and ``item``, for these members and any others.
+    Ties go to the smaller item.
 
     Items are ranked once per group. A member with m items finds its answer among the first m + k
     ranks, so members are never paired and the work is linear even if one group holds most rows.
@@ -28,15 +30,8 @@ def popular_but_missing(
         .withColumn("most_first", -F.col("holders"))
     )
     ranked = in_order(popularity, group, ["most_first", item]).position("rank").rows
-    depths = (
-        tally(
-            member,
-            members.withColumn("asks", F.lit(1)),
-            holdings.select(*member, F.lit(1).alias("held")),
-        )
-        .where(F.col("asks") > 0)
-        .select(*member, (F.col("held") + k).alias("depth"))
-    )
+    held = members.join(holdings.groupBy(*member).count(), member, "left")
+    depths = held.select(*member, (or_zero("count") + k).alias("depth"))
     candidates = skew_join(count_up(depths, "rank", "depth"), ranked, [*group, "rank"])
     missing = candidates.join(holdings, [*member, item], "left_anti")
     return top_k(missing, member, ["rank"], k).select(*member, "place", item, "holders")

@@ -57,11 +57,14 @@ def keyword_gap(spark: SparkSession, source: Source, suggestions: int = 5) -> Da
     tables = Tables(spark, source)
     products = with_clean_asin(cohorts.known_clients(tables["tracked_product"]))
     products = products.select("product_id", "client_id", "asin").distinct()
+    # Most products have a single client, and so nobody to learn from.
+    rivals = products.groupBy("asin").agg((F.min("client_id") < F.max("client_id")).alias("any"))
+    products = materialize(skew_join(products, rivals.where(F.col("any")), "asin", "left_semi"))
     keywords = cohorts.linked_keywords(tables["tracked_keyword"])
     tracked = salted_join(keywords, products, "product_id")
     gaps = popular_but_missing(
         holdings=materialize(tracked.select("client_id", "asin", "phrase_id").distinct(), "held"),
-        members=products.drop("product_id"),
+        members=products.drop("product_id").distinct(),
         group="asin",
         item="phrase_id",
         k=suggestions,
