@@ -64,7 +64,7 @@ def keyword_gap(spark: SparkSession, source: Source, suggestions: int = 5) -> Da
     tracked = salted_join(keywords, products, "product_id")
     gaps = popular_but_missing(
         holdings=materialize(tracked.select("client_id", "asin", "phrase_id").distinct(), "held"),
-        members=products.drop("product_id").distinct(),
+        members=products.select("client_id", "asin").distinct(),
         group="asin",
         item="phrase_id",
         k=suggestions,
