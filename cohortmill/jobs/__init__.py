@@ -1,5 +1,5 @@
 """Batch jobs that write tables.
 
-Every job can be rerun or restarted safely. Each takes a target and returns what it stored, read
-back; called without a target, it makes a trial run in shared scratch storage.
+Every job can be rerun or restarted safely. A function that is given only a session and a source
+makes a trial run in shared scratch storage, and returns what it stored or a report on it.
 """

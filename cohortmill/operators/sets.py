@@ -35,7 +35,7 @@ def identical_sets(members: DataFrame, set_id: str, item: str, min_size: int = 1
 def frequent_pairs(
     members: DataFrame, set_id: str, item: str, min_sets: int, block_size: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
-    """Pairs ``item_a < item_b`` in at least ``min_sets`` sets, with ``together`` and each's count.
+    """Pairs ``item_a < item_b`` that are ``together`` in at least ``min_sets`` sets.
 
     Three things keep this from being a self-join. Items in too few sets are dropped first. The
     ``min_sets - 1`` largest sets are never expanded, since every frequent pair also occurs outside

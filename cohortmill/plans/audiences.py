@@ -178,10 +178,12 @@ def paid_seller_sample(
         F.xxhash64(F.lit(seed), "client_id").alias("ticket"),
     )
     shuffled = in_order(sellers, strata, ["ticket", "client_id"])
+    # Two flags make at most four strata.
     sizes = shuffled.rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     drawn = ceil_div("stratum_size", one_in)
     return (
-        skew_join(shuffled.position("turn").rows, sizes, strata)
+        shuffled.position("turn")
+        .rows.join(F.broadcast(sizes), strata)
         .where(F.col("turn") <= drawn)
         .select("client_id", *strata, "stratum_size", ratio("stratum_size", drawn).alias("weight"))
     )

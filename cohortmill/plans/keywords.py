@@ -34,10 +34,11 @@ def phrase_popularity(spark: SparkSession, source: Source) -> DataFrame:
     phrases = skew_join(twins, reach, "original").select(
         "phrase", F.col("size").alias("phrase_ids"), "products", "clients"
     )
-    # Only the distinct client counts are ranked; n uses allow no more than sqrt(2n) + 1 of them.
+    # Only the distinct client counts are ranked and broadcast. They add up to at most the n pairs
+    # of client and phrase, so there are no more than sqrt(2n) + 1 of them.
     ahead = F.sum("count").over(Window.orderBy(F.desc("clients"))) - F.col("count")
     places = phrases.groupBy("clients").count().select("clients", (ahead + 1).alias("place"))
-    return skew_join(phrases, places, "clients").select(*phrases.columns, "place")
+    return phrases.join(F.broadcast(places), "clients").select(*phrases.columns, "place")
 
 
 def co_tracked_phrases(spark: SparkSession, source: Source, min_products: int = 3) -> DataFrame:

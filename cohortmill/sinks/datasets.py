@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,9 @@ def write_dataset(
     if rebalance:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode(save_mode).option("partitionOverwriteMode", overwrite_scope)
+    # Hadoop commits every finished task under the attempt's number. With the default of 0, an
+    # append would also publish what a crashed write has left behind, and so double its rows.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 

@@ -57,6 +57,13 @@ def test_an_empty_write_replaces_no_partition(spark, tmp_path):
     assert amounts(read_days(spark, str(tmp_path), SCHEMA, [NEW, dt.date(2020, 1, 1)])) == [2]
 
 
+def test_an_append_ignores_the_task_output_of_a_crashed_write(spark, tmp_path):
+    abandoned = tmp_path / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    write_dataset(dated(spark, (OLD, 1)), str(abandoned), SCHEMA)
+    write_dataset(dated(spark, (OLD, 1)), str(tmp_path), SCHEMA, "append")
+    assert amounts(read_dataset(spark, str(tmp_path), SCHEMA)) == [1]
+
+
 def test_an_unknown_write_mode_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="upsert"):
         write_dataset(dated(spark), str(tmp_path), SCHEMA, "upsert")
