@@ -7,9 +7,9 @@ outlive any executor. The library deletes nothing there; give that folder an exp
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,8 +53,17 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that the work which ``folder`` stands for is done."""
-    files, mark = _locate(spark, f"{folder}/{_COMPLETE}")
-    files.create(mark).close()
+    write_file(spark, f"{folder}/{_COMPLETE}", b"")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file to any storage that Spark can reach."""
+    files, location = _locate(spark, path)
+    stream = files.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -92,5 +101,6 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
-    return context.getCheckpointDir()
+    # A local session is one process, so the folder that Spark spills to is shared by all its tasks.
+    spill = spark.conf.get("spark.local.dir", spark._jvm.System.getProperty("java.io.tmpdir"))
+    return f"file://{Path(spill.split(',')[0]).absolute()}/cohortmill-{context.applicationId}"
