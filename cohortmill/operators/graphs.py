@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): every node merges into its neighbour of least hash, which shrinks the graph
     by a constant factor each time. So a chain of any length takes logarithmically many passes,
-    each cheaper than the last, and no component is ever gathered in one task.
+    each cheaper than the last, and no component is ever gathered in one task. Every other pass
+    merges into the least neighbour instead, which finishes stars and cliques at once.
     """
     merges = []
     links = materialize(_simple_graph(edges, one_end, other_end), "links")
@@ -76,10 +77,13 @@ def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``root`` of least hash among itself and its neighbours."""
+    """For each ``node``, the least ``root`` of itself and its neighbours; by hash for odd seeds."""
+    both_ends = F.explode(F.array("a", "b")).alias("node")
+    if seed % 2 == 0:
+        return links.select(both_ends, "a").groupBy("node").agg(F.min("a").alias("root"))
     ticket_a, ticket_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
     offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        both_ends,
         F.when(ticket_a < ticket_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(ticket_a, ticket_b).alias("ticket"),
     )
