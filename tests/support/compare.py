@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cohortmill.schemas import SCHEMAS
-
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -18,11 +16,10 @@ def sql_relation(folder: str | Path, sql: str):
     """``sql`` over the tables in ``folder``."""
     connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        location = Path(folder) / f"{table}.parquet"
-        if location.exists():
+    for location in Path(folder).glob("*.parquet"):
+        if location.stem in sql:
             files = location / "*.parquet" if location.is_dir() else location
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 
