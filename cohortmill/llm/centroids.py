@@ -13,15 +13,16 @@ REFINING_PASSES = 4
 GRAPH_DEGREE = 24
 # A search keeps expanding at least this many of the nearest centroids seen.
 SEARCH_BREADTH = 32
+# This many also try those 2, 4, 8, ... places away in the hierarchy, to get out of a wrong cluster.
+SCOUTS = 3
 DISTANCES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked both ways with its nearest few and with some far ones.
+    """Centroids, each linked both ways with its nearest few and with the next of the hierarchy.
 
-    The far ones lie 1, 2, 4, ... places on in the hierarchy of splits. They keep the graph
-    connected and let a walk leave a wrong cluster.
+    The latter links keep the graph connected however the data is clustered.
     """
 
     centroids: np.ndarray
@@ -40,8 +41,7 @@ class CentroidGraph:
 
         nodes = np.arange(len(centroids))
         close, _ = nearest(centroids, centroids, GRAPH_DEGREE)
-        far = [np.roll(nodes, 1 << level) for level in range(len(nodes).bit_length())]
-        partners = np.column_stack([close, *far])
+        partners = np.column_stack([close, np.roll(nodes, 1)])
         pairs = np.stack([np.repeat(nodes, partners.shape[1]), partners.ravel()])
         origins, links = np.unique(np.hstack([pairs, pairs[::-1]]), axis=1)
         return cls(centroids, offsets_of(np.bincount(origins)), links)
@@ -76,7 +76,8 @@ class CentroidGraph:
         count = len(self.centroids)
         is_met = np.zeros(count, bool)
         met, distances, expanded = np.empty(0, np.int64), np.empty(0), np.empty(0, bool)
-        arrivals = np.arange(0, count, int(count**0.5))
+        arrivals = np.arange(0, count, int(count**0.5) // 2 + 1)
+        leaps = np.outer([2, -2], 1 << np.arange(count.bit_length() - 1)).ravel()
         while True:
             is_met[arrivals] = True
             gaps = self.centroids[arrivals] - point
@@ -94,6 +95,7 @@ class CentroidGraph:
             expanded[:reach] = True
             starts = self._link_offsets[frontier]
             linked = self._links[ranges(starts, self._link_offsets[frontier + 1] - starts)]
+            linked = np.concatenate([linked, (met[:SCOUTS, None] + leaps).ravel() % count])
             arrivals = np.unique(linked[~is_met[linked]])
 
 
