@@ -85,12 +85,12 @@ class CentroidGraph:
             order = np.argsort(distances, kind="stable")
             met, distances = np.concatenate([met, arrivals])[order], distances[order]
             expanded = np.concatenate([expanded, np.zeros(len(arrivals), bool)])[order]
-            # Home in first, so that the ratio is applied to the best distance there is.
-            reach = max(breadth, SEARCH_BREADTH)
-            if expanded[:reach].all():
-                reach = np.searchsorted(distances, ratio * distances[0], side="right")
-            frontier = met[:reach][~expanded[:reach]]
-            if not len(frontier):
+            # Home in before widening, so that the effort goes where the best distance is.
+            within = np.searchsorted(distances, ratio * distances[0], side="right")
+            for reach in (SCOUTS, max(breadth, SEARCH_BREADTH), within):
+                if len(frontier := met[:reach][~expanded[:reach]]):
+                    break
+            else:
                 return met, distances
             expanded[:reach] = True
             starts = self._link_offsets[frontier]
