@@ -149,8 +149,8 @@ class Tries:
         """Replace the higher node of each pair by its children; a node and itself give 3 pairs."""
         alone = higher == lower
         own, child = self.zero_child[higher[alone]], self.zero_child[higher[~alone]]
-        rest = lower[~alone]
-        return np.block([[own, own, own + 1, child, child + 1], [own, own + 1, own + 1, rest, rest]])
+        partners = [own, own + 1, own + 1, lower[~alone], lower[~alone]]
+        return np.block([[own, own, own + 1, child, child + 1], partners])
 
 
 def _last_at_most(

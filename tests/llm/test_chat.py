@@ -56,9 +56,9 @@ def test_rendering_of_each_edit_and_of_odd_rows(spark):
         *[(4, 0, None, "Who?"), (4, 1, "assistant", "x" * 100_000)],
         (None, None, "assistant", "Alone"),
     ]
-    result = {row.conv_id: row[1:] for row in format_conversations(frame(spark, rows, TURNS)).collect()}
+    result = format_conversations(frame(spark, rows, TURNS)).collect()
     pair = ["user", "assistant"]
-    assert result == {
+    assert {row.conv_id: row[1:] for row in result} == {
         1: (0, 3, 0, 0, 0, 0.0, ROLES, chatml(*zip(ROLES, ["Be kind", "Hi", "Hello"]))),
         2: (0, 3, 1, 0, 0, 1.0, pair, chatml(*zip(pair, ["Hi\n\nHi", ""]))),
         3: (0, 2, 0, 0, 0, 0.0, pair, chatml(*zip(pair, ["Well?", "Yes"]))),

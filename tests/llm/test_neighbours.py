@@ -37,14 +37,16 @@ def clustered(count: int) -> np.ndarray:
 def test_recall_on_the_sample_embeddings(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     ids, vectors, _ = zip(*corpus_table(spark, folder, "embeddings").collect())
-    found, exact = nearest_neighbours(spark, folder).collect(), brute_force(np.array(ids), vectors, 20)
+    found = nearest_neighbours(spark, folder).collect()
+    exact = brute_force(np.array(ids), vectors, 20)
     assert len(found) == len(exact) and recall(found, exact) >= 0.95
 
 
 def test_recall_with_unequal_lengths_and_queries_beyond_the_calibration(spark):
     vectors = clustered(4_000) * np.random.default_rng(1).lognormal(0, 0.5, (4_000, 1))
     rows = table(spark, vectors)
-    index, queries = build_index(rows, IndexSettings(sample_size=900)), rows.where("vec_id % 20 = 0")
+    index = build_index(rows, IndexSettings(sample_size=900))
+    queries = rows.where("vec_id % 20 = 0")
     assert index.postings.where("is_home").count() == 4_000 < index.postings.count()
     found = index.search(queries, 10, calibration_queries=60)
     measured = recall(found.collect(), brute_force(np.arange(4_000), vectors, 10))

@@ -19,7 +19,8 @@ from cohortmill.llm.queries import personal_data_spans
 from tests.llm.support import ODD_TEXTS, frame, prose
 from tests.support.compare import assert_same_rows
 
-PARTS = [*"0125@.-+ ()aé_%", "255", "256", "007", "4111 1111 1111 1111", "1.2.3.4", "x@y.zz", "+1 555"]
+PARTS = [*"0125@.-+ ()aé_%", "255", "256", "007"]
+PARTS += ["4111 1111 1111 1111", "1.2.3.4", "x@y.zz", "+1 555"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -121,7 +122,8 @@ def test_report_on_the_sample_corpus(spark, sample_data):
         spans = plain_spans(doc.text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(it[0] == kind for it in spans) for kind in ("email", "ip", "card", "phone")]
-        expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc.doc_id, *counts, digest, listed, 0))
     assert_same_rows(personal_data_spans(spark, str(folder)), expected)
 
 

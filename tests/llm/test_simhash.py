@@ -67,7 +67,8 @@ def test_crowded_subtries_lose_no_link(spark):
     forest = Forest(nodes)
     links = simhash.close_fingerprints(prints, 4, block_size=8).collect()
     forest.link(*np.searchsorted(nodes, np.transpose(links)))
-    groups, _ = groups_of(len(nodes), lambda a, b: (int(nodes[a] ^ nodes[b]) % 2**64).bit_count() < 5)
+    bits = nodes.view(np.uint64).tolist()
+    groups, _ = groups_of(len(nodes), lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 4)
     assert forest.anchors.tolist() == [nodes[min(group)] for group in groups]
 
 

@@ -2,7 +2,7 @@
 
 import os
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -41,7 +41,7 @@ def test_suffix_and_lcp_arrays(tmp_path_factory, strings, depth):
 def test_runs_cover_each_window_once_and_equal_windows_agree(strings, window):
     content, offsets = end_to_end(strings)
     starts, counts, hashes = minimiser_runs(content, offsets, window)
-    windows = [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - window + 1)]
+    windows = [at for low, high in pairwise(offsets) for at in range(low, high - window + 1)]
     assert ranges(starts, counts).tolist() == windows
     spelled = [content[at : at + window].tobytes() for at in windows]
     assert len(set(zip(spelled, np.repeat(hashes, counts)))) == len(set(spelled))
