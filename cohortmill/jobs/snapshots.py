@@ -1,4 +1,4 @@
-"""The daily snapshot jobs, and their backfill."""
+"""The daily snapshot jobs, and their backfill. Each checks its sources before it writes."""
 
 from __future__ import annotations
 
@@ -16,10 +16,10 @@ from cohortmill.plans import adoption_snapshot, token_snapshot
 from cohortmill.plans.audiences import client_property_rows
 from cohortmill.plans.history import daily_token_snapshots
 from cohortmill.plans.stamp import EXTRACT_RUN, Run
-from cohortmill.schemas import BIGINT, BOOLEAN, conform
+from cohortmill.schemas import BIGINT, BOOLEAN, HOME_DATABASE, conform
 from cohortmill.sinks.datasets import DATE_PARTITIONS, dated_schema
 from cohortmill.sinks.lake import Lake
-from cohortmill.sources.tables import Source, Tables, read_table
+from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import exists, materialize
 
 log = logging.getLogger(__name__)
@@ -63,10 +63,16 @@ def publish_tokens(
     snapshots: Collection[str] = token_snapshot.SNAPSHOTS,
 ) -> None:
     """Publish the active and inactive token snapshots of a run, today's by default."""
+    _publish_tokens(Tables(lake.spark, source).verify(["auth_token"]), lake, run, snapshots)
+
+
+def _publish_tokens(
+    inputs: Tables, lake: Lake, run: Run | None, snapshots: Collection[str]
+) -> None:
     spark = lake.spark
     day = (run or Run()).snapshot_date(spark)
     # Two rows, fetched once so that both tables show the same state of a live source.
-    counts = token_snapshot.token_snapshots(read_table(spark, source, "auth_token")).collect()
+    counts = token_snapshot.token_snapshots(inputs["auth_token"]).collect()
     rows = literal_rows(spark, [row.asDict() for row in counts])
 
     def publish(snapshot: str) -> None:
@@ -83,9 +89,13 @@ def publish_adoption(source: Source, lake: Lake, run: Run | None = None) -> None
     Raises :class:`EmptyCohort` and leaves the stored snapshot alone if a rate is null, because
     that points to a broken extract rather than to a real day.
     """
+    _publish_adoption(Tables(lake.spark, source).verify(HOME_DATABASE), lake, run)
+
+
+def _publish_adoption(inputs: Tables, lake: Lake, run: Run | None) -> None:
     spark = lake.spark
     day = (run or Run()).snapshot_date(spark)
-    (measures,) = adoption_snapshot.adoption_measures(Tables(spark, source)).collect()
+    (measures,) = adoption_snapshot.adoption_measures(inputs).collect()
     if any(measures[rate] is None for rate in adoption_snapshot.RATES):
         raise EmptyCohort(measures)
     row = literal_rows(spark, [measures.asDict()])
@@ -104,11 +114,13 @@ def publish_daily(
         raise ValueError(f"not daily tables: {sorted(unknown)}")
     run = run or Run()
     snapshots = [snapshot for snapshot, table in TOKEN_TABLES.items() if table in tables]
-    jobs = [partial(publish_tokens, snapshots=snapshots)] if snapshots else []
+    jobs = [partial(_publish_tokens, snapshots=snapshots)] if snapshots else []
     if ADOPTION_TABLE in tables:
-        jobs.append(publish_adoption)
+        jobs.append(_publish_adoption)
+    needed = HOME_DATABASE if ADOPTION_TABLE in tables else ["auth_token"]
+    inputs = Tables(lake.spark, source).verify(needed)
     try:
-        map_concurrently(lake.spark, lambda job: job(source, lake, run), jobs)
+        map_concurrently(lake.spark, lambda job: job(inputs, lake, run), jobs)
     except EmptyCohort as withheld:
         log.warning("%s", withheld)
         return [table for table in tables if table != ADOPTION_TABLE]
@@ -156,21 +168,21 @@ def stored_headlines(lake: Lake) -> DataFrame:
     )
 
 
-def token_job(spark: SparkSession, source: Source) -> DataFrame:
+def token_job(spark: SparkSession, source: Source, run: Run = EXTRACT_RUN) -> DataFrame:
     """A trial run of :func:`publish_tokens`: the two rows as read back from the catalog."""
     lake = Lake.scratch(spark)
-    publish_tokens(source, lake, EXTRACT_RUN)
+    publish_tokens(source, lake, run)
     return stored_token_snapshots(lake)
 
 
-def user_property_job(spark: SparkSession, source: Source) -> DataFrame:
+def user_property_job(spark: SparkSession, source: Source, run: Run = EXTRACT_RUN) -> DataFrame:
     """A trial run of :func:`publish_adoption`: the row as read back, or as it was withheld."""
     lake = Lake.scratch(spark)
     try:
-        publish_adoption(source, lake, EXTRACT_RUN)
+        publish_adoption(source, lake, run)
     except EmptyCohort as withheld:
         log.warning("%s", withheld)
-        row = EXTRACT_RUN.stamp(literal_rows(spark, [withheld.measures.asDict()]))
+        row = run.stamp(literal_rows(spark, [withheld.measures.asDict()]))
         return conform(row, adoption_snapshot.PUBLISHED_SCHEMA)
     return lake.read(ADOPTION_TABLE)
 
@@ -192,14 +204,14 @@ def daily_kpi_run(spark: SparkSession, source: Source) -> DataFrame:
 
 def publish_clients(source: Source, lake: Lake, run: Run | None = None) -> None:
     """Publish a run's per-client properties, which dashboards drill into."""
-    rows = client_property_rows(Tables(lake.spark, source))
+    rows = client_property_rows(Tables(lake.spark, source).verify(HOME_DATABASE))
     lake.publish_day(rows, CLIENT_TABLE, CLIENT_SCHEMA, (run or Run()).snapshot_date(lake.spark))
 
 
-def client_properties(spark: SparkSession, source: Source) -> DataFrame:
+def client_properties(spark: SparkSession, source: Source, run: Run = EXTRACT_RUN) -> DataFrame:
     """A trial run of :func:`publish_clients`: one row per account, as read back."""
     lake = Lake.scratch(spark)
-    publish_clients(source, lake, EXTRACT_RUN)
+    publish_clients(source, lake, run)
     return lake.read(CLIENT_TABLE).drop(*DATE_PARTITIONS)
 
 
@@ -208,7 +220,8 @@ def token_snapshot_backfill(
 ) -> DataFrame:
     """Publish both token snapshots for every date of the change feed; other dates are kept."""
     lake = lake or Lake.scratch(spark)
-    days = materialize(daily_token_snapshots(Tables(spark, source)), "backfill")
+    inputs = Tables(spark, source).verify(["auth_token", "token_change"])
+    days = materialize(daily_token_snapshots(inputs), "backfill")
 
     def publish(snapshot: str) -> None:
         published = token_snapshot.as_published(days, snapshot)

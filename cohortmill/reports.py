@@ -33,6 +33,8 @@ def all_reports() -> dict[str, Report]:
 def sql_definition(report: Report) -> str | None:
     """The SQL that defines ``report``, or None if its result cannot be stated exactly."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{report.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,15 @@ UTC_TIME = T.TimestampNTZType()
 
 
 class SchemaMismatch(ValueError):
-    """A table lacks a declared column or stores it with another type."""
+    """A table cannot be read as it is declared."""
+
+
+class MissingInput(SchemaMismatch):
+    """The source lacks the tables and ``table.column`` names listed in ``missing``."""
+
+    def __init__(self, missing: Sequence[str]) -> None:
+        super().__init__("; ".join(f"{name} is missing" for name in missing))
+        self.missing = list(missing)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -64,6 +74,8 @@ SCHEMAS = {
         event_id=BIGINT, ts=UTC_TIME, user_id=BIGINT, event_type=TEXT, value=DOUBLE, props=TEXT
     ),
 }
+# Second full extracts, taken when the change feeds end.
+SCHEMAS |= {f"{table}_later": SCHEMAS[table] for table in ("auth_token", "listing")}
 
 # The eight tables behind the daily snapshots, and the database that owns each.
 HOME_DATABASE = {
@@ -78,17 +90,39 @@ HOME_DATABASE = {
 }
 
 
-def check_schema(table: str, found: T.StructType) -> None:
-    """Refuse ``found`` unless it has every declared column of ``table``; extra ones may stay."""
-    types = {field.name: field.dataType for field in found}
-    for field in SCHEMAS[table]:
-        if field.name not in types:
-            raise SchemaMismatch(f"{table}.{field.name} is missing")
-        if types[field.name] != field.dataType:
-            raise SchemaMismatch(
-                f"{table}.{field.name} is {types[field.name].simpleString()}, "
-                f"but is declared {field.dataType.simpleString()}"
-            )
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``table`` with their declared types; extra ones are dropped.
+
+    Any integer or decimal type may stand for any other. Reading a value that the declared type
+    cannot hold exactly is an error. Missing columns and all other types are refused at once.
+    """
+    stored = {field.name: field.dataType for field in rows.schema}
+    if missing := [f"{table}.{name}" for name in SCHEMAS[table].names if name not in stored]:
+        raise MissingInput(missing)
+    return rows.select(*[_retyped(table, field, stored[field.name]) for field in SCHEMAS[table]])
+
+
+def retyped_columns(rows: DataFrame, table: str) -> list[str]:
+    """The declared columns that ``rows`` store with another type."""
+    return [it.name for it in SCHEMAS[table] if rows.schema[it.name].dataType != it.dataType]
+
+
+def would_change(name: str, stored: T.DataType, declared: T.DataType) -> Column:
+    """Whether a number does not survive being given its declared type."""
+    return ~F.col(name).try_cast(declared).try_cast(stored).eqNullSafe(F.col(name))
+
+
+def _retyped(table: str, declared: T.StructField, stored: T.DataType) -> Column | str:
+    name, kind = declared.name, declared.dataType
+    if stored == kind:
+        return name
+    if not all(isinstance(it, (T.IntegralType, T.DecimalType)) for it in (stored, kind)):
+        raise SchemaMismatch(
+            f"{table}.{name} is {stored.simpleString()}, but is declared {kind.simpleString()}"
+        )
+    refusal = F.raise_error(f"{table}.{name} has a value that {kind.simpleString()} cannot hold")
+    value = F.when(would_change(name, stored, kind), refusal).otherwise(F.col(name).try_cast(kind))
+    return value.alias(name)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -49,6 +50,10 @@ class Lake:
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
+    def partition_columns(self, table: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(self._name(table))
+        return [column.name for column in columns if column.isPartition]
+
     def publish(
         self, rows: DataFrame, table: str, schema: StructType, mode: str = "overwrite_partitions"
     ) -> None:
@@ -78,7 +83,12 @@ class Lake:
     def register_extracts(self, source: Source, *tables: str) -> None:
         """Make input tables in a folder of Parquet extracts queryable where they lie."""
         for table in tables:
-            self._create_if_missing(table, SCHEMAS[table], table_location(source, table))
+            location = table_location(self.spark, source, table)
+            if self._is_earlier_delivery(table, location):
+                self.spark.sql(
+                    f"ALTER TABLE {self._name(table)} SET LOCATION {self._path_literal(location)}"
+                )
+            self._create_if_missing(table, SCHEMAS[table], location)
             self.spark.catalog.refreshTable(self._name(table))
 
     def add_partition(self, table: str, day: dt.date) -> None:
@@ -96,11 +106,21 @@ class Lake:
     def _refuse_other_location(self, table: str, location: str) -> None:
         if not self.has_table(table):
             return
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}")
-        registered = details.where(F.col("col_name") == "Location").first()["data_type"]
-        if unquote(qualified(self.spark, registered)) != unquote(qualified(self.spark, location)):
+        if (registered := self._registered(table)) != unquote(qualified(self.spark, location)):
             raise TableConflict(f"{self.database}.{table} lies at {registered}, not at {location}")
 
+    def _is_earlier_delivery(self, table: str, location: str) -> bool:
+        """Whether the catalog has the same extract from before it was landed anew."""
+        if not self.has_table(table):
+            return False
+        places = self._registered(table), unquote(qualified(self.spark, location))
+        return len({re.sub(r"/deliveries/\d+(?=/[^/]+$)", "", place) for place in places}) == 1
+
+    def _registered(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}")
+        location = details.where(F.col("col_name") == "Location").first()["data_type"]
+        return unquote(qualified(self.spark, location))
+
     def _create_if_missing(
         self, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
     ) -> None:

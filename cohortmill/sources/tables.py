@@ -7,11 +7,21 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from cohortmill.parallel import map_concurrently
-from cohortmill.schemas import HOME_DATABASE, SCHEMAS, check_schema
+from cohortmill.schemas import (
+    HOME_DATABASE,
+    SCHEMAS,
+    MissingInput,
+    SchemaMismatch,
+    as_declared,
+    retyped_columns,
+    would_change,
+)
+from cohortmill.storage import complete_subfolders, is_complete
 
 
 class TableStore(Protocol):
@@ -20,8 +30,8 @@ class TableStore(Protocol):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table with its declared schema."""
 
-    def stored_schema(self, spark: SparkSession, table: str) -> StructType:
-        """The schema that the table really has."""
+    def stored(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table with the columns and types that it really has."""
 
 
 Source = str | os.PathLike | TableStore
@@ -37,18 +47,39 @@ class NotStoredAsFiles(ValueError):
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one Parquet file or dataset, ``<table>.parquet``, per table."""
+    """A folder with one Parquet file or dataset, ``<table>.parquet``, per table.
+
+    Tables that are landed here lie in numbered deliveries, each laid out like the folder itself.
+    Readers see the newest complete delivery of a table, so a failed landing changes nothing.
+    """
 
     path: str | os.PathLike
 
     def location(self, table: str) -> str:
-        return f"{os.fspath(self.path).rstrip('/')}/{table}.parquet"
+        return self.below(f"{table}.parquet")
+
+    def below(self, name: str) -> str:
+        return f"{os.fspath(self.path).rstrip('/')}/{name}"
+
+    def delivery(self, number: int) -> ParquetFolder:
+        return ParquetFolder(self.below(f"deliveries/{number}"))
+
+    def current(self, spark: SparkSession, table: str) -> str:
+        """Where readers find the table now."""
+        numbers = map(int, complete_subfolders(spark, self.below("deliveries")))
+        landed = (self.delivery(number).location(table) for number in sorted(numbers, reverse=True))
+        return next((it for it in landed if is_complete(spark, it)), self.location(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).parquet(self.location(table))
+        return as_declared(self.stored(spark, table), table)
 
-    def stored_schema(self, spark: SparkSession, table: str) -> StructType:
-        return spark.read.parquet(self.location(table)).schema
+    def stored(self, spark: SparkSession, table: str) -> DataFrame:
+        try:
+            return spark.read.parquet(self.current(spark, table))
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise MissingInput([table]) from None
+            raise
 
 
 @dataclass(frozen=True)
@@ -65,8 +96,8 @@ class NamedSources:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self.owner(table).read(spark, table)
 
-    def stored_schema(self, spark: SparkSession, table: str) -> StructType:
-        return self.owner(table).stored_schema(spark, table)
+    def stored(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.owner(table).stored(spark, table)
 
     def owner(self, table: str) -> TableStore:
         """Feeds, exports and other tables outside the three databases belong to ``lake``."""
@@ -83,21 +114,38 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._store = open_source(source)
+        self.store = open_source(source)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._store.read(self.spark, table)
+            self._opened[table] = self.store.read(self.spark, table)
         return self._opened[table]
 
-    def verify(self, tables: Iterable[str]) -> None:
-        """Refuse tables that lack a declared column or store it with another type."""
+    def verify(self, tables: Iterable[str]) -> Tables:
+        """Refuse tables that cannot be read as declared, naming all that is missing at once."""
+
+        def missing_from(table: str) -> list[str]:
+            try:
+                stored = self.store.stored(self.spark, table)
+                declared = as_declared(stored, table)
+            except MissingInput as refusal:
+                return refusal.missing
+            _refuse_changing_values(stored, table)
+            self._opened[table] = declared if stored.inputFiles() else self[table]
+            return []
+
+        if missing := sum(map_concurrently(self.spark, missing_from, tables), []):
+            raise MissingInput(missing)
+        return self
 
-        def verify_one(table: str) -> None:
-            check_schema(table, self._store.stored_schema(self.spark, table))
 
-        map_concurrently(self.spark, verify_one, tables)
+def _refuse_changing_values(stored: DataFrame, table: str) -> None:
+    if names := retyped_columns(stored, table):
+        types = [(it, stored.schema[it].dataType, SCHEMAS[table][it].dataType) for it in names]
+        changes = stored.agg(*[F.bool_or(would_change(*it)) for it in types]).first()
+        if unfit := [f"{table}.{name}" for name, changed in zip(names, changes) if changed]:
+            raise SchemaMismatch(f"the declared types cannot hold all of {', '.join(unfit)}")
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -105,11 +153,11 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return open_source(source).read(spark, table)
 
 
-def table_location(source: Source, table: str) -> str:
+def table_location(spark: SparkSession, source: Source, table: str) -> str:
     """Where a table's files lie, for streams and catalog tables, which cannot read a database."""
     store = open_source(source)
     if isinstance(store, NamedSources):
-        return table_location(store.owner(table), table)
+        return table_location(spark, store.owner(table), table)
     if not isinstance(store, ParquetFolder):
         raise NotStoredAsFiles(f"{table} is not stored as files; land it first")
-    return store.location(table)
+    return store.current(spark, table)

@@ -73,7 +73,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written folders directly below ``folder``."""
-    files, pattern = _locate(spark, f"{folder}/*/{_COMPLETE}")
+    files, pattern = _locate(spark, f"{literal_path(folder)}/*/{_COMPLETE}")
     return [mark.getPath().getParent().getName() for mark in files.globStatus(pattern) or []]
 
 
@@ -83,6 +83,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """``path`` escaped, so that Spark's readers take none of its characters for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, so that two spellings can be compared."""
     files, location = _locate(spark, path)

@@ -26,7 +26,7 @@ def read_stream(spark: SparkSession, source: Source, table: str) -> DataFrame:
     A backlog is taken in micro-batches whose size follows that of the cluster.
     """
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    parent, _, name = table_location(source, table).rpartition("/")
+    parent, _, name = table_location(spark, source, table).rpartition("/")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # As a glob pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{parent}/{{{name}}}")
@@ -39,8 +39,6 @@ class LiveJob(ABC):
     state from earlier numbers and stores its own under the current one, so repeating is harmless.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -62,8 +60,7 @@ class LiveJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.process)
             .trigger(**trigger)
             .start()
@@ -74,18 +71,19 @@ class LiveJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
+    def _table(self, name: str, schema: StructType, key: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _log(self, name: str, schema: StructType, fold: Fold) -> StateLog:
-        return StateLog(self._table(name, schema), fold)
+    def _log(self, name: str, schema: StructType, key: str, fold: Fold) -> StateLog:
+        return StateLog(self._table(name, schema, key), fold)
 
 
 class StateLog:
     """State that a micro-batch adds to rather than rewrites, so that writes follow the batch size.
 
     ``fold`` reduces any run of entries to the state that they amount to. At fixed intervals a batch
-    stores the folded state in full, and readers begin there.
+    stores the folded state in full, and readers begin there. Entries are laid out by key, so a
+    batch that filters them by its own keys also reads in proportion to its size.
     """
 
     def __init__(self, table: VersionedTable, fold: Fold) -> None:

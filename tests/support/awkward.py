@@ -83,7 +83,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for product in range(50, 62)
         for phrase in rng.sample(range(1, 11), rng.choice([8, 9, 10, 10]))
     ]
-    return {
+    tables = {
         "client_account": table(30, any_of(CLIENTS), flag, time),
         "plan_subscription": table(90, client, any_of(PLANS), time, time),
         "auth_token": table(60, any_of(TOKENS[:-4]), *token_values, time),
@@ -97,6 +97,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "listing_change": feed(220, hot([*LISTINGS[:25], 900, 901]), *listing_values),
         "events": table(200, any_of(range(150)), feed_time, client, any_of(["view", "View", ""])),
     }
+    tables["auth_token"] += table(40, any_of(range(200, 230)), *token_values, time)
+    for name, values in (("auth_token", token_values), ("listing", listing_values)):
+        kept = rng.sample(tables[name], len(tables[name]) * 4 // 5)
+        edited = [(*old[:3], values[2](), *old[4:]) for old in kept[:15]]
+        added = table(5, any_of(range(700, 710)), *values, time)
+        tables[f"{name}_later"] = with_repeats(edited + kept[15:]) + added
+    return tables
 
 
 def crowded_tables(seed: int, crowd: int = 150) -> dict[str, list[tuple]]:
@@ -111,6 +118,8 @@ def crowded_tables(seed: int, crowd: int = 150) -> dict[str, list[tuple]]:
             shifted = number + 10 * broken
             tables["auth_token"].append((TOKENS[broken], shifted))
             tables["listing"].append((None, TOKENS[broken], asin, None, broken or None, True))
-            tables["tracked_product"].append((PRODUCTS[broken], shifted, asin))
-            tables["tracked_keyword"].append((PRODUCTS[broken], shifted))
+            added = [None, *HISTORY_ANCHORS][(number + broken) % 6]
+            tables["tracked_product"].append((PRODUCTS[broken], shifted, asin, added))
+            tables["tracked_product"].append((PRODUCTS[broken], shifted, ASINS[0], added))
+            tables["tracked_keyword"].append((PRODUCTS[broken], shifted, added))
     return tables

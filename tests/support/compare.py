@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPES |= {"bigint[]": "array<bigint>", "varchar[]": "array<string>"}
 
 
 def sql_relation(folder: str | Path, sql: str):
