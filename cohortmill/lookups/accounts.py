@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from cohortmill.functions.business import is_paid, report_flag_total
 from cohortmill.functions.dates import day_of, midnight, partition_values, report_time
 from cohortmill.functions.numbers import is_true
 from cohortmill.operators.aggregates import literal_rows, overall
-from cohortmill.operators.joins import skew_join
-from cohortmill.plans.stamp import Run
+from cohortmill.operators.multisets import multiplying_join
+from cohortmill.plans.stamp import EXTRACT_RUN, Run
 from cohortmill.schemas import HOME_DATABASE
 from cohortmill.sources.tables import Source, Tables, read_table
 
@@ -60,11 +58,9 @@ def paid_plans(spark: SparkSession, source: Source) -> DataFrame:
     return paid.groupBy("plan_id").agg(F.count("*").alias("subscriptions"))
 
 
-def running_subscriptions(
-    spark: SparkSession, source: Source, on: dt.date | None = None
-) -> DataFrame:
-    """The subscriptions in force at the start of a day, today by default."""
-    moment = midnight(F.lit(Run(on).run_date))
+def running_subscriptions(spark: SparkSession, source: Source, run: Run = EXTRACT_RUN) -> DataFrame:
+    """The subscriptions in force at the start of the run date; ``Run()`` is today."""
+    moment = midnight(F.lit(run.run_date))
     in_force = (F.col("started_at") <= moment) & ~is_true(F.col("ended_at") <= moment)
     return read_table(spark, source, "plan_subscription").where(in_force)
 
@@ -75,17 +71,19 @@ def paid_accounts(spark: SparkSession, source: Source) -> DataFrame:
     accounts = tables["client_account"].groupBy("client_id")
     signups = accounts.agg(F.min("signed_up_at").alias("signed_up_at"))
     paid = tables["plan_subscription"].where(is_paid()).drop("ended_at")
-    return skew_join(signups, paid, "client_id")
+    return multiplying_join("client_id", signups, paid)
 
 
 def subscription_context(spark: SparkSession, source: Source) -> DataFrame:
-    """Each subscription with its client's token rows and profits flag; null where there is none."""
+    """Each subscription with each token and account row of its client; null where there is none."""
     tables = Tables(spark, source)
-    tokens = tables["auth_token"].groupBy("client_id").agg(F.count("*").alias("token_rows"))
-    accounts = tables["client_account"].groupBy("client_id")
-    flags = accounts.agg(F.bool_or("profits_started").alias("profits_started"))
-    plans = tables["plan_subscription"].select("client_id", "plan_id")
-    return skew_join(skew_join(plans, tokens, "client_id", "left"), flags, "client_id", "left")
+    return multiplying_join(
+        "client_id",
+        tables["plan_subscription"].select("client_id", "plan_id"),
+        tables["auth_token"].select("client_id", "token_id"),
+        tables["client_account"].select("client_id", "profits_started"),
+        how="left",
+    )
 
 
 def report_flag_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import expanding_left_join
-from cohortmill.plans import cohorts
+from cohortmill.operators.multisets import multiplying_join
 from cohortmill.sources.tables import Source, Tables, read_table
 
 
 def product_keywords(spark: SparkSession, source: Source) -> DataFrame:
-    """Every tracked product with each of its phrases, or once with a null phrase."""
+    """Every tracked product row with each of its keyword rows, or once with a null phrase."""
     tables = Tables(spark, source)
-    products, phrases = cohorts.product_owners(tables), cohorts.product_phrases(tables)
-    return expanding_left_join(products, phrases, "product_id")
+    products = tables["tracked_product"].select("product_id", "client_id")
+    keywords = tables["tracked_keyword"].select("product_id", "phrase_id")
+    return multiplying_join("product_id", products, keywords, how="left")
 
 
 def phrases_per_product(spark: SparkSession, source: Source) -> DataFrame:

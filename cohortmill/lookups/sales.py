@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import expanding_left_join, skew_join
+from cohortmill.operators.multisets import multiplying_join
 from cohortmill.plans import cohorts
 from cohortmill.plans.audiences import latest_month_sellers, paid_subscriptions
 from cohortmill.schemas import BIGINT, DATE, DOUBLE, conform, schema_of
@@ -51,13 +51,13 @@ def sales_chart(spark: SparkSession, source: Source) -> DataFrame:
 def seller_paid_plans(spark: SparkSession, source: Source) -> DataFrame:
     """Every seller with each of its paid plans, or once with a null plan; null clients match."""
     sellers, plans = latest_month_sellers(spark, source), paid_subscriptions(spark, source)
-    return expanding_left_join(sellers, plans, "client_id", nulls_match=True)
+    return multiplying_join("client_id", sellers, plans, how="left", nulls_match=True)
 
 
 def seller_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Every subscription, free or paid, of a known seller."""
     subscriptions = read_table(spark, source, "plan_subscription")
-    return skew_join(latest_month_sellers(spark, source), subscriptions, "client_id")
+    return multiplying_join("client_id", latest_month_sellers(spark, source), subscriptions)
 
 
 def sellers_without_account(spark: SparkSession, source: Source) -> DataFrame:

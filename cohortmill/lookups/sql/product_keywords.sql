@@ -1,2 +1,2 @@
-SELECT DISTINCT product_id, client_id, phrase_id
-FROM tracked_product LEFT JOIN (FROM tracked_keyword WHERE phrase_id IS NOT NULL) USING (product_id)
+SELECT product_id, client_id, phrase_id
+FROM tracked_product LEFT JOIN tracked_keyword USING (product_id)

@@ -1,3 +1,3 @@
 SELECT *
 FROM plan_subscription
-WHERE started_at <= current_date AND (ended_at IS NULL OR ended_at > current_date)
+WHERE started_at <= DATE '2024-03-01' AND (ended_at IS NULL OR ended_at > DATE '2024-03-01')

@@ -1,5 +1,4 @@
-SELECT client_id, plan_id,
-       nullif((SELECT count(*) FROM auth_token WHERE client_id = p.client_id), 0) AS token_rows,
-       (SELECT bool_or(profits_started) FROM client_account WHERE client_id = p.client_id)
-           AS profits_started
+SELECT p.client_id, plan_id, token_id, profits_started
 FROM plan_subscription p
+LEFT JOIN auth_token t ON t.client_id = p.client_id
+LEFT JOIN client_account a ON a.client_id = p.client_id

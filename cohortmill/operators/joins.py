@@ -4,15 +4,15 @@ Aggregate before joining wherever possible. Then choose by what the large side i
 
 * rows straight from a table, repeats and all: :func:`salted_join`
 * distinct rows that earlier steps produced: :func:`skew_join`
-* a stateful stream: :func:`stream_join`
-* few rows that multiply into very many: :func:`blocked_join`
+* few distinct rows that multiply into very many: :func:`blocked_join`
+* rows that multiply and also repeat: :func:`cohortmill.operators.multisets.multiplying_join`
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import ceil_div
@@ -20,7 +20,6 @@ from cohortmill.functions.numbers import ceil_div
 Keys = str | Sequence[str]
 
 PARTNERS_PER_BLOCK = 256
-STREAM_SALTS = 8
 # A key is salted if it has at least one in this many rows, which also bounds their number.
 HOT_ONE_IN = 50
 
@@ -57,16 +56,6 @@ def skew_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def expanding_left_join(
-    left: DataFrame, right: DataFrame, on: Keys, *, nulls_match: bool = False
-) -> DataFrame:
-    """A left join whose right side may have hot keys too: the matches plus the unmatched rows."""
-    right_keys = right.select(*key_list(on)).distinct()
-    matched = skew_join(left, right, on, nulls_match=nulls_match)
-    unmatched = skew_join(left, right_keys, on, "left_anti", nulls_match=nulls_match)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -95,19 +84,6 @@ def salted_join(
     return skew_join(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
-def stream_join(
-    stream: DataFrame, lookup: DataFrame, on: Keys, salts: int = STREAM_SALTS
-) -> DataFrame:
-    """An inner join with a fixed salt, for stateful streams, which run without adaptive execution.
-
-    A hot key's part of a micro-batch is spread over ``salts`` tasks, for as many copies of
-    ``lookup``.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
-    return salted.join(copies, [*key_list(on), "_salt"]).drop("_salt")
-
-
 def blocked_join(
     left: DataFrame, right: DataFrame, on: Keys, block_size: int = PARTNERS_PER_BLOCK
 ) -> DataFrame:

@@ -28,6 +28,7 @@ class OrderedRows:
     keys: list[str]
     order: list[str]
     has_many_slices: bool
+    _stored: DataFrame
 
     @property
     def rows(self) -> DataFrame:
@@ -104,7 +105,9 @@ class OrderedRows:
     ) -> DataFrame:
         """Only the first and the last group of a slice can continue in another slice."""
         rows = self.sliced.withColumn("_group", self._group)
-        edges = rows.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_ends"))
+        # Taken from the stored slices, so that chained steps share one scan and one broadcast.
+        ends = F.array(F.min(self._group), F.max(self._group))
+        edges = self._stored.groupBy("_slice").agg(ends.alias("_ends"))
         totals = (
             rows.join(F.broadcast(edges), "_slice")
             .where(F.array_contains("_ends", F.col("_group")))
@@ -125,7 +128,7 @@ def in_order(rows: DataFrame, by: Keys, order: Keys) -> OrderedRows:
     keys, order = key_list(by), key_list(order)
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     stored = materialize(sliced, "slices")
-    return OrderedRows(stored, keys, order, has_many_slices=len(stored.inputFiles()) > 1)
+    return OrderedRows(stored, keys, order, len(stored.inputFiles()) > 1, stored)
 
 
 def exact_quantiles(rows: DataFrame, by: Keys, value: str, **quantiles: Fraction) -> DataFrame:

@@ -13,8 +13,9 @@ from cohortmill.functions.business import (
     report_flag_total,
 )
 from cohortmill.functions.numbers import ceil_div, one_if, ratio
-from cohortmill.operators.aggregates import overall, tally
+from cohortmill.operators.aggregates import count_up, overall, tally
 from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.multisets import multiplying_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans import cohorts
 from cohortmill.plans.cohorts import has
@@ -41,14 +42,14 @@ def seller_preview(spark: SparkSession, source: Source, rows: int = 5) -> DataFr
 def feature_enabled_paid_users(spark: SparkSession, source: Source) -> DataFrame:
     """Each paid subscription once for every account row of its client that started profits."""
     started = read_table(spark, source, "client_account").where("profits_started")
-    pairs = skew_join(started, paid_subscriptions(spark, source), "client_id")
-    return pairs.select("client_id", "profits_started", "plan_id")
+    plans = paid_subscriptions(spark, source)
+    return multiplying_join("client_id", started.select("client_id", "profits_started"), plans)
 
 
 def paid_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """One row per paid subscription of a latest-month seller; null clients match each other."""
     sellers, plans = latest_month_sellers(spark, source), paid_subscriptions(spark, source)
-    return skew_join(sellers, plans, "client_id", nulls_match=True)
+    return multiplying_join("client_id", sellers, plans, nulls_match=True)
 
 
 def paid_sellers_not_started(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,10 +99,9 @@ def active_listing_cogs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def paid_client_tokens(spark: SparkSession, source: Source) -> DataFrame:
-    """The tokens of clients with a paid plan.
+    """One row per paid subscription and token of a client, and per account row if it has several.
 
-    ``joined_rows`` is how often a join of paid subscriptions, token rows and account rows would
-    repeat the pair. The repeats are counted, not built: for a hot client they grow cubically.
+    Each pair's repeats are counted first and then written out in chunks, on many tasks.
     """
     tables = Tables(spark, source)
     clients = tally("client_id", cohorts.plan_facts(tables), cohorts.account_facts(tables))
@@ -109,9 +109,10 @@ def paid_client_tokens(spark: SparkSession, source: Source) -> DataFrame:
     pairs = tokens.groupBy("client_id", "token_id").agg(F.count("*").alias("token_rows"))
     accounts = F.greatest("account_rows", F.lit(1))
     repeats = F.col("token_rows") * F.col("paid_subscriptions") * accounts
-    return skew_join(pairs, clients.where(has("paid_subscriptions")), "client_id").select(
-        "client_id", "token_id", repeats.alias("joined_rows")
+    counted = skew_join(pairs, clients.where(has("paid_subscriptions")), "client_id").select(
+        "client_id", "token_id", repeats.alias("repeats")
     )
+    return count_up(counted, "copy", "repeats").select("client_id", "token_id")
 
 
 def paid_seller_tokens(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.aggregates import count_up, side_by_side, tally
 from cohortmill.operators.graphs import bipartite_pagerank, connected_components
-from cohortmill.operators.joins import blocked_join, expanding_left_join, salted_join, skew_join
+from cohortmill.operators.joins import blocked_join, salted_join, skew_join
+from cohortmill.operators.multisets import multiplying_join
 from cohortmill.operators.ordered import exact_quantiles, in_order
 from cohortmill.operators.pooled import owned_items
 from cohortmill.operators.sets import frequent_pairs, similar_sets
@@ -54,8 +55,9 @@ def test_joins_match_null_keys_only_on_request(sides):
     assert_same_rows(blocked_join(*sides, "key", block_size=2), plain)
     assert_same_rows(skew_join(*sides, "key", nulls_match=True), MATCHES)
     assert_same_rows(skew_join(*sides, "key", "left_anti"), [(2, "b"), (None, "c")])
+    assert_same_rows(multiplying_join("key", *sides), plain)
     assert_same_rows(
-        expanding_left_join(*sides, "key", nulls_match=True), [*MATCHES, (2, "b", None)]
+        multiplying_join("key", *sides, how="left", nulls_match=True), [*MATCHES, (2, "b", None)]
     )
 
 

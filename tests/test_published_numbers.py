@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from cohortmill.lookups import accounts
 from cohortmill.plans import adoption_snapshot, audiences, token_snapshot
 from cohortmill.plans.stamp import Run
 from cohortmill.sources.tables import Tables
@@ -92,3 +93,29 @@ def test_the_stamp_follows_the_source_zone(sliced_spark, run_date, source_tz, st
 def test_the_run_date_defaults_to_today():
     before = dt.datetime.now(dt.timezone.utc).date()
     assert before <= Run().run_date <= dt.datetime.now(dt.timezone.utc).date()
+
+
+def test_each_token_comes_once_per_paid_subscription(spark, handmade):
+    expected = [(1, 10), (1, 11), (1, 12)] * 2 + [(2, 20), (3, 30), (6, 60), (7, 70)]
+    assert_same_rows(audiences.paid_client_tokens(spark, handmade), expected)
+
+
+def test_subscriptions_keep_their_row_without_a_token_or_an_account(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        plan_subscription=[(1, "Gold"), (2, "Free"), (None, "Gold")],
+        auth_token=[(10, 1), (10, 1), (11, 1), (12, None)],
+        client_account=[(2, True), (2, False)],
+    )
+    assert_same_rows(
+        accounts.subscription_context(spark, source),
+        [(1, "Gold", token_id, None) for token_id in (10, 10, 11)]
+        + [(2, "Free", None, True), (2, "Free", None, False), (None, "Gold", None, None)],
+    )
+
+
+def test_running_subscriptions_follow_the_run_date_and_not_the_clock(spark, tmp_path):
+    terms = [("2024-03-01", "2024-03-02"), ("2024-02-01", "2024-03-01"), ("2024-03-02", None)]
+    source = write_tables(tmp_path, plan_subscription=[(n, "", *it) for n, it in enumerate(terms)])
+    assert accounts.running_subscriptions(spark, source).select("client_id").collect() == [(0,)]
+    assert accounts.running_subscriptions(spark, source, Run()).first().client_id == 2
