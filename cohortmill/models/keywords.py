@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import one_if, ratio
-from cohortmill.operators.aggregates import stack, tally
+from cohortmill.operators.aggregates import count_up, stack, tally
 from cohortmill.operators.communities import bipartite_communities
-from cohortmill.operators.joins import skew_join
-from cohortmill.operators.suggestions import popular_but_missing
+from cohortmill.operators.joins import blocked_join, skew_join
+from cohortmill.operators.ordered import in_order
+from cohortmill.operators.pooled import Pools, crowded_sets
+from cohortmill.operators.suggestions import SharedItems, popular_but_missing
 from cohortmill.plans import cohorts
 from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import materialize
 
 
-def keyword_niches(spark: SparkSession, source: Source, iterations: int = 3) -> DataFrame:
+def keyword_niches(spark: SparkSession, source: Source) -> DataFrame:
     """Market niches, found as communities of products and phrases, with their profits adoption.
 
     Every product with a phrase is in exactly one niche, which is named by one of the phrases that
@@ -24,7 +26,7 @@ def keyword_niches(spark: SparkSession, source: Source, iterations: int = 3) ->
     """
     tables = Tables(spark, source)
     edges = materialize(cohorts.product_phrases(tables), "edges")
-    products, phrases = bipartite_communities(edges, "product_id", "phrase_id", iterations)
+    products, phrases = bipartite_communities(edges, "product_id", "phrase_id")
     owners = cohorts.known_clients(cohorts.product_owners(tables))
     members = skew_join(owners, products, "product_id").select("community", "client_id").distinct()
     niches = tally(
@@ -47,29 +49,30 @@ def keyword_niches(spark: SparkSession, source: Source, iterations: int = 3) ->
 
 
 def recommend_phrases(
-    pairs: DataFrame, clients: DataFrame, count: int = 10, iterations: int = 2
+    pairs: DataFrame, clients: DataFrame, count: int = 10, shared: SharedItems | None = None
 ) -> DataFrame:
     """For each of ``clients``, the ``recommended`` phrases that it does not track, best first.
 
-    ``pairs`` holds distinct rows of ``client_id`` and ``phrase_id``. Clients are grouped into
-    communities by the phrases they share. Each gets what its community tracks most and, should
-    that not be enough, what everyone tracks most.
+    ``pairs`` holds distinct rows of ``client_id`` and ``phrase_id``, beyond what is ``shared``.
+    Clients are grouped into communities by their phrases; a pool joins one as a whole. Each client
+    gets what its community tracks most and, should that not be enough, what everyone tracks most.
     """
-    peers, _ = bipartite_communities(pairs, "client_id", "phrase_id", iterations)
+    peers, shared_by_peers = _peers(pairs, shared)
     by_peers = popular_but_missing(
-        holdings=materialize(skew_join(pairs, peers.drop("degree"), "client_id"), "holdings"),
-        members=peers.drop("degree").join(clients, "client_id", "left_semi"),
+        holdings=materialize(skew_join(pairs, peers, "client_id"), "holdings"),
+        members=peers.join(clients, "client_id", "left_semi"),
         group="community",
         item="phrase_id",
         k=count,
+        shared=shared_by_peers,
     )
     by_peers = materialize(by_peers.drop("community", "holders"), "suggestions")
     short = clients.join(by_peers.where(F.col("place") == count), "client_id", "left_anti")
-    by_everyone = popular_but_missing(pairs, short.select("client_id"), [], "phrase_id", count)
-    suggestions = stack(
-        by_peers.withColumn("everyone", F.lit(False)),
-        by_everyone.withColumn("everyone", F.lit(True)),
-    )
+    short = materialize(short.select("client_id"), "short")
+    suggestions = by_peers.withColumn("everyone", F.lit(False))
+    if not short.isEmpty():
+        by_everyone = popular_but_missing(pairs, short, [], "phrase_id", count, shared)
+        suggestions = stack(suggestions, by_everyone.withColumn("everyone", F.lit(True)))
     # A client has at most 2 * count suggestions.
     best_first = F.array_sort(F.collect_list(F.struct("everyone", "place", "phrase_id")))
     lists = suggestions.groupBy("client_id").agg(
@@ -85,18 +88,73 @@ def keyword_recommendations(spark: SparkSession, source: Source, min_phrases: in
 
     That phrase is returned as ``held_out``, so the hit rate can be read off the result.
     """
-    dated = materialize(
-        cohorts.known_clients(cohorts.client_keywords(Tables(spark, source)))
-        .groupBy("client_id", "phrase_id")
-        .agg(F.min("added_at").alias("added_at")),
-        "client-phrases",
-    )
+    tables = Tables(spark, source)
+    owners = cohorts.known_clients(cohorts.product_owners(tables))
+    lists = _first_added(cohorts.linked_keywords(tables["tracked_keyword"]), "product_id")
+    if crowded := crowded_sets("product_id", owners, lists):
+        return _pooled_recommendations(Pools.of(owners, "client_id", crowded), lists, min_phrases)
+    dated = materialize(_first_added(skew_join(lists, owners, "product_id"), "client_id"), "dated")
+    hidden = _newest(dated, F.count("*") >= min_phrases)
+    visible = dated.drop("added_at").join(hidden, ["client_id", "phrase_id"], "left_anti")
+    return recommend_phrases(materialize(visible, "visible"), hidden.toDF("client_id", "held_out"))
+
+
+def _first_added(keywords: DataFrame, holder: str) -> DataFrame:
+    return keywords.groupBy(holder, "phrase_id").agg(F.min("added_at").alias("added_at"))
+
+
+def _newest(dated: DataFrame, has_enough: Column) -> DataFrame:
     newest = F.max(F.struct("added_at", "phrase_id"))["phrase_id"]
-    hidden = (
-        dated.groupBy("client_id")
-        .agg(newest.alias("phrase_id"), F.count("*").alias("phrases"))
-        .where(F.col("phrases") >= min_phrases)
+    return dated.groupBy("client_id").agg(F.when(has_enough, newest).alias("phrase_id")).dropna()
+
+
+def _pooled_recommendations(pools: Pools, lists: DataFrame, min_phrases: int) -> DataFrame:
+    """The same, without writing out the phrases of crowded products for each of their clients."""
+    pair, members = ["client_id", "phrase_id"], pools.members
+    own = materialize(_first_added(skew_join(lists, pools.rest, "product_id"), "client_id"), "own")
+    pooled = _first_added(blocked_join(pools.sets, lists, "product_id"), "_pool")
+    pooled = materialize(in_order(pooled, "_pool", ["added_at", "phrase_id"]).position("age").rows)
+
+    # Each own phrase can make one of the pool's older, so the newest is among as many plus one.
+    sizes = pooled.groupBy("_pool").agg(F.count("*").alias("phrases"))
+    one = F.lit(1).alias("depth")
+    depths = tally("client_id", own.select("client_id", one), members.select("client_id", one))
+    sized = skew_join(members, sizes, "_pool")
+    ages = count_up(sized.join(depths, "client_id"), "nth", "depth").select(
+        "client_id", "_pool", (F.col("phrases") - F.col("nth") + 1).alias("age")
     )
-    visible = dated.drop("added_at").join(hidden, ["client_id", "phrase_id"], "left_anti")
-    tested = hidden.select("client_id", F.col("phrase_id").alias("held_out"))
-    return recommend_phrases(materialize(visible, "visible"), tested)
+    contenders = stack(own, skew_join(ages, pooled, ["_pool", "age"]).select(*pair))
+    contenders = skew_join(_first_added(contenders, "client_id"), members, "client_id", "left")
+    pool_dates = pooled.withColumnRenamed("added_at", "pooled_at")
+    dated = skew_join(contenders, pool_dates, ["_pool", "phrase_id"], "left").select(
+        *pair,
+        F.least("added_at", "pooled_at").alias("added_at"),
+        one_if(F.col("age").isNull()).alias("phrases"),
+    )
+    hidden = materialize(_newest(stack(dated, sized), F.sum("phrases") >= min_phrases), "hidden")
+
+    # A phrase that some members must not see is no longer the whole pool's; the others keep it.
+    items = pooled.select("_pool", "phrase_id")
+    disputed = items.join(hidden.join(members, "client_id"), items.columns, "left_semi")
+    shared = SharedItems(members, materialize(items.subtract(disputed), "shared"))
+    held = stack(own, skew_join(members, disputed, "_pool")).select(*pair).subtract(hidden)
+    visible = materialize(shared.beyond(held, "phrase_id"), "visible")
+    return recommend_phrases(visible, hidden.toDF("client_id", "held_out"), shared=shared)
+
+
+def _peers(pairs: DataFrame, shared: SharedItems | None) -> tuple[DataFrame, SharedItems | None]:
+    """Each client's ``community``, and the pools with theirs; a pool votes as one client."""
+    if not shared:
+        return bipartite_communities(pairs, "client_id", "phrase_id")[0].drop("degree"), None
+    delegates = shared.members.groupBy("_pool").agg(F.min("client_id").alias("node"))
+    members = materialize(skew_join(shared.members, delegates, "_pool"), "members")
+    items = skew_join(shared.items, delegates, "_pool")
+    own = skew_join(pairs, members, "client_id", "left")
+    own = own.withColumn("node", F.coalesce("node", "client_id"))
+    edges = materialize(stack(own, items).select("node", "phrase_id").distinct(), "edges")
+    nodes = bipartite_communities(edges, "node", "phrase_id")[0].drop("degree")
+    members, items, own = (
+        skew_join(rows, nodes, "node").drop("node") for rows in (members, items, own)
+    )
+    peers = stack(members, own).select("client_id", "community").distinct()
+    return materialize(peers, "peers"), SharedItems(materialize(members), materialize(items))

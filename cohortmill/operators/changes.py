@@ -74,9 +74,14 @@ def daily_steps(extract: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     day = report_date("changed_at")
     dated = changes.select(*extract.columns, *CHANGE_COLUMNS, day.alias("_on"))
     first_change = dated.groupBy(key).agg(F.min("_on").alias("_until"))
-    original = salted_join(extract, first_change, key, "left")
+    # Only the rows of changed keys are joined; all of the extract appears without a join.
+    replaced = salted_join(extract, first_change, key)
     # One row per key and day remains, so the calendar bounds this window.
     until = F.lead("_on").over(Window.partitionBy(key).orderBy("_on"))
     changed = latest_changes(dated, [key, "_on"]).withColumn("_until", until).where(~is_delete())
-    steps = span_steps(stack(original, changed), "date", "_on", "_until")
+    steps = stack(
+        span_steps(changed, "date", "_on", "_until"),
+        extract.withColumn("step", F.lit(1)),
+        replaced.withColumns({"date": F.col("_until"), "step": F.lit(-1)}),
+    )
     return steps.select(*extract.columns, "date", "step")

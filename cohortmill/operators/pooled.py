@@ -2,40 +2,72 @@
 
 An example is clients, their tokens and those tokens' products. If one broken token id stands on
 many rows of both tables, the join is quadratic, although counts and leaders per client are not.
+So owners with the same *crowded* sets form a *pool*, whose items are worked out once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import or_zero
 from cohortmill.operators.aggregates import stack, tally, top_k
-from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.joins import Keys, blocked_join, key_list, skew_join
+from cohortmill.operators.sets import set_fingerprint
+from cohortmill.storage import materialize
 
+# Any other set joins into at most this many times its own rows.
 CROWD = 100
-MAX_POOLED_SETS = 64
 
 
-def owned_items(owners: DataFrame, members: DataFrame, crowd: int = CROWD) -> OwnedItems:
-    """Join ``owners`` to ``members``, pooling the sets with over ``crowd`` rows on both sides.
+def crowded_sets(set_id: str, *sides: DataFrame, crowd: int = CROWD) -> DataFrame | None:
+    """The ids that stand on over ``crowd`` rows of every side, or None if there is none.
 
-    ``owners`` has distinct rows of a set id and an owner. ``members`` has that set id, an item and
-    at least one numeric measure, in this order. Only the most crowded sets are pooled; the others
-    are joined as usual, so the results are exact either way.
+    A later side is read only if the earlier ones leave any id, so put the smallest first.
     """
-    set_id = members.columns[0]
+    crowded = None
+    for side in sides:
+        counts = side.dropna(subset=set_id).groupBy(set_id).count()
+        ids = counts.where(F.col("count") > crowd).select(set_id)
+        crowded = materialize(ids.join(crowded, set_id) if crowded else ids, "crowded")
+        if crowded.isEmpty():
+            return None
+    return crowded
+
+
+@dataclass(frozen=True)
+class Pools:
+    """Holders grouped by their rows on crowded sets.
+
+    ``members`` gives each such holder its ``_pool``, and ``sets`` has each pool's rows once,
+    without the holder. ``rest`` has the rows on all other sets.
+    """
+
+    members: DataFrame
+    sets: DataFrame
+    rest: DataFrame
 
-    def most_crowded(rows: DataFrame) -> list:
-        crowds = rows.dropna(subset=set_id).groupBy(set_id).count().where(F.col("count") > crowd)
-        return [row[set_id] for row in crowds.orderBy(F.desc("count")).take(MAX_POOLED_SETS)]
+    @classmethod
+    def of(cls, rows: DataFrame, holder: Keys, crowded: DataFrame) -> Pools:
+        """Pool distinct ``rows`` of a holder, a set id and any further columns."""
+        holder, (set_id,) = key_list(holder), crowded.columns
+        entry = [name for name in rows.columns if name not in holder]
+        pooled = skew_join(rows, crowded, set_id, "left_semi")
+        members = materialize(pooled.groupBy(*holder).agg(set_fingerprint(*entry).alias("_pool")))
+        sets = skew_join(pooled, members, holder, nulls_match=True).drop(*holder).distinct()
+        return cls(members, sets, skew_join(rows, crowded, set_id, "left_anti"))
 
-    crowded = most_crowded(owners)
-    if crowded:
-        crowded = most_crowded(members.where(F.col(set_id).isin(crowded)))
-    if not crowded:
-        return OwnedItems(owners, members)
-    return _PooledItems(owners, members, F.col(set_id).isin(crowded))
+
+def owned_items(owners: DataFrame, members: DataFrame, crowd: int = CROWD) -> OwnedItems:
+    """Join ``owners`` to ``members``, pooling all sets with over ``crowd`` rows on both sides.
+
+    ``owners`` has distinct rows of a set id and an owner. ``members`` has that set id, an item and
+    at least one numeric measure, in this order. The results are exact whatever ``crowd`` is.
+    """
+    crowded = crowded_sets(members.columns[0], owners, members, crowd=crowd)
+    return _PooledItems(owners, members, crowded) if crowded else OwnedItems(owners, members)
 
 
 class OwnedItems:
@@ -44,7 +76,8 @@ class OwnedItems:
     def __init__(self, owners: DataFrame, members: DataFrame) -> None:
         self._set_id, self._item, *self._measures = members.columns
         (self._owner,) = set(owners.columns) - {self._set_id}
-        self._joined = salted_join(members, owners, self._set_id).drop(self._set_id)
+        self._members = tally([self._set_id, self._item], members)
+        self._joined = skew_join(self._members, owners, self._set_id).drop(self._set_id)
 
     def pairs(self, *facts: DataFrame) -> DataFrame:
         """Exact sums for at least the pairs that ``facts`` name, tallied with their columns."""
@@ -69,14 +102,14 @@ class OwnedItems:
 
 
 class _PooledItems(OwnedItems):
-    """Owners with the same crowded sets share a pool, which is summed once and then looked up."""
-
-    def __init__(self, owners: DataFrame, members: DataFrame, is_crowded: Column) -> None:
-        super().__init__(owners.where(~is_crowded), members)
-        pool = F.array_sort(F.collect_set(self._set_id)).alias("_pool")
-        self._pools = owners.where(is_crowded).groupBy(self._owner).agg(pool)
-        sets = self._pools.select("_pool").distinct().withColumn(self._set_id, F.explode("_pool"))
-        self._pooled = OwnedItems(sets, members).pairs()
+    """Each pool is summed once and then looked up."""
+
+    def __init__(self, owners: DataFrame, members: DataFrame, crowded: DataFrame) -> None:
+        pools = Pools.of(owners, owners.drop(*crowded.columns).columns, crowded)
+        super().__init__(pools.rest, members)
+        self._pools = pools.members
+        shared = blocked_join(pools.sets, self._members, self._set_id).drop(self._set_id)
+        self._pooled = materialize(tally(["_pool", self._item], shared), "pooled")
 
     def pairs(self, *facts: DataFrame) -> DataFrame:
         rows = super().pairs(*facts)

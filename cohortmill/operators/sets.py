@@ -16,20 +16,25 @@ from cohortmill.storage import materialize
 ITEMS_PER_BLOCK = 128
 
 
+def set_fingerprint(*entry: str) -> Column:
+    """Aggregate over distinct entries: 128 bits that identify the set, summed map-side."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in (1, 2)]
+    return F.struct(halves[0].alias("high"), halves[1].alias("low"))
+
+
 def identical_sets(members: DataFrame, set_id: str, item: str, min_size: int = 1) -> DataFrame:
     """Each set's ``size``, its ``copies`` with itself, and the least id of those, its ``original``.
 
-    Sets are compared by a 128-bit fingerprint that is summed map-side, so none is ever gathered.
+    Sets are compared by their fingerprints, so none is ever gathered.
     """
-    fingerprint = {f"print_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), item)) for seed in (1, 2)}
     sets = (
         members.groupBy(set_id)
-        .agg(F.count("*").alias("size"), *[half.alias(name) for name, half in fingerprint.items()])
+        .agg(F.count("*").alias("size"), set_fingerprint(item).alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
     return with_group_totals(
-        sets, ["size", *fingerprint], original=F.min(set_id), copies=F.count("*")
-    ).drop(*fingerprint)
+        sets, ["size", "fingerprint"], original=F.min(set_id), copies=F.count("*")
+    ).drop("fingerprint")
 
 
 def frequent_pairs(
@@ -37,41 +42,44 @@ def frequent_pairs(
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` that are ``together`` in at least ``min_sets`` sets.
 
-    Three things keep this from being a self-join. Items in too few sets are dropped first. The
-    ``min_sets - 1`` largest sets are never expanded, since every frequent pair also occurs outside
-    them; they are only looked up. And any other large set is cut into blocks whose combinations
-    are spread over the cluster and counted map-side.
+    Four things keep this from being a self-join. Identical sets are expanded once, with a weight.
+    Items in too few sets are dropped first. The largest sets, up to ``min_sets - 1`` with their
+    copies, are never expanded, since every frequent pair also occurs outside them; they are only
+    looked up. And any other large set is cut into blocks whose combinations are spread over the
+    cluster and counted map-side.
     """
     members = members.select(F.col(set_id).alias("set_id"), F.col(item).alias("item"))
-    sizes = members.groupBy("set_id").count()
-    # Each item notes in the bits of one number which of the largest sets have it.
-    leaders = sizes.orderBy(F.desc("count"), "set_id").take(min(min_sets - 1, 63))
-    bits = [one_if(F.col("set_id") == row.set_id) * 2**n for n, row in enumerate(leaders)]
-    bit = sum(bits, F.lit(0))
+    sets = identical_sets(members, "set_id", "item")
+    originals = materialize(sets.where(F.col("set_id") == F.col("original")), "sets")
+    members = skew_join(members, originals, "set_id")
+    # Each item notes in the bits of one number which of the largest sets have it, a bit per copy.
+    bit, used, room = F.lit(0), 0, min(min_sets - 1, 63)
+    rare = originals.where(F.col("copies") <= room)
+    for leader in rare.orderBy(F.desc("size"), "set_id").take(room):
+        if used + leader.copies <= room:
+            bit += one_if(F.col("set_id") == leader.set_id) * (2**leader.copies - 1 << used)
+            used += leader.copies
     items = (
         members.groupBy("item")
-        .agg(F.count("*").alias("sets"), F.bit_or(bit).alias("largest"))
+        .agg(F.sum("copies").alias("sets"), F.bit_or(bit).alias("largest"))
         .where(F.col("sets") >= min_sets)
     )
-    long_sets = sizes.where(F.col("count") > block_size).select(
-        "set_id", ceil_div("count", block_size).alias("blocks")
-    )
-    entries = skew_join(members.where(bit == 0), items, "item")
+    block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
     blocks = materialize(
-        skew_join(entries, long_sets, "set_id", "left")
-        .fillna({"blocks": 1})
-        .groupBy("set_id", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"), "blocks")
+        skew_join(members.where(bit == 0), items, "item")
+        .withColumn("blocks", ceil_div("size", block_size))
+        .groupBy("set_id", block, "blocks", "copies")
         .agg(F.collect_list(F.struct("item", "sets", "largest")).alias("items")),
         "blocks",
     )
     ends = {f"{name}_{end}": F.col(end)[name] for end in "ab" for name in items.columns}
-    together = F.col("count") + F.bit_count(F.col("largest_a").bitwiseAND(F.col("largest_b")))
+    together = F.sum("copies") + F.bit_count(F.col("largest_a").bitwiseAND(F.col("largest_b")))
     return (
         _pairs_in_blocks(blocks)
         .withColumns(ends)
         .groupBy(*ends)
-        .count()
-        .select("item_a", "item_b", together.alias("together"), "sets_a", "sets_b")
+        .agg(together.alias("together"))
+        .select("item_a", "item_b", "together", "sets_a", "sets_b")
         .where(F.col("together") >= min_sets)
     )
 
@@ -114,13 +122,13 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
     )
     across = (
         skew_join(later, split.hint("shuffle_hash"), ["set_id", "block"])
-        .select(F.explode("items").alias("x"), "others")
-        .select("x", F.explode("others").alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .select(F.explode("items").alias("x"), "others", "copies")
+        .select("x", F.explode("others").alias("y"), "copies")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "copies")
     )
     within = (
-        blocks.select(F.explode("items").alias("a"), "items")
-        .select("a", F.explode("items").alias("b"))
+        blocks.select(F.explode("items").alias("a"), "items", "copies")
+        .select("a", F.explode("items").alias("b"), "copies")
         .where(F.col("a.item") < F.col("b.item"))
     )
     return stack(within, across)

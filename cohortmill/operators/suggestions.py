@@ -2,36 +2,87 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import or_zero
-from cohortmill.operators.aggregates import count_up, top_k
+from cohortmill.operators.aggregates import count_up, stack, tally, top_k
 from cohortmill.operators.joins import Keys, key_list, skew_join
 from cohortmill.operators.ordered import in_order
+from cohortmill.storage import materialize
+
+
+@dataclass(frozen=True)
+class SharedItems:
+    """Items that all members of a pool hold, stated once per pool.
+
+    ``members`` gives some members their ``_pool``. ``items`` has distinct rows of a ``_pool``, its
+    group and an item.
+    """
+
+    members: DataFrame
+    items: DataFrame
+
+    def beyond(self, holdings: DataFrame, item: str) -> DataFrame:
+        """The members' ``holdings`` that their pools do not give them anyway."""
+        pooled = skew_join(holdings, self.members, self.members.drop("_pool").columns, "left")
+        return skew_join(pooled, self.items, ["_pool", item], "left_anti").drop("_pool")
 
 
 def popular_but_missing(
-    holdings: DataFrame, members: DataFrame, group: Keys, item: str, k: int
+    holdings: DataFrame,
+    members: DataFrame,
+    group: Keys,
+    item: str,
+    k: int,
+    shared: SharedItems | None = None,
 ) -> DataFrame:
     """For each member, the ``k`` items with the most ``holders`` in its group that it lacks.
 
     ``members`` has distinct rows of the columns that identify a member, ``group`` among them.
-    ``holdings`` has distinct rows of those columns and ``item``, for these members and any others.
-    Ties go to the smaller item.
+    ``holdings`` has distinct rows of those columns and ``item``, for these members and any others,
+    beyond what is ``shared``. Ties go to the smaller item.
 
     Items are ranked once per group. A member with m items finds its answer among the first m + k
     ranks, so members are never paired and the work is linear even if one group holds most rows.
+    A pool's members draw on a ranking from which the pool's items have been struck.
     """
     member, group = members.columns, key_list(group)
-    popularity = (
-        holdings.groupBy(*group, item)
-        .agg(F.count("*").alias("holders"))
-        .withColumn("most_first", -F.col("holders"))
-    )
+    holders = [holdings.select(*group, item, F.lit(1).alias("holders"))]
+    if shared:
+        sizes = shared.members.groupBy("_pool").agg(F.count("*").alias("holders"))
+        holders.append(skew_join(shared.items, sizes, "_pool").drop("_pool"))
+    popularity = tally([*group, item], *holders).withColumn("most_first", -F.col("holders"))
     ranked = in_order(popularity, group, ["most_first", item]).position("rank").rows
     held = members.join(holdings.groupBy(*member).count(), member, "left")
     depths = held.select(*member, (or_zero("count") + k).alias("depth"))
-    candidates = skew_join(count_up(depths, "rank", "depth"), ranked, [*group, "rank"])
+    if shared:
+        pooled, ranked = materialize(depths.join(shared.members, member)), materialize(ranked)
+        candidates = stack(
+            _leading(depths.join(shared.members, member, "left_anti"), ranked, group),
+            _leading(pooled, _pool_rankings(ranked, pooled, shared, group, item), ["_pool"]),
+        )
+    else:
+        candidates = _leading(depths, ranked, group)
     missing = candidates.join(holdings, [*member, item], "left_anti")
     return top_k(missing, member, ["rank"], k).select(*member, "place", item, "holders")
+
+
+def _leading(depths: DataFrame, ranked: DataFrame, by: list[str]) -> DataFrame:
+    return skew_join(count_up(depths, "rank", "depth"), ranked, [*by, "rank"])
+
+
+def _pool_rankings(
+    ranked: DataFrame, pooled: DataFrame, shared: SharedItems, group: list[str], item: str
+) -> DataFrame:
+    """Per pool, the items that it lacks, ranked as deep as any of its members looks."""
+    depths = tally(
+        ["_pool", *group],
+        pooled.groupBy("_pool", *group).agg(F.max("depth").alias("depth")),
+        shared.items.select("_pool", *group, F.lit(1).alias("depth")),
+    )
+    lacked = _leading(depths, ranked, group).join(shared.items, ["_pool", item], "left_anti")
+    lacked = lacked.select("_pool", item, "holders", F.col("rank").alias("rank_in_group"))
+    return in_order(lacked, "_pool", "rank_in_group").position("rank").rows

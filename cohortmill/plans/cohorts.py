@@ -13,7 +13,7 @@ from cohortmill.functions.business import is_costed, is_paid, is_sale, notificat
 from cohortmill.functions.dates import month_start
 from cohortmill.functions.numbers import money_total, one_if, or_zero, ratio
 from cohortmill.operators.aggregates import overall, tally
-from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.joins import skew_join
 from cohortmill.operators.pooled import owned_items
 from cohortmill.sources.tables import Tables
 
@@ -105,9 +105,10 @@ def holdings(tables: Tables) -> DataFrame:
     return tokens.select("client_id", "token_id").distinct()
 
 
-def cohort_tokens(tables: Tables) -> DataFrame:
-    """The distinct ids of the tokens that any paid seller holds."""
-    held = skew_join(holdings(tables), paid_seller_tally(tables), "client_id", "left_semi")
+def cohort_tokens(tables: Tables, sellers: DataFrame | None = None) -> DataFrame:
+    """The distinct ids of the tokens that any of ``sellers`` holds, by default the paid sellers."""
+    sellers = sellers or paid_seller_tally(tables)
+    held = skew_join(holdings(tables), sellers, "client_id", "left_semi")
     return held.select("token_id").distinct()
 
 
@@ -124,9 +125,9 @@ def listings_per_token(tables: Tables) -> DataFrame:
     )
 
 
-def cohort_listing_counts(tables: Tables) -> DataFrame:
+def cohort_listing_counts(tables: Tables, sellers: DataFrame | None = None) -> DataFrame:
     """The two listing counts of each token that a paid seller holds and that has listings."""
-    return listings_per_token(tables).join(cohort_tokens(tables), "token_id", "left_semi")
+    return listings_per_token(tables).join(cohort_tokens(tables, sellers), "token_id", "left_semi")
 
 
 def with_listing_counts(tokens: DataFrame, tables: Tables) -> DataFrame:
@@ -160,12 +161,6 @@ def product_phrases(tables: Tables) -> DataFrame:
     return linked_keywords(tables["tracked_keyword"]).select("product_id", "phrase_id").distinct()
 
 
-def client_keywords(tables: Tables) -> DataFrame:
-    """Each keyword row once for every client of its product."""
-    keywords = linked_keywords(tables["tracked_keyword"])
-    return salted_join(keywords, product_owners(tables), "product_id")
-
-
 def dated_sales(tables: Tables) -> DataFrame:
     """The sales rows that have a client and a month, dated to the month's first day."""
     sales = known_clients(tables["monthly_sales"]).where(F.col("purchase_month").isNotNull())

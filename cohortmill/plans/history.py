@@ -11,8 +11,9 @@ from cohortmill.functions.numbers import one_if, ratio
 from cohortmill.operators.aggregates import stack, tally
 from cohortmill.operators.calendars import daily_levels, each_day, presence_step, so_far
 from cohortmill.operators.changes import daily_steps, latest_changes
-from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.joins import blocked_join, salted_join, skew_join
 from cohortmill.operators.ordered import in_order
+from cohortmill.operators.pooled import Pools, crowded_sets
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.sources.tables import Source, Tables
 from cohortmill.storage import materialize
@@ -118,26 +119,102 @@ def avg_keyword_backfill(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     products = tables["tracked_product"]
     keywords = cohorts.linked_keywords(tables["tracked_keyword"])
+    owners = products.groupBy("product_id", "client_id").agg(_first_day(report_date("created_at")))
+    lists = keywords.groupBy("product_id", "phrase_id").agg(_first_day(report_date("added_at")))
+    clients = owners.groupBy("client_id").agg(_first_day(F.col("date")))
+    gains = _keyword_gains(owners, lists.withColumnRenamed("date", "added_on"))
+    steps = materialize(tally("date", clients.select("date", F.lit(1).alias("clients")), gains))
+    days = daily_levels(steps, each_day(steps, "date"))
+    return days.withColumn("avg_keyword", ratio("total_keywords", "clients"))
+
+
+def _first_day(day: Column) -> Column:
+    """Aggregate: the least ``date``, where null lies before all days."""
+    return F.when(F.every(day.isNotNull()), F.min(day)).alias("date")
+
+
+def _keyword_gains(owners: DataFrame, lists: DataFrame) -> DataFrame:
+    """How many pairs of a client and a phrase (``total_keywords``) begin on each ``date``.
+
+    On crowded products, clients with the same history form a pool and so do phrases, and each pair
+    of pools is dated once. A pair that another product gives as well corrects that count.
+    """
+
+    def dated(joined: DataFrame, *keys: str) -> DataFrame:
+        return joined.groupBy(*keys).agg(_first_day(F.greatest("date", "added_on")))
+
+    def gain(rows: DataFrame, day: Column | str, pairs: Column | int) -> DataFrame:
+        return rows.select(day, F.lit(pairs)).toDF("date", "total_keywords")
+
+    crowded = crowded_sets("product_id", owners, lists)
+    if not crowded:
+        pairs = dated(skew_join(lists, owners, "product_id"), "client_id", "phrase_id")
+        return gain(pairs, "date", 1)
 
-    def first_day(day: Column) -> Column:
-        return F.when(F.every(day.isNotNull()), F.min(day)).alias("date")
+    def pooled(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        pools = Pools.of(rows, f"{side}_id", crowded)
+        sizes = pools.members.groupBy("_pool").agg(F.count("*").alias(f"{side}s"))
+        frames = pools.members, skew_join(pools.sets, sizes, "_pool"), pools.rest
+        return tuple(it.withColumnRenamed("_pool", f"{side}_pool") for it in frames)
 
-    owners = products.groupBy("product_id", "client_id").agg(first_day(report_date("created_at")))
-    clients = owners.groupBy("client_id").agg(first_day(F.col("date")))
-    phrases = (
-        salted_join(keywords, owners, "product_id")
-        .groupBy("client_id", "phrase_id")
-        .agg(first_day(F.greatest("date", report_date("added_at"))))
+    client_pools, client_sets, other_owners = pooled(owners, "client")
+    phrase_pools, phrase_sets, other_lists = pooled(lists, "phrase")
+    both = ["client_pool", "phrase_pool"]
+    crossed = blocked_join(materialize(client_sets), materialize(phrase_sets), "product_id")
+    shared = materialize(dated(crossed, *both, "clients", "phrases"), "shared")
+    pairs = dated(skew_join(other_lists, other_owners, "product_id"), "client_id", "phrase_id")
+    pairs = skew_join(pairs, client_pools, "client_id", "left")
+    pairs = skew_join(pairs, phrase_pools, "phrase_id", "left")
+    pairs = skew_join(pairs, shared.select(*both, F.struct("date").alias("counted")), both, "left")
+    earlier = pairs.where(F.col("counted").isNull() | (F.struct("date") < F.col("counted")))
+    return stack(
+        gain(shared, "date", F.col("clients") * F.col("phrases")),
+        gain(earlier, "date", 1),
+        gain(earlier.where(F.col("counted").isNotNull()), "counted.date", -1),
     )
-    steps = materialize(
-        tally(
-            "date",
-            clients.select("date", F.lit(1).alias("clients")),
-            phrases.select("date", F.lit(1).alias("total_keywords")),
+
+
+def cogs_adoption_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Why cost adoption moved between the two extracts; the causes' contributions add up to it.
+
+    Each listing id takes the first cause that fits: it was ``added`` or ``removed``, or on one side
+    only it is held by a paid seller (``cohort``), also active (``activity``) or also costed
+    (``costs``). All others are ``steady``.
+    """
+    tables = Tables(spark, source)
+    sellers = materialize(cohorts.paid_seller_tally(tables).select("client_id"), "sellers")
+
+    def counters(side: str, suffix: str) -> DataFrame:
+        holdings = tables[f"auth_token{suffix}"].select("client_id", "token_id").distinct()
+        held = skew_join(holdings, sellers, "client_id", "left_semi")
+        held = held.select("token_id", F.lit(True).alias("held")).distinct()
+        active = F.col("held") & F.col("is_active")
+        levels = dict(rows=F.lit(True), held="held", active=active, costed=active & is_costed())
+        return salted_join(tables[f"listing{suffix}"], held, "token_id", "left").select(
+            "listing_id", *[one_if(it).alias(f"{name}_{side}") for name, it in levels.items()]
         )
+
+    def one_sided(counter: str) -> Column:
+        return cohorts.has(f"{counter}_before") != cohorts.has(f"{counter}_after")
+
+    cause = (
+        F.when(~cohorts.has("rows_before"), "added")
+        .when(~cohorts.has("rows_after"), "removed")
+        .when(one_sided("held"), "cohort")
+        .when(one_sided("active"), "activity")
+        .when(one_sided("costed"), "costs")
+        .otherwise("steady")
     )
-    days = daily_levels(steps, each_day(steps, "date"))
-    return days.withColumn("avg_keyword", ratio("total_keywords", "clients"))
+    ids = tally("listing_id", counters("before", ""), counters("after", "_later"))
+    counts = ["active_before", "costed_before", "active_after", "costed_after"]
+    causes = tally("cause", ids.select(cause.alias("cause"), *counts))
+    # This window sees at most the six causes.
+    total = {name: F.sum(name).over(Window.partitionBy()) for name in counts}
+    expected = ratio(total["costed_before"], total["active_before"]) * (
+        F.col("active_after") - F.col("active_before")
+    )
+    surplus = F.col("costed_after") - F.col("costed_before") - expected
+    return causes.withColumn("contribution", ratio(surplus, total["active_after"]))
 
 
 def cohort_listing_moves(steps: DataFrame, cohort: DataFrame, *keys: str) -> DataFrame:

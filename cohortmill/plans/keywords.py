@@ -11,10 +11,10 @@ from cohortmill.functions.business import clean_phrase
 from cohortmill.functions.numbers import ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.graphs import bipartite_pagerank
-from cohortmill.operators.joins import salted_join, skew_join
-from cohortmill.operators.pooled import owned_items
+from cohortmill.operators.joins import blocked_join, salted_join, skew_join
+from cohortmill.operators.pooled import Pools, crowded_sets, owned_items
 from cohortmill.operators.sets import frequent_pairs, identical_sets, similar_sets
-from cohortmill.operators.suggestions import popular_but_missing
+from cohortmill.operators.suggestions import SharedItems, popular_but_missing
 from cohortmill.plans import cohorts
 from cohortmill.plans.listings import with_clean_asin
 from cohortmill.sources.tables import Source, Tables
@@ -61,10 +61,13 @@ def keyword_gap(spark: SparkSession, source: Source, suggestions: int = 5) -> Da
     # Most products have a single client, and so nobody to learn from.
     rivals = products.groupBy("asin").agg((F.min("client_id") < F.max("client_id")).alias("any"))
     products = materialize(skew_join(products, rivals.where(F.col("any")), "asin", "left_semi"))
-    keywords = cohorts.linked_keywords(tables["tracked_keyword"])
-    tracked = salted_join(keywords, products, "product_id")
+    lists, unpooled, shared = cohorts.product_phrases(tables), products, None
+    if crowded := crowded_sets("product_id", products, lists):
+        shared, unpooled = _shared_phrases(products, lists, crowded)
+    held = skew_join(lists, unpooled, "product_id").drop("product_id").distinct()
     gaps = popular_but_missing(
-        holdings=materialize(tracked.select("client_id", "asin", "phrase_id").distinct(), "held"),
+        holdings=materialize(shared.beyond(held, "phrase_id") if shared else held, "held"),
+        shared=shared,
         members=products.select("client_id", "asin").distinct(),
         group="asin",
         item="phrase_id",
@@ -89,6 +92,16 @@ def phrase_centrality(spark: SparkSession, source: Source, iterations: int = 20)
     return scores.withColumnRenamed("degree", "products")
 
 
+def _shared_phrases(
+    products: DataFrame, lists: DataFrame, crowded: DataFrame
+) -> tuple[SharedItems, DataFrame]:
+    """The phrases of crowded products once per pool of one ASIN's clients, and the other rows."""
+    pools = Pools.of(products.withColumn("of", F.col("asin")), ["client_id", "asin"], crowded)
+    phrases = blocked_join(pools.sets, lists, "product_id")
+    phrases = phrases.select("_pool", F.col("of").alias("asin"), "phrase_id").distinct()
+    return SharedItems(pools.members, materialize(phrases, "shared")), pools.rest.drop("of")
+
+
 def _products_and_clients(tables: Tables, texts: DataFrame) -> DataFrame:
     """The distinct known products and clients that track any id of each ``original`` text."""
     owners = cohorts.product_owners(tables)
