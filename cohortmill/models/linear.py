@@ -10,25 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RIDGE = 1e-3
-MIN_ROWS_PER_FEATURE = 5
 
 
 def fit_probability(rows: DataFrame, features: Sequence[str], label: Column) -> Column:
     """Logistic regression: the probability that ``label`` is true, given a row's features.
 
-    With too few rows of either kind, it is the smoothed share of true labels.
+    Without rows of both kinds, it is the smoothed share of true labels.
     """
     total, positive = rows.agg(F.count("*"), F.count_if(label)).first()
-    if min(positive, total - positive) < MIN_ROWS_PER_FEATURE * len(features):
+    if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     return 1 / (1 + F.exp(-_linear_predictor(rows, features, label, "binomial")))
 
 
 def fit_mean(rows: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """Linear regression: the expected ``label``. With too few rows, it is their mean, or 0."""
-    total, mean, spread = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
-    if total < MIN_ROWS_PER_FEATURE * len(features) or spread == 0:
-        return F.lit(mean or 0.0)
+    """Linear regression: the expected ``label``. If it never varies, that value; 0 if none."""
+    least, greatest = rows.agg(F.min(label), F.max(label)).first()
+    if least == greatest:
+        return F.lit(float(least or 0))
     return _linear_predictor(rows, features, label, "gaussian")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.numbers import ratio
 from cohortmill.operators.aggregates import overall, tally
 from cohortmill.operators.joins import skew_join
+from cohortmill.operators.sets import set_fingerprint
 from cohortmill.storage import materialize
 
 # An item seeds communities best at this multiple of the mean degree.
@@ -16,26 +17,37 @@ SEED_DEGREE_PEAK = 5
 MERGE_EXCESS = 0.1
 
 
-def bipartite_communities(
-    edges: DataFrame, member: str, item: str, iterations: int
-) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(edges: DataFrame, member: str, item: str) -> tuple[DataFrame, DataFrame]:
     """Group the nodes of distinct ``edges`` into communities, each named by an item that seeded it.
 
     Returns the members with their ``community`` and ``degree``, and the items with their
     ``community`` and the ``inner_edges`` that they have to it. The two sides take turns, each node
     adopting the label that weighs most among its neighbours. An item weighs as much as its members
     agree, so items that everybody has cannot pull unrelated communities together.
+
+    The turns go on until they lead to labels that they have led to before. As a rule these are the
+    previous turn's, so that no further turn would change any.
     """
-    items = _seeds(edges, member, item)
-    for remaining in reversed(range(iterations)):
-        choices = _winners(_votes(skew_join(edges, items, item), member), member)
-        members = materialize(choices.drop("votes"), "members")
-        ballots = skew_join(edges, members, member).withColumn("weight", F.lit(1))
-        votes = _votes(ballots, item)
-        if remaining:
-            items = _with_splinters_merged(materialize(votes, "votes"), item)
-    inner_edges = F.col("votes").cast("bigint").alias("inner_edges")
-    return members, _winners(votes, item).select(item, "community", inner_edges)
+    items, seen = _seeds(edges, member, item), set()
+    while True:
+        members = _member_labels(edges, items, member, item)
+        labelling = members.agg(set_fingerprint(member, "community")).first()[0]
+        votes = _item_votes(edges, members, member, item)
+        if labelling in seen:
+            inner_edges = F.col("votes").cast("bigint").alias("inner_edges")
+            return members, _winners(votes, item).select(item, "community", inner_edges)
+        seen.add(labelling)
+        items = _with_splinters_merged(votes, item)
+
+
+def _member_labels(edges: DataFrame, items: DataFrame, member: str, item: str) -> DataFrame:
+    choices = _winners(_votes(skew_join(edges, items, item), member), member)
+    return materialize(choices.drop("votes"), "members")
+
+
+def _item_votes(edges: DataFrame, members: DataFrame, member: str, item: str) -> DataFrame:
+    ballots = skew_join(edges, members, member).withColumn("weight", F.lit(1))
+    return materialize(_votes(ballots, item), "votes")
 
 
 def _seeds(edges: DataFrame, member: str, item: str) -> DataFrame:

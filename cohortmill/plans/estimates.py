@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.business import REGIONS, cogs, is_costed, region_group, token_state
+from cohortmill.functions.numbers import ceil_div
 from cohortmill.operators.aggregates import side_by_side
 from cohortmill.operators.joins import salted_join, skew_join
+from cohortmill.operators.ordered import in_order
 from cohortmill.plans import cohorts
 from cohortmill.plans.listings import with_clean_asin
 from cohortmill.sources.tables import Source, Tables, read_table
@@ -111,23 +111,26 @@ def cogs_adoption_interval(
 ) -> DataFrame:
     """The cost adoption rate with a 95% bootstrap interval that resamples whole tokens.
 
-    Tokens are hashed into blocks of about a thousand, and each block is resampled with replacement
-    where it lies, so the draws are never shuffled. With one block this is the plain bootstrap; with
-    more, the variance is short by only one part in a thousand.
+    Tokens lie in blocks of about a thousand. A resample first draws how many of its picks fall into
+    each block, from the multinomial distribution, and each block then makes those picks where it
+    lies. That is the plain bootstrap at any size, and single picks are never shuffled.
     """
     tokens = materialize(cohorts.cohort_listing_counts(Tables(spark, source)), "tokens")
-    block_count = max(1, math.ceil(tokens.count() / TOKENS_PER_BOOTSTRAP_BLOCK))
+    count = tokens.count()
     members = F.array_sort(F.collect_list(F.struct("active_listings", "costed_listings")))
-    blocks = (
-        tokens.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "token_id"), F.lit(block_count)))
-        .repartition(spark.sparkContext.defaultParallelism, "block")
-        .groupBy("block")
-        .agg(members.alias("members"))
+    numbered = in_order(tokens, [], "token_id").position("number").rows
+    block = ceil_div("number", TOKENS_PER_BOOTSTRAP_BLOCK).alias("block")
+    blocks = numbered.groupBy(block).agg(members.alias("members"))
+    draws = (
+        spark.range(count * resamples)
+        .withColumn("number", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(count or 1)) + 1)
+        .groupBy(block, (F.col("id") % resamples).alias("resample"))
+        .count()
     )
     pick = F.pmod(F.xxhash64(F.lit(seed), "block", "resample", "draw"), F.size("members"))
     rates = (
-        blocks.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("members"))))
+        blocks.join(draws.repartition(spark.sparkContext.defaultParallelism, "block"), "block")
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "count")))
         .select("resample", F.get("members", pick.cast("int")).alias("token"))
         .select("resample", "token.*")
         .groupBy("resample")

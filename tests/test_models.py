@@ -7,14 +7,20 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmill.models.costs import product_cost_estimates
 from cohortmill.models.keywords import keyword_niches, keyword_recommendations
+from cohortmill.models.linear import fit_mean, fit_probability
 from cohortmill.models.profits import feature_retention_effect, profits_start_propensity
 from cohortmill.models.sales import seller_churn_risk, seller_sales_forecast
 from cohortmill.models.segments import TRAITS, seller_segments
+from cohortmill.operators import communities
 from cohortmill.parallel import map_concurrently
+from cohortmill.plans.cohorts import product_phrases
 from cohortmill.schemas import HOME_DATABASE
+from cohortmill.sources.tables import Tables
+from cohortmill.storage import materialize
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import write_tables
 
@@ -200,3 +206,20 @@ def test_models_score_every_row_of_tables_too_small_to_learn_from(spark, request
         scores = pd.Series([row[-1] for row in rows], dtype=float)
         assert (data == "empty") == scores.empty
         assert np.isfinite(scores).all() and (scores >= 0).all()
+
+
+def test_a_few_rows_are_enough_to_fit_a_model(spark):
+    rows = spark.range(30).select(F.col("id").alias("x"), (F.col("id") % 4).alias("noise"))
+    features, rare, doubled = ["x", "noise"], F.col("x") >= 27, F.col("x") * 2
+    fitted = fit_probability(rows, features, rare), fit_mean(rows.limit(6), features, doubled)
+    for x, probability, mean in rows.select("x", *fitted).collect():
+        assert (probability > 0.5) == (x >= 27) and mean == pytest.approx(2 * x, abs=0.1)
+
+
+def test_one_more_turn_changes_no_community(spark, sample):
+    pair = "product_id", "phrase_id"
+    edges = materialize(product_phrases(Tables(spark, sample)))
+    settled, _ = communities.bipartite_communities(edges, *pair)
+    votes = communities._item_votes(edges, settled, *pair)
+    items = communities._with_splinters_merged(votes, "phrase_id")
+    assert_same_rows(communities._member_labels(edges, items, *pair), settled)
