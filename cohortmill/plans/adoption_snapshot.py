@@ -33,8 +33,12 @@ def weighted_rate(name: str) -> Column:
 
 
 def adoption_measures(tables: Tables) -> DataFrame:
-    """One row of the four published measures; a rate with an empty cohort is null."""
-    parts = (_seller_rates(tables), _cost_rate(tables), _keyword_average(tables))
+    """One row of the four published measures; a rate with an empty cohort is null.
+
+    The paid sellers are stored once, so all three rates see the same cohort of a live source.
+    """
+    sellers = materialize(_weighted_sellers(tables), "sellers")
+    parts = (_seller_rates(sellers), _cost_rate(tables, sellers), _keyword_average(tables))
     return side_by_side(*parts).select(*MEASURES)
 
 
@@ -54,7 +58,8 @@ def profit_started_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 def summary_email_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """The weighted share of started paid sellers who have summary e-mails on."""
-    return _seller_rates(Tables(spark, source)).select("summary_email_subscriptions")
+    sellers = _weighted_sellers(Tables(spark, source))
+    return _seller_rates(sellers).select("summary_email_subscriptions")
 
 
 def cogs_adoption(spark: SparkSession, source: Source) -> DataFrame:
@@ -147,12 +152,12 @@ def _weighted_sellers(tables: Tables, *more_facts: DataFrame) -> DataFrame:
     return cohorts.paid_seller_tally(tables, *facts)
 
 
-def _seller_rates(tables: Tables) -> DataFrame:
-    return _weighted_sellers(tables).agg(*map(weighted_rate, _joined_rows()))
+def _seller_rates(sellers: DataFrame) -> DataFrame:
+    return sellers.agg(*map(weighted_rate, _joined_rows()))
 
 
-def _cost_rate(tables: Tables) -> DataFrame:
-    totals = cohorts.cohort_listing_counts(tables).agg(*cohorts.cost_adoption_totals())
+def _cost_rate(tables: Tables, sellers: DataFrame | None = None) -> DataFrame:
+    totals = cohorts.cohort_listing_counts(tables, sellers).agg(*cohorts.cost_adoption_totals())
     return totals.select("cogs_adoption")
 
 

@@ -80,3 +80,9 @@ def test_the_adoption_snapshot_forces_no_broadcast_and_prunes(scaled_spark, hand
     assert not re.search("Broadcast|Cartesian|Python|Window", plan)
     assert "EqualTo(is_active,true)" in plan
     assert "asin" not in plan and "added_at" not in plan
+
+
+def test_all_adoption_rates_read_one_stored_cohort(scaled_spark, handmade, plan_of):
+    plan = plan_of(user_property_snapshot(scaled_spark, handmade), "formatted")
+    assert "monthly_sales" not in plan and "plan_subscription" not in plan
+    assert len(set(re.findall(r"sellers-[0-9a-f]{32}", plan))) == 1
