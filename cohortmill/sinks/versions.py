@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.schemas import conform, no_rows
@@ -12,14 +13,24 @@ from cohortmill.storage import complete_subfolders, is_complete, marked_writer
 
 _PREFIX = "version="
 
+# Smaller pages would cost a lookup more in page index than they save it in rows.
+ROWS_PER_PAGE = 4_096
+# More keys than this touch most pages anyway, so they are not worth naming in a filter.
+MAX_LOOKUP_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A version counts once its write is complete, so a stop leaves the previous one readable."""
+    """A version counts once its write is complete, so a stop leaves the previous one readable.
+
+    With a whole-number ``key`` the rows are stored in its order and in small pages. A filter from
+    :func:`may_match` then reads only the pages that hold its keys.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: str | None = None
 
     def versions(self) -> list[int]:
         """The complete versions in ascending order."""
@@ -33,7 +44,14 @@ class VersionedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Write a version over whatever an abandoned attempt has left of it."""
-        marked_writer(conform(rows, self.schema)).parquet(self._location(version))
+        rows, layout = conform(rows, self.schema), {}
+        if self.key:
+            # The hash lets a hot key span several files.
+            ranged = rows.repartitionByRange(self.key, F.hash(*rows.columns))
+            rows = ranged.sortWithinPartitions(self.key)
+            layout["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+            layout["parquet.enable.dictionary"] = False
+        marked_writer(rows).options(**layout).parquet(self._location(version))
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions together; no rows if none is given."""
@@ -51,3 +69,13 @@ class VersionedTable:
 
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_PREFIX}{version}"
+
+
+def may_match(batch: DataFrame, key: str) -> Column:
+    """A condition that Parquet can prune by, true at least for the whole-number keys of a batch."""
+    keys = [row[0] for row in batch.select(key).distinct().take(MAX_LOOKUP_KEYS + 1)]
+    if len(keys) > MAX_LOOKUP_KEYS:
+        return F.lit(True)
+    listed = ", ".join(f"{value}L" for value in keys if value is not None)
+    matches = F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
+    return matches | F.col(key).isNull() if None in keys else matches

@@ -10,6 +10,7 @@ from cohortmill.operators.aggregates import stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.schemas import BIGINT, UTC_TIME, schema_of
+from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -36,15 +37,16 @@ class FirstListingSync(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = self._log("events", self.EVENT, fold=lambda events: events.distinct())
-        self._syncs = self._log("syncs", self.SYNC, _best_known_syncs)
+        self._events = self._log("events", self.EVENT, "token_id", lambda it: it.distinct())
+        self._syncs = self._log("syncs", self.SYNC, "token_id", _best_known_syncs)
 
     def process(self, batch: DataFrame, number: int) -> None:
         reach = batch.groupBy("token_id").agg(
             (F.min("changed_at") - _sync_window()).alias("earliest"),
             (F.max("changed_at") + _sync_window()).alias("latest"),
         )
-        nearby = skew_join(self._events.entries(number), reach, "token_id").where(
+        stored = self._events.entries(number).where(may_match(batch, "token_id"))
+        nearby = skew_join(stored, reach, "token_id").where(
             F.col("changed_at").between(F.col("earliest"), F.col("latest"))
         )
         self._syncs.append(number, _syncs(stack(batch, nearby.select(*batch.columns))))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.business import is_delete
 from cohortmill.functions.dates import MICROS_PER_HOUR, micros_between
 from cohortmill.functions.numbers import is_true
-from cohortmill.operators.aggregates import overall, stack
+from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.schemas import BIGINT, TEXT, UTC_TIME, schema_of
+from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -22,8 +24,9 @@ OUTAGE_MICROS = 72 * MICROS_PER_HOUR
 class TokenOutages(LiveJob):
     """Runs of inactive states that last three days or more, and how each ended.
 
-    A late change may split or lengthen a run, so a batch retraces the tokens that it touches. Runs
-    that are still open stay in the state however short, because time alone can make them outages.
+    A late change may split or lengthen a run, so a batch retraces the tokens that it touches, and
+    notes which of their runs it takes back or adds. Runs that are still open stay in the state
+    however short, because time alone can make them outages.
     """
 
     CHANGE = schema_of(token_id=BIGINT, changed_at=UTC_TIME, change_id=BIGINT, state=TEXT)
@@ -31,9 +34,10 @@ class TokenOutages(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._changes = self._log("changes", self.CHANGE, fold=lambda changes: changes.distinct())
-        self._runs = self._table("runs", self.OUTAGE)
-        self._outages = self._table("outages", self.OUTAGE)
+        entry = StructType([*self.OUTAGE, *schema_of(step=BIGINT)])
+        self._changes = self._log("changes", self.CHANGE, "token_id", lambda it: it.distinct())
+        self._runs = self._log("runs", entry, "token_id", self._net_entries)
+        self._clock = self._table("clock", schema_of(changed_at=UTC_TIME))
 
     def process(self, batch: DataFrame, number: int) -> None:
         state = (
@@ -44,19 +48,28 @@ class TokenOutages(LiveJob):
         )
         changes = batch.select("token_id", "changed_at", "change_id", state.alias("state"))
         self._changes.append(number, changes.distinct())
-        history = self._changes.entries(number + 1)
-        touched = batch.select("token_id").distinct()
-        untouched = skew_join(self._runs.before(number), touched, "token_id", "left_anti")
-        retraced = _down_runs(skew_join(history, touched, "token_id", "left_semi").distinct())
+        nearby, touched = may_match(batch, "token_id"), batch.select("token_id").distinct()
+        history, stored = (
+            skew_join(entries.where(nearby), touched, "token_id", "left_semi")
+            for entries in (self._changes.entries(number + 1), self._runs.entries(number))
+        )
         is_short = micros_between("down_at", "ended_at") < OUTAGE_MICROS
-        self._runs.write(number, stack(untouched, retraced.where(~is_true(is_short))))
-
-        end = F.coalesce("ended_at", overall(history, F.max("changed_at")))
-        outages = self._runs.read(number).where(micros_between("down_at", end) >= OUTAGE_MICROS)
-        self._outages.write(number, outages)
+        retraced = _down_runs(history.distinct()).where(~is_true(is_short))
+        revisions = stack(
+            retraced.withColumn("step", F.lit(1)), stored.withColumn("step", -F.col("step"))
+        )
+        self._runs.append(number, self._net_entries(revisions))
+        times = stack(self._clock.before(number), batch.select("changed_at"))
+        self._clock.write(number, times.agg(F.max("changed_at").alias("changed_at")))
 
     def result(self) -> DataFrame:
-        return self._outages.latest()
+        finished = self._clock.versions()[-1:]
+        runs = self._net_entries(self._runs.entries(max(finished, default=-1) + 1)).drop("step")
+        end = F.coalesce("ended_at", overall(self._clock.read(*finished), F.max("changed_at")))
+        return runs.where(micros_between("down_at", end) >= OUTAGE_MICROS)
+
+    def _net_entries(self, entries: DataFrame) -> DataFrame:
+        return tally(self.OUTAGE.names, entries).where(F.col("step") != 0)
 
 
 def stream_token_outages(

@@ -11,6 +11,7 @@ from cohortmill.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_bet
 from cohortmill.functions.numbers import is_true, one_if
 from cohortmill.operators.aggregates import stack, tally
 from cohortmill.schemas import BIGINT, UTC_TIME, schema_of
+from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -38,20 +39,23 @@ class EditSessions(LiveJob):
         super().__init__(spark, folder)
         entry = StructType([*self.SESSION, *schema_of(step=BIGINT)])
         self._bursts = self._table("bursts", self.SESSION)
-        self._sessions = self._log("sessions", entry, self._net_entries)
+        self._sessions = self._log("sessions", entry, "token_id", self._net_entries)
+        self._seen = self._log("seen", schema_of(change_id=BIGINT), "change_id", lambda ids: ids)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(F.col("token_id").isNotNull())
-            .select("change_id", "token_id", "changed_at", is_costed().alias("costed"))
-            .dropDuplicates(["change_id"])
+        return stream.where(F.col("token_id").isNotNull()).select(
+            "change_id", "token_id", "changed_at", is_costed().alias("costed")
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # Always written, because Spark commits its state only when the batch is read.
-        self._bursts.replace(number, _bursts(batch))
+        # Redelivered changes are identical, so those within a batch merge before the shuffle.
+        seen = self._seen.entries(number).where(may_match(batch, "change_id"))
+        fresh = batch.distinct().join(seen, "change_id", "left_anti")
+        self._seen.append(number, fresh)
+        self._bursts.write(number, _bursts(fresh))
         bursts = self._bursts.read(number)
-        entries, touched = self._sessions.entries(number), bursts.select("token_id").distinct()
+        entries = self._sessions.entries(number).where(may_match(bursts, "token_id"))
+        touched = bursts.select("token_id").distinct()
         stored = self._net_entries(entries.join(touched, "token_id", "left_semi"))
         merged = _merged_sessions(stack(stored, bursts)).withColumn("step", F.lit(1))
         revisions = self._net_entries(stack(merged, stored.withColumn("step", F.lit(-1))))

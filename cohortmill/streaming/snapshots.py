@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from cohortmill.functions.business import is_sale
 from cohortmill.functions.numbers import one_if, ratio
-from cohortmill.operators.aggregates import literal_rows, overall, stack, tally
+from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.calendars import presence_step
 from cohortmill.operators.changes import latest_changes, revision_steps
-from cohortmill.operators.joins import skew_join, stream_join
+from cohortmill.operators.joins import skew_join
+from cohortmill.operators.pooled import Pools, crowded_sets
 from cohortmill.plans import cohorts, token_snapshot
 from cohortmill.plans.cohorts import has
 from cohortmill.plans.history import cohort_listing_moves
@@ -26,11 +27,11 @@ from cohortmill.schemas import (
     MONEY_TOTAL,
     TEXT,
     UTC_TIME,
-    conform,
     schema_of,
 )
+from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source, Tables
-from cohortmill.storage import materialize, scratch_folder
+from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
 
 
@@ -46,15 +47,16 @@ class FeedFollower(LiveJob):
         order = schema_of(op=TEXT, changed_at=UTC_TIME, change_id=BIGINT)
         change = StructType([*extract.schema, *order])
         self._extract, self._key = extract, key
-        self._opening = self._table("opening", extract.schema)
-        self._changes = self._log("changes", change, partial(latest_changes, by=key))
+        self._opening = self._table("opening", extract.schema, key)
+        self._changes = self._log("changes", change, key, partial(latest_changes, by=key))
 
     def _steps(self, batch: DataFrame, number: int) -> DataFrame:
         """Note the batch's changes, and return the rows that it adds (+1) and takes back (-1)."""
         self._opening.write(0, self._extract)
         self._changes.append(number, latest_changes(batch, self._key))
-        opening = self._opening.read(0)
-        steps = revision_steps(opening, self._changes.entries(number), batch, self._key)
+        opening, touched = self._opening.read(0), may_match(batch, self._key)
+        applied = self._changes.entries(number).where(touched)
+        steps = revision_steps(opening.where(touched), applied, batch, self._key)
         return stack(steps, opening.withColumn("step", F.lit(1))) if number == 0 else steps
 
 
@@ -74,15 +76,18 @@ class LiveTokenSnapshot(FeedFollower):
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         tokens = Tables(spark, source)["auth_token"].drop("created_at")
         super().__init__(folder, _without_credentials(tokens), "token_id")
-        self._holders = self._log("holders", self.HOLDERS, partial(tally, HOLDER))
+        self._holders = self._log("holders", self.HOLDERS, "client_id", partial(tally, HOLDER))
+        self._moves = self._table("moves", self.HOLDERS)
         self._counts = self._table("counts", self.COUNTS)
 
     def process(self, batch: DataFrame, number: int) -> None:
         steps = self._steps(_without_credentials(batch), number)
-        moves = materialize(token_snapshot.holder_counts(steps, F.col("step")), "holder-moves")
+        self._moves.write(number, token_snapshot.holder_counts(steps, F.col("step")))
+        moves = self._moves.read(number)
         self._holders.append(number, moves)
 
-        earlier = self._holders.entries(number).select(*HOLDER, F.col("token_rows").alias("had"))
+        earlier = self._holders.entries(number).where(may_match(moves, "client_id"))
+        earlier = earlier.select(*HOLDER, F.col("token_rows").alias("had"))
         touched = skew_join(earlier, moves, HOLDER, "left_semi", nulls_match=True)
         users = presence_step(F.col("had") + F.col("token_rows"), "token_rows")
         change = token_snapshot.holder_contributions(tally(HOLDER, moves, touched), users)
@@ -164,40 +169,74 @@ class LivePaidSellers(LiveJob):
 class LiveKeywordAverage(LiveJob):
     """The mean of distinct phrases per client from the ``tracked_keyword`` stream.
 
-    Spark's state store remembers each pair of client and phrase, so a hot client's pairs are spread
-    over all its partitions, and a running count sees each pair once.
+    Clients with the same crowded products form a pool, and any other client is a pool of its own.
+    A phrase on a crowded product reaches the whole pool with one entry. So a pool and a phrase make
+    a cell that counts for all the pool's clients or for those named, and a batch recounts only the
+    cells that it touches. The products' owners are stored with the first batch.
     """
 
-    AVERAGE = schema_of(clients=BIGINT, total_keywords=BIGINT, avg_keyword=DOUBLE)
-    output_mode = "complete"
+    # ``pool`` is the pool's least client. ``reach`` is its size on a row for all of it, else 0.
+    ROUTE = schema_of(product_id=BIGINT, pool=BIGINT, client_id=BIGINT, reach=BIGINT)
+    ENTRY = schema_of(cell=BIGINT, pool=BIGINT, phrase_id=BIGINT, client_id=BIGINT, reach=BIGINT)
+    TOTALS = schema_of(clients=BIGINT, total_keywords=BIGINT)
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, folder)
         self._owners = cohorts.product_owners(Tables(spark, source))
-        self._clients = self._owners.select("client_id").distinct().count()
-        self._average = self._table("average", self.AVERAGE)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream_join(cohorts.linked_keywords(stream), self._owners, "product_id")
-            .select("client_id", "phrase_id")
-            .dropDuplicates()
-            .agg(F.count("*").alias("total_keywords"))
-        )
+        self._routes = self._table("routes", self.ROUTE, "product_id")
+        self._arrived = self._table("arrived", self.ENTRY)
+        self._entries = self._log("entries", self.ENTRY, "cell", lambda rows: rows.distinct())
+        self._totals = self._table("totals", self.TOTALS)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # Always written, because Spark commits its state only when the batch is read.
-        self._average.replace(number, self._averaged(batch))
+        if number == 0:
+            self._routes.write(0, self._route_products())
+        lists = cohorts.linked_keywords(batch).select("product_id", "phrase_id").distinct()
+        routes = self._routes.read(0).where(may_match(lists, "product_id"))
+        routed = skew_join(lists, routes, "product_id").drop("product_id").distinct()
+        self._arrived.write(number, routed.withColumn("cell", F.xxhash64("pool", "phrase_id")))
+        arrived = self._arrived.read(number)
+        self._entries.append(number, arrived)
+
+        known = self._entries.entries(number).where(may_match(arrived, "cell"))
+        known = known.join(arrived.select("cell").distinct(), "cell", "left_semi")
+        steps = stack(
+            self._totals.before(number) if number else self._opening_totals(),
+            self._cell_counts(stack(known, arrived), 1),
+            self._cell_counts(known, -1),
+        )
+        self._totals.write(number, tally([], steps))
 
     def result(self) -> DataFrame:
-        if not self._average.versions():
-            return self._averaged(literal_rows(self.spark, [{"total_keywords": 0}]))
-        return self._average.latest()
-
-    def _averaged(self, total: DataFrame) -> DataFrame:
-        counted = total.withColumn("clients", F.lit(self._clients))
-        averaged = counted.withColumn("avg_keyword", ratio("total_keywords", "clients"))
-        return conform(averaged, self.AVERAGE)
+        totals = self._totals.latest() if self._totals.versions() else self._opening_totals()
+        return totals.withColumn("avg_keyword", ratio("total_keywords", "clients"))
+
+    def _opening_totals(self) -> DataFrame:
+        clients = self._owners.select("client_id").distinct().agg(F.count("*").alias("clients"))
+        return clients.withColumn("total_keywords", F.lit(0).cast("bigint"))
+
+    def _route_products(self) -> DataFrame:
+        single = {"pool": F.col("client_id"), "reach": F.lit(0)}
+        named = cohorts.known_clients(self._owners)
+        if not (crowded := crowded_sets("product_id", named)):
+            return self._owners.withColumns(single)
+        pools = Pools.of(named, "client_id", crowded)
+        whole = pools.members.groupBy("_pool").agg(
+            F.min("client_id").alias("pool"), F.count("*").alias("reach")
+        )
+        members = skew_join(pools.members, whole, "_pool").select("client_id", "pool")
+        own = skew_join(pools.rest, members, "client_id", "left")
+        return stack(
+            skew_join(pools.sets, whole, "_pool"),
+            own.withColumns({**single, "pool": F.coalesce("pool", "client_id")}),
+            self._owners.where(F.col("client_id").isNull()).withColumns(single),
+        )
+
+    @staticmethod
+    def _cell_counts(entries: DataFrame, sign: int) -> DataFrame:
+        clients = F.when(F.max("reach") > 0, F.max("reach")).otherwise(F.count("*"))
+        cells = entries.distinct().groupBy("pool", "phrase_id")
+        return cells.agg((clients * sign).alias("total_keywords")).select("total_keywords")
 
 
 def stream_token_snapshot(
