@@ -2,64 +2,95 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.dates import clock_time
 from cohortmill.operators.aggregates import stack
 from cohortmill.operators.calendars import equal_spans
-from cohortmill.operators.changes import latest_changes, live_rows, merge_changes
+from cohortmill.operators.changes import CHANGE_COLUMNS, latest_changes, live_rows, merge_changes
+from cohortmill.operators.differences import drifted_keys
+from cohortmill.parallel import map_concurrently
 from cohortmill.plans.history import listing_merge_outcomes, token_versions
-from cohortmill.schemas import conform
+from cohortmill.schemas import SCHEMAS, conform
 from cohortmill.sinks.datasets import read_dataset
 from cohortmill.sinks.versions import VersionedTable
+from cohortmill.sources.arrivals import Arrivals
 from cohortmill.sources.tables import ParquetFolder, Source, Tables, read_table
-from cohortmill.storage import marked_writer, materialize, scratch_folder
+from cohortmill.storage import (
+    is_complete,
+    mark_complete,
+    marked_writer,
+    materialize,
+    scratch_folder,
+)
 
 # Each table that has a change feed, with that feed and the key of its rows.
 FEEDS = {"auth_token": ("token_change", "token_id"), "listing": ("listing_change", "listing_id")}
 
-_MICROSECOND = dt.timedelta(microseconds=1)
+VERSIONS_PER_FULL_COPY = 32
 
 
 class Mirror:
-    """A copy of a table whose versions are numbered by the last arrival time merged into them.
+    """A copy of a table that starts out as the extract and gains a version with every batch.
 
-    It starts out as the extract. A stop during a merge leaves the previous version readable, and a
-    restart goes on with the changes that arrived after it. So the feed must be stored in order of
-    ``received_at``; a change's ``changed_at`` may be arbitrarily old.
+    The first version, and one at fixed intervals after it, holds the whole merged table. The others
+    hold only their batch's deciding changes, which readers merge in. So a batch reads only new feed
+    files and writes only its own keys. Merging is idempotent: a stop leaves the previous version
+    readable, and neither the order nor the times in which changes are delivered matter.
     """
 
     def __init__(self, tables: Tables, table: str, folder: str) -> None:
         feed, self._key = FEEDS[table]
-        self._extract, self._changes = tables[table], tables[feed]
-        schema = self._changes.drop("received_at").schema
-        self._stored = VersionedTable(tables.spark, folder, schema)
+        self._tables, self._table, self._progress = tables, table, f"{folder}/progress"
+        schema = StructType([field for field in SCHEMAS[feed] if field.name != "received_at"])
+        self._stored = VersionedTable(tables.spark, f"{folder}/rows", schema)
+        self._arrivals = Arrivals(tables.spark, tables.store, feed, self._progress)
 
     def catch_up(self, batches: int = 1) -> None:
-        """Merge what is still unmerged of ``batches`` equal spans of the feed, storing each."""
-        arrival = F.col("received_at")
-        for end in equal_spans(self._changes, "received_at", batches):
-            version, merged = (end - dt.datetime.min) // _MICROSECOND, self._stored.versions()
-            first_unmerged = max(merged, default=-1) + 1
-            if first_unmerged <= version:
-                start = dt.datetime.min + first_unmerged * _MICROSECOND
-                batch = self._changes.where(arrival.between(clock_time(start), clock_time(end)))
-                # Once stored, a small batch is known to be small, and the table is not shuffled.
-                deciding = materialize(latest_changes(batch, self._key), "batch")
-                self._stored.write(version, merge_changes(self._latest(), deciding, self._key))
+        """Merge the feed's new files in ``batches`` equal spans of arrival time, storing each."""
+        spark, arrival = self._tables.spark, F.col("received_at")
+        for load, changes in self._arrivals.pending():
+            for end in equal_spans(changes, "received_at", batches):
+                merged = f"{self._progress}/merged/{load}-{end:%Y%m%d%H%M%S%f}"
+                if not is_complete(spark, merged):
+                    self._store(changes.where(arrival <= clock_time(end)))
+                    mark_complete(spark, merged)
+                changes = changes.where(arrival > clock_time(end))
 
     def read(self) -> DataFrame:
         """The current rows; ``changed_at`` is null on those that no change has touched."""
-        return live_rows(self._latest()).drop("change_id", "op")
-
-    def _latest(self) -> DataFrame:
-        stored = self._stored.latest()
-        if self._stored.versions():
-            return stored
-        return conform(stack(stored, self._extract), self._stored.schema)
+        return live_rows(self._merged()).drop("change_id", "op")
+
+    def drift_from(self, extract: DataFrame) -> DataFrame:
+        """The ids whose rows differ from those of a full extract. Neither side is changed."""
+        rows = self.read()
+        values = [name for name in rows.columns if name not in (self._key, *CHANGE_COLUMNS)]
+        drifted = drifted_keys(rows, extract, self._key, values)
+        named = drifted.select(F.lit(self._table).alias("table_name"), "*")
+        return named.withColumnRenamed(self._key, "row_id")
+
+    def _store(self, batch: DataFrame) -> None:
+        version = max(self._stored.versions(), default=-1) + 1
+        rows = latest_changes(batch, self._key)
+        if version % VERSIONS_PER_FULL_COPY == 0:
+            # Once stored, a small batch is known to be small, and the table is not shuffled.
+            rows = self._merged(materialize(rows, "batch"))
+        self._stored.write(version, rows)
+
+    def _merged(self, *more_changes: DataFrame) -> DataFrame:
+        newest = max(self._stored.versions(), default=-1)
+        full = max(newest, 0) // VERSIONS_PER_FULL_COPY * VERSIONS_PER_FULL_COPY
+        if newest < 0:
+            extract = stack(self._stored.read(), self._tables[self._table])
+            table = conform(extract, self._stored.schema)
+        else:
+            table = self._stored.read(full)
+        if newest <= full and not more_changes:
+            return table
+        changes = stack(self._stored.read(*range(full + 1, newest + 1)), *more_changes)
+        return merge_changes(table, changes, self._key)
 
 
 def token_upsert(
@@ -80,6 +111,26 @@ def listing_merge_report(
     return listing_merge_outcomes(tables["listing"], tables["listing_change"])
 
 
+def mirror_reconciliation(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """The tokens and listings whose mirrors differ from the later extracts: what the feeds missed.
+
+    The mirrors lie in ``<target>/<table>`` and are brought up to date first. The ids are written as
+    the table ``mirror_drift``, which a rerun replaces. It names columns but holds no values.
+    """
+    tables, folder = Tables(spark, source), ParquetFolder(target or scratch_folder(spark, "drift"))
+
+    def drift(table: str) -> DataFrame:
+        mirror = Mirror(tables, table, folder.below(table))
+        mirror.catch_up()
+        return mirror.drift_from(tables[f"{table}_later"])
+
+    drifted = stack(*map_concurrently(spark, drift, FEEDS))
+    marked_writer(drifted).parquet(folder.location("mirror_drift"), compression="snappy")
+    return read_dataset(spark, folder.location("mirror_drift"), drifted.schema)
+
+
 def token_version_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

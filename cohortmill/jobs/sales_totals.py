@@ -15,9 +15,13 @@ from cohortmill.functions.numbers import is_true, money_total
 from cohortmill.operators.calendars import equal_spans
 from cohortmill.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, schema_of
 from cohortmill.sinks.datasets import read_dataset, write_dataset
-from cohortmill.sources.tables import Source, read_table
+from cohortmill.sources.arrivals import Arrivals
+from cohortmill.sources.tables import Source
 from cohortmill.storage import complete_subfolders, mark_complete, marked_writer, scratch_folder
 
+# Part of the names under which loads are remembered, so it must not change for a target.
+SPANS_PER_LOAD = 3
+
 TOTALS_SCHEMA = schema_of(
     purchase_month=DATE, client_id=BIGINT, row_count=BIGINT, net_sales=MONEY_TOTAL, seller=BOOLEAN
 )
@@ -78,15 +82,18 @@ class SalesTotals:
         )
 
 
-def sales_incremental_refresh(spark: SparkSession, source: Source, loads: int = 3) -> DataFrame:
-    """Rebuild the totals in scratch storage from equal spans of arrival time, and return them.
+def sales_incremental_refresh(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Fold the sales files that are new since the last run into the totals, and return those.
 
-    Rows without an arrival time go into the last load.
+    They are applied in a few equal spans of arrival time; rows without one go into the last.
     """
-    sales = read_table(spark, source, "monthly_sales")
-    totals = SalesTotals(spark, scratch_folder(spark, "sales-totals"))
-    time, ends = F.col("loaded_at"), equal_spans(sales, "loaded_at", loads)[:-1]
-    arrived = [time.isNotNull() & (time <= clock_time(end)) for end in ends]
-    for number, (before, by_now) in enumerate(pairwise([F.lit(False), *arrived, F.lit(True)])):
-        totals.apply(f"load-{number}", sales.where(by_now & ~before))
+    totals = SalesTotals(spark, target or scratch_folder(spark, "sales-totals"))
+    arrivals = Arrivals(spark, source, "monthly_sales", f"{totals.folder}/progress")
+    for load, sales in arrivals.pending(append_only=True):
+        time, ends = F.col("loaded_at"), equal_spans(sales, "loaded_at", SPANS_PER_LOAD)[:-1]
+        arrived = [time.isNotNull() & (time <= clock_time(end)) for end in ends]
+        for span, (before, by_now) in enumerate(pairwise([F.lit(False), *arrived, F.lit(True)])):
+            totals.apply(f"load-{load}-{span}", sales.where(by_now & ~before))
     return totals.read()

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.jobs import sales_totals
+from cohortmill.jobs import mirrors, sales_totals
 from cohortmill.jobs.landing import land_tables, listing_validation
 from cohortmill.jobs.mirrors import Mirror, listing_merge_report, token_upsert
 from cohortmill.operators.changes import merge_changes
@@ -15,7 +15,7 @@ from cohortmill.sources.tables import Tables, read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.faults import stopping_at
 from tests.support.handmade import FEB, JAN
-from tests.support.tables import frame, write_tables
+from tests.support.tables import add_rows, frame, write_tables
 
 MERGED_LISTINGS_SQL = """
 SELECT listing_id, token_id, asin, product_cost, shipping_cost, is_active
@@ -59,6 +59,21 @@ def test_a_stopped_merge_stays_readable_and_resumes_with_the_next_batch(spark, t
     assert files < set(target.rglob("*.parquet")) and len(list(target.iterdir())) == 2
 
 
+@pytest.mark.parametrize("table", mirrors.FEEDS)
+def test_changes_delivered_with_an_old_arrival_time_are_merged(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(mirrors, "VERSIONS_PER_FULL_COPY", 2)
+    feed, key = mirrors.FEEDS[table]
+    blank = [None] * (4 if table == "auth_token" else 5)
+    source = write_tables(tmp_path / "source", **{table: [(number,) for number in range(500)]})
+    mirror = Mirror(Tables(spark, source), table, str(tmp_path / "mirror"))
+    for number, arrived in enumerate(["2024-03-05", "2024-03-05", "2024-03-02", "2024-03-05"]):
+        add_rows(source, feed, [(number, "delete", number, *blank, "2024-03-01", arrived)])
+        mirror.catch_up()
+        assert_same_rows(mirror.read().select(key), zip(range(number + 1, 500)))
+    stored = spark.read.parquet(str(tmp_path / "mirror" / "rows"))
+    assert_same_rows(stored.groupBy("version").count(), [(0, 500), (1, 1), (2, 500), (3, 1)])
+
+
 def test_replaying_merged_changes_changes_nothing(spark):
     changes = frame(spark, "token_change", TOKEN_CHANGES)
     merged = merge_changes(changes.where(F.lit(False)), changes, "token_id")
@@ -117,7 +132,10 @@ def test_a_job_refuses_to_write_over_its_own_input(spark, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [({"client_id": [1]}, "daily is missing"), ({"client_id": ["1"]}, "client_id is string")],
+    [
+        ({"client_id": [1]}, "daily is missing"),
+        ({"client_id": ["1"], "daily": [1], "weekly": [1], "monthly": [1]}, "client_id is string"),
+    ],
 )
 def test_profiling_refuses_a_table_that_has_drifted(spark, tmp_path, columns, complaint):
     source = write_tables(tmp_path, report_settings=pa.table(columns))
