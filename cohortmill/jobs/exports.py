@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.schemas import BIGINT, BOOLEAN, INT, MONEY, TEXT, schema_of
+from cohortmill.operators.joins import skew_join
+from cohortmill.schemas import BIGINT, BOOLEAN, MONEY, TEXT, schema_of
 from cohortmill.sinks.versions import VersionedTable
-from cohortmill.sources.csv import read_csv_texts, split_records
+from cohortmill.sources.arrivals import list_files
+from cohortmill.sources.csv import read_records, split_records
 from cohortmill.sources.tables import Source, read_table
 from cohortmill.storage import cached, scratch_folder
 
@@ -21,8 +23,9 @@ COLUMNS = dict(
     is_active=BOOLEAN,
 )
 ACCEPTED_SCHEMA = schema_of(file_name=TEXT, **COLUMNS)
-REJECTED_SCHEMA = schema_of(file_name=TEXT, record_no=INT, record=TEXT, reason=TEXT)
-LEDGER_SCHEMA = schema_of(file_name=TEXT)
+REJECTED_SCHEMA = schema_of(file_name=TEXT, record_no=BIGINT, record=TEXT, reason=TEXT)
+# ``stamp`` recognises a file without reading it; ``digest`` is that of its records.
+LEDGER_SCHEMA = schema_of(file_name=TEXT, stamp=TEXT, digest=BIGINT, is_loaded=BOOLEAN)
 
 # The spellings that a load accepts. A plain cast would also take "1e3", " 7" or "yes".
 ACCEPTED_SPELLINGS = {
@@ -42,8 +45,10 @@ INFERRED_SPELLINGS = {
 class ExportTable:
     """The typed records of all exports loaded so far, and the quarantined ones beside them.
 
-    A load counts once its entry in the ledger of file names is written, which happens last. A
-    restart overwrites the unfinished load, so no file is loaded twice or in part.
+    A load counts once its entry in the ledger of files is written, which happens last. A restart
+    overwrites the unfinished load, so no file is loaded twice or in part. A file that has the name
+    of an earlier load's is skipped if it has the same records too. Otherwise it is quarantined
+    whole, header included, with the reason ``name_reused``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,18 +59,40 @@ class ExportTable:
 
     def load(self, files: DataFrame) -> None:
         """Load the rows of ``file_name`` and ``csv_text`` that have not been loaded before."""
-        loads = self._ledger.versions()
-        number = max(loads, default=0) + 1
-        pending = files.join(self._ledger.read(*loads), "file_name", "left_anti")
-        is_header, is_sound = F.col("record_no") == 0, F.col("reason") == ""
-        with cached(_checked(split_records(pending))) as records:
-            self._accepted.replace(number, records.where(~is_header & is_sound))
-            self._rejected.replace(number, records.where(~is_header & ~is_sound))
-            self._ledger.write(number, records.where(is_header))
+        stamp = F.concat_ws(":", "file_name", F.xxhash64("csv_text")).alias("stamp")
+        self._load(split_records(self._unseen(files.select("file_name", stamp, "csv_text"))))
 
     def load_folder(self, folder: str) -> None:
-        """Load the new ``.csv`` files of a folder."""
-        self.load(read_csv_texts(self._spark, folder))
+        """Load the new ``.csv`` files of a folder. They may be of any size."""
+        stamp = F.concat_ws(":", "path", "length", "modified").alias("stamp")
+        listed = list_files(self._spark, folder, "*.[cC][sS][vV]")
+        files = self._unseen(listed.select(F.col("path").alias("origin"), stamp))
+        if paths := [row.origin for row in files.collect()]:
+            self._load(skew_join(read_records(self._spark, paths), files, "origin"))
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        return files.join(self._ledger.read(*self._ledger.versions()), "stamp", "left_anti")
+
+    def _load(self, split: DataFrame) -> None:
+        loads = self._ledger.versions()
+        number = max(loads, default=0) + 1
+        loaded = self._ledger.read(*loads).where("is_loaded")
+        earlier = loaded.groupBy("file_name").agg(F.collect_set("digest").alias("earlier"))
+        hashed = split.withColumn("digest", F.xxhash64(F.col("record_no").cast("bigint"), "fields"))
+        with cached(_checked(hashed)) as records:
+            files = (
+                records.groupBy("file_name", "stamp")
+                .agg(F.bit_xor("digest").alias("digest"))
+                .join(earlier, "file_name", "left")
+                .withColumn("is_loaded", F.col("earlier").isNull())
+            )
+            clashing = files.where(~F.array_contains("earlier", F.col("digest"))).select("stamp")
+            reused = skew_join(records, clashing, "stamp")
+            reused = reused.withColumn("reason", F.lit("name_reused"))
+            new = skew_join(records.where("record_no > 0"), earlier, "file_name", "left_anti")
+            self._accepted.replace(number, new.where(F.col("reason") == ""))
+            self._rejected.replace(number, new.where(F.col("reason") != "").unionByName(reused))
+            self._ledger.write(number, files)
 
     def accepted(self) -> DataFrame:
         return self._accepted.read(*self._ledger.versions())
@@ -83,7 +110,11 @@ def csv_export_load(spark: SparkSession, source: Source, target: str | None = No
 
 def csv_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The type of each column of each export, so that drift shows before loading."""
-    records = split_records(read_table(spark, source, "listing_export"))
+    return infer_types(split_records(read_table(spark, source, "listing_export")))
+
+
+def infer_types(records: DataFrame) -> DataFrame:
+    """Per file and column of ``split_records`` or ``read_records``, the narrowest fitting type."""
     is_data, value = F.col("record_no") > 0, F.col("value")
     is_filled = is_data & (value != "")
     inferred = F.coalesce(
@@ -119,7 +150,6 @@ def _checked(records: DataFrame) -> DataFrame:
     return (
         records.withColumns({name: _field(name) for name in COLUMNS})
         .withColumns({**typed, "reason": reason})
-        .withColumn("record", F.when(F.col("reason") != "", F.col("record")))
         .drop("header", "fields")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmill.functions.business import FREE_PLAN_MARK
 from cohortmill.sinks.lake import Lake
@@ -51,6 +52,30 @@ SELECT token_id, region, coalesce(total, 0) AS listings, active / total AS activ
 FROM tokens LEFT JOIN counts USING (token_id)
 """
 
+# A sheet for analysts: lists, a struct, and two columns of the same name.
+KEYWORD_SHEET_SQL = """
+WITH products AS (
+    SELECT product_id, min(asin) AS asin, count(*) AS row_count
+    FROM tracked_product WHERE product_id IS NOT NULL GROUP BY product_id
+), pairs AS (
+    SELECT product_id, phrase_id, count(*) AS row_count,
+           min(added_at) AS first, max(added_at) AS last
+    FROM tracked_keyword WHERE product_id IS NOT NULL GROUP BY ALL
+), keywords AS (
+    SELECT product_id, sort_array(collect_list(phrase_id)) AS phrase_ids,
+           sum(row_count) AS row_count, struct(min(first) AS first, max(last) AS last) AS added
+    FROM pairs GROUP BY product_id
+), texts AS (
+    SELECT product_id, sort_array(collect_set(phrase)) AS phrases
+    FROM pairs JOIN (SELECT DISTINCT phrase_id, phrase FROM search_phrase) USING (phrase_id)
+    GROUP BY product_id
+)
+SELECT product_id, asin, coalesce(phrase_ids, array()) AS phrase_ids,
+       coalesce(phrases, array()) AS phrases, added, products.row_count,
+       coalesce(keywords.row_count, 0) AS row_count
+FROM products LEFT JOIN keywords USING (product_id) LEFT JOIN texts USING (product_id)
+"""
+
 PLAN_SIZES_SQL = """
 SELECT plan_id, NOT contains(plan_id, :free_mark) AS paid, count(*) AS subscriptions,
        count_if(ended_at IS NULL) AS running
@@ -70,6 +95,23 @@ def lake_query_job(spark: SparkSession, source: Source) -> DataFrame:
     return stage_query(spark, TOKEN_LISTINGS_SQL, lake.database, lake.location("staging"))
 
 
+def lake_result_staging(spark: SparkSession, source: Source) -> DataFrame:
+    """Each product's keyword sheet, staged as CSV with its lists and read back without loss."""
+    lake = _lake_over(spark, source, "tracked_product", "tracked_keyword", "search_phrase")
+    staging = lake.location("staging")
+    sheet = stage_query(spark, KEYWORD_SHEET_SQL, lake.database, staging, infer_types=False)
+    return sheet.select(
+        "product_id",
+        "asin",
+        "phrase_ids",
+        "phrases",
+        F.col("added.first").alias("first_added_at"),
+        F.col("added.last").alias("last_added_at"),
+        F.col("row_count").alias("product_rows"),
+        F.col("row_count_2").alias("keyword_rows"),
+    )
+
+
 def plan_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """All and running subscriptions per plan."""
     lake = _lake_over(spark, source, "plan_subscription")

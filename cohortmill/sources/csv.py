@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from cohortmill.storage import marked_writer
+from cohortmill.functions.numbers import one_if, or_zero
+from cohortmill.operators.joins import skew_join
+from cohortmill.operators.ordered import in_order
+from cohortmill.storage import literal_path, marked_writer, materialize
 
 _DIALECT = {
     "header": "true",
@@ -14,32 +20,39 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_MICROSECOND_TIMES = {
+MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# Null is an empty field, except in a table of one column, where that would be a blank line. Naming
-# a marker also stops Spark from reading a quoted empty field as null.
-_NULL_MARKER = "__NULL__"
 
 # Possessive quantifiers keep matching linear and the stack flat on very long fields.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
+_NO_OPEN_QUOTE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
+def write_csv(rows: DataFrame, folder: str) -> str | None:
+    """Write headed CSV in which null is an empty field and empty text a quoted one.
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headed CSV in which null is an empty field and empty text a quoted one."""
-    null = _NULL_MARKER if len(rows.columns) == 1 else ""
-    marked_writer(rows).options(**_DIALECT, **_MICROSECOND_TIMES, nullValue=null).csv(folder)
+    In a table of one column an empty field would be a blank line. Null is then written as a random
+    marker, which is returned for :func:`read_csv`.
+    """
+    null = _unique_marker() if len(rows.columns) == 1 else None
+    marked_writer(rows).options(**_DIALECT, **MICROSECOND_TIMES, nullValue=null or "").csv(folder)
+    return null
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, null: str | None = None
+) -> DataFrame:
     """Read files of one layout. Without a schema, the types are inferred from all values.
 
-    An empty, unquoted field is missing, but ``NA`` is a region and stays text. Inferred whole
-    numbers are always bigint, so that a column's type does not depend on today's values.
+    An empty, unquoted field is missing, and no text is but ``null``: ``NA`` is a region. Inferred
+    whole numbers are always bigint, so that a column's type does not depend on today's values.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
+    # Naming a marker also stops Spark from reading a quoted empty field as null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=null or _unique_marker())
     if schema is not None:
         return reader.csv(path, schema=schema)
     rows = reader.csv(path, inferSchema=True)
@@ -47,36 +60,74 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return rows.withColumns({name: F.col(f"`{name}`").cast("bigint") for name in narrow})
 
 
-def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``csv_text`` for each ``.csv`` file in a folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """What :func:`split_records` gives, for files of any size; ``origin`` is the file's path.
+
+    The files are read line by line, a large one by many tasks. Whether a line starts a record
+    depends on a quote being open before it. Each line either keeps, flips or fixes that state, so
+    the state anywhere follows from the last fixing line and the number of flips since.
+    """
+    files = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    opens, stays_open = (
+        one_if(~F.concat(F.lit(before), F.ltrim("value", F.lit("\ufeff"))).rlike(_NO_OPEN_QUOTE))
+        for before in ("", '"')
     )
+    lines = files.select(path, place, "value", opens, stays_open)
+    lines = materialize(lines.toDF("origin", "place", "line", "opens", "stays_open"), "lines")
+
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    flip = one_if(opens > stays_open)
+    fixed = F.when(opens == stays_open, F.struct("place", (opens - flips).alias("base")))
+    is_outside = (or_zero("fixed.base") + flips - flip) % 2 == 0
+    records = materialize(
+        in_order(lines, "origin", "place")
+        .running_sum("flips", flip)
+        .running_max("fixed", fixed, inclusive=False)
+        .where(~(is_outside & F.col("line").isin("", "\r", "\ufeff", "\ufeff\r")))
+        .running_sum("starts", one_if(is_outside))
+        .rows.groupBy("origin", (F.col("starts") - 1).alias("record_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line")))["line"].alias("lines"))
+        .withColumn("record", F.regexp_replace(F.array_join("lines", "\n"), r"\r\z", ""))
+        .drop("lines"),
+        "records",
+    )
+    header = _fields(F.ltrim("record", F.lit("\ufeff"))).alias("header")
+    headers = records.where(F.col("record_no") == 0).select("origin", header)
+    named = records.withColumn("file_name", F.substring_index("origin", "/", -1))
+    return _with_fields(skew_join(named, headers, "origin"))
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """Cut files of any layout into records, each with the ``header`` of its own file.
 
     Spark's CSV reader applies one header to all files, which mixes up columns when layouts differ.
-    Each result row has ``file_name``, ``record_no`` (0 is the header), the raw ``record`` and its
-    unquoted ``fields``. Blank lines are skipped.
+    In place of ``csv_text``, each result row has ``record_no`` (0 is the header), the raw
+    ``record`` and its unquoted ``fields``. Blank lines are skipped.
     """
     text = F.ltrim("csv_text", F.lit("\ufeff"))
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    return (
+    others = files.drop("csv_text").columns
+    return _with_fields(
         # Cutting text costs far more than moving it, so the files are spread evenly first.
         files.hint("rebalance")
-        .select("file_name", records.alias("records"))
+        .select(*others, records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
-        .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
+        .select(*others, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .dropna(subset="record")
-        # As a generator's output, the fields are cut once however many filters look at them.
-        .select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
     )
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """As a generator's output, the fields are cut once however many filters look at them."""
+    return records.select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
+
+
+def _unique_marker() -> str:
+    return f"null-{uuid4().hex}"
+
+
 def _fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.transform(raw, _unquote)

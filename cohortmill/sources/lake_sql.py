@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmill.sources.csv import read_csv, write_csv
+from cohortmill.sources.csv import MICROSECOND_TIMES, read_csv, write_csv
 from cohortmill.storage import is_complete
 
 # The current database belongs to the whole session, so callers take turns changing it.
 _CURRENT_DATABASE = Lock()
 
+_INFERABLE_TYPES = (T.IntegralType, T.BooleanType, T.DateType)
+_FLAT_TYPES = (*_INFERABLE_TYPES, T.NumericType, T.StringType, T.TimestampType, T.TimestampNTZType)
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+_JSON = {**MICROSECOND_TIMES, "ignoreNullFields": "false"}
+
 
 class LakeQueryFailed(RuntimeError):
     """A query could not be run, or its staged result is incomplete."""
@@ -31,33 +38,93 @@ def run_sql(
         return spark.sql(sql, args=dict(args or {}))
 
 
-def stage_query(spark: SparkSession, sql: str, database: str, staging: str) -> DataFrame:
+def stage_query(
+    spark: SparkSession, sql: str, database: str, staging: str, *, infer_types: bool = True
+) -> DataFrame:
     """Run a query, stage its result as headed CSV below ``staging`` and return it read back.
 
-    Each run has a folder of its own, which is read only once it is complete. Column types are
-    inferred from the staged text, except where that would change the values: the text ``007``
-    stays text, a decimal keeps its digits and a column without values keeps the query's type.
+    Each run has a folder of its own, which is read only once it is complete. Lists, structs and
+    maps are staged as JSON text, and bytes in Base64. A repeated column name gets ``_2``, ``_3``
+    and so on. No value changes. ``infer_types`` takes the types of whole numbers, flags and dates
+    from the staged text; all others, where inference could lose digits or zeros, stay the query's.
     """
     folder = f"{staging.rstrip('/')}/query-{uuid4().hex}"
     try:
         result = run_sql(spark, sql, database)
-        write_csv(result, folder)
+        names, kinds = _distinct_names(result.columns), [it.dataType for it in result.schema]
+        null = write_csv(_converted(result, _flattened, kinds, names), folder)
     except (PySparkException, Py4JJavaError) as error:
         raise LakeQueryFailed(f"the query failed in database {database}: {error}") from error
     if not is_complete(spark, folder):
         raise LakeQueryFailed(f"the result in {folder} is incomplete")
-    inferred = read_csv(spark, folder).schema
-    fields = [
-        T.StructField(asked.name, _faithful_type(found.dataType, asked.dataType))
-        for found, asked in zip(inferred, result.schema, strict=True)
-    ]
-    return read_csv(spark, folder, T.StructType(fields))
+    if infer_types:
+        inferred = [it.dataType for it in read_csv(spark, folder, null=null).schema]
+        kinds = list(map(_faithful_type, inferred, kinds))
+    staged = [kind if isinstance(kind, _FLAT_TYPES) else T.StringType() for kind in kinds]
+    schema = T.StructType(list(map(T.StructField, names, staged)))
+    return _converted(read_csv(spark, folder, schema, null), _restored, kinds, names)
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """Spark compares names without regard to case."""
+    reserved, distinct = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in distinct:
+            variants = (f"{name}_{number}" for number in count(2))
+            name = next(it for it in variants if it.lower() not in reserved | distinct.keys())
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
+def _converted(
+    rows: DataFrame, convert: Callable, kinds: Sequence[T.DataType], names: Sequence[str]
+) -> DataFrame:
+    plain = rows.toDF(*[f"column_{number}" for number in range(len(names))])
+    return plain.select(*map(convert, map(F.col, plain.columns), kinds)).toDF(*names)
+
+
+def _flattened(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, _NESTED_TYPES):
+        return F.to_json(value.cast(_with_text_keys(kind)), _JSON)
+    if isinstance(kind, T.BinaryType):
+        return F.base64(value)
+    return value if isinstance(kind, _FLAT_TYPES) else value.cast("string")
+
+
+def _restored(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, _NESTED_TYPES):
+        return _with_own_keys(F.from_json(value, _with_text_keys(kind), _JSON), kind)
+    if isinstance(kind, T.BinaryType):
+        return F.unbase64(value)
+    return F.lit(None) if isinstance(kind, T.NullType) else value.cast(kind)
+
+
+def _with_text_keys(kind: T.DataType) -> T.DataType:
+    """The type in which a value passes through JSON, whose keys are always text."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_text_keys(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), _with_text_keys(kind.valueType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(it.name, _with_text_keys(it.dataType)) for it in kind])
+    return kind
+
+
+def _with_own_keys(value: Column, kind: T.DataType) -> Column:
+    if kind.simpleString() == _with_text_keys(kind).simpleString():
+        return value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _with_own_keys(element, kind.elementType))
+    if isinstance(kind, T.MapType):
+        keyed = F.transform_keys(value, lambda key, _: key.cast(kind.keyType))
+        return F.transform_values(keyed, lambda _, entry: _with_own_keys(entry, kind.valueType))
+    fields = [_with_own_keys(value[it.name], it.dataType).alias(it.name) for it in kind]
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def _faithful_type(inferred: T.DataType, queried: T.DataType) -> T.DataType:
-    inference_would_alter = isinstance(queried, (T.StringType, T.DecimalType, T.TimestampNTZType))
-    nothing_inferred = isinstance(inferred, T.StringType)
-    return queried if inference_would_alter or nothing_inferred else inferred
+    is_plain = all(isinstance(it, _INFERABLE_TYPES) for it in (inferred, queried))
+    return inferred if is_plain else queried
 
 
 @contextmanager

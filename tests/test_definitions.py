@@ -14,8 +14,10 @@ DEFINED = {name: report for name, report in all_reports().items() if sql_definit
 # Reports that promise rows, nulls or a readable table even when there is no input.
 DEFINED_WHEN_EMPTY = [
     "adoption_funnel",
+    "cogs_adoption_bridge",
     "cross_source_key_audit",
     "lake_query_job",
+    "lake_result_staging",
     "linked_accounts",
     "plan_mix_projection",
     "source_profile",
@@ -27,10 +29,13 @@ DEFINED_WHEN_EMPTY = [
 
 # Reports that take another path when an id has very many owners and very many items.
 POOLING = [
+    "avg_keyword_backfill",
+    "keyword_gap",
     "keywords_per_client",
     "missing_cost_worklist",
     "own_vs_competitor_tracking",
     "phrase_popularity",
+    "stream_avg_keyword",
 ]
 
 CASES = [

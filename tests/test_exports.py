@@ -10,7 +10,7 @@ import pytest
 
 from cohortmill.jobs.exports import ExportTable, csv_export_load, csv_type_inference
 from cohortmill.sinks.versions import VersionedTable
-from cohortmill.sources.csv import split_records
+from cohortmill.sources.csv import read_records, split_records
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.faults import stopping_at
 from tests.support.tables import frame, write_tables
@@ -139,3 +139,33 @@ def test_a_folder_is_loaded_once_across_stops_and_new_files(spark, tmp_path):
         table.rejected().select("record", "reason"),
         [("x,maybe", "bad_token_id,bad_is_active"), ("2", "field_count")],
     )
+
+
+def test_a_reused_name_is_quarantined_and_a_second_copy_skipped(spark, tmp_path):
+    table = ExportTable(spark, str(tmp_path / "table"))
+    for folder, token_id in [("first", 1), ("copy", 1), ("other", 2), ("other", 2)]:
+        if not (tmp_path / folder).exists():
+            (tmp_path / folder).mkdir()
+            (tmp_path / folder / "export.csv").write_text(f"token_id\n{token_id}\n")
+        table.load_folder(str(tmp_path / folder))
+    assert_same_rows(table.accepted().select("token_id"), [(1,)])
+    quarantined = table.rejected().select("record", "reason")
+    assert_same_rows(quarantined, [("token_id", "name_reused"), ("2", "name_reused")])
+
+
+def test_files_split_over_many_tasks_give_the_same_records(sliced_spark, files, tmp_path):
+    stray = 'a,b\n5" nail,x\n"p\n\nq","r\ns"\n7" bolt,"t\nu"\nlast,one'
+    texts = {**files, "a [1]+{b} 100%.csv": stray, "marked.csv": '\ufeff"a\nb",c\n1,2\n'}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = sliced_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = read_records(session, [str(tmp_path / name) for name in texts])
+    expected = [
+        (name, number, record)
+        for name, text in texts.items()
+        for number, record in enumerate(records_of(text.lstrip("\ufeff")))
+    ]
+    assert_same_rows(records.select("file_name", "record_no", "fields"), expected)

@@ -17,6 +17,15 @@ SELECT * FROM VALUES
     (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL)
     AS t(id, text, digits, share, amount, flag, day, time, nothing)
 """
+NESTED_VALUES = r"""
+SELECT * FROM VALUES
+    ('__NULL__', 12345678D, array('', NULL, 'a"\n'), map(1L, array(1.50)), X'00ff', NULL,
+     named_struct('at', TIMESTAMP_NTZ '2024-03-10 02:30:00.000001', 'by', map(true, 'x'))),
+    ('null', 1e22D, array(), map(), X'', NULL, named_struct('at', NULL, 'by', NULL)),
+    (NULL, NULL, NULL, NULL, NULL, NULL, NULL)
+    AS t(marker, big, list, lookup, bytes, nothing, `a.struct`)
+"""
+ONE_COLUMN = "SELECT * FROM VALUES '__NULL__', '', ' ', NULL AS t(text)"
 
 
 @pytest.fixture
@@ -32,7 +41,9 @@ def test_bare_names_resolve_in_the_given_database(spark, database):
     assert_same_rows(result, [(12,), (20,)])
 
 
-@pytest.mark.parametrize("sql", [AWKWARD_VALUES, "SELECT client_id FROM auth_token"])
+@pytest.mark.parametrize(
+    "sql", [AWKWARD_VALUES, NESTED_VALUES, ONE_COLUMN, "SELECT client_id FROM auth_token"], ids=len
+)
 def test_staging_changes_no_value(sliced_spark, database, tmp_path, sql):
     staged = stage_query(sliced_spark, sql, database, str(tmp_path / "staging"))
     direct = run_sql(sliced_spark, sql, database)
@@ -40,6 +51,13 @@ def test_staging_changes_no_value(sliced_spark, database, tmp_path, sql):
     assert_same_rows(staged, direct)
 
 
+def test_repeated_names_are_made_distinct_and_types_can_be_kept(spark, database, tmp_path):
+    sql = "SELECT 1 AS n, 2S AS N, 3L AS n_2, 4 AS n"
+    staged = stage_query(spark, sql, database, str(tmp_path), infer_types=False)
+    assert staged.dtypes == [("n", "int"), ("N_3", "smallint"), ("n_2", "bigint"), ("n_4", "int")]
+    assert_same_rows(staged, [(1, 2, 3, 4)])
+
+
 def test_each_run_stages_headed_csv_of_its_own(spark, database, tmp_path):
     for number in (1, 2):
         staged = stage_query(spark, f"SELECT {number} AS n", database, str(tmp_path / "staging"))
