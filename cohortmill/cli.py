@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame
 
 from cohortmill.functions.dates import REPORT_ZONE, SOURCE_ZONE
 from cohortmill.jobs import snapshots
+from cohortmill.jobs.database_queries import DatabaseQueryFailed, query_databases
 from cohortmill.jobs.exports import ExportTable
 from cohortmill.jobs.landing import land_tables, landing_report
 from cohortmill.plans.stamp import Run
 from cohortmill.reports import all_reports
-from cohortmill.schemas import HOME_DATABASE, SCHEMAS, SchemaMismatch
+from cohortmill.schemas import SCHEMAS, SchemaMismatch
 from cohortmill.session import build_session
+from cohortmill.sinks.compaction import compact
 from cohortmill.sinks.lake import Lake, TableConflict
+from cohortmill.sources.arrivals import TableRewritten
 from cohortmill.sources.lake_sql import LakeQueryFailed, stage_query
 from cohortmill.sources.settings import load_sources
-from cohortmill.sources.tables import ParquetFolder, Source, Tables, UnknownSource
+from cohortmill.sources.tables import ParquetFolder, Source, UnknownSource
 from cohortmill.storage import exists
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,15 @@ log = logging.getLogger(__name__)
 REFUSED = 1
 SNAPSHOT_WITHHELD = 3
 
+REFUSALS = (
+    DatabaseQueryFailed,
+    LakeQueryFailed,
+    SchemaMismatch,
+    TableConflict,
+    TableRewritten,
+    UnknownSource,
+)
+
 Command = Callable[[argparse.Namespace], int | None]
 
 
@@ -39,17 +51,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.command(args) or 0
-    except (LakeQueryFailed, SchemaMismatch, TableConflict, UnknownSource) as refusal:
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return REFUSED
 
 
 def _daily(args: argparse.Namespace) -> int:
     """Publish the token and adoption snapshots of a run date."""
-    lake = _lake(args)
-    needs_all = snapshots.ADOPTION_TABLE in args.tables
-    Tables(lake.spark, args.source).verify(HOME_DATABASE if needs_all else ["auth_token"])
-    published = snapshots.publish_daily(args.source, lake, _run_of(args), args.tables)
+    published = snapshots.publish_daily(args.source, _lake(args), _run_of(args), args.tables)
     return 0 if len(published) == len(args.tables) else SNAPSHOT_WITHHELD
 
 
@@ -82,17 +91,33 @@ def _sql(args: argparse.Namespace) -> None:
     snapshots.register_published(lake)
     if args.extracts:
         folder = ParquetFolder(args.extracts)
-        present = [table for table in SCHEMAS if exists(lake.spark, folder.location(table))]
+        present = [it for it in SCHEMAS if exists(lake.spark, folder.current(lake.spark, it))]
         lake.register_extracts(args.extracts, *present)
     _deliver(stage_query(lake.spark, args.text, lake.database, args.staging), args.output)
 
 
+def _query(args: argparse.Namespace) -> None:
+    """Have databases evaluate SQL, and combine their results."""
+    result = query_databases(build_session(args.master), args.sources, args.on, args.combine)
+    _deliver(result, args.output)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the partitions of a lake table that have more files than they need."""
+    lake = _lake(args)
+    snapshots.register_published(lake)
+    compact(lake, args.table, args.rows_per_file)
+
+
 def _report(args: argparse.Namespace) -> None:
     """Run a report, job or stream by name."""
     report = all_reports()[args.name]
     accepted = inspect.signature(report).parameters
     if args.target and "target" not in accepted:
         raise SystemExit(f"{args.name} keeps no tables of its own; use --output for its result")
+    dating = args.run_date, args.source_tz, args.report_tz
+    if dating != (None, SOURCE_ZONE, REPORT_ZONE) and "run" not in accepted:
+        raise SystemExit(f"{args.name} takes no run date or time zone")
     given = {"target": args.target, "run": _run_of(args)}
     options = {name: value for name, value in given.items() if name in accepted}
     _deliver(report(build_session(args.master), args.source, **options), args.output)
@@ -162,6 +187,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--staging", required=True, help="folder for staged results")
     option("--extracts", help="folder of extracts to register in the database first")
 
+    option = add("query", _query, output)
+    option("--sources", type=load_sources, required=True, help=".json of sources")
+    option("--on", nargs=2, action="append", required=True, metavar=("SOURCE", "SQL"))
+    option("--combine", help="Spark SQL over the results, each named after its source")
+
+    option = add("compact", _compact, lake)
+    option("table", help="a partitioned table of the lake")
+    option("--rows-per-file", type=int, default=5_000_000)
+
     option = add("run", _report, source, run, output)
     option("name", choices=list(all_reports()), metavar="NAME", help="see the list command")
     option("--target", help="folder in which a job or stream keeps its tables between runs")

@@ -36,6 +36,7 @@ def write_dataset(
     partition_by: Sequence[str] = DATE_PARTITIONS,
     *,
     rebalance: bool = True,
+    rows_per_file: int | None = None,
 ) -> None:
     """Write ``rows`` with the declared columns and types.
 
@@ -54,6 +55,8 @@ def write_dataset(
     # Hadoop commits every finished task under the attempt's number. With the default of 0, an
     # append would also publish what a crashed write has left behind, and so double its rows.
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    if rows_per_file:
+        writer.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 

@@ -8,8 +8,9 @@ import pytest
 
 from cohortmill import cli
 from cohortmill.jobs.exports import ExportTable
+from cohortmill.sources.tables import ParquetFolder
 from tests.support.compare import assert_same_rows
-from tests.support.tables import write_tables
+from tests.support.tables import add_rows, write_tables
 
 
 @pytest.fixture
@@ -71,3 +72,34 @@ def test_list_describes_every_report(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("adoption_funnel") for line in lines)
     assert all(len(line.split()) > 3 for line in lines)
+
+
+def test_a_run_date_is_honoured_or_refused(handmade, capsys):
+    dated = ["--source", handmade, "--run-date", "2023-07-01"]
+    cli.main(["run", "token_job", *dated])
+    assert "2023-06-30" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no run date"):
+        cli.main(["run", "listing_count", *dated])
+
+
+def test_sales_totals_take_in_only_new_files(spark, tmp_path):
+    source = write_tables(tmp_path / "source", monthly_sales=[(1, "2024-01-01", 5)])
+    target = tmp_path / "target"
+    command = ["run", "sales_incremental_refresh", "--source", source, "--target", str(target)]
+    cli.main(command)
+    january = set(target.glob("totals/*/*.parquet"))
+    add_rows(source, "monthly_sales", [(1, "2024-02-01", 7)])
+    cli.main(command)
+    assert january < set(target.glob("totals/*/*.parquet"))
+    assert_same_rows(spark.read.parquet(str(target / "totals")).select("net_sales"), [(5,), (7,)])
+
+    command[3] = write_tables(tmp_path / "rewritten", monthly_sales=[(1, "2024-01-01", 5)])
+    assert cli.main(command) == cli.REFUSED
+
+
+def test_land_widens_narrow_numbers(spark, tmp_path):
+    narrow = pa.table([pa.array([1], pa.int16())] * 4, ["client_id", "daily", "weekly", "monthly"])
+    source, target = write_tables(tmp_path / "source", report_settings=narrow), tmp_path / "landed"
+    assert cli.main(["land", "--source", source, "--target", str(target)]) == 0
+    landed = ParquetFolder(target).stored(spark, "report_settings")
+    assert [kind for _, kind in landed.dtypes] == ["bigint", "int", "int", "int"]

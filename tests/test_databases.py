@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill import cli
 from cohortmill.jobs import landing
 from cohortmill.plans.adoption_snapshot import adoption_measures
 from cohortmill.schemas import HOME_DATABASE, SchemaMismatch
@@ -42,7 +43,7 @@ def test_the_snapshot_is_the_same_from_three_databases(spark, databases):
 
 def test_landed_rows_equal_the_databases_after_a_restart(spark, awkward, tmp_path):
     sources, folder = databases_from(spark, awkward, "awkward"), str(tmp_path)
-    with stopping_at(Database, "read", lambda _, __, table: table == "listing"):
+    with stopping_at(landing, "marked_writer", lambda rows: "listing_id" in rows.columns):
         landing.land_tables(spark, sources, folder)
 
     only_listings = NamedSources({"listings": sources.named("listings")})
@@ -90,21 +91,40 @@ def test_readers_stay_balanced_on_sparse_hot_and_null_ids(spark):
     assert max(loads) < 2 * len(ids) / 8
 
 
-def test_other_names_and_types_are_refused_until_a_view_maps_them(spark):
+def test_other_widths_are_read_and_other_names_refused_until_a_view_maps_them(spark):
     rows = frame(spark, "client_id int, daily int, weekly int, per_month int", [(1, 0, 1, None)])
     database = database_with("renamed", report_settings=rows)
-    with pytest.raises(SchemaMismatch, match=r"report_settings\.client_id is int"):
+    with pytest.raises(SchemaMismatch, match=r"report_settings\.monthly is missing"):
         database.read(spark, "report_settings")
 
-    view = """
-        SELECT CAST("client_id" AS BIGINT) AS "client_id", "daily", "weekly",
-               "per_month" AS "monthly"
-        FROM report_settings
-    """
+    view = 'SELECT "client_id", "daily", "weekly", "per_month" AS "monthly" FROM report_settings'
     mapped = replace(database, views={"report_settings": view})
     assert_same_rows(mapped.read(spark, "report_settings"), [(1, 0, 1, None)])
 
 
+def test_a_table_that_the_database_lacks_is_named(spark, databases):
+    with pytest.raises(SchemaMismatch, match="^listing is missing; monthly_sales is missing$"):
+        Tables(spark, databases.named("core")).verify(["listing", "auth_token", "monthly_sales"])
+
+
+def test_the_query_command_combines_databases(spark, databases, tmp_path, caplog):
+    settings, output = tmp_path / "sources.json", tmp_path / "result"
+    addresses = {name: {"url": database.url} for name, database in databases.sources.items()}
+    settings.write_text(json.dumps(addresses))
+    command = ["query", "--sources", str(settings), "--output", str(output)]
+    tokens = ["--on", "core", 'SELECT "token_id" FROM auth_token WHERE "client_id" = 1']
+    listings = ["--on", "listings", 'SELECT "token_id" FROM listing']
+
+    assert cli.main([*command, *tokens, "--on", "sales", "SELECT * FROM nowhere"]) == cli.REFUSED
+    assert cli.main([*command, "--on", "other", "VALUES 1"]) == cli.REFUSED
+    assert "the query for sales failed" in caplog.text and "jdbc:" not in caplog.text
+    assert not output.exists()
+
+    combine = "WITH j (FROM core JOIN listings USING (token_id)) SELECT count(*) n, '{}' b FROM j"
+    assert cli.main([*command, *tokens, *listings, "--combine", combine]) == 0
+    assert_same_rows(spark.read.parquet(str(output)), [(4, "{}")])
+
+
 def test_an_unknown_source_name_is_refused(spark, handmade):
     with pytest.raises(UnknownSource, match="sales"):
         read_table(spark, NamedSources({"core": handmade}), "monthly_sales")
@@ -120,4 +140,5 @@ def test_settings_take_secrets_from_the_environment_and_never_show_them(tmp_path
 
     assert sources.named("core").options == {"password": 'made-"up"'}
     assert sources.named("lake").location("events") == "/extracts/events.parquet"
+    assert sources.named("core").without_secrets('db.invalid hates made-"up"') == "*** hates ***"
     assert "made-" not in repr(sources) and "db.invalid" not in repr(sources)
