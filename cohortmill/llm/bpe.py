@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -32,6 +33,7 @@ FIRST_RADIUS = 64
 AGREEING_TOKENS = 4
 
 _ENCODED = "id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _LEAF = "id long, digest string, leaf int, text string"
 
 
@@ -42,6 +44,7 @@ def encode_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     leaf_size: int = 32_768,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """One row per input row: its id and the token ``ids`` of its whole text.
 
@@ -49,13 +52,21 @@ def encode_documents(
     Texts of over ``leaf_size`` bytes are cut into leaves of at most that many characters; only they
     are shuffled. A null text is empty and has no ids. Null and repeated ids, and repeated rows,
     pass through. Other columns are ignored, and an empty table gives an empty result.
+
+    ``with_decoded`` adds the ``text`` of :func:`decode_documents`, without a second Python worker.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def finish(rows: DataFrame, step: Callable[..., Batches]) -> DataFrame:
+        if with_decoded:
+            return map_batches(rows, _then_decode, _DECODED, tokenizer=tokenizer, first=step)
+        return map_batches(rows, step, _ENCODED, tokenizer=tokenizer)
+
     texts = docs.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
     is_long = F.octet_length("text") > leaf_size
-    short = map_batches(texts.where(~is_long), _encode, _ENCODED, tokenizer=tokenizer, keep=["id"])
+    short = finish(texts.where(~is_long), partial(_encode, keep=["id"]))
 
     digest = F.concat_ws(":", "id", F.sha2("text", 256)).alias("digest")
     long = texts.where(is_long).select("id", digest, "text")
@@ -68,7 +79,7 @@ def encode_documents(
         keep=leaves.columns,
     )
     gathered = encoded.repartition("digest").sortWithinPartitions("digest", "leaf")
-    joined = map_batches(gathered, _concatenate_leaves, _ENCODED, tokenizer=tokenizer)
+    joined = finish(gathered, _concatenate_leaves)
     return short.unionByName(joined).withColumnRenamed("id", id_column)
 
 
@@ -87,7 +98,7 @@ def decode_documents(
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_file)
     ids = F.coalesce(ids_column, F.array()).cast("array<int>")
     rows = encoded.select(F.col(id_column).cast("long").alias("id"), ids.alias("ids"))
-    decoded = map_batches(rows, _decode, f"{_ENCODED}, text string", tokenizer=tokenizer)
+    decoded = map_batches(rows, _decode, _DECODED, tokenizer=tokenizer)
     return decoded.withColumnRenamed("id", id_column)
 
 
@@ -171,6 +182,10 @@ def _decode(batches: Batches, tokenizer: Broadcast) -> Batches:
             yield rows.append_column("text", codec.decode(rows["ids"]))
 
 
+def _then_decode(batches: Batches, tokenizer: Broadcast, first: Callable[..., Batches]) -> Batches:
+    return _decode(first(batches, tokenizer), tokenizer)
+
+
 def _cut_leaves(batches: Batches, leaf_size: int) -> Batches:
     for batch in batches:
         for row, text in enumerate(batch["text"]):

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.llm.bpe import decode_documents, encode_documents
+from cohortmill.llm.bpe import encode_documents
 from cohortmill.llm.chat import format_conversations
 from cohortmill.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from cohortmill.llm.mixing import Mix, mix_sources, repeating_weights
@@ -61,8 +61,7 @@ def production_mix(docs: DataFrame) -> Mix:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Per document: ``n_tokens``, digests of its ids and of their decoded text, and the ``ids``."""
-    tokenizer = word_tokenizer()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, word_tokenizer(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortmill.llm.arrays import as_binaries, as_lists, flat_bytes
+from cohortmill.llm.arrays import as_lists, flat_bytes
+from cohortmill.llm.piece_cache import PieceCache
 
-# How much text a task encodes at once, and how many pieces a worker remembers (about 150 MB).
-BYTES_AT_ONCE = 2 << 20
-REMEMBERED_PIECES = 1_000_000
-LONGEST_REMEMBERED = 48
+# How much text a task encodes at once.
+BYTES_AT_ONCE = 1 << 20
 
 _LETTER, _PUNCTUATION, _VISIBLE, _BLANK, _STARTS_VISIBLE = 1, 2, 4, 8, 16
 _VISIBLE_ASCII = string.ascii_letters + string.digits + string.punctuation
@@ -60,7 +58,7 @@ class Codec:
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         self.added_tokens = [it.content for it in tokenizer.get_added_tokens_decoder().values()]
         self._spellings = pa.array(map(tokenizer.id_to_token, range(self.vocabulary_size)))
-        self._known: dict[bytes, bytes] = {}
+        self._known = PieceCache(self._encode_each)
         probe, expected = pa.array([_PROBE]), [self.encode_one(_PROBE)]
         self._may_cut = self._encode_pieces(probe, fold_case=False).to_pylist() == expected
         self._may_fold = self._encode_pieces(probe, fold_case=True).to_pylist() == expected
@@ -74,9 +72,8 @@ class Codec:
         whole = self._spell_added_tokens(texts) | (not self._may_cut)
         if not whole.any():
             return self._encode_pieces(texts, self._may_fold)
-        uncut = [self.encode_one(text or "") for text in texts.filter(whole).to_pylist()]
-        cut = self._encode_pieces(texts.filter(~whole), self._may_fold)
-        ids = pa.concat_arrays([cut, pa.array(uncut, cut.type)])
+        uncut = self._encode_each(texts.filter(whole).fill_null("").to_pylist())
+        ids = pa.concat_arrays([self._encode_pieces(texts.filter(~whole), self._may_fold), uncut])
         return ids.take(np.argsort(np.argsort(whole, kind="stable")))
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -104,27 +101,18 @@ class Codec:
     def _encode_pieces(self, texts: pa.Array, fold_case: bool) -> pa.Array:
         content, offsets = flat_bytes(texts)
         cuts = _cuts(content, offsets)
-        pieces = as_binaries(_folded(content) if fold_case else content, cuts).dictionary_encode()
-        packed_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_offsets = flat_bytes(packed_ids.take(pieces.indices))
-        return as_lists(ids.view(np.int32), piece_offsets[np.searchsorted(cuts, offsets)] // 4)
-
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        """The packed ids of distinct pieces."""
-        packed_ids = list(map(self._known.get, pieces))
-        unknown = [number for number, ids in enumerate(packed_ids) if ids is None]
-        for start in range(0, len(unknown), 256):
-            some = unknown[start : start + 256]
-            texts = [pieces[number].decode() for number in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, encoding in zip(some, encodings):
-                packed_ids[number] = array("i", encoding.ids).tobytes()
-                if len(pieces[number]) <= LONGEST_REMEMBERED:
-                    self._known[pieces[number]] = packed_ids[number]
-        # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        while len(self._known) > REMEMBERED_PIECES:
-            self._known.popitem()
-        return pa.array(packed_ids, pa.large_binary())
+        ids = self._known.ids_of(_folded(content) if fold_case else content, cuts)
+        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        """Straight from the library, a few at a time because its results are bulky."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids, offsets = [], [0]
+        for start in range(0, len(texts), 128):
+            for encoding in encode(texts[start : start + 128]):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(offsets))
 
 
 def _byte_kinds() -> bytes:

@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from cohortmill.llm.arrays import flat_bytes
 from cohortmill.llm.bpe import Encoded, concatenate, decode_documents, encode_documents, halves
+from cohortmill.llm.piece_cache import PieceCache
 from cohortmill.llm.tokenizer import Codec
 from tests.llm.support import ODD_TEXTS, frame, prose, tokenizer_file
 from tests.support.compare import assert_same_rows
@@ -58,12 +60,27 @@ def test_joins_in_unsplit_text_are_mended_locally(monkeypatch):
     codec, library = both(TOKENIZERS[0])
     text = "".join(filter(str.isalpha, prose(random.Random(1), 8_000)))
     leaves = [Encoded(it, np.array(codec.encode_one(it))) for it in halves(text, 8_000)]
-    windows = []
-    monkeypatch.setattr(codec, "encode_one", lambda it: windows.append(it) or library_ids(library, it))
+    windows, encode_one = [], codec.encode_one
+    monkeypatch.setattr(codec, "encode_one", lambda it: windows.append(it) or encode_one(it))
     assert concatenate(leaves, codec).ids.tolist() == library_ids(library, text)
     assert sum(map(len, windows)) < len(text) / 10
 
 
+def test_a_full_cache_encodes_only_what_it_could_not_keep():
+    asked = []
+
+    def spell(pieces: list[str]) -> pa.Array:
+        asked.extend(pieces)
+        return pa.array([list(it.encode()) for it in pieces], pa.list_(pa.int32()))
+
+    cache, words = PieceCache(spell, capacity=50), ["x" * 25, *map(str, range(80)), "x" * 24]
+    for expected in (words, words[:1] + words[51:]):
+        asked.clear()
+        ids = cache.ids_of(*flat_bytes(pa.array(words * 2)))
+        assert ids.to_pylist() == [list(it.encode()) for it in words * 2]
+        assert sorted(asked) == sorted(expected)
+
+
 def test_tokenizer_that_cannot_be_cut_is_used_whole():
     library = Tokenizer.from_file(tokenizer_file(TOKENIZERS[1]))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
