@@ -11,7 +11,8 @@ from cohortmill.operators.aggregates import top_k
 def row_key(id_column: str, *content: str) -> Column:
     """A join key that is never null. Rows share it only if they repeat both id and content."""
     digest = F.xxhash64(*content, *[F.col(name).isNull() for name in content])
-    return F.struct(F.col(id_column).cast("long").alias("id"), digest.alias("digest"))
+    # Typed as it comes back from Parquet; a cast in a later join would cost a second shuffle.
+    return F.struct(id_column, digest).cast("struct<id: long, digest: long>")
 
 
 def packed(docs: DataFrame, key: Column) -> DataFrame:
