@@ -63,7 +63,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = 4 << 20,
-    uses_per_route: int = 4_096,
+    uses_per_route: int = 512,
     work_folder: str | None = None,
 ) -> DataFrame:
     """One row per input row: its id, ``n_bytes``, the ``removed`` ranges and the ``kept`` bytes.
