@@ -103,6 +103,8 @@ class VectorIndex:
             sample = _sample(queries, calibration_queries, self._dimension, seed=1)
             ratio = self._calibrated_ratio(sample, k, recall)
         schema = _with_vector(queries, "shard long, pages array<long>")
+        # A walk costs far more than its query's bytes suggest, so the queries are spread evenly.
+        queries = queries.repartition(directory.value.shards, "id")
         visits = map_batches(queries, _plan_visits, schema, directory=directory, ratio=ratio, k=k)
         schema = _with_vector(self.postings, "page long, shard long")
         paged = map_batches(self.postings, _deal_pages, schema, directory=directory)
