@@ -78,20 +78,25 @@ class ExportTable:
         number = max(loads, default=0) + 1
         loaded = self._ledger.read(*loads).where("is_loaded")
         earlier = loaded.groupBy("file_name").agg(F.collect_set("digest").alias("earlier"))
-        hashed = split.withColumn("digest", F.xxhash64(F.col("record_no").cast("bigint"), "fields"))
-        with cached(_checked(hashed)) as records:
-            files = (
-                records.groupBy("file_name", "stamp")
-                .agg(F.bit_xor("digest").alias("digest"))
-                .join(earlier, "file_name", "left")
-                .withColumn("is_loaded", F.col("earlier").isNull())
+        digest = F.xxhash64(F.col("record_no").cast("bigint"), "record")
+        marked = skew_join(split, earlier, "file_name", "left").withColumn("digest", digest)
+        is_new, is_data = F.col("earlier").isNull(), F.col("record_no") > 0
+        is_sound = F.col("reason") == ""
+        checked = (
+            _checked(marked)
+            .withColumn("reason", F.when(is_new, F.col("reason")).otherwise("name_reused"))
+            .withColumn("record", F.when(~is_sound, F.col("record")))
+        )
+        with cached(checked) as records:
+            files = records.groupBy("file_name", "stamp", "earlier").agg(
+                F.bit_xor("digest").alias("digest"), is_new.alias("is_loaded")
             )
-            clashing = files.where(~F.array_contains("earlier", F.col("digest"))).select("stamp")
-            reused = skew_join(records, clashing, "stamp")
-            reused = reused.withColumn("reason", F.lit("name_reused"))
-            new = skew_join(records.where("record_no > 0"), earlier, "file_name", "left_anti")
-            self._accepted.replace(number, new.where(F.col("reason") == ""))
-            self._rejected.replace(number, new.where(F.col("reason") != "").unionByName(reused))
+            rejected = records.where(is_new & is_data & ~is_sound)
+            if loads:
+                clashing = files.where(~F.array_contains("earlier", F.col("digest")))
+                rejected = rejected.unionByName(skew_join(records, clashing, "stamp", "left_semi"))
+            self._accepted.replace(number, records.where(is_data & is_sound))
+            self._rejected.replace(number, rejected)
             self._ledger.write(number, files)
 
     def accepted(self) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.parallel import map_concurrently
 from cohortmill.schemas import (
@@ -21,7 +23,7 @@ from cohortmill.schemas import (
     retyped_columns,
     would_change,
 )
-from cohortmill.storage import complete_subfolders, is_complete
+from cohortmill.storage import complete_subfolders, exists, file_stamp, is_complete
 
 
 class TableStore(Protocol):
@@ -74,14 +76,25 @@ class ParquetFolder:
         return as_declared(self.stored(spark, table), table)
 
     def stored(self, spark: SparkSession, table: str) -> DataFrame:
+        location = self.current(spark, table)
+        if not exists(spark, location):
+            raise MissingInput([table])
+        if stamp := file_stamp(spark, location):
+            return spark.read.schema(_file_schema(spark, location, stamp)).parquet(location)
         try:
-            return spark.read.parquet(self.current(spark, table))
+            return spark.read.parquet(location)
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 raise MissingInput([table]) from None
             raise
 
 
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, file: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for each ``stamp`` of a file."""
+    return spark.read.parquet(file).schema
+
+
 @dataclass(frozen=True)
 class NamedSources:
     """The ``core``, ``sales`` and ``listings`` sources; each table is read from its owner."""
@@ -128,11 +141,11 @@ class Tables:
         def missing_from(table: str) -> list[str]:
             try:
                 stored = self.store.stored(self.spark, table)
-                declared = as_declared(stored, table)
+                as_declared(stored, table)
             except MissingInput as refusal:
                 return refusal.missing
             _refuse_changing_values(stored, table)
-            self._opened[table] = declared if stored.inputFiles() else self[table]
+            self._opened[table] = self.store.read(self.spark, table)
             return []
 
         if missing := sum(map_concurrently(self.spark, missing_from, tables), []):

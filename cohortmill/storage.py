@@ -83,6 +83,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The length and modification time of an existing file, or None if it is a folder."""
+    files, location = _locate(spark, path)
+    status = files.getFileStatus(location)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+
 def literal_path(path: str) -> str:
     """``path`` escaped, so that Spark's readers take none of its characters for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -95,7 +102,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

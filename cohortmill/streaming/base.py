@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cohortmill.operators.aggregates import stack
 from cohortmill.schemas import SCHEMAS, conform
-from cohortmill.sinks.versions import VersionedTable
+from cohortmill.sinks.versions import VersionedTable, may_match
 from cohortmill.sources.tables import Source, table_location
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -97,6 +97,11 @@ class StateLog:
         compactions = range(0, before, BATCHES_BETWEEN_COMPACTIONS)
         return self._table.read(*range(max(compactions, default=0), before))
 
+    def near(self, batch: DataFrame, before: int) -> DataFrame:
+        """The entries before a number that may share a key with ``batch``, read by their pages."""
+        entries = self.entries(before)
+        return entries.where(may_match(batch, self._table.key)) if before else entries
+
     def append(self, number: int, entries: DataFrame) -> None:
         """Store a batch's entries; if the batch has stored them before, nothing changes."""
         entries = conform(entries, self._table.schema)

@@ -10,7 +10,6 @@ from cohortmill.operators.aggregates import stack, tally
 from cohortmill.operators.joins import skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.schemas import BIGINT, UTC_TIME, schema_of
-from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -45,7 +44,7 @@ class FirstListingSync(LiveJob):
             (F.min("changed_at") - _sync_window()).alias("earliest"),
             (F.max("changed_at") + _sync_window()).alias("latest"),
         )
-        stored = self._events.entries(number).where(may_match(batch, "token_id"))
+        stored = self._events.near(batch, number)
         nearby = skew_join(stored, reach, "token_id").where(
             F.col("changed_at").between(F.col("earliest"), F.col("latest"))
         )

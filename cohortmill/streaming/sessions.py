@@ -11,7 +11,6 @@ from cohortmill.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_bet
 from cohortmill.functions.numbers import is_true, one_if
 from cohortmill.operators.aggregates import stack, tally
 from cohortmill.schemas import BIGINT, UTC_TIME, schema_of
-from cohortmill.sinks.versions import may_match
 from cohortmill.sources.tables import Source
 from cohortmill.storage import scratch_folder
 from cohortmill.streaming.base import LiveJob, read_stream
@@ -49,12 +48,12 @@ class EditSessions(LiveJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         # Redelivered changes are identical, so those within a batch merge before the shuffle.
-        seen = self._seen.entries(number).where(may_match(batch, "change_id"))
+        seen = self._seen.near(batch, number)
         fresh = batch.distinct().join(seen, "change_id", "left_anti")
         self._seen.append(number, fresh)
         self._bursts.write(number, _bursts(fresh))
         bursts = self._bursts.read(number)
-        entries = self._sessions.entries(number).where(may_match(bursts, "token_id"))
+        entries = self._sessions.near(bursts, number)
         touched = bursts.select("token_id").distinct()
         stored = self._net_entries(entries.join(touched, "token_id", "left_semi"))
         merged = _merged_sessions(stack(stored, bursts)).withColumn("step", F.lit(1))

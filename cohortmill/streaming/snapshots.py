@@ -54,7 +54,8 @@ class FeedFollower(LiveJob):
         """Note the batch's changes, and return the rows that it adds (+1) and takes back (-1)."""
         self._opening.write(0, self._extract)
         self._changes.append(number, latest_changes(batch, self._key))
-        opening, touched = self._opening.read(0), may_match(batch, self._key)
+        opening = self._opening.read(0)
+        touched = may_match(batch, self._key) if number else F.lit(True)
         applied = self._changes.entries(number).where(touched)
         steps = revision_steps(opening.where(touched), applied, batch, self._key)
         return stack(steps, opening.withColumn("step", F.lit(1))) if number == 0 else steps
@@ -86,7 +87,7 @@ class LiveTokenSnapshot(FeedFollower):
         moves = self._moves.read(number)
         self._holders.append(number, moves)
 
-        earlier = self._holders.entries(number).where(may_match(moves, "client_id"))
+        earlier = self._holders.near(moves, number)
         earlier = earlier.select(*HOLDER, F.col("token_rows").alias("had"))
         touched = skew_join(earlier, moves, HOLDER, "left_semi", nulls_match=True)
         users = presence_step(F.col("had") + F.col("token_rows"), "token_rows")
@@ -198,7 +199,7 @@ class LiveKeywordAverage(LiveJob):
         arrived = self._arrived.read(number)
         self._entries.append(number, arrived)
 
-        known = self._entries.entries(number).where(may_match(arrived, "cell"))
+        known = self._entries.near(arrived, number)
         known = known.join(arrived.select("cell").distinct(), "cell", "left_semi")
         steps = stack(
             self._totals.before(number) if number else self._opening_totals(),
