@@ -22,6 +22,10 @@ Keys = str | Sequence[str]
 PARTNERS_PER_BLOCK = 256
 # A key is salted if it has at least one in this many rows, which also bounds their number.
 HOT_ONE_IN = 50
+# The helper columns of a join make a narrow lookup's estimated size up to this many times larger.
+BROADCAST_HEADROOM = 2
+
+_STREAMS_LEFT_SIDE = ("inner", "left", "left_semi", "left_anti")
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -71,10 +75,14 @@ def salted_join(
     A frequent-items sketch finds such keys in one scan of the key columns, without a shuffle. Each
     reading task then sends its hot rows to a partition of its own, and only the ``lookup`` rows of
     hot keys are copied. ``keys_from`` may name a frame with the same keys that is cheaper to scan.
+
+    Nothing is scanned or salted if ``lookup`` is known to be so small that Spark broadcasts it.
     """
     keys = key_list(on)
     digest = F.hash(*keys)
-    hot = _frequent_values(rows if keys_from is None else keys_from, digest)
+    profiled = rows if keys_from is None else keys_from
+    stays_in_place = how in _STREAMS_LEFT_SIDE and _fits_broadcast(lookup)
+    hot = [] if stays_in_place else _frequent_values(profiled, digest)
     if not hot:
         return skew_join(rows, lookup, keys, how, nulls_match=nulls_match)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,6 +110,13 @@ def blocked_join(
     return skew_join(copied, salted.hint("shuffle_hash"), [*keys, "_block"]).drop("_block")
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's own size estimate is safely within the session's broadcast threshold."""
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * BROADCAST_HEADROOM <= threshold
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list:
     leaders = F.call_function("approx_top_k", value, F.lit(HOT_ONE_IN), F.lit(20 * HOT_ONE_IN))
     estimates, total = rows.agg(leaders, F.count("*")).first()
