@@ -6,7 +6,9 @@ vectors often share a bucket and others hardly ever do (Datar, Immorlica, Indyk
 "Locality-sensitive hashing scheme based on p-stable distributions", 2004).
 
 Exact copies are merged first. The tables then shuffle ids only; a vector travels just to the
-buckets that it shares, and crowded buckets are compared in tiles of bounded size.
+buckets that it shares, and crowded buckets are compared in tiles of bounded size. A tight crowd of
+near copies is confirmed by cosines with its centre (:mod:`cohortmill.llm.cliques`), and is then
+compared only with the vectors around it.
 """
 
 from __future__ import annotations
@@ -17,15 +19,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import or_zero
 from cohortmill.llm.arrays import as_matrix, columns, matrix_rows, runs, whole_groups
+from cohortmill.llm.cliques import find_cliques, inner_links
 from cohortmill.llm.shipping import Batches, column_function, map_batches
-from cohortmill.llm.tiles import Forest, shared_buckets, tiled, with_components
-from cohortmill.llm.vectors import has_direction, rescaled, unit_length
+from cohortmill.llm.tiles import (
+    Forest,
+    in_blocks_beside_cliques,
+    shared_buckets,
+    tiled,
+    with_components,
+)
+from cohortmill.llm.vectors import by_dimension, has_direction, rescaled, unit_length
 from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.storage import materialize
 
@@ -96,13 +104,14 @@ def near_duplicate_vectors(
         F.when(takes_part, F.col(vector_column)).alias("vector"),
     )
     classes = _distinct_vectors(rows.dropna(), hashing)
-    tiles = tiled(_bucket_members(classes, block_size), _BUCKET)
+    tiles, cliques = _tiles_and_cliques(classes, hashing.threshold, block_size)
     schema = "node long, anchor long, links long"
-    found = materialize(map_batches(tiles, _compare, schema, threshold=hashing.threshold), "links")
+    compared = map_batches(tiles, _compare, schema, threshold=hashing.threshold)
+    found = materialize(compared.unionByName(inner_links(cliques)), "links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(classes.select("node", "first_id"), found).drop("first_id")
-    verdicts = classes.drop("cells").join(groups, "node").join(degrees, "node", "left")
+    verdicts = classes.drop("cells", "ticket").join(groups, "node").join(degrees, "node", "left")
     component_id = F.coalesce("component_id", "id")
     return salted_join(rows, verdicts, ["label", "vector"], "left").select(
         F.col("id").alias(id_column),
@@ -118,41 +127,61 @@ def _distinct_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
     classes = rows.groupBy("label", "vector").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
-    added = {"cells": cells("vector"), "node": F.monotonically_increasing_id()}
+    added = {
+        "cells": cells("vector"),
+        "ticket": F.xxhash64("vector"),
+        "node": F.monotonically_increasing_id(),
+    }
     return materialize(classes.withColumns(added), "vectors")
 
 
 def _hash_cells(vectors: pa.Array, hashing: StableHashing) -> pa.Array:
     cells = np.empty((len(vectors), hashing.tables), np.int64)
-    dimensions = pc.list_value_length(vectors).to_numpy()
-    for dimension in np.unique(dimensions):
-        alike = dimensions == dimension
+    for alike in by_dimension(vectors):
         cells[alike] = hashing.cells(as_matrix(vectors.filter(alike)))
     return matrix_rows(cells)
 
 
-def _bucket_members(classes: DataFrame, block_size: int) -> DataFrame:
-    """The members of shared buckets, with their vectors and their cells in earlier tables."""
-    members = classes.select(
-        "node",
-        "label",
-        F.size("vector").alias("dimension"),
-        F.posexplode("cells").alias("table", "cell"),
-    )
-    details = classes.select("node", "vector", "copies", "cells")
-    joined = skew_join(shared_buckets(members, _BUCKET, block_size), details, "node")
-    return joined.withColumn("cells", F.slice("cells", 1, F.col("table")))
+def _tiles_and_cliques(
+    classes: DataFrame, threshold: float, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tiles to compare, and the cliques around the pivots of buckets larger than a block.
+
+    A tile's members come with their vectors and their cells in earlier tables. Those in no clique
+    are one of their own.
+    """
+    pivot = F.min_by("node", "ticket").alias("pivot")
+    shared = materialize(shared_buckets(_members(classes, "ticket"), _BUCKET, pivot), "buckets")
+    crowded = materialize(shared.where(F.col("size") > block_size), "crowded")
+    offers = skew_join(_members(classes), crowded, _BUCKET).select("node", "pivot").distinct()
+    cliques = materialize(find_cliques(offers, classes, threshold), "cliques")
+
+    members = _members(classes.join(cliques.drop("copies"), "node", "left"), "clique")
+    blocks = in_blocks_beside_cliques(members, shared, _BUCKET, block_size)
+    detailed = skew_join(blocks, classes.select("node", "vector", "copies", "cells"), "node")
+    # Named by a negative number, since a pivot may lie outside the clique that has its name.
+    clique = F.coalesce("clique", -1 - F.col("node"))
+    trimmed = {"cells": F.slice("cells", 1, F.col("table")), "clique": clique}
+    return tiled(detailed.withColumns(trimmed), _BUCKET), cliques
+
+
+def _members(classes: DataFrame, *more: str) -> DataFrame:
+    """Each ``node`` once per table, with its bucket there."""
+    dimension = F.size("vector").alias("dimension")
+    cells = F.posexplode("cells").alias("table", "cell")
+    return classes.select("node", *more, "label", dimension, cells)
 
 
 def _compare(batches: Batches, threshold: float) -> Batches:
     """Check the cosines within tiles. A pair counts only in the first table that buckets it."""
     for batch in whole_groups(batches, [*_BUCKET, "tile"]):
-        nodes, copies, sides = columns(batch, "node", "copies", "side")
+        nodes, copies, sides, cliques = columns(batch, "node", "copies", "side", "clique")
         vectors_of, cells_of = _row_reader(batch["vector"]), _row_reader(batch["cells"])
         forest = Forest(nodes)
         links = np.zeros(len(forest.nodes), np.int64)
         for start, size in zip(*runs(*columns(batch, *_BUCKET, "tile"))):
-            left, right = _new_pairs(cells_of(start, size), sides[start : start + size])
+            tile = slice(start, start + size)
+            left, right = _new_pairs(cells_of(start, size), sides[tile], cliques[tile])
             if not len(left):
                 continue
             vectors = rescaled(vectors_of(start, size).astype(np.float64))
@@ -167,10 +196,12 @@ def _compare(batches: Batches, threshold: float) -> Batches:
         yield result.filter(links > 0)
 
 
-def _new_pairs(earlier_cells: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that a tile answers for and that no earlier table has brought together."""
+def _new_pairs(
+    earlier_cells: np.ndarray, sides: np.ndarray, cliques: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that a tile answers for and that no clique or earlier table has counted."""
     number = np.arange(len(sides))
-    facing = (number[:, None] < number) & (sides[:, None] == -sides)
+    facing = (number[:, None] < number) & (sides[:, None] == -sides) & (cliques[:, None] != cliques)
     return np.nonzero(facing & (earlier_cells[:, None] != earlier_cells).all(axis=2))
 
 

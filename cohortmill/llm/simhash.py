@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from cohortmill.llm.arrays import columns, runs, whole_groups
 from cohortmill.llm.rows import pick_rows, row_key
 from cohortmill.llm.shipping import Batches, column_function, map_batches
-from cohortmill.llm.tiles import Forest, shared_buckets, tiled, with_components
+from cohortmill.llm.tiles import Forest, in_blocks, tiled, with_components
 from cohortmill.operators.aggregates import top_k
 from cohortmill.operators.joins import salted_join
 from cohortmill.storage import materialize
@@ -100,7 +100,7 @@ def close_fingerprints(prints: DataFrame, max_distance: int, block_size: int) ->
     masks = _top_bit_masks(prints.count(), max_distance, block_size)
     members = prints.select("node", F.explode(F.lit(masks).cast("array<long>")).alias("top_bits"))
     members = members.withColumn("path", F.col("node").bitwiseAND(F.col("top_bits")))
-    tiles = tiled(shared_buckets(members, _SUBTRIE, block_size), _SUBTRIE)
+    tiles = tiled(in_blocks(members, _SUBTRIE, block_size), _SUBTRIE)
     return map_batches(tiles, _join_tiles, "node long, anchor long", max_distance=max_distance)
 
 

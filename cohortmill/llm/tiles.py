@@ -10,39 +10,74 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import ceil_div
+from cohortmill.functions.numbers import ceil_div, or_zero
 from cohortmill.operators.aggregates import with_group_totals
 from cohortmill.operators.graphs import connected_components
 from cohortmill.operators.joins import skew_join
 
 
-def shared_buckets(members: DataFrame, bucket: Sequence[str], block_size: int) -> DataFrame:
-    """The members that are not alone in their bucket, with its number of ``blocks``."""
-    sizes = members.groupBy(*bucket).count().where(F.col("count") > 1)
-    blocks = sizes.select(*bucket, ceil_div("count", block_size).alias("blocks"))
-    return skew_join(members, blocks, bucket)
+def shared_buckets(members: DataFrame, bucket: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The buckets with more than one member, with their ``size`` and any further aggregates."""
+    sizes = members.groupBy(*bucket).agg(F.count("*").alias("size"), *aggregates)
+    return sizes.where(F.col("size") > 1)
+
+
+def in_blocks(members: DataFrame, bucket: Sequence[str], block_size: int) -> DataFrame:
+    """Each ``node`` of a shared bucket with its ``block``; all blocks are its ``partners``."""
+    partners = ceil_div("size", block_size).alias("partners")
+    layout = shared_buckets(members, bucket).select(*bucket, partners)
+    return skew_join(members, layout, bucket).withColumn("block", _one_of("partners"))
+
+
+def in_blocks_beside_cliques(
+    members: DataFrame, shared: DataFrame, bucket: Sequence[str], block_size: int
+) -> DataFrame:
+    """Like :func:`in_blocks`, given that members with the same non-null ``clique`` need not meet.
+
+    The largest clique in each of the ``shared`` buckets gets the last blocks, and has only the
+    blocks before them as ``partners``. A bucket that holds nothing else costs nothing.
+    """
+    shares = members.dropna(subset="clique").groupBy(*bucket, "clique").count()
+    largest = shares.groupBy(*bucket).agg(F.max(F.struct("count", "clique")).alias("largest"))
+    inside = or_zero(F.col("largest.count"))
+    layout = shared.join(largest, list(bucket), "left").select(
+        *bucket,
+        F.col("largest.clique").alias("largest"),
+        ceil_div(F.col("size") - inside, block_size).alias("outer_blocks"),
+        ceil_div(inside, block_size).alias("inner_blocks"),
+    )
+    outer, is_inside = F.col("outer_blocks"), F.col("clique") == F.col("largest")
+    block = F.when(is_inside, outer + _one_of("inner_blocks")).otherwise(_one_of("outer_blocks"))
+    partners = F.when(is_inside, outer).otherwise(outer + F.col("inner_blocks"))
+    return skew_join(members, layout.where(outer > 0), bucket).select(
+        *members.columns, block.alias("block"), partners.alias("partners")
+    )
 
 
 def tiled(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Send each ``node`` of :func:`shared_buckets` to its tiles, sorted by bucket and ``tile``.
+    """Send each ``node`` to a tile per partner of its block, sorted by bucket and ``tile``.
 
     ``side`` is 0 in a tile that joins a block with itself, and otherwise -1 or 1. Any two members
-    of a bucket meet exactly once: on side 0, or on opposite sides.
+    of partner blocks meet exactly once: on side 0, or on opposite sides.
     """
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    tile = F.least(own, other) * F.col("blocks") + F.greatest(own, other)
+    own, other = F.col("block"), F.col("other")
+    tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
     return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-        .drop("blocks", "other")
+        .drop("block", "partners", "other")
         .repartition(*bucket, "tile")
         .sortWithinPartitions(*bucket, "tile", "side")
     )
 
 
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
 class Forest:
     """The groups that links between the rows of one batch form among the rows' nodes."""
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +19,12 @@ def has_direction(vector: Column | str) -> Column:
     return is_true(finite & F.exists(vector, lambda component: component != 0))
 
 
+def by_dimension(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """For each number of components that occurs, a mask of the vectors that have it."""
+    dimensions = pc.list_value_length(vectors).to_numpy()
+    return (dimensions == dimension for dimension in np.unique(dimensions))
+
+
 def rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which rounds nothing and keeps its squares in range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from cohortmill.llm import embedding_dedup
 from cohortmill.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from cohortmill.llm.queries import embedding_duplicates
+from cohortmill.llm.tiles import tiled
 from cohortmill.reports import sql_definition
 from tests.llm.support import ODD_VECTORS, VECTORS, frame, groups_of
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -43,6 +45,34 @@ def test_tiled_buckets_give_every_link_once(spark):
     assert_same_rows(result, brute_force(rows))
 
 
+def test_touching_cliques_and_their_fringes_give_every_link_once(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal(16) + 0.12 * rng.standard_normal((3, 16))
+    spreads = rng.choice([0.01, 0.05, 0.1, 0.2], (3, 50, 1))
+    crowds = centres[:, None] + spreads * rng.standard_normal((3, 50, 16))
+    vectors = (crowds * rng.choice([1e-20, 1, 1e20], (3, 50, 1))).reshape(-1, 16).tolist()
+    vectors += vectors[:10] + (1 + 0.05 * rng.standard_normal((30, 3))).tolist()
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(frame(spark, rows, VECTORS), block_size=8)
+    assert_same_rows(result, brute_force(rows))
+
+
+def test_a_tight_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
+    sent = []
+
+    def counting(members, bucket):
+        sent.append(tiled(members, bucket).count())
+        return tiled(members, bucket)
+
+    monkeypatch.setattr(embedding_dedup, "tiled", counting)
+    rng = np.random.default_rng(4)
+    crowd = rng.standard_normal(32) + 0.03 * rng.standard_normal((3_000, 32))
+    rows = [(number, vector, 1) for number, vector in enumerate(crowd.tolist())]
+    result = near_duplicate_vectors(frame(spark, rows, VECTORS))
+    assert_same_rows(result, [(number, len(rows) - 1, 0, number == 0) for number, *_ in rows])
+    assert sum(sent) < len(rows)
+
+
 def test_report_matches_its_sql(spark, tmp_path):
     frame(spark, sample_rows(), VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     result = embedding_duplicates(spark, str(tmp_path))
