@@ -5,6 +5,7 @@ common prefixes of at least that length. Column-wise construction of one array f
 would be sequential, so the corpus is cut into many small collections in which equal windows meet:
 
 1. Documents are dealt into shards of a few megabytes. This is the only shuffle of whole texts.
+   A row that repeats often enough to overfill its shard is dealt once, and its result is repeated.
 2. Each window gets an *anchor*, the least hash of its substrings of a fixed length (a minimiser).
    Equal windows have equal anchors, and about ten windows in a row share one. Every shard reports
    its distinct anchors in packed arrays, at a few bytes each.
@@ -42,7 +43,9 @@ from cohortmill.llm.arrays import (
 from cohortmill.llm.bwt import sort_suffixes
 from cohortmill.llm.minimisers import minimiser_runs
 from cohortmill.llm.shipping import Batches, map_batches, ship_library
-from cohortmill.storage import qualified, scratch_folder
+from cohortmill.operators.aggregates import count_up
+from cohortmill.operators.joins import salted_join
+from cohortmill.storage import materialize, qualified, scratch_folder
 
 # Anchors that first occur within the same stretch of this many bytes share a route.
 PLACE_BYTES = 64
@@ -53,7 +56,10 @@ _ANCHORS = "bucket long, shard long, tags binary, places binary, uses binary"
 _ROUTES = "shard long, anchors binary, routes binary"
 _FRAGMENTS = "route long, id long, shard long, start long, content binary"
 _FINDINGS = "shard long, start long, windows long, id long, open_window binary"
-_RESULT = "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
+_RESULT = (
+    "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary, "
+    "copies long"
+)
 
 
 def remove_repeated_passages(
@@ -84,8 +90,7 @@ def remove_repeated_passages(
         F.col(id_column).cast("long").alias("id"),
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
     )
-    # Rows count for a little, so that a flood of empty texts is spread as well.
-    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    texts, size, has_floods = _with_floods_merged(texts, shard_bytes)
     steps = _Steps(
         window=min_length,
         shards=max(size // shard_bytes + 1, min(size >> 16, spark.sparkContext.defaultParallelism)),
@@ -93,8 +98,8 @@ def remove_repeated_passages(
         work_folder=qualified(spark, work_folder or scratch_folder(spark, "suffixes")),
     )
     # Three steps read the shards. They share this one shuffle, as long as they are in one plan.
-    shard = F.pmod(F.xxhash64("id", "text"), F.lit(steps.shards))
-    shards = texts.withColumn("shard", shard).groupBy("shard")
+    shard = F.pmod("digest", F.lit(steps.shards))
+    shards = texts.withColumn("shard", shard).drop("digest").groupBy("shard")
 
     anchors = shards.applyInArrow(lambda rows: steps.list_anchors(rows), _ANCHORS)
     routes = anchors.groupBy("bucket").applyInArrow(lambda rows: steps.route(rows), _ROUTES)
@@ -106,7 +111,32 @@ def remove_repeated_passages(
     result = shards.cogroup(findings.groupBy("shard")).applyInArrow(
         lambda rows, repeats: steps.remove(rows, repeats), _RESULT
     )
-    return result.withColumnRenamed("id", id_column)
+    if has_floods:
+        result = count_up(result, "copy", "copies")
+    return result.drop("copy", "copies").withColumnRenamed("id", id_column)
+
+
+def _with_floods_merged(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, bool]:
+    """The rows with a ``digest`` and their ``copies``, their bytes, and whether any were merged.
+
+    Only a *flood* is merged: identical rows that together are larger than a shard. Merging all
+    rows would shuffle every text a second time.
+    """
+    texts = texts.withColumn("digest", F.xxhash64("id", "text"))
+    # Rows count for a little, so that very many empty texts are spread as well.
+    length = F.max(F.octet_length("text") + 16).alias("length")
+    sizes = materialize(texts.groupBy("digest").agg(F.count("*").alias("rows"), length), "sizes")
+    total = F.col("rows") * F.col("length")
+    is_flood = (F.col("rows") > 1) & (total > shard_bytes)
+    dealt = F.when(is_flood, F.col("length")).otherwise(total)
+    size, floods = sizes.agg(F.sum(dealt), F.count_if(is_flood)).first()
+    once = F.lit(1).cast("long").alias("copies")
+    if not floods:
+        return texts.select("*", once), size or 0, False
+    marked = salted_join(texts, materialize(sizes.where(is_flood), "floods"), "digest", "left")
+    single = marked.where(F.col("rows").isNull()).select(*texts.columns, once)
+    merged = marked.dropna(subset="rows").groupBy(*texts.columns).agg(F.count("*").alias("copies"))
+    return single.unionByName(materialize(merged, "merged")), size, True
 
 
 def _settled(findings: DataFrame) -> DataFrame:
@@ -123,7 +153,7 @@ class _Shard:
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
-        self.ids = rows["id"].combine_chunks()
+        self.ids, self.copies = rows["id"].combine_chunks(), rows["copies"]
         self.content, self.offsets = flat_bytes(rows["text"].combine_chunks())
 
     def anchor_runs(self, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -307,6 +337,7 @@ class _Steps:
                 "n_bytes": np.diff(shard.offsets),
                 "removed": as_lists(spans, spans_before),
                 "kept": as_binaries(shard.content[stays], kept_offsets),
+                "copies": shard.copies,
             }
         )
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortmill.llm.arrays import offsets_of, ranges
 from cohortmill.llm.bwt import sort_suffixes
@@ -89,6 +90,19 @@ def test_removal_matches_brute_force(spark, window, layout):
     assert_same_rows(plain, brute_force(rows, window))
 
 
+@pytest.mark.parametrize("flooding_id", [2, None])
+def test_a_flood_of_identical_rows_is_spread_over_tasks(sliced_spark, flooding_id):
+    text = prose(random.Random(8), 20)
+    rows = [(flooding_id, text), (1, text[:70]), (3, text)]
+    flood = sliced_spark.range(39_999).select(F.lit(flooding_id).cast("long"), F.lit(text))
+    docs = frame(sliced_spark, rows).select("doc_id", "text").union(flood)
+    result = remove_repeated_passages(docs, shard_bytes=10_000)
+    loads = result.groupBy("doc_id", "kept", F.spark_partition_id()).count().collect()
+    for (doc_id, *_, kept), copies in zip(brute_force(rows, 50), [40_000, 1, 1]):
+        assert sum(row["count"] for row in loads if row[:2] == (doc_id, kept)) == copies
+    assert max(row["count"] for row in loads) < 20_000
+
+
 def test_texts_are_shuffled_once(spark, sample_data):
     docs = spark.read.parquet(str(sample_data / "sf0.001" / "documents.parquet"))
     result = remove_repeated_passages(docs)
