@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.aggregates import top_k
+from cohortmill.operators.aggregates import NUMBERS_PER_CHUNK, count_up, top_k
+from cohortmill.storage import materialize
 
 
 def row_key(id_column: str, *content: str) -> Column:
@@ -21,7 +22,13 @@ def packed(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each ``key`` of ``wanted``, one row of ``docs`` with that key, ``copies`` times."""
-    once = top_k(packed(docs, key), "key", [F.col("key.digest")], 1)
+    """For each ``key`` of ``wanted``, one row of ``docs`` with that key, ``copies`` times.
+
+    If a row is wanted very often, the copying is spread over tasks at the price of a shuffle.
+    """
+    wanted = materialize(wanted.where(F.col("copies") > 0), "wanted")
+    picked = top_k(packed(docs, key), "key", [F.col("key.digest")], 1).join(wanted, "key")
+    if not wanted.where(F.col("copies") > NUMBERS_PER_CHUNK).isEmpty():
+        return count_up(picked, "copy", "copies").select("doc.*")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return once.join(wanted, "key").select("doc", repeated).select("doc.*")
+    return picked.select("doc", repeated).select("doc.*")

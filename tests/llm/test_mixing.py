@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmill.llm.mixing import mix_sources, named_weights, repeating_weights
 from tests.llm.support import ODD_TEXTS, frame, physical_plan, prose, reshared_targets, size_of
@@ -78,3 +79,11 @@ def test_unweighted_sources_are_left_out_even_if_the_rest_falls_short(spark):
 
 def test_empty_table(spark):
     assert mix_sources(frame(spark, [], SCHEMA), repeating_weights([1])).usage().collect() == []
+
+
+def test_a_flood_of_identical_rows_is_spread_over_tasks(sliced_spark):
+    flood = sliced_spark.range(20_000).selectExpr("1L doc_id", "'two words' text", "'a' source")
+    mixed = mix_sources(flood, named_weights({"a": 1}), **SETTINGS).documents()
+    loads = [row["count"] for row in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert mixed.columns == flood.columns
+    assert sum(loads) == 30_000 and max(loads) < 15_000
