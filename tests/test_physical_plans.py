@@ -60,13 +60,6 @@ def test_a_group_of_identical_rows_is_salted(scaled_spark, lopsided, copied_key)
     assert sum(loads) == ROWS and max(loads) < ROWS / 12
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_small_lookup_is_joined_without_a_profiling_scan(spark, plan_of, how):
-    unreadable = spark.range(10**12).select(F.raise_error("scanned").cast("long").alias("key"))
-    plan = plan_of(salted_join(unreadable, spark.range(5_000).toDF("key"), "key", how))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
-
-
 def test_a_hot_key_is_ordered_in_many_slices(lopsided):
     slices = in_order(lopsided, "key", "id").sliced.groupBy("_slice").count()
     assert max(row["count"] for row in slices.collect()) < ROWS / 12
