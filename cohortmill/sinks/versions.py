@@ -15,7 +15,7 @@ _PREFIX = "version="
 
 # Smaller pages would cost a lookup more in page index than they save it in rows.
 ROWS_PER_PAGE = 4_096
-# More keys than this touch most pages anyway, so they are not worth naming in a filter.
+# More keys than this touch most pages of their range, so a filter names only that range.
 MAX_LOOKUP_KEYS = 10_000
 
 
@@ -72,10 +72,17 @@ class VersionedTable:
 
 
 def may_match(batch: DataFrame, key: str) -> Column:
-    """A condition that Parquet can prune by, true at least for the whole-number keys of a batch."""
+    """A condition that Parquet can prune by, true at least for the whole-number keys of a batch.
+
+    A small batch lists its keys. A large one gives their range, which still skips the older state
+    wherever keys are handed out in ascending order, as change ids are.
+    """
+    is_null = F.col(key).isNull()
     keys = [row[0] for row in batch.select(key).distinct().take(MAX_LOOKUP_KEYS + 1)]
     if len(keys) > MAX_LOOKUP_KEYS:
-        return F.lit(True)
-    listed = ", ".join(f"{value}L" for value in keys if value is not None)
-    matches = F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
-    return matches | F.col(key).isNull() if None in keys else matches
+        least, greatest, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(is_null)).first()
+        matches = F.col(key).between(least, greatest)
+    else:
+        listed, has_null = ", ".join(f"{it}L" for it in keys if it is not None), None in keys
+        matches = F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
+    return matches | is_null if has_null else matches

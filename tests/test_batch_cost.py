@@ -1,10 +1,12 @@
-"""A small batch costs about the same however much state the batches before it have left."""
+"""A batch costs about the same however much state the batches before it have left."""
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmill.jobs.mirrors import Mirror
-from cohortmill.schemas import SCHEMAS
+from cohortmill.schemas import BIGINT, SCHEMAS, schema_of
+from cohortmill.sinks.versions import MAX_LOOKUP_KEYS, VersionedTable, may_match
 from cohortmill.sources.tables import Tables
 from cohortmill.streaming.first_sync import stream_first_listing_sync
 from cohortmill.streaming.outages import stream_token_outages
@@ -83,3 +85,25 @@ def test_ten_changes_move_as_many_bytes_with_ten_times_the_state(spark, tmp_path
         return bytes_moved(spark) - before
 
     assert cost_after(200_000) < 1.5 * cost_after(20_000)
+
+
+def test_a_batch_of_very_many_recent_keys_skips_the_older_state(spark, tmp_path):
+    first, size, recent = 2**40, 50 * MAX_LOOKUP_KEYS, 2 * MAX_LOOKUP_KEYS
+    state = VersionedTable(spark, str(tmp_path), schema_of(id=BIGINT), "id")
+    state.write(0, spark.range(first, first + size))
+    batch = spark.range(first + size - recent, first + size + recent)
+
+    def rows_and_bytes(condition):
+        before = bytes_moved(spark)
+        rows = state.read(0).where(condition).agg(F.count("id")).first()[0]
+        return rows, bytes_moved(spark) - before
+
+    rows, cost = rows_and_bytes(may_match(batch, "id"))
+    assert rows == recent
+    assert cost < rows_and_bytes(F.lit(True))[1] / 5
+
+
+@pytest.mark.parametrize("size", [0, 1, 5, MAX_LOOKUP_KEYS, 2 * MAX_LOOKUP_KEYS])
+def test_a_batch_of_any_size_matches_all_its_own_keys_null_included(spark, size):
+    batch = spark.range(size).select(F.nullif(-F.col("id"), F.lit(0)).alias("id"))
+    assert batch.where(may_match(batch, "id")).count() == size
