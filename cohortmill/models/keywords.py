@@ -54,7 +54,7 @@ def recommend_phrases(
     """For each of ``clients``, the ``recommended`` phrases that it does not track, best first.
 
     ``pairs`` holds distinct rows of ``client_id`` and ``phrase_id``, beyond what is ``shared``.
-    Clients are grouped into communities by their phrases; a pool joins one as a whole. Each client
+    Clients are grouped into communities by all their phrases, shared or not. Each client
     gets what its community tracks most and, should that not be enough, what everyone tracks most.
     """
     peers, shared_by_peers = _peers(pairs, shared)
@@ -143,18 +143,12 @@ def _pooled_recommendations(pools: Pools, lists: DataFrame, min_phrases: int) ->
 
 
 def _peers(pairs: DataFrame, shared: SharedItems | None) -> tuple[DataFrame, SharedItems | None]:
-    """Each client's ``community``, and the pools with theirs; a pool votes as one client."""
+    """Each client's ``community``, and the pools split by the communities of their members."""
+    peers = bipartite_communities(pairs, "client_id", "phrase_id", shared)[0].drop("degree")
     if not shared:
-        return bipartite_communities(pairs, "client_id", "phrase_id")[0].drop("degree"), None
-    delegates = shared.members.groupBy("_pool").agg(F.min("client_id").alias("node"))
-    members = materialize(skew_join(shared.members, delegates, "_pool"), "members")
-    items = skew_join(shared.items, delegates, "_pool")
-    own = skew_join(pairs, members, "client_id", "left")
-    own = own.withColumn("node", F.coalesce("node", "client_id"))
-    edges = materialize(stack(own, items).select("node", "phrase_id").distinct(), "edges")
-    nodes = bipartite_communities(edges, "node", "phrase_id")[0].drop("degree")
-    members, items, own = (
-        skew_join(rows, nodes, "node").drop("node") for rows in (members, items, own)
-    )
-    peers = stack(members, own).select("client_id", "community").distinct()
-    return materialize(peers, "peers"), SharedItems(materialize(members), materialize(items))
+        return peers, None
+    members = skew_join(shared.members, peers, "client_id")
+    items = blocked_join(members.select("_pool", "community").distinct(), shared.items, "_pool")
+    part = F.struct("_pool", "community")
+    members, items = (materialize(rows.withColumn("_pool", part)) for rows in (members, items))
+    return peers, SharedItems(members, items)

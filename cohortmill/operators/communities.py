@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.numbers import ratio
-from cohortmill.operators.aggregates import overall, tally
-from cohortmill.operators.joins import skew_join
+from cohortmill.functions.numbers import or_zero, ratio
+from cohortmill.operators.aggregates import overall, stack, tally
+from cohortmill.operators.joins import blocked_join, skew_join
 from cohortmill.operators.sets import set_fingerprint
+from cohortmill.operators.suggestions import SharedItems
 from cohortmill.storage import materialize
 
 # An item seeds communities best at this multiple of the mean degree.
@@ -17,7 +18,9 @@ SEED_DEGREE_PEAK = 5
 MERGE_EXCESS = 0.1
 
 
-def bipartite_communities(edges: DataFrame, member: str, item: str) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(
+    edges: DataFrame, member: str, item: str, shared: SharedItems | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Group the nodes of distinct ``edges`` into communities, each named by an item that seeded it.
 
     Returns the members with their ``community`` and ``degree``, and the items with their
@@ -27,12 +30,15 @@ def bipartite_communities(edges: DataFrame, member: str, item: str) -> tuple[Dat
 
     The turns go on until they lead to labels that they have led to before. As a rule these are the
     previous turn's, so that no further turn would change any.
+
+    ``shared`` states further edges, none of them in ``edges``, once per pool. The result is that
+    of writing them out for every member.
     """
-    items, seen = _seeds(edges, member, item), set()
+    items, seen = _seeds(edges, member, item, shared), set()
     while True:
-        members = _member_labels(edges, items, member, item)
+        members = _member_labels(edges, items, member, item, shared)
         labelling = members.agg(set_fingerprint(member, "community")).first()[0]
-        votes = _item_votes(edges, members, member, item)
+        votes = _item_votes(edges, members, member, item, shared)
         if labelling in seen:
             inner_edges = F.col("votes").cast("bigint").alias("inner_edges")
             return members, _winners(votes, item).select(item, "community", inner_edges)
@@ -40,21 +46,56 @@ def bipartite_communities(edges: DataFrame, member: str, item: str) -> tuple[Dat
         items = _with_splinters_merged(votes, item)
 
 
-def _member_labels(edges: DataFrame, items: DataFrame, member: str, item: str) -> DataFrame:
-    choices = _winners(_votes(skew_join(edges, items, item), member), member)
-    return materialize(choices.drop("votes"), "members")
-
+def _member_labels(
+    edges: DataFrame, items: DataFrame, member: str, item: str, shared: SharedItems | None
+) -> DataFrame:
+    if shared:
+        items = materialize(items, "items")
+    votes = _votes(skew_join(edges, items, item), member)
+    if shared:
+        by_pool = materialize(_votes(skew_join(shared.items, items, item), "_pool"), "votes")
+        votes = _with_pool_votes(votes, by_pool, shared.members, member)
+    return materialize(_winners(votes, member).drop("votes"), "members")
 
-def _item_votes(edges: DataFrame, members: DataFrame, member: str, item: str) -> DataFrame:
-    ballots = skew_join(edges, members, member).withColumn("weight", F.lit(1))
-    return materialize(_votes(ballots, item), "votes")
 
+def _with_pool_votes(
+    own: DataFrame, by_pool: DataFrame, pools: DataFrame, member: str
+) -> DataFrame:
+    """Each member's full votes for the communities that can win; its degrees still add up.
 
-def _seeds(edges: DataFrame, member: str, item: str) -> DataFrame:
+    No weight is negative, so a community without ``own`` votes wins only if it leads in the pool.
+    """
+    pooled = by_pool.select("_pool", "community", F.col("votes").alias("pooled"))
+    own = skew_join(skew_join(own, pools, member, "left"), pooled, ["_pool", "community"], "left")
+    own = own.withColumn("votes", F.col("votes") + or_zero("pooled"))
+    leaders = skew_join(pools, _winners(by_pool, "_pool"), "_pool")
+    return stack(own, leaders).drop("_pool", "pooled")
+
+
+def _item_votes(
+    edges: DataFrame, members: DataFrame, member: str, item: str, shared: SharedItems | None
+) -> DataFrame:
+    own = skew_join(edges, members, member)
+    ballots = [own.select(item, "community", F.lit(1).alias("degree"))]
+    if shared:
+        placed = skew_join(shared.members, members, member)
+        voters = placed.groupBy("_pool", "community").agg(F.count("*").alias("degree"))
+        ballots.append(blocked_join(voters, shared.items, "_pool").drop("_pool"))
+    votes = tally([item, "community"], *ballots)
+    return materialize(votes.withColumn("votes", F.col("degree").cast("decimal(28,6)")), "votes")
+
+
+def _seeds(edges: DataFrame, member: str, item: str, shared: SharedItems | None) -> DataFrame:
     """Each item as its own community, favouring those that are common but not everywhere."""
-    degrees = edges.groupBy(item).agg(F.count("*").alias("degree"))
+    holders, members = [edges.select(item, F.lit(1).alias("degree"))], edges.select(member)
+    if shared:
+        sizes = shared.members.groupBy("_pool").agg(F.count("*").alias("degree"))
+        holders.append(skew_join(shared.items, sizes, "_pool").drop("_pool"))
+        stocked = shared.items.select("_pool").distinct()
+        members = stack(members, skew_join(shared.members, stocked, "_pool").select(member))
+    degrees = tally(item, *holders)
     crowding = F.col("degree") / (SEED_DEGREE_PEAK * overall(degrees, F.avg("degree")))
-    rarity = F.log((overall(edges, F.count_distinct(member)) + 1) / F.col("degree"))
+    rarity = F.log((overall(members, F.count_distinct(member)) + 1) / F.col("degree"))
     weight = F.col("degree") * rarity / (1 + F.pow(crowding, 2))
     return degrees.select(item, F.col(item).alias("community"), weight.alias("weight"))
 

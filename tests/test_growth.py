@@ -1,5 +1,6 @@
 """Work follows the size of the input or the batch, not a product of sizes or the whole state."""
 
+import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.models.keywords import keyword_recommendations
-from cohortmill.operators.pooled import owned_items
+from cohortmill.operators.pooled import CROWD, owned_items
 from cohortmill.reports import all_reports
 from cohortmill.schemas import SCHEMAS
 from cohortmill.streaming.snapshots import stream_token_snapshot
@@ -64,6 +65,27 @@ def test_pooled_clients_hide_their_own_newest_phrase(spark, tmp_path):
         assert len(recommended) == len(set(recommended) & eligible) == min(10, len(eligible))
 
 
+def test_clients_of_a_crowded_product_keep_their_niches(spark, tmp_path, monkeypatch):
+    rng, clients, hot = random.Random(0), range(6 * CROWD), -1
+    own = [
+        (client, phrase, "2024-02-01" if client else "2023-01-01")
+        for client in clients
+        for phrase in rng.sample(range(client % 3, 900, 3), 280)
+    ]
+    # Client 0 hides a phrase of the crowded product, and client -2 tracks nothing else.
+    source = write_tables(
+        tmp_path,
+        tracked_product=[(it, it) for it in clients] + [(hot, it) for it in [-2, *range(CROWD)]],
+        tracked_keyword=own + [(hot, 1_000 + n, "2024-01-01") for n in range(CROWD + 1)],
+    )
+    pooled = keyword_recommendations(spark, source).collect()
+    monkeypatch.setattr("cohortmill.models.keywords.crowded_sets", lambda *sides: None)
+    assert sorted(pooled) == sorted(keyword_recommendations(spark, source).collect())
+    assert len(pooled) == len(clients) + 1
+    for client, _, recommended in pooled:
+        assert client not in range(CROWD) or {it % 3 for it in recommended} == {client % 3}
+
+
 def test_any_number_of_crowded_ids_is_pooled_whatever_else_has_many_owners(spark):
     def rows(ids, each, name):
         return spark.range(ids * each).select(F.col("id") % ids, "id").toDF("set", name)
