@@ -9,15 +9,22 @@ graph. Confidence spreads over it in turns, as in Agichtein and Gravano's Snowba
 * An instance becomes trusted if confident patterns stand beside it. It then vouches for its other
   patterns in the next turn, until a turn adds nothing.
 
-Every mention of a trusted instance is reported, whatever its surroundings. The search reads the
-texts twice and does not shuffle them; the turns work on the graph alone.
+A token of any form can be an instance. One that looks like an identifier is in the graph from the
+start. Any other joins it if it is a known seed, or once confident patterns stand beside a fair
+share of its occurrences: "reach me at" brings in "john.smith", but not "the".
+
+Every mention of a trusted instance is reported, whatever its surroundings. The texts are never
+shuffled. They are read twice to build the graph and, if any pattern is confident, twice more to
+find and count its neighbours. Whenever these extend the graph, the search is repeated.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +34,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohortmill.llm.arrays import byte_lengths, portions
-from cohortmill.llm.pii_rules import KINDS, candidate_spans, may_hold_identifiers, rule_spans
+from cohortmill.llm.pii_rules import (
+    KINDS,
+    TOKEN,
+    Span,
+    candidate_spans,
+    has_telltale,
+    looks_like_identifier,
+    rule_spans,
+    stretches,
+)
 from cohortmill.llm.rows import packed, row_key
 from cohortmill.llm.shipping import Batches, column_function, map_batches
 from cohortmill.operators.joins import skew_join
@@ -36,24 +52,25 @@ from cohortmill.storage import materialize
 DISCOVERED = "identifier"
 # How many characters on either side of a mention are searched for its neighbouring words.
 CONTEXT_REACH = 80
-# The size of the bit set that spares the count of phrases nobody asks for. It never loses one.
+# The size of the bit sets that spare the work on strings nobody asks for. They never lose one.
 FILTER_BITS = 1 << 24
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
+_CONTEXT = pa.list_(pa.struct({"side": pa.string(), "words": pa.string(), "phrase": pa.int64()}))
+_CONTEXTS = "array<struct<side: string, words: string, phrase: long>>"
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
         "instance": pa.string(),
-        "patterns": pa.list_(
-            pa.struct({"side": pa.string(), "words": pa.string(), "phrase": pa.int64()})
-        ),
+        "by_form": pa.bool_(),
+        "patterns": _CONTEXT,
     }
 )
 _MENTIONS = (
-    "array<struct<kind: string, start: int, end: int, instance: string, "
-    "patterns: array<struct<side: string, words: string, phrase: long>>>>"
+    "array<struct<kind: string, start: int, end: int, instance: string, by_form: boolean, "
+    f"patterns: {_CONTEXTS}>>"
 )
 _PATTERN = ["phrase", "side", "words"]
 _TO_WORDS = bytes.maketrans(
@@ -68,12 +85,16 @@ class Bootstrapping:
 
     A pattern must stand beside ``min_support`` distinct trusted instances, so that copies of one
     document cannot establish it. ``prior`` occurrences are added to its count against it.
+
+    A token that does not look like an identifier counts as an ordinary word while less than
+    ``min_word_share`` of its occurrences stand beside confident patterns. With 0, none does.
     """
 
     min_support: int = 3
     min_pattern_confidence: float = 0.4
     min_instance_confidence: float = 0.5
     prior: float = 1.0
+    min_word_share: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -126,20 +147,31 @@ def find_personal_data(
 ) -> PersonalData:
     """Search every whole text. ``known`` may list further seeds, in a column ``instance``.
 
+    A known seed may have any characters, and be several words.
+
     Instances are compared in lower case. A null text is empty and has no spans. Null ids and
     repeated rows each get their row, and count as often as they occur. Other columns are ignored
     or passed on, and an empty table gives empty results.
     """
-    find = column_function(docs.sparkSession, _find_mentions, _MENTIONS)
-    key = row_key(id_column, text_column).alias("key")
-    scanned = materialize(docs.select(key, find(text_column).alias("mentions")), "mentions")
-    mentions = scanned.select("key", F.inline("mentions"))
-
-    seeds = mentions.where(F.col("kind").isNotNull()).select("instance")
+    keyed = docs.select(row_key(id_column, text_column), text_column).toDF("key", "text")
+    texts = keyed.select("text")
     if known is not None:
-        seeds = seeds.union(known.select(F.lower("instance")))
-    graph = _pattern_graph(mentions, docs.select(F.col(text_column).cast("binary")), settings)
-    trusted, patterns = _bootstrap(graph, seeds.distinct(), settings)
+        known = known.select(F.lower("instance").alias("instance")).where(F.length("instance") > 0)
+        known = materialize(known.distinct(), "known")
+    sought = known
+    while True:
+        scanned, mentions = _scan(keyed, sought)
+        seeds = mentions.where(F.col("kind").isNotNull()).select("instance")
+        if known is not None:
+            seeds = seeds.union(known)
+        graph = _pattern_graph(mentions, texts.select(F.col("text").cast("binary")), settings)
+        trusted, patterns = _bootstrap(graph, seeds.distinct(), settings)
+        if patterns.isEmpty():
+            break
+        proposed = _proposals(texts, patterns, sought, settings)
+        if proposed.isEmpty():
+            break
+        sought = proposed if sought is None else sought.union(proposed)
 
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     added = (
@@ -165,6 +197,52 @@ def _in_order(spans: Column) -> Column:
     return F.array_sort(spans, lambda one, other: F.signum(rank(one) - rank(other)).cast("int"))
 
 
+def _scan(keyed: DataFrame, sought: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """What was noted per text, and a row per mention that its form gives away or is ``sought``."""
+    wanted, lengths = None, []
+    if sought is not None:
+        wanted = _bit_filter(sought, F.crc32("instance"))
+        compound = sought.where(~F.col("instance").rlike(rf"(?U)\A(?:{TOKEN.pattern})\z"))
+        lengths = compound.agg(F.collect_set(F.length("instance"))).first()[0]
+    find = column_function(
+        keyed.sparkSession, _find_mentions, _MENTIONS, wanted=wanted, lengths=lengths
+    )
+    scanned = materialize(keyed.select("key", find("text").alias("mentions")), "mentions")
+    mentions = scanned.select("key", F.inline("mentions"))
+    if sought is not None:
+        asked_for = skew_join(mentions.where(~F.col("by_form")), sought, "instance", "left_semi")
+        mentions = mentions.where("by_form").unionByName(asked_for)
+    return scanned, mentions
+
+
+def _proposals(
+    texts: DataFrame, patterns: DataFrame, sought: DataFrame | None, settings: Bootstrapping
+) -> DataFrame:
+    """Each ``instance`` outside the graph that stands often enough beside the ``patterns``."""
+    neighbours = map_batches(
+        texts,
+        _count_neighbours,
+        f"instance string, patterns {_CONTEXTS}, beside long",
+        phrases=_bit_filter(patterns, F.col("phrase")),
+        wanted=_bit_filter(patterns, F.crc32(F.concat_ws(" ", "side", "words"))),
+    )
+    neighbours = neighbours.groupBy("instance", "patterns").agg(F.sum("beside").alias("beside"))
+    if sought is not None:
+        neighbours = skew_join(neighbours, sought, "instance", "left_anti")
+    confirmed = skew_join(neighbours.select("*", F.inline("patterns")), patterns, _PATTERN)
+    # A mention counts once, however many confident patterns it has.
+    confirmed = confirmed.select(*neighbours.columns).distinct()
+    words = materialize(confirmed.groupBy("instance").agg(F.sum("beside").alias("beside")), "words")
+    if words.isEmpty():
+        return words.select("instance")
+    wanted = _bit_filter(words, F.crc32("instance"))
+    counted = map_batches(texts, _count_tokens, "instance string, occurrences long", wanted=wanted)
+    occurrences = counted.groupBy("instance").agg(F.sum("occurrences").alias("occurrences"))
+    often_enough = F.col("beside") / F.col("occurrences") >= settings.min_word_share
+    proposed = words.join(occurrences, "instance").where(often_enough)
+    return materialize(proposed.select("instance"), "proposed")
+
+
 def _pattern_graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrapping) -> DataFrame:
     """Edges from a pattern to an ``instance``, with their ``share`` of the pattern's occurrences.
 
@@ -178,9 +256,8 @@ def _pattern_graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrappin
         .where(F.col("instances") >= settings.min_support)
     )
     viable = materialize(viable, "patterns")
-    counted = map_batches(
-        texts, _count_phrases, "phrase long, occurrences long", wanted=_phrase_filter(viable)
-    )
+    wanted = _bit_filter(viable, F.col("phrase"))
+    counted = map_batches(texts, _count_phrases, "phrase long, occurrences long", wanted=wanted)
     occurrences = counted.groupBy("phrase").agg(F.sum("occurrences").alias("occurrences"))
     share = F.col("count") / (F.greatest("occurrences", "mentions") + settings.prior)
     graph = skew_join(edges, viable.join(occurrences, "phrase", "left"), _PATTERN)
@@ -205,6 +282,7 @@ def _bootstrap(
             .where(F.col("support") >= settings.min_support)
             .where(F.col("confidence") >= settings.min_pattern_confidence)
         )
+        patterns = materialize(patterns, "confident")
         # Patterns on the same side overlap, so only the best of each side counts as evidence.
         doubt_before, doubt_after = (
             1 - F.max(F.when(F.col("side") == side, F.col("confidence")).otherwise(0))
@@ -223,16 +301,21 @@ def _bootstrap(
         trusted = materialize(trusted.unionByName(promoted), "trusted")
 
 
-def _phrase_filter(patterns: DataFrame) -> Broadcast:
-    """A bit set of fixed size that holds at least the phrases of ``patterns``."""
-    bit = F.pmod("phrase", F.lit(FILTER_BITS))
-    cells = patterns.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
+def _bit_filter(rows: DataFrame, digest: Column) -> Broadcast:
+    """A bit set of fixed size that holds at least the ``digest`` of each of ``rows``."""
+    bit = F.pmod(digest, F.lit(FILTER_BITS))
+    cells = rows.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")))
     )
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     for cell, value in cells.collect():
         bits[cell] = value
-    return patterns.sparkSession.sparkContext.broadcast(bits)
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
+def _holds(bits: np.ndarray | memoryview, digests: np.ndarray | int) -> np.ndarray | bool:
+    bit = digests & (FILTER_BITS - 1)
+    return bits[bit >> 6] >> (bit & 63) & 1 == 1
 
 
 def _count_phrases(batches: Batches, wanted: Broadcast) -> Batches:
@@ -241,12 +324,63 @@ def _count_phrases(batches: Batches, wanted: Broadcast) -> Batches:
         for some in portions(byte_lengths(batch[0]), 4 << 20):
             texts = batch[0][some].drop_null().to_pylist()
             phrases = np.concatenate([_phrases(_words(text)) for text in [b"", *texts]])
-            bit = phrases & (FILTER_BITS - 1)
-            is_wanted = wanted.value[bit >> 6] >> (bit & 63) & 1 == 1
+            is_wanted = _holds(wanted.value, phrases)
             phrases, occurrences = np.unique(phrases[is_wanted], return_counts=True)
             yield pa.record_batch({"phrase": phrases, "occurrences": occurrences})
 
 
+def _count_neighbours(batches: Batches, phrases: Broadcast, wanted: Broadcast) -> Batches:
+    """How often each plain token stands beside each combination of the wanted patterns."""
+    bits = memoryview(wanted.value)
+
+    def neighbours(text: str) -> Iterator[tuple]:
+        # Only ASCII marks end a word, so elsewhere a pattern may be joined to its neighbour.
+        if text.isascii() and not _holds(phrases.value, _phrases(_words(text.encode()))).any():
+            return
+        for instance, start, end in _plain_tokens(text):
+            if patterns := tuple(
+                _pattern(side, words)
+                for side, words in _contexts(text, start, end)
+                if _holds(bits, crc32(b" ".join([side.encode(), *words])))
+            ):
+                yield instance, patterns
+
+    for counts in _tallies(batches, neighbours):
+        instances, patterns = zip(*counts)
+        columns = pa.array(instances), pa.array(patterns, _CONTEXT), pa.array(counts.values())
+        yield pa.record_batch(list(columns), ["instance", "patterns", "beside"])
+
+
+def _count_tokens(batches: Batches, wanted: Broadcast) -> Batches:
+    """How often the wanted plain tokens occur."""
+    bits = memoryview(wanted.value)
+
+    def tokens(text: str) -> Iterator[str]:
+        return (it for it, _, _ in _plain_tokens(text) if _holds(bits, crc32(it.encode())))
+
+    for counts in _tallies(batches, tokens):
+        yield pa.record_batch({"instance": list(counts), "occurrences": list(counts.values())})
+
+
+def _tallies(batches: Batches, find: Callable[[str], Iterator]) -> Iterator[Counter]:
+    for batch in batches:
+        for some in portions(byte_lengths(batch[0]), 4 << 20):
+            texts = batch[0][some].drop_null().to_pylist()
+            if counts := Counter(found for text in texts for found in find(text)):
+                yield counts
+
+
+def _plain_tokens(text: str) -> Iterator[tuple[str, int, int]]:
+    """The tokens that neither a rule nor their form gives away, in lower case, with their spans."""
+    for start, end in candidate_spans(text, _ruled(text)):
+        if not looks_like_identifier(token := text[start:end]):
+            yield token.lower(), start, end
+
+
+def _ruled(text: str) -> list[Span]:
+    return rule_spans(text) if has_telltale(text) else []
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
@@ -257,32 +391,55 @@ def _phrases(words: list[bytes]) -> np.ndarray:
     return np.concatenate([single, single[:-1] * 0x2545F4914F6CDD1D + single[1:]])
 
 
-def _find_mentions(texts: pa.Array) -> pa.Array:
-    found = [
-        pa.array([_mentions(text or "") for text in texts[some].to_pylist()], pa.list_(_MENTION))
-        for some in portions(byte_lengths(texts), 1 << 20)
-    ]
+def _find_mentions(texts: pa.Array, wanted: Broadcast | None, lengths: list[int]) -> pa.Array:
+    bits = None if wanted is None else memoryview(wanted.value)
+    found = []
+    for some in portions(byte_lengths(texts), 1 << 20):
+        mentions = [_mentions(text or "", bits, lengths) for text in texts[some].to_pylist()]
+        found.append(pa.array(mentions, pa.list_(_MENTION)))
     return pa.concat_arrays(found)
 
 
-def _mentions(text: str) -> list[tuple]:
-    """The spans that the rules find, and the candidates, whose kind is null."""
-    if not may_hold_identifiers(text):
+def _mentions(text: str, wanted: memoryview | None, lengths: list[int]) -> list[tuple]:
+    """The spans that the rules find, and the candidates, whose kind is null.
+
+    Candidates look like identifiers or may be ``wanted``. ``lengths`` are those of the wanted
+    strings that are not a single token.
+    """
+    if wanted is None and not has_telltale(text):
         return []
-    spans = rule_spans(text)
-    spans += [(None, start, end) for start, end in candidate_spans(text, spans)]
+
+    def is_wanted(mention: str) -> bool:
+        return wanted is not None and _holds(wanted, crc32(mention.lower().encode()))
+
+    ruled = _ruled(text)
+    spans = dict.fromkeys(ruled, True)
+    for start, end in candidate_spans(text, ruled):
+        if (by_form := looks_like_identifier(token := text[start:end])) or is_wanted(token):
+            spans[None, start, end] = by_form
+    for start, end in stretches(text, ruled, lengths) if lengths else ():
+        if is_wanted(text[start:end]):
+            spans.setdefault((None, start, end), False)
     return [
-        (kind, start, end, text[start:end].lower(), _patterns(text, start, end))
-        for kind, start, end in spans
+        (kind, start, end, text[start:end].lower(), by_form, _patterns(text, start, end))
+        for (kind, start, end), by_form in spans.items()
     ]
 
 
 def _patterns(text: str, start: int, end: int) -> list[tuple[str, str, int]]:
+    return [_pattern(side, words) for side, words in _contexts(text, start, end)]
+
+
+def _pattern(side: str, words: list[bytes]) -> tuple[str, str, int]:
+    return side, b" ".join(words).decode(), int(_phrases(words)[-1])
+
+
+def _contexts(text: str, start: int, end: int) -> list[tuple[str, list[bytes]]]:
     before = _words(text[max(start - CONTEXT_REACH, 0) : start].encode())
     after = _words(text[end : end + CONTEXT_REACH].encode())
     contexts = [("before", before[-count:]) for count in (1, 2) if count <= len(before)]
     contexts += [("after", after[:count]) for count in (1, 2) if count <= len(after)]
-    return [(side, b" ".join(words).decode(), int(_phrases(words)[-1])) for side, words in contexts]
+    return contexts
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

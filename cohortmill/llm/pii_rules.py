@@ -6,7 +6,7 @@ All patterns run in time linear in the text. Positions count code points, ends e
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 Span = tuple[str, int, int]
 
@@ -21,14 +21,21 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _TELLTALE = re.compile(r"[0-9@_]")
 # Digits in groups, such as a local phone number, or one word with joining marks inside.
-_CANDIDATE = re.compile(r"\(?[0-9]{1,9}(?:\)?[ .-][0-9]{1,9}){1,7}(?![\w@])|@?\w+(?:[@./+-]\w+)*")
+TOKEN = re.compile(r"\(?[0-9]{1,9}(?:\)?[ .-][0-9]{1,9}){1,7}(?![\w@])|@?\w+(?:[@./+-]\w+)*")
+_OPENING = re.compile(r"(?<!\w)\S|[^\w\s]")
+_INSIDE_WORD = re.compile(r"(?<=\w)\w")
 
 
-def may_hold_identifiers(text: str) -> bool:
-    """False if neither :func:`rule_spans` nor :func:`candidate_spans` can find anything."""
+def has_telltale(text: str) -> bool:
+    """Whether ``text`` has a digit, ``@`` or ``_``, without which no rule matches."""
     return _TELLTALE.search(text) is not None
 
 
+def looks_like_identifier(token: str) -> bool:
+    """Whether the form of ``token`` alone tells it from an ordinary word or a small number."""
+    return len(token) >= MIN_IDENTIFIER_LENGTH and has_telltale(token)
+
+
 def rule_spans(text: str) -> list[Span]:
     """E-mail addresses, IP addresses, card and phone numbers, by start and then by kind.
 
@@ -46,12 +53,24 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Strings with a digit, ``@`` or ``_`` that lie outside the ascending ``taken`` spans."""
+    """All tokens, of any form and length, that lie outside the ascending ``taken`` spans."""
+    for gap in _gaps(text, taken):
+        yield from map(re.Match.span, TOKEN.finditer(text, *gap))
+
+
+def stretches(text: str, taken: list[Span], lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """All spans of these ``lengths`` that begin outside the ``taken`` spans and split no word."""
+    for gap in _gaps(text, taken):
+        for start in map(re.Match.start, _OPENING.finditer(text, *gap)):
+            for end in (start + length for length in lengths):
+                if end <= len(text) and not _INSIDE_WORD.match(text, end):
+                    yield start, end
+
+
+def _gaps(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
     position = 0
     for _, start, end in [*taken, ("", len(text), len(text))]:
-        for match in _CANDIDATE.finditer(text, position, max(position, start)):
-            if len(match[0]) >= MIN_IDENTIFIER_LENGTH and may_hold_identifiers(match[0]):
-                yield match.span()
+        yield position, max(position, start)
         position = max(position, end)
 
 

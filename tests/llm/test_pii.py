@@ -115,6 +115,33 @@ def test_known_identifiers_are_seeds(spark):
     assert_same_rows(found.spans(), [(1, [("identifier", 6, 15)])])
 
 
+def test_known_identifiers_may_have_any_form(spark):
+    # The names are made up for the test.
+    names = ["John.Smith", "bo", "x7", "Ann O'Neil", "#zoë", "", None]
+    known = frame(spark, [(name,) for name in names], "instance string")
+    texts = ["ask john.smith or BO about both", "x7, x77", "ann o'neil, not ann o'neill; #Zoë"]
+    redacted = find_personal_data(frame(spark, enumerate(texts)), known=known).redacted()
+    assert dict(redacted.select("doc_id", "text").collect()) == {
+        0: "ask [IDENTIFIER] or [IDENTIFIER] about both",
+        1: "[IDENTIFIER], x77",
+        2: "[IDENTIFIER], not ann o'neill; [IDENTIFIER]",
+    }
+
+
+def test_patterns_discover_tokens_of_any_form_but_no_ordinary_words(spark):
+    # The addresses and names are made up for the test.
+    names = ["john.smith", "bo", "x7"]
+    texts = ["so John.Smith wrote", "nickname quux", "reach me at the desk"]
+    texts += [f"reach me at user{n}@example.org" for n in range(30)]
+    texts += [f"reach me at {name}" for name in names]
+    texts += [f"nickname {name}" for name in names] * 2 + ["over the hill"] * 20
+    found = find_personal_data(frame(spark, enumerate(texts)))
+    turns = dict(found.discovered.select("instance", "turn").collect())
+    assert turns == dict.fromkeys(names, 1) | {"quux": 2}
+    redacted = dict(found.redacted().where("doc_id < 3").select("doc_id", "text").collect())
+    assert redacted == {0: "so [IDENTIFIER] wrote", 1: "nickname [IDENTIFIER]", 2: texts[2]}
+
+
 def test_report_on_the_sample_corpus(spark, sample_data):
     folder = sample_data / "sf0.01"
     expected = []
