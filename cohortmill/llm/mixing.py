@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import ceil_div, floor_div, or_zero
-from cohortmill.llm.rows import pick_rows, row_key
+from cohortmill.llm.rows import arrange_rows, row_key
 from cohortmill.operators.aggregates import count_up, overall
 from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
@@ -68,8 +68,13 @@ class Mix:
     _id_column: str
 
     def usage(self) -> DataFrame:
-        """Per input row: its id, ``size``, ``source_size``, the source's ``target``, ``taken``."""
-        taken = self.schedule.groupBy("row").agg(F.sum("words").alias("taken"))
+        """Per input row: its id, ``size``, ``source_size``, the source's ``target``, ``taken``.
+
+        Its ``source`` follows, and the ``first_slot`` that takes from it, or null if none does.
+        """
+        taken = self.schedule.groupBy("row").agg(
+            F.sum("words").alias("taken"), F.min("slot").alias("first_slot")
+        )
         return self._sizes.join(taken, "row", "left").select(
             F.col("key.id").alias(self._id_column),
             "size",
@@ -77,18 +82,21 @@ class Mix:
             "target",
             or_zero("taken").alias("taken"),
             "source",
+            "first_slot",
         )
 
     def documents(self) -> DataFrame:
-        """The input rows with all their columns, each as often as the mix takes it.
+        """The input rows with all their columns, as often and in the order that the mix takes them.
 
-        No text is cut: the one document at which a source's target is reached counts if at least
-        half of it is scheduled.
+        No text is cut: each copy stands where its first word is scheduled, and the one document at
+        which a source's target is reached counts if at least half of it is scheduled. Once written,
+        each file is a stretch of the mix, and the files' names give their order.
         """
-        used = F.sum("words").alias("used")
-        passes = self.schedule.groupBy("key", "row", "epoch", "size").agg(used)
-        copies = F.count_if(2 * F.col("used") >= F.col("size")).alias("copies")
-        return pick_rows(self._docs, self._key, passes.groupBy("key").agg(copies))
+        passes = self.schedule.groupBy("key", "row", "epoch", "size").agg(
+            F.sum("words").alias("used"), F.min(F.struct("slot", "offset")).alias("position")
+        )
+        taken = passes.where(2 * F.col("used") >= F.col("size"))
+        return arrange_rows(self._docs, self._key, taken.select("key", "position"))
 
 
 def mix_sources(

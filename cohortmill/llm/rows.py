@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.aggregates import NUMBERS_PER_CHUNK, count_up, top_k
+from cohortmill.operators.joins import salted_join
 from cohortmill.storage import materialize
 
 
@@ -27,8 +28,23 @@ def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     If a row is wanted very often, the copying is spread over tasks at the price of a shuffle.
     """
     wanted = materialize(wanted.where(F.col("copies") > 0), "wanted")
-    picked = top_k(packed(docs, key), "key", [F.col("key.digest")], 1).join(wanted, "key")
+    picked = _one_per_key(docs, key).join(wanted, "key")
     if not wanted.where(F.col("copies") > NUMBERS_PER_CHUNK).isEmpty():
         return count_up(picked, "copy", "copies").select("doc.*")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return picked.select("doc", repeated).select("doc.*")
+
+
+def arrange_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted``, one row of ``docs`` with its ``key``, in order of ``position``.
+
+    If a row is wanted very often, the copying is spread over tasks at the price of a shuffle.
+    """
+    wanted, rows = materialize(wanted, "wanted"), _one_per_key(docs, key)
+    floods = wanted.groupBy("key").count().where(F.col("count") > NUMBERS_PER_CHUNK)
+    picked = wanted.join(rows, "key") if floods.isEmpty() else salted_join(wanted, rows, "key")
+    return picked.select("position", "doc").orderBy("position").select("doc.*")
+
+
+def _one_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    return top_k(packed(docs, key), "key", [F.col("key.digest")], 1)

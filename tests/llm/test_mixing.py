@@ -66,6 +66,20 @@ def test_whole_documents_are_repeated_as_scheduled(mix, rows, usage):
     assert not any(word in physical_plan(mixed) for word in ("Python", "InArrow", "NestedLoop"))
 
 
+def test_documents_come_in_the_order_of_the_schedule(mix):
+    used = Counter()
+    for piece in sorted(mix.schedule.collect(), key=lambda it: (it.slot, it.offset)):
+        used[piece.key.id, piece.row, piece.epoch, piece.size] += piece.words
+    expected = [id_ for (id_, _, _, size), words in used.items() if 2 * words >= size]
+    assert [row.doc_id for row in mix.documents().collect()] == expected
+
+
+def test_usage_names_the_first_slot(mix, usage):
+    starts = mix.schedule.where("epoch = 0 AND first_word = 0").select("key.id", "slot")
+    assert_same_rows(starts, [(row.doc_id, row.first_slot) for row in usage if row.taken])
+    assert all(row.first_slot is None for row in usage if not row.taken)
+
+
 def test_reruns_agree_however_the_rows_are_laid_out(spark, rows, usage):
     again = mix_sources(frame(spark, rows[::-1], SCHEMA), repeating_weights([5, 2, 1]), **SETTINGS)
     assert_same_rows(again.usage(), usage)
