@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +30,25 @@ def tally(by: Keys, *facts: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def per_key(
+    rows: DataFrame,
+    by: Keys,
+    aggregate: Callable[[DataFrame], DataFrame],
+    hot: Column | None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Apply ``aggregate``, whose groups all lie within one key, after a single shuffle by that key.
+
+    Map-side sums gain nothing where a key has few rows. ``hot`` rows do get them, so that no task
+    receives a large share of the input. With None, any key is taken to be hot.
+    """
+    if hot is None:
+        return aggregate(rows)
+    keys, rest = key_list(by), rows.where(~hot)
+    dealt = rest.repartition(tasks, *keys) if tasks else rest.repartition(*keys)
+    return stack(aggregate(dealt), aggregate(rows.where(hot)))
+
+
 def with_group_totals(rows: DataFrame, by: Keys, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group as a window would."""
     keys = key_list(by)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import or_zero, ratio
-from cohortmill.operators.aggregates import overall, stack, tally
-from cohortmill.operators.joins import blocked_join, skew_join
+from cohortmill.operators.aggregates import overall, per_key, stack, tally
+from cohortmill.operators.joins import blocked_join, has_hot_key, skew_join
 from cohortmill.operators.sets import set_fingerprint
 from cohortmill.operators.suggestions import SharedItems
 from cohortmill.storage import materialize
@@ -16,6 +18,30 @@ from cohortmill.storage import materialize
 SEED_DEGREE_PEAK = 5
 # A community joins a larger one that gets this much more of its edges than chance would give.
 MERGE_EXCESS = 0.1
+# Votes are amended, not counted afresh, when at most one in this many members have moved.
+AMEND_ONE_IN = 5
+# Amending gives the same labels in more but smaller steps, which pays only on a large network.
+MIN_EDGES_TO_AMEND = 200_000
+# So many amendments are read side by side before they are stored as one table.
+MAX_AMENDMENTS = 16
+# Up to so many rows around a change are sent to every task, so the large tables are not shuffled.
+MAX_BROADCAST_ROWS = 500_000
+# Weights are added as decimals, so that the order of addition cannot decide a vote.
+WEIGHT = "decimal(18,6)"
+
+
+@dataclass(frozen=True)
+class _ItemVotes:
+    """What the members' labels mean for the items.
+
+    The rows of all ``counts`` add up to an item's ``degree`` in a community. ``links`` has each
+    community's ``degree`` on the items that a ``target`` has won.
+    """
+
+    counts: list[DataFrame]
+    winners: DataFrame
+    links: DataFrame
+    merges: DataFrame
 
 
 def bipartite_communities(
@@ -29,33 +55,126 @@ def bipartite_communities(
     agree, so items that everybody has cannot pull unrelated communities together.
 
     The turns go on until they lead to labels that they have led to before. As a rule these are the
-    previous turn's, so that no further turn would change any.
+    previous turn's, so that no further turn would change any. Larger networks take more turns, but
+    the late ones move few members. Those turns recount only the items of members that moved, and a
+    member votes again only once its items have shifted by as much as its community's lead.
 
     ``shared`` states further edges, none of them in ``edges``, once per pool. The result is that
     of writing them out for every member.
     """
-    items, seen = _seeds(edges, member, item, shared), set()
+    hot_member, hot_item = has_hot_key(edges, member), has_hot_key(edges, item)
+    is_large = edges.count() >= MIN_EDGES_TO_AMEND
+
+    def vote(own: DataFrame, pooled: SharedItems | None, items: DataFrame) -> DataFrame:
+        return _member_labels(own, items, member, item, pooled, hot_member, with_lead=True)
+
+    members = vote(edges, shared, _seeds(edges, member, item, shared))
+    votes, shifts = _item_votes(edges, members, member, item, shared, hot_item), None
+    fingerprint, has_moved = set_fingerprint(member, "community"), F.expr("community != was")
+    seen = {members.agg(fingerprint).first()[0]}
     while True:
-        members = _member_labels(edges, items, member, item, shared)
-        labelling = members.agg(set_fingerprint(member, "community")).first()[0]
-        votes = _item_votes(edges, members, member, item, shared)
+        items = _with_splinters_merged(votes, item)
+        if shifts:
+            members = _with_leads_reduced(members, shifts, edges, member, item, shared)
+            near, pooled = _edges_of(members.where("in_doubt"), edges, member, shared)
+            labels = _broadcast_if_few(vote(near, pooled, items))
+        else:
+            labels = vote(edges, shared, items)
+        members = _relabelled(members, labels, member)
+        summary = members.agg(fingerprint, F.count_if(has_moved), F.count("*"))
+        labelling, moved, size = summary.first()
+        if is_large and 0 < moved * AMEND_ONE_IN <= size:
+            moves = members.where(has_moved).select(member, _transfer("community", 1, 1))
+            ballots = _ballots(edges, _broadcast_if_few(moves), member, item, shared)
+            votes, shifts = _amended(votes, ballots, item)
+        elif moved:
+            votes, shifts = _item_votes(edges, members, member, item, shared, hot_item), None
         if labelling in seen:
-            inner_edges = F.col("votes").cast("bigint").alias("inner_edges")
-            return members, _winners(votes, item).select(item, "community", inner_edges)
+            items = votes.winners.select(item, "community", F.col("votes").alias("inner_edges"))
+            return members.select(member, "community", "degree"), items
         seen.add(labelling)
-        items = _with_splinters_merged(votes, item)
 
 
 def _member_labels(
-    edges: DataFrame, items: DataFrame, member: str, item: str, shared: SharedItems | None
+    edges: DataFrame,
+    items: DataFrame,
+    member: str,
+    item: str,
+    shared: SharedItems | None = None,
+    hot: Column | None = None,
+    *,
+    with_lead: bool = False,
 ) -> DataFrame:
+    """Each member's ``community`` and ``degree``. It wins by at least the ``lead``."""
+    items = items.withColumn("weight", F.col("weight").cast(WEIGHT))
     if shared:
         items = materialize(items, "items")
-    votes = _votes(skew_join(edges, items, item), member)
-    if shared:
         by_pool = materialize(_votes(skew_join(shared.items, items, item), "_pool"), "votes")
-        votes = _with_pool_votes(votes, by_pool, shared.members, member)
-    return materialize(_winners(votes, member).drop("votes"), "members")
+        own = _votes(skew_join(edges, items, item), member)
+        # These votes leave out a pool's runner-up, so they prove no lead.
+        votes = _with_pool_votes(own, by_pool, shared.members, member)
+        winners = _winners(votes, member, _lead(F.lit(0)))
+    else:
+        lead = _lead(2 * F.max("votes") - F.sum("votes"))
+        ballots = skew_join(edges, items, item)
+        winners = per_key(
+            ballots, member, lambda rows: _winners(_votes(rows, member), member, lead), hot
+        )
+    labels = materialize(winners.drop("votes"), "labels")
+    return labels if with_lead else labels.drop("lead")
+
+
+def _lead(margin: Column) -> Column:
+    return F.greatest(margin.try_cast(WEIGHT), F.lit(0).cast(WEIGHT)).alias("lead")
+
+
+def _with_leads_reduced(
+    members: DataFrame,
+    shifts: DataFrame,
+    edges: DataFrame,
+    member: str,
+    item: str,
+    shared: SharedItems | None,
+) -> DataFrame:
+    """Take its items' ``shifts`` off each member's lead; with none left it is ``in_doubt``."""
+    losses = [skew_join(edges, shifts, item).select(member, "shift")]
+    if shared:
+        by_pool = tally("_pool", skew_join(shared.items, shifts, item).select("_pool", "shift"))
+        losses.append(skew_join(shared.members, by_pool, "_pool").select(member, "shift"))
+    lost = _broadcast_if_few(materialize(tally(member, *losses), "losses"))
+    left = F.col("lead") - F.col("shift")
+    return skew_join(members, lost, member, "left").select(
+        member, "community", "degree", _lead(left), (left <= 0).alias("in_doubt")
+    )
+
+
+def _edges_of(
+    voters: DataFrame, edges: DataFrame, member: str, shared: SharedItems | None
+) -> tuple[DataFrame, SharedItems | None]:
+    """All own and shared edges of some members."""
+    voters = _broadcast_if_few(materialize(voters.select(member), "voters"))
+    if shared:
+        shared = SharedItems(skew_join(shared.members, voters, member, "left_semi"), shared.items)
+    own = materialize(skew_join(edges, voters, member, "left_semi"), "edges")
+    return _broadcast_if_few(own), shared
+
+
+def _relabelled(members: DataFrame, labels: DataFrame, member: str) -> DataFrame:
+    """All members, with new ``labels`` where there are any and the community each ``was`` in."""
+    before = members.select(member, "community", "degree", "lead")
+    before = before.withColumnsRenamed({"community": "was", "lead": "old_lead"})
+    after = skew_join(before, labels.drop("degree"), member, "left").select(
+        member,
+        F.coalesce("community", "was").alias("community"),
+        "degree",
+        F.coalesce("lead", "old_lead").alias("lead"),
+        "was",
+    )
+    return materialize(after, "members")
+
+
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def _with_pool_votes(
@@ -73,16 +192,94 @@ def _with_pool_votes(
 
 
 def _item_votes(
-    edges: DataFrame, members: DataFrame, member: str, item: str, shared: SharedItems | None
+    edges: DataFrame,
+    members: DataFrame,
+    member: str,
+    item: str,
+    shared: SharedItems | None = None,
+    hot: Column | None = None,
+) -> _ItemVotes:
+    ballots = _ballots(edges, members.withColumn("degree", F.lit(1)), member, item, shared)
+    # Hot items are known for ``edges`` only, so with pools any item may be one.
+    hot = None if shared else hot
+    counts = per_key(ballots, item, lambda it: tally([item, "community"], it), hot)
+    counts = materialize(counts, "votes")
+    winners = materialize(_winners(counts.withColumn("votes", F.col("degree")), item), "winners")
+    targets = skew_join(counts, winners.select(item, F.col("community").alias("target")), item)
+    links = _links(targets.drop(item))
+    return _ItemVotes([counts], winners, links, _merges(links))
+
+
+def _ballots(
+    edges: DataFrame, voters: DataFrame, member: str, item: str, shared: SharedItems | None
 ) -> DataFrame:
-    own = skew_join(edges, members, member)
-    ballots = [own.select(item, "community", F.lit(1).alias("degree"))]
-    if shared:
-        placed = skew_join(shared.members, members, member)
-        voters = placed.groupBy("_pool", "community").agg(F.count("*").alias("degree"))
-        ballots.append(blocked_join(voters, shared.items, "_pool").drop("_pool"))
-    votes = tally([item, "community"], *ballots)
-    return materialize(votes.withColumn("votes", F.col("degree").cast("decimal(28,6)")), "votes")
+    """Each voter's ``degree``, credited to its ``community`` on each of its items."""
+    ballots = skew_join(edges, voters, member).select(item, "community", "degree")
+    if not shared:
+        return ballots
+    placed = skew_join(shared.members, voters, member).select("_pool", "community", "degree")
+    by_pool = tally(["_pool", "community"], placed)
+    return stack(ballots, blocked_join(by_pool, shared.items, "_pool").drop("_pool"))
+
+
+def _amended(votes: _ItemVotes, ballots: DataFrame, item: str) -> tuple[_ItemVotes, DataFrame]:
+    """``votes`` with ``ballots`` added, and the items' shifts that follow from it."""
+    pair = [item, "community"]
+    amendment = materialize(tally(pair, ballots), "votes")
+    touched = _broadcast_if_few(materialize(amendment.select(item).distinct(), "touched"))
+    earlier = skew_join(stack(*votes.counts), touched, item, "left_semi")
+    recount = materialize(tally(pair, earlier.withColumn("before", F.col("degree")), amendment))
+    results = recount.groupBy(item).agg(
+        _leader("degree").alias("community"),
+        F.max("degree").alias("votes"),
+        F.sum("degree").alias("degree"),
+        _leader("before").alias("was"),
+        F.max("before").alias("before"),
+    )
+    results = materialize(results, "results")
+    others = skew_join(votes.winners, touched, item, "left_anti")
+    winners = materialize(stack(others, results.drop("was", "before")), "winners")
+
+    targets = results.select(item, F.col("community").alias("target"), "was")
+    relinked = skew_join(recount, targets, item).where("target != was OR degree != before")
+    links = _links(
+        votes.links,
+        relinked.select("community", _transfer("target", F.col("before"), F.col("degree"))),
+    )
+    merges = _merges(links)
+
+    either = stack(merges, votes.merges).groupBy("community", "target").count()
+    remerged = either.where(F.col("count") == 1).select("community").distinct()
+    changed = stack(
+        results.where("community != was OR votes != before").select(item),
+        skew_join(winners, remerged, "community", "left_semi").select(item),
+    )
+    changed = _broadcast_if_few(materialize(changed, "changed"))
+    counts = [*votes.counts, amendment]
+    if len(counts) > MAX_AMENDMENTS:
+        counts = [materialize(stack(*counts), "votes")]
+    amended = _ItemVotes(counts, winners, links, merges)
+    return amended, _shifts(votes, amended, changed, item)
+
+
+def _shifts(before: _ItemVotes, after: _ItemVotes, changed: DataFrame, item: str) -> DataFrame:
+    """The most by which each ``changed`` item can ``shift`` the gap between two communities."""
+    ballot = F.struct("community", F.col("weight").cast(WEIGHT).alias("weight"))
+
+    def ballots(votes: _ItemVotes, name: str) -> DataFrame:
+        items = skew_join(_with_splinters_merged(votes, item), changed, item, "left_semi")
+        return items.select(item, ballot.alias(name))
+
+    both = ballots(before, "old").join(ballots(after, "new"), item).where("old != new")
+    old, new = F.col("old.weight"), F.col("new.weight")
+    shift = F.when(F.expr("old.community = new.community"), F.abs(new - old)).otherwise(old + new)
+    return _broadcast_if_few(materialize(both.select(item, shift.alias("shift")), "shifts"))
+
+
+def _transfer(label: str, lost: Column | int, gained: Column | int) -> Column:
+    """Two rows of a ``degree``: what the label that ``was`` has lost and what ``label`` gained."""
+    loss = F.struct(F.col("was").alias(label), (-F.lit(lost)).alias("degree"))
+    return F.inline(F.array(loss, F.struct(label, F.lit(gained).alias("degree"))))
 
 
 def _seeds(edges: DataFrame, member: str, item: str, shared: SharedItems | None) -> DataFrame:
@@ -101,48 +298,57 @@ def _seeds(edges: DataFrame, member: str, item: str, shared: SharedItems | None)
 
 
 def _votes(ballots: DataFrame, node: str) -> DataFrame:
-    """Weights are added as decimals, so that the order of addition cannot decide a vote."""
     return ballots.groupBy(node, "community").agg(
-        F.sum(F.col("weight").cast("decimal(18,6)")).alias("votes"), F.count("*").alias("degree")
+        F.sum("weight").alias("votes"), F.count("*").alias("degree")
     )
 
 
-def _winners(votes: DataFrame, node: str) -> DataFrame:
+def _leader(votes: str) -> Column:
+    return F.max_by("community", F.struct(votes, F.xxhash64("community")))
+
+
+def _winners(votes: DataFrame, node: str, *more: Column) -> DataFrame:
     return votes.groupBy(node).agg(
-        F.max_by("community", F.struct("votes", F.xxhash64("community"))).alias("community"),
+        _leader("votes").alias("community"),
         F.max("votes").alias("votes"),
         F.sum("degree").alias("degree"),
+        *more,
     )
 
 
-def _with_splinters_merged(votes: DataFrame, item: str) -> DataFrame:
-    """The items' labels and weights, after small communities have joined those they lean on.
+def _links(*facts: DataFrame) -> DataFrame:
+    return materialize(tally(["community", "target"], *facts).where("degree > 0"), "links")
 
-    Label propagation alone leaves such splinters, because their few nodes confirm each other.
-    """
-    items = _winners(votes, item).select(
-        item, "community", ratio("votes", F.col("degree") + 1).alias("weight")
-    )
-    links = materialize(
-        skew_join(votes, items.select(item, F.col("community").alias("target")), item)
-        .groupBy("community", "target")
-        .agg(F.sum("degree").alias("edges")),
-        "links",
-    )
+
+def _merges(links: DataFrame) -> DataFrame:
+    """The small communities that lean on a larger one, their ``target``."""
     sizes = tally(
         "community",
-        links.select("community", F.col("edges").alias("sent")),
-        links.select(F.col("target").alias("community"), F.col("edges").alias("received")),
+        links.select("community", F.col("degree").alias("sent")),
+        links.select(F.col("target").alias("community"), F.col("degree").alias("received")),
     )
-    by_chance = ratio("target_received", overall(links, F.sum("edges")))
-    sized = skew_join(links, sizes, "community")
+    sizes = materialize(sizes, "sizes")
+    share = ratio("degree", "sent")
+    by_chance = ratio("target_received", overall(sizes, F.sum("sent")))
+    sized = skew_join(links, sizes, "community").where(share > MERGE_EXCESS)
     merges = (
         skew_join(sized, sizes.toDF("target", "target_sent", "target_received"), "target")
-        .withColumn("excess", ratio("edges", "sent") - by_chance)
+        .withColumn("excess", share - by_chance)
         .where(F.col("excess") > MERGE_EXCESS)
         .where(F.array("sent", "community") < F.array("target_sent", "target"))
         .groupBy("community")
         .agg(F.max_by("target", F.struct("excess", "target")).alias("target"))
     )
-    merged = skew_join(items, merges, "community", "left")
-    return merged.select(item, F.coalesce("target", "community").alias("community"), "weight")
+    return _broadcast_if_few(materialize(merges, "merges"))
+
+
+def _with_splinters_merged(votes: _ItemVotes, item: str) -> DataFrame:
+    """The items' labels and weights, after small communities have joined those they lean on.
+
+    Label propagation alone leaves such splinters, because their few nodes confirm each other.
+    """
+    return skew_join(votes.winners, votes.merges, "community", "left").select(
+        item,
+        F.coalesce("target", "community").alias("community"),
+        ratio("votes", F.col("degree") + 1).alias("weight"),
+    )

@@ -102,6 +102,12 @@ def blocked_join(
     return skew_join(copied, salted.hint("shuffle_hash"), [*keys, "_block"]).drop("_block")
 
 
+def has_hot_key(rows: DataFrame, on: Keys) -> Column:
+    """Whether a row has one of the few keys that stand on a large share of ``rows``."""
+    digest = F.hash(*key_list(on))
+    return digest.isin(_frequent_values(rows, digest))
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list:
     leaders = F.call_function("approx_top_k", value, F.lit(HOT_ONE_IN), F.lit(20 * HOT_ONE_IN))
     estimates, total = rows.agg(leaders, F.count("*")).first()
