@@ -94,7 +94,7 @@ def keyword_recommendations(spark: SparkSession, source: Source, min_phrases: in
     if crowded := crowded_sets("product_id", owners, lists):
         return _pooled_recommendations(Pools.of(owners, "client_id", crowded), lists, min_phrases)
     dated = materialize(_first_added(skew_join(lists, owners, "product_id"), "client_id"), "dated")
-    hidden = _newest(dated, F.count("*") >= min_phrases)
+    hidden = materialize(_newest(dated, F.count("*") >= min_phrases), "hidden")
     visible = dated.drop("added_at").join(hidden, ["client_id", "phrase_id"], "left_anti")
     return recommend_phrases(materialize(visible, "visible"), hidden.toDF("client_id", "held_out"))
 

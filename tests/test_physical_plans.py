@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.models.keywords import keyword_recommendations
 from cohortmill.operators.aggregates import top_k
 from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans.adoption_snapshot import user_property_snapshot
 from cohortmill.plans.token_snapshot import token_snapshots
 from cohortmill.sources.tables import read_table
+from tests.support.tables import write_tables
 
 ROWS = 60_000
 
@@ -86,3 +88,9 @@ def test_all_adoption_rates_read_one_stored_cohort(scaled_spark, handmade, plan_
     plan = plan_of(user_property_snapshot(scaled_spark, handmade), "formatted")
     assert "monthly_sales" not in plan and "plan_subscription" not in plan
     assert len(set(re.findall(r"sellers-[0-9a-f]{32}", plan))) == 1
+
+
+def test_recommendations_find_the_newest_phrases_once(spark, tmp_path, plan_of):
+    keywords = [(1, phrase) for phrase in range(5)]
+    source = write_tables(tmp_path, tracked_product=[(1, 1)], tracked_keyword=keywords)
+    assert "added_at" not in plan_of(keyword_recommendations(spark, source), "formatted")
