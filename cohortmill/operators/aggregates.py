@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import Keys, key_list, skew_join
+from cohortmill.operators.joins import Keys, has_hot_key, key_list, skew_join
+from cohortmill.storage import materialize
 
 NUMBERS_PER_CHUNK = 4_096
+ROWS_PER_TASK = 500_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -49,6 +52,22 @@ def per_key(
     return stack(aggregate(dealt), aggregate(rows.where(hot)))
 
 
+def spread_tally(by: Keys, *facts: DataFrame) -> DataFrame:
+    """A :func:`tally` for keys that are nearly as many as the rows, in bounded memory per task.
+
+    A task holds sums for every key that it meets. Spark sizes tasks by compressed bytes, and small
+    counters compress so well that a task gets millions of keys. Here tasks are sized by rows.
+    """
+    rows = materialize(stack(*facts), "facts")
+    return per_key(rows, by, lambda it: tally(by, it), has_hot_key(rows, by), _task_count(rows))
+
+
+def _task_count(rows: DataFrame) -> int:
+    """Enough tasks for all cores, and for none to get more than ``ROWS_PER_TASK`` on average."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def with_group_totals(rows: DataFrame, by: Keys, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group as a window would."""
     keys = key_list(by)

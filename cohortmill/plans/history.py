@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.business import cogs, is_costed, is_delete, token_state
 from cohortmill.functions.dates import report_date
 from cohortmill.functions.numbers import one_if, ratio
-from cohortmill.operators.aggregates import stack, tally
+from cohortmill.operators.aggregates import spread_tally, stack, tally
 from cohortmill.operators.calendars import daily_levels, each_day, presence_step, so_far
 from cohortmill.operators.changes import daily_steps, latest_changes
 from cohortmill.operators.joins import blocked_join, salted_join, skew_join
@@ -187,10 +187,14 @@ def cogs_adoption_bridge(spark: SparkSession, source: Source) -> DataFrame:
     def counters(side: str, suffix: str) -> DataFrame:
         holdings = tables[f"auth_token{suffix}"].select("client_id", "token_id").distinct()
         held = skew_join(holdings, sellers, "client_id", "left_semi")
-        held = held.select("token_id", F.lit(True).alias("held")).distinct()
+        held = materialize(held.select("token_id", F.lit(True).alias("held")).distinct(), "held")
+        listings = tables[f"listing{suffix}"].select(
+            "listing_id", "token_id", "is_active", is_costed().alias("is_costed")
+        )
         active = F.col("held") & F.col("is_active")
-        levels = dict(rows=F.lit(True), held="held", active=active, costed=active & is_costed())
-        return salted_join(tables[f"listing{suffix}"], held, "token_id", "left").select(
+        costed = active & F.col("is_costed")
+        levels = dict(rows=F.lit(True), held="held", active=active, costed=costed)
+        return salted_join(listings, held, "token_id", "left").select(
             "listing_id", *[one_if(it).alias(f"{name}_{side}") for name, it in levels.items()]
         )
 
@@ -205,7 +209,7 @@ def cogs_adoption_bridge(spark: SparkSession, source: Source) -> DataFrame:
         .when(one_sided("costed"), "costs")
         .otherwise("steady")
     )
-    ids = tally("listing_id", counters("before", ""), counters("after", "_later"))
+    ids = spread_tally("listing_id", counters("before", ""), counters("after", "_later"))
     counts = ["active_before", "costed_before", "active_after", "costed_after"]
     causes = tally("cause", ids.select(cause.alias("cause"), *counts))
     # This window sees at most the six causes.

@@ -10,6 +10,7 @@ from cohortmill.operators.aggregates import top_k
 from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans.adoption_snapshot import user_property_snapshot
+from cohortmill.plans.history import cogs_adoption_bridge
 from cohortmill.plans.token_snapshot import token_snapshots
 from cohortmill.sources.tables import read_table
 from tests.support.tables import write_tables
@@ -94,3 +95,25 @@ def test_recommendations_find_the_newest_phrases_once(spark, tmp_path, plan_of):
     keywords = [(1, phrase) for phrase in range(5)]
     source = write_tables(tmp_path, tracked_product=[(1, 1)], tracked_keyword=keywords)
     assert "added_at" not in plan_of(keyword_recommendations(spark, source), "formatted")
+
+
+def test_the_bridge_sizes_its_tasks_by_listing_rows(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("cohortmill.operators.aggregates.ROWS_PER_TASK", 10, raising=False)
+    tasks = 6 * spark.sparkContext.defaultParallelism
+    # A fifth of the rows have the null id, which is one listing.
+    ids = [*range(4 * tasks), *[None] * tasks]
+    source = write_tables(
+        tmp_path,
+        monthly_sales=[(1, "2024-02-01", 10)],
+        plan_subscription=[(1, "Gold")],
+        auth_token=[(1, 1)],
+        auth_token_later=[(1, 1)],
+        listing=[(it, 1, "A", 0, 0, True) for it in ids],
+        listing_later=[(it, 1, "A", int(it is None), 0, True) for it in ids],
+    )
+    bridge = cogs_adoption_bridge(spark, source)
+    assert re.search(rf"\(listing_id#\d+L, {tasks}\), REPARTITION_BY_NUM", plan_of(bridge))
+    assert sorted(bridge.collect()) == [
+        ("costs", tasks, 0, tasks, tasks, 0.2),
+        ("steady", 4 * tasks, 0, 4 * tasks, 0, 0.0),
+    ]
