phrase_popularity: shuffle a number in place of the phrase text

Symptom: Ranking the phrases of 0.02 GB of input wrote 283 MB of shuffle and read 292 MB.
Evidence: Five shuffles of about a million rows each carried the phrase text as their key (157 MB), and the join that hands counts to identical texts ran twice over all texts (29 MB).
Fix: Number the texts once, count products and clients by that number, and put the text back in one join. Only texts that have a twin are joined again. No broadcast is added.
Effect: at 1 GB of input CPU 466 -> 381 s, shuffle 3.01 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 1397 -> 1130 s, shuffle 18.28 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 822 -> 805 MB; with hot keys, at 1 GB of input CPU 497 -> 398 s, shuffle 2.70 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.69 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 271 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.business import clean_phrase
 from cohortmill.functions.numbers import ratio
-from cohortmill.operators.aggregates import overall, tally
+from cohortmill.operators.aggregates import overall, stack, tally
 from cohortmill.operators.graphs import bipartite_pagerank
 from cohortmill.operators.joins import blocked_join, salted_join, skew_join
 from cohortmill.operators.pooled import Pools, crowded_sets, owned_items
@@ -28,16 +28,23 @@ def phrase_popularity(spark: SparkSession, source: Source) -> DataFrame:
     usable = F.col("phrase_id").isNotNull() & (F.col("phrase") != "")
     texts = materialize(cleaned.where(usable).distinct(), "texts")
     # Texts with the same ids have the same uses, so only one of them is joined to the keywords.
-    twins = materialize(identical_sets(texts, "phrase", "phrase_id"), "twins")
-    originals = skew_join(texts, twins.where(F.col("phrase") == F.col("original")), "phrase")
-    reach = materialize(_products_and_clients(tables, originals), "reach")
-    phrases = skew_join(twins, reach, "original").select(
+    twins = identical_sets(texts, "phrase", "phrase_id")
+    # Keyword rows carry a number in place of the text. It is stored, so all steps see the same one.
+    twins = materialize(twins.withColumn("text_no", F.monotonically_increasing_id()), "twins")
+    is_original = F.col("phrase") == F.col("original")
+    originals = twins.where(is_original).drop("original")
+    counts = _products_and_clients(tables, skew_join(texts, originals, "phrase"))
+    reach = materialize(skew_join(originals, counts, "text_no").drop("text_no"), "reach")
+    copied = reach.where(F.col("copies") > 1).withColumnRenamed("phrase", "original")
+    others = twins.where(~is_original).select("phrase", "original")
+    phrases = stack(reach, skew_join(others, copied, "original")).select(
         "phrase", F.col("size").alias("phrase_ids"), "products", "clients"
     )
     # Only the distinct client counts are ranked and broadcast. They add up to at most the n pairs
     # of client and phrase, so there are no more than sqrt(2n) + 1 of them.
     ahead = F.sum("count").over(Window.orderBy(F.desc("clients"))) - F.col("count")
-    places = phrases.groupBy("clients").count().select("clients", (ahead + 1).alias("place"))
+    ties = reach.groupBy("clients").agg(F.sum("copies").alias("count"))
+    places = ties.select("clients", (ahead + 1).alias("place"))
     return phrases.join(F.broadcast(places), "clients").select(*phrases.columns, "place")
 
 
@@ -103,15 +110,15 @@ def _shared_phrases(
 
 
 def _products_and_clients(tables: Tables, texts: DataFrame) -> DataFrame:
-    """The distinct known products and clients that track any id of each ``original`` text."""
+    """The distinct known products and clients that track any id of each ``text_no``."""
     owners = cohorts.product_owners(tables)
     uses = salted_join(cohorts.linked_keywords(tables["tracked_keyword"]), texts, "phrase_id")
-    uses = uses.select("product_id", "original").distinct()
+    uses = uses.select("product_id", "text_no").distinct()
     known = owners.select("product_id").distinct()
     tracked = materialize(skew_join(uses, known, "product_id", "left_semi"), "tracked")
     trackers = cohorts.known_clients(owners).withColumn("uses", F.lit(1))
     return tally(
-        "original",
-        tracked.select("original", F.lit(1).alias("products")),
+        "text_no",
+        tracked.select("text_no", F.lit(1).alias("products")),
         owned_items(tracked, trackers).item_counts("clients"),
     )

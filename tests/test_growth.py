@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.models.keywords import keyword_recommendations
 from cohortmill.operators.pooled import CROWD, owned_items
+from cohortmill.plans.keywords import phrase_popularity
 from cohortmill.reports import all_reports
 from cohortmill.schemas import SCHEMAS
 from cohortmill.streaming.snapshots import stream_token_snapshot
@@ -86,6 +87,25 @@ def test_clients_of_a_crowded_product_keep_their_niches(spark, tmp_path, monkeyp
         assert client not in range(CROWD) or {it % 3 for it in recommended} == {client % 3}
 
 
+@pytest.mark.parametrize("many", [2, CROWD + 1])
+def test_texts_that_share_ids_keep_their_own_popularity(sliced_spark, tmp_path, many):
+    ids = {"mug": [1, 2, 2], " CUP": [1, 2, None], "lid": [1], "jar": [1, 3], "pot": [4], "": [1]}
+    texts = [(it, text) for text in ids for it in ids[text]] + [(1, None), (None, "pan")]
+    keywords = [(1, 1), (1, 1), (1, 2), (2, 2), (3, 3), (9, 4), (None, 1), (1, None)]
+    products = [(1, -1), (1, -1), (2, -1), (2, -2), (3, None), (None, -3)]
+    # Product 0 has ``many`` clients and as many texts.
+    source = write_tables(
+        tmp_path,
+        search_phrase=texts + [(10 + n, f"tea {n}") for n in range(many)],
+        tracked_keyword=keywords + [(0, 10 + n) for n in range(many)],
+        tracked_product=products + [(0, n) for n in range(many)],
+    )
+    expected = [(f"tea {n}", 1, 1, many, 1) for n in range(many)]
+    expected += [(twin, 2, 2, 2, 1 if many == 2 else many + 1) for twin in ("mug", "cup")]
+    expected += [("lid", 1, 1, 1, many + 3), ("jar", 2, 2, 1, many + 3)]
+    assert_same_rows(phrase_popularity(sliced_spark, source), expected)
+
+
 def test_any_number_of_crowded_ids_is_pooled_whatever_else_has_many_owners(spark):
     def rows(ids, each, name):
         return spark.range(ids * each).select(F.col("id") % ids, "id").toDF("set", name)

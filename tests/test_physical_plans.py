@@ -11,8 +11,10 @@ from cohortmill.operators.joins import salted_join, skew_join
 from cohortmill.operators.ordered import in_order
 from cohortmill.plans.adoption_snapshot import user_property_snapshot
 from cohortmill.plans.history import cogs_adoption_bridge
+from cohortmill.plans.keywords import phrase_popularity
 from cohortmill.plans.token_snapshot import token_snapshots
 from cohortmill.sources.tables import read_table
+from cohortmill.storage import materialize
 from tests.support.tables import write_tables
 
 ROWS = 60_000
@@ -97,6 +99,23 @@ def test_recommendations_find_the_newest_phrases_once(spark, tmp_path, plan_of):
     assert "added_at" not in plan_of(keyword_recommendations(spark, source), "formatted")
 
 
+def test_popularity_shuffles_no_text_with_products_or_clients(
+    scaled_spark, awkward, plan_of, monkeypatch
+):
+    plans = []
+
+    def recorded(rows, label):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("cohortmill.plans.keywords.materialize", recorded)
+    ranking = plan_of(phrase_popularity(scaled_spark, awkward))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    per_use = [columns for columns in shuffled if re.search("product_id|client_id", columns)]
+    assert per_use and not re.search("phrase#|original#", "".join(per_use))
+    assert ranking.count("SortMergeJoin") == 1
+
+
 def test_the_bridge_sizes_its_tasks_by_listing_rows(spark, tmp_path, plan_of, monkeypatch):
     monkeypatch.setattr("cohortmill.operators.aggregates.ROWS_PER_TASK", 10, raising=False)
     tasks = 6 * spark.sparkContext.defaultParallelism
